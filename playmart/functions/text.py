@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 
 def is_blank(text: Column) -> Column:
-    """Whether ``text`` is empty or only white space."""
-    return ~text.rlike(r"(?U)\S")
+    """Whether ``text`` is empty or only white space. The usual start of a record spares it the pattern."""
+    return ~(text.startswith("{") | text.rlike(r"(?U)\S"))
 
 
 def full_name(first_name: Column, last_name: Column) -> Column:

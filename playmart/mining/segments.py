@@ -22,5 +22,6 @@ def segment_listeners(plays: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     if shares.isEmpty():
         return shares.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features").transform(shares)
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
+    # The block solver fails when there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

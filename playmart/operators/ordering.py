@@ -17,7 +17,7 @@ _SLICE = "_slice"
 _ROW = "_row"
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _ROW_BITS = 33
-_BLOCK_ROWS = 4096
+BLOCK_ROWS = 4096
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -51,7 +51,7 @@ def with_neighbours(sliced: DataFrame, keys: Sequence[str], columns: Sequence[st
     """
 
     def block(step: int) -> Column:
-        return divide_whole(F.col("position") + step, _BLOCK_ROWS)
+        return divide_whole(F.col("position") + step, BLOCK_ROWS)
 
     blocks = with_position(sliced, "position").withColumn("_block", F.explode(F.sequence(block(-1), block(1))))
     in_block = Window.partitionBy("_block", *keys).orderBy("position")

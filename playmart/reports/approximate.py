@@ -72,14 +72,14 @@ def heavy_songs(plays: DataFrame, one_in: int = 500) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("sp_song_id"), tracked).alias("sketch"),
         F.count("*").alias("plays"),
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row without plays, where an ungrouped merge would fail.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("plays").alias("total_plays"),
     )
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (
-        merged.where(F.col("total_plays") > 0)
-        .select(F.inline(frequent), "total_plays")
+        merged.select(F.inline(frequent), "total_plays")
         .where(F.col("count") > F.col("total_plays") * (0.75 / one_in))
         .select(F.col("item").alias("song_id"), F.col("count").alias("plays"), "total_plays")
     )

@@ -34,9 +34,11 @@ def parse_song_files(files: DataFrame, table: Table = STAGING_SONGS) -> DataFram
 def parse_records(records: DataFrame, text_column: str, table: Table, paths: PathMapping) -> DataFrame:
     """Replace ``text_column`` by the table's columns and the three reject columns.
 
-    Missing keys, JSON nulls and, in numeric columns, empty strings give null. A record is refused as
-    ``malformed`` unless it is exactly one JSON object, for a ``bad_number`` that does not fit its
-    column, or for text ``too_long`` for it. The text of a refused record is kept.
+    Missing keys, JSON nulls and, in numeric columns, empty strings give null. A text column takes any
+    other kind of value as JSON in its shortest form, so a bare 19.50 becomes "19.5".
+
+    A record is refused as ``malformed`` unless it is exactly one JSON object, for a ``bad_number`` that
+    does not fit its column, or for text ``too_long`` for it. The text of a refused record is kept.
     """
     if sorted(paths) != sorted(table.columns):
         raise ValueError(f"The mapping must name each column of {table.name} exactly once")
@@ -50,7 +52,7 @@ def parse_records(records: DataFrame, text_column: str, table: Table, paths: Pat
         *kept,
         "_text",
         F.col("_object").isNull().alias("_malformed"),
-        *[_raw_value(shape, paths[field.name]).alias(f"_raw_{field.name}") for field in fields],
+        *[_raw_value(shape, paths[field.name], field).alias(f"_raw_{field.name}") for field in fields],
     )
     typed = raw.select("*", *[_typed_value(field).alias(field.name) for field in table.fields])
     culprit = F.coalesce(*[F.when(_is_faulty(field), field.name) for field in fields])
@@ -86,10 +88,16 @@ def _positional(shape: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f"_{index}", data_type) for index, data_type in enumerate(types)])
 
 
-def _raw_value(shape: T.StructType, path: str) -> Column:
+def _raw_value(shape: T.StructType, path: str, field: Field) -> Column:
+    """The value at ``path`` as text."""
     key, rest = split_path(path)
     value = F.col(f"_object._{shape.names.index(key)}")
-    return F.try_variant_get(value, f"${rest}", "string") if rest else value.cast("string")
+    if rest:
+        return F.try_variant_get(value, f"${rest}", "string")
+    if field.type == "string":
+        return value.cast("string")
+    # Printing a variant costs a fifth of casting it, and a number has nothing to unescape.
+    return F.when(~F.is_variant_null(value), F.btrim(F.to_json(value), F.lit('"')))
 
 
 def _typed_value(field: Field) -> Column:
