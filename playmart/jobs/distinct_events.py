@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import event_date, week_start
 from playmart.schemas import EVENT_FIELDS, Table, plain_fields
-from playmart.scratch import materialize
+from playmart.scratch import discarding_scratch, materialize
 from playmart.warehouse import Warehouse
 
 DISTINCT_EVENTS = Table(
@@ -18,6 +18,7 @@ DISTINCT_EVENTS = Table(
 _UNDATED = date(1970, 1, 1)
 
 
+@discarding_scratch()
 def append_distinct_events(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Append the delivery's records that no other load has stored.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playmart.operators.constraints import is_accepted
 from playmart.operators.ordering import sorted_slices, with_number_in_key
 from playmart.schemas import EVENT_FIELDS, REJECT_COLUMN, REJECT_REASON, REJECT_SOURCE, Table, plain_fields
+from playmart.scratch import discarding_scratch
 from playmart.sources.json_records import parse_log_lines
 from playmart.sources.mapping import PathMapping
 from playmart.star.history import level_history
@@ -59,11 +60,13 @@ LOG_LOAD_ERRORS = Table(
 _EVENT_ORDER = ["user_id", "ts", "session_id", "item_in_session", "page"]
 
 
+@discarding_scratch()
 def publish_wide_plays(warehouse: Warehouse, plays: DataFrame, users: DataFrame, records: DataFrame) -> None:
     """Store the flat table of plays in folders by year and month."""
     warehouse.replace(SONGPLAYS_WIDE, wide_plays(plays, users, records))
 
 
+@discarding_scratch()
 def publish_level_history(warehouse: Warehouse, events: DataFrame) -> None:
     """Store each user's subscription levels as validity periods."""
     warehouse.replace(USER_LEVEL_HISTORY, level_history(events))
@@ -84,6 +87,7 @@ def publish_load_errors(warehouse: Warehouse, lines: DataFrame, paths: PathMappi
     warehouse.replace(LOG_LOAD_ERRORS, errors.withColumnsRenamed(names))
 
 
+@discarding_scratch()
 def export_user_events(events: DataFrame, folder: str) -> None:
     """Write each user's events, numbered from 1 in time order, as Parquet files in a new ``folder``.
 

@@ -11,7 +11,7 @@ from playmart.jobs.staging import stage_songs
 from playmart.jobs.star_load import load_songplays
 from playmart.operators.constraints import flag_missing, is_accepted, is_complete
 from playmart.schemas import EVENT_FIELDS, SONGS, STAGING_SONGS, TIME, USERS, Table
-from playmart.scratch import materialize
+from playmart.scratch import discarding_scratch, materialize
 from playmart.star import dimensions, fact
 from playmart.warehouse import Warehouse
 
@@ -63,6 +63,7 @@ def upsert_songs(warehouse: Warehouse, records: DataFrame, load_id: str) -> None
     warehouse.replace(SONGS, rows.unionByName(incomplete, allowMissingColumns=True), load_id)
 
 
+@discarding_scratch()
 def merge_time(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Add the seconds that the time dimension does not hold yet."""
     if load_id in warehouse.loads(TIME):

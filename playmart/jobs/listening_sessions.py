@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import divide_down, event_time, is_dated, week_start
 from playmart.schemas import Table, plain_fields
-from playmart.scratch import materialize
+from playmart.scratch import discarding_scratch, materialize
 from playmart.star.fact import is_song_event
 from playmart.warehouse import Warehouse
 
 QUIET_GAP = timedelta(minutes=30)
+SESSION_EVENT_COLUMNS = ["user_id", "ts", "artist", "song", "length"]
 
 _FIELDS = plain_fields(
     user_id="bigint", started="timestamp_ntz", ended="timestamp_ntz", events="bigint", song_events="bigint"
@@ -62,6 +63,7 @@ def join_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+@discarding_scratch()
 def merge_sessions(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Merge a delivery's events into the stored sessions.
 

@@ -10,6 +10,7 @@ from playmart.jobs.staging import stage_sources
 from playmart.jobs.star_load import load_star_schema
 from playmart.reports import headline
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from playmart.scratch import discarding_scratch
 from playmart.sources.files import read_documents, read_lines
 from playmart.sources.mapping import PathMapping
 from playmart.warehouse import Warehouse
@@ -25,7 +26,8 @@ def run_etl(
 ) -> DataFrame:
     """Load every JSON file under the two folders into the named warehouse and return its report sheet."""
     warehouse = Warehouse(spark, warehouse_name)
-    load_sources(warehouse, read_lines(spark, log_folder), paths, read_documents(spark, song_folder), options)
+    with discarding_scratch():
+        load_sources(warehouse, read_lines(spark, log_folder), paths, read_documents(spark, song_folder), options)
     return report_sheet(warehouse)
 
 

@@ -13,7 +13,7 @@ from playmart.scratch import materialize
 from playmart.sources.files import read_documents, read_lines
 from playmart.sources.json_records import parse_log_lines, parse_song_files
 from playmart.sources.mapping import PathMapping
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, new_load_id
 
 FILE_REFUSED = "file_refused"
 
@@ -65,9 +65,8 @@ def staging_account(warehouse: Warehouse, lines: DataFrame, files: DataFrame) ->
             for rows in (warehouse.read(table), warehouse.rejects(table))
         )
         offered = source.agg(F.count_distinct("file_path").alias("files"), F.count_if(is_record).alias("records"))
-        accounts.append(
-            offered.select(F.lit(table.name).alias("table_name"), "*", loaded.alias("loaded"), rejected.alias("rejected"))
-        )
+        name = F.lit(table.name).alias("table_name")
+        accounts.append(offered.select(name, "*", loaded.alias("loaded"), rejected.alias("rejected")))
     return accounts[0].unionByName(accounts[1])
 
 
@@ -79,6 +78,7 @@ def stage_whole_files(
     Every file is checked to its end before anything is stored. The sound lines of a refused file
     join its bad ones among the rejects, with the reason ``file_refused``.
     """
+    options = replace(options, load_id=options.load_id or new_load_id())
     parsed = materialize(parse_log_lines(lines, paths))
     verdicts = materialize(
         parsed.groupBy("file_path").agg(
@@ -91,8 +91,8 @@ def stage_whole_files(
     judged = parsed.join(refused, "file_path", "left").withColumn(REJECT_REASON, F.coalesce(REJECT_REASON, "verdict"))
     store(warehouse, STAGING_EVENTS, judged, options)
 
-    in_this_load = F.col("load_no") == max(warehouse.loads(STAGING_EVENTS).values())
-    stored = warehouse.read(STAGING_EVENTS).where(in_this_load).groupBy("file_path").agg(F.count("*").alias("loaded_rows"))
+    loaded = warehouse.read(STAGING_EVENTS).where(F.col("load_id") == options.load_id)
+    stored = loaded.groupBy("file_path").agg(F.count("*").alias("loaded_rows"))
     return (
         lines.select("file_path")
         .distinct()

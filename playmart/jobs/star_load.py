@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from playmart.jobs.loading import REPLACE, LoadOptions, store
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS, Table
+from playmart.scratch import discarding_scratch
 from playmart.star import dimensions, fact
 from playmart.warehouse import Warehouse
 
 
+@discarding_scratch()
 def load_songplays(
     warehouse: Warehouse,
     events: DataFrame,

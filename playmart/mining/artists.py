@@ -50,7 +50,8 @@ def flow_rank(events: DataFrame, iterations: int = 20) -> DataFrame:
 
 def similar_artists(plays: DataFrame, k: int = 5) -> DataFrame:
     """For each artist, the ``k`` others heard in most of the same sessions, if in at least two."""
-    return top_companions(_heard(plays), k).toDF("artist_id", "position", "similar_artist_id", "shared_sessions", "jaccard")
+    companions = top_companions(_heard(plays), k)
+    return companions.toDF("artist_id", "position", "similar_artist_id", "shared_sessions", "jaccard")
 
 
 def communities(plays: DataFrame, scenes: int | None = None) -> DataFrame:

@@ -22,10 +22,9 @@ def recommend_artists(plays: DataFrame, k: int = 10) -> DataFrame:
     order is therefore the same, and a user who has played n of its artists finds their best ``k``
     among its first n + k. No user is ever compared with the whole catalogue.
     """
-    heard = materialize(plays.select(F.col("sp_user_id").alias("group"), F.col("sp_artist_id").alias("item")).distinct())
-    clustered = cluster_items(heard, passes=4).toDF("artist_id", "listeners", "scene")
+    heard = materialize(plays.select("sp_user_id", "sp_artist_id").toDF("user_id", "artist_id").distinct())
+    clustered = cluster_items(heard.toDF("group", "item"), passes=4).toDF("artist_id", "listeners", "scene")
     artists = materialize(clustered.withColumn("scene", F.explode(F.array("scene", F.lit(_EVERYTHING)))))
-    heard = heard.toDF("user_id", "artist_id")
 
     # One row per scene, and their number is bounded by the clustering's parameters.
     scenes = F.broadcast(artists.groupBy("scene").agg(F.sum("listeners").alias("scene_listeners")))

@@ -27,15 +27,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = merge.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        followed = merge.join(labels.toDF("component", "final"), "component", "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
+    return materialize(ordered.toDF("a", "b").distinct())
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:

@@ -79,7 +79,8 @@ def _add_long_groups(short_pairs: DataFrame, members: DataFrame, k: int, tile_si
     others = items.toDF("other", "other_class", "other_largest")
     leaders = materialize(top_per_group(others, ["other_class"], ["other"], k + 1).select("other_class", "other"))
     offers = with_long_shared(paired).where(F.col("long_shared") >= MIN_SHARED).join(leaders, "other_class")
-    best = materialize(top_per_group(offers, ["class"], [F.desc("long_shared"), "other"], k + 1).select("class", "other"))
+    ranked = top_per_group(offers, ["class"], [F.desc("long_shared"), "other"], k + 1)
+    best = materialize(ranked.select("class", "other"))
     long_pairs = items.join(best, "class").where(F.col("item") != F.col("other")).select("item", "other", F.lit(0))
 
     candidates = short_pairs.union(long_pairs).groupBy("item", "other").agg(F.sum("shared").alias("shared"))
@@ -91,7 +92,8 @@ def _add_long_groups(short_pairs: DataFrame, members: DataFrame, k: int, tile_si
 def _classes(members: DataFrame) -> DataFrame:
     """Each item with its class, a 128-bit digest of its set of groups, and the largest of those groups."""
     digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(f"half_{half}") for half in (0, 1)])
-    return materialize(members.groupBy("item").agg(digest.alias("class"), F.max(F.struct("size", "group")).alias("largest")))
+    largest = F.max(F.struct("size", "group"))
+    return materialize(members.groupBy("item").agg(digest.alias("class"), largest.alias("largest")))
 
 
 def _pairs_outside_largest(class_groups: DataFrame, tile_size: int) -> DataFrame:

@@ -26,12 +26,13 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     for step in range(iterations):
         if step and step % _STEPS_PER_CHECKPOINT == 0:
             held = checkpoint(held)
-        passed = join_summary(flows, held, ["source"])
-        held = passed.groupBy(F.col("target").alias("source")).agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+        passed = join_summary(flows, held, ["source"]).withColumn("score", F.col("score") * F.col("share"))
+        held = passed.groupBy(F.col("target").alias("source")).agg(F.sum("score").alias("score"))
 
     held = checkpoint(held.withColumnRenamed("source", "node"))
     spread = held.where(F.col("node").isNull()).agg(F.sum("score")).scalar()
-    return nodes.join(held, "node", "left").select("node", (F.coalesce("score", F.lit(0.0)) + spread / size).alias("score"))
+    score = F.coalesce("score", F.lit(0.0)) + spread / size
+    return nodes.join(held, "node", "left").select("node", score.alias("score"))
 
 
 def _flows(nodes: DataFrame, links: DataFrame, size: int, damping: float) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs import exports
+from playmart.jobs import exports, star_load
 from playmart.operators.constraints import accepted
 from playmart.plans import inputs
-from playmart.quality import columns, drift, keys, matching
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from playmart.quality import columns, drift, keys, lateness, matching, rejects
+from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources import extracts
 from playmart.star import dimensions, fact
 from playmart.warehouse import Warehouse
@@ -24,6 +24,18 @@ def log_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.log_key_drift(extracts.log_lines(spark, data_dir), extracts.log_paths(spark, data_dir))
 
 
+def star_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star schema and count the rows that each table refused, by reason and column."""
+    warehouse = Warehouse.temporary(spark)
+    star_load.load_star_schema(warehouse, *inputs.events_and_records(spark, data_dir))
+    return rejects.reject_counts(warehouse, STAR_TABLES)
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day, how late its events are and how many earlier dates they reopen."""
+    return lateness.delivery_lateness(extracts.listen_events(spark, data_dir))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows would break each required column of the star schema."""
     return columns.missing_values(*inputs.events_and_records(spark, data_dir))

@@ -59,13 +59,14 @@ def refresh_daily_plays(spark: SparkSession, data_dir: str, cutover: date = inpu
     first, second = inputs.event_deliveries(spark, data_dir, cutover)
     records = extracts.song_records(spark, data_dir)
     summaries.refresh_daily_plays(warehouse, fact.plays(first, records), FIRST_LOAD)
-    before = materialize(warehouse.read(summaries.DAILY_PLAYS).select("play_date", F.col("plays").alias("plays_before")))
+    before = materialize(warehouse.read(summaries.DAILY_PLAYS).selectExpr("play_date", "plays AS plays_before"))
     summaries.refresh_daily_plays(warehouse, fact.plays(second, records), SECOND_LOAD)
     return (
         warehouse.read(summaries.DAILY_PLAYS)
         .join(before, "play_date", "left")
         .fillna(0, ["plays_before"])
-        .select(*summaries.DAILY_PLAYS.columns, "plays_before", (F.col("refreshed_by") == SECOND_LOAD).alias("rewritten"))
+        .withColumn("rewritten", F.col("refreshed_by") == SECOND_LOAD)
+        .select(*summaries.DAILY_PLAYS.columns, "plays_before", "rewritten")
     )
 
 

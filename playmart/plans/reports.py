@@ -12,12 +12,13 @@ from playmart.warehouse import Warehouse, new_load_id
 
 def id_sum_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of all play ids."""
-    return headline.id_sum_total(_numbered_plays(spark, data_dir, through="sp_start_time"))
+    return headline.id_sum_total(fact.dense_ids_by_date(inputs.plays(spark, data_dir)))
 
 
 def id_sum_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of play ids per subscription level."""
-    return headline.id_sum_by_level(_numbered_plays(spark, data_dir, through="sp_level"))
+    through_level = fact.PLAY_ORDER[: fact.PLAY_ORDER.index("sp_level") + 1]
+    return headline.id_sum_by_level(fact.with_dense_ids(inputs.plays(spark, data_dir).select(*through_level)))
 
 
 def id_sum_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def id_sum_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_sum_top_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five days of the month with the greatest sum of play ids."""
-    return headline.id_sum_top_days(_numbered_plays(spark, data_dir, through="sp_start_time"))
+    return headline.id_sum_top_days(fact.dense_ids_by_date(inputs.plays(spark, data_dir)))
 
 
 def plays_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +161,3 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit songs that hold more than one play in 500, with estimated counts."""
     return approximate.heavy_songs(inputs.plays(spark, data_dir))
-
-
-def _numbered_plays(spark: SparkSession, data_dir: str, through: str) -> DataFrame:
-    """Plays with dense ids, sorted only as far along their order as a report can tell."""
-    columns = fact.PLAY_ORDER[: fact.PLAY_ORDER.index(through) + 1]
-    return fact.with_dense_ids(inputs.plays(spark, data_dir).select(*columns))

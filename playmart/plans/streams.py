@@ -1,16 +1,18 @@
 """The streaming jobs, fed the stored logs in two deliveries with a stop and restart between them."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.jobs.distinct_events import DISTINCT_EVENTS
-from playmart.jobs.listening_sessions import LISTENING_SESSIONS
+from playmart.jobs.listening_sessions import LISTENING_SESSIONS, SESSION_EVENT_COLUMNS
 from playmart.jobs.summaries import HOURLY_PLAYS, TRENDING_ARTISTS
 from playmart.plans import inputs
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, USERS
 from playmart.sources import extracts
+from playmart.star import dimensions, fact
 from playmart.streaming import jobs
 from playmart.streaming.runner import replay
 from playmart.warehouse import Warehouse
@@ -30,14 +32,14 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play fact, appended to batch by batch."""
     warehouse = Warehouse.temporary(spark)
     job = partial(jobs.songplays, warehouse, records=extracts.song_records(spark, data_dir))
-    replay(inputs.event_deliveries(spark, data_dir), job)
+    replay(_deliveries(spark, data_dir, fact.EVENT_COLUMNS), job)
     return warehouse.read(SONGPLAYS).select(*SONGPLAYS.columns)
 
 
 def stream_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, merged batch by batch."""
     warehouse = Warehouse.temporary(spark)
-    replay(inputs.event_deliveries(spark, data_dir), partial(jobs.users, warehouse))
+    replay(_deliveries(spark, data_dir, dimensions.USER_EVENT_COLUMNS), partial(jobs.users, warehouse))
     return warehouse.read(USERS).select(*USERS.columns, "last_ts")
 
 
@@ -45,7 +47,7 @@ def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and different songs per hour and level, corrected as late events arrive."""
     warehouse = Warehouse.temporary(spark)
     job = partial(jobs.hourly_plays, warehouse, records=extracts.song_records(spark, data_dir))
-    replay(inputs.event_deliveries(spark, data_dir), job)
+    replay(_deliveries(spark, data_dir, fact.EVENT_COLUMNS), job)
     return warehouse.read(HOURLY_PLAYS).select(*HOURLY_PLAYS.columns)
 
 
@@ -53,19 +55,23 @@ def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most-played artists of each sliding 24-hour window."""
     warehouse = Warehouse.temporary(spark)
     job = partial(jobs.trending_artists, warehouse, records=extracts.song_records(spark, data_dir))
-    replay(inputs.event_deliveries(spark, data_dir), job)
+    replay(_deliveries(spark, data_dir, fact.EVENT_COLUMNS), job)
     return warehouse.read(TRENDING_ARTISTS).select(*TRENDING_ARTISTS.columns)
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different log record once."""
     warehouse = Warehouse.temporary(spark)
-    replay(inputs.event_deliveries(spark, data_dir), partial(jobs.distinct_events, warehouse))
+    replay(_deliveries(spark, data_dir, DISTINCT_EVENTS.columns), partial(jobs.distinct_events, warehouse))
     return warehouse.read(DISTINCT_EVENTS).select(*DISTINCT_EVENTS.columns)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's listening sessions, which end after 30 quiet minutes."""
     warehouse = Warehouse.temporary(spark)
-    replay(inputs.event_deliveries(spark, data_dir), partial(jobs.sessions, warehouse))
+    replay(_deliveries(spark, data_dir, SESSION_EVENT_COLUMNS), partial(jobs.sessions, warehouse))
     return warehouse.read(LISTENING_SESSIONS).select(*LISTENING_SESSIONS.columns)
+
+
+def _deliveries(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> list[DataFrame]:
+    return [events.select(*columns) for events in inputs.event_deliveries(spark, data_dir)]

@@ -77,7 +77,7 @@ def match_songs_tolerant(events: DataFrame, records: DataFrame, tolerance: int =
             }
         )
     )
-    duration = F.col("duration")
+    bands_in_reach = F.sequence(band(F.col("seconds") - tolerance), band(F.col("seconds") + tolerance))
     catalogued = (
         records.dropna(subset=["song_id", "artist_name", "title", "duration"])
         .groupBy("artist_name", "title", "duration")
@@ -85,10 +85,10 @@ def match_songs_tolerant(events: DataFrame, records: DataFrame, tolerance: int =
         .select(
             comparison_form(F.col("artist_name")).alias("name_key"),
             comparison_form(F.col("title")).alias("title_key"),
-            duration.alias("seconds"),
+            F.col("duration").alias("seconds"),
             "song_id",
         )
-        .withColumn("band", F.explode(F.sequence(band(F.col("seconds") - tolerance), band(F.col("seconds") + tolerance))))
+        .withColumn("band", F.explode(bands_in_reach))
     )
 
     def nearest(direction: Column) -> Column:
@@ -106,5 +106,6 @@ def match_songs_tolerant(events: DataFrame, records: DataFrame, tolerance: int =
         logged.unionByName(catalogued, allowMissingColumns=True)
         .withColumn("best", F.least(nearest(F.asc("seconds")), nearest(F.desc("seconds"))))
         .where(F.col("events").isNotNull())
-        .select("artist", "song", "length", "events", "best.song_id", F.col("best.gap").cast("decimal(18,5)").alias("gap_seconds"))
+        .withColumn("gap_seconds", F.col("best.gap").cast("decimal(18,5)"))
+        .select("artist", "song", "length", "events", "best.song_id", "gap_seconds")
     )

@@ -17,7 +17,8 @@ def user_listening_profile(plays: DataFrame) -> DataFrame:
     """
     facets = {"songs": "sp_song_id", "artists": "sp_artist_id", "sessions": "sp_session_id", "active_days": "day"}
     dated = plays.withColumn("day", F.col("sp_start_time").cast("date"))
-    counts = dated.groupingSets([["sp_user_id", facet] for facet in facets.values()], "sp_user_id", *facets.values()).agg(
+    per_facet = [["sp_user_id", facet] for facet in facets.values()]
+    counts = dated.groupingSets(per_facet, "sp_user_id", *facets.values()).agg(
         F.count("*").alias("plays"),
         F.count_if(F.col("sp_level") == "paid").alias("paid_plays"),
         F.sum(F.col("seconds").cast("bigint")).alias("song_seconds"),
@@ -68,8 +69,9 @@ def active_users_rolling(events: DataFrame) -> DataFrame:
         )
     )
     day_numbers = F.sequence(F.unix_date(F.min("day")), F.unix_date(F.max("day")))
-    dates = tally.agg(day_numbers.alias("days")).select(F.explode("days").alias("day"))
-    return dates.select(F.date_from_unix_date("day").alias("activity_date")).join(counts, "activity_date", "left").fillna(0)
+    days = tally.agg(day_numbers.alias("days")).select(F.explode("days").alias("day"))
+    dates = days.select(F.date_from_unix_date("day").alias("activity_date"))
+    return dates.join(counts, "activity_date", "left").fillna(0)
 
 
 def cohort_retention(plays: DataFrame) -> DataFrame:

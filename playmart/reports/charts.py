@@ -53,7 +53,8 @@ def top_artists_by_location(plays: DataFrame, records: DataFrame, k: int = 5) ->
         top_per_group(counts, ["location"], [F.desc("plays"), "artist_id"], k)
         .join(totals, "location")
         .join(artist_names(records), "artist_id", "left")
-        .select("location", "position", "artist_id", "artist_name", "plays", (F.col("plays") / F.col("total")).alias("share"))
+        .withColumn("share", F.col("plays") / F.col("total"))
+        .select("location", "position", "artist_id", "artist_name", "plays", "share")
     )
 
 

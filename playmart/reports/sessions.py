@@ -55,7 +55,7 @@ def song_transitions(events: DataFrame, k: int = 3) -> DataFrame:
     counts = (
         session_steps(events, ["artist", "song"])
         .where(F.col("previous").isNotNull())
-        .select("previous.artist", "previous.song", F.col("artist").alias("next_artist"), F.col("song").alias("next_song"))
+        .selectExpr("previous.artist", "previous.song", "artist AS next_artist", "song AS next_song")
         .groupBy("artist", "song", "next_artist", "next_song")
         .agg(F.count("*").alias("transitions"))
     )

@@ -51,7 +51,8 @@ def plays_by_weekday_hour(plays: DataFrame) -> DataFrame:
         F.count_if(F.col("sp_level") == "free").alias("free_plays"),
     )
     cells = plays.sparkSession.range(0, WEEK_HOURS, numPartitions=1).select(
-        divide_whole(F.col("id"), 24).cast("smallint").alias("weekday"), (F.col("id") % 24).cast("smallint").alias("hour")
+        divide_whole(F.col("id"), 24).cast("smallint").alias("weekday"),
+        (F.col("id") % 24).cast("smallint").alias("hour"),
     )
     filled = cells.join(counts, ["weekday", "hour"], "left").fillna(0)
     return filled.withColumn("share", F.try_divide("plays", F.sum("plays").over(Window.partitionBy())))
@@ -114,8 +115,8 @@ def peak_concurrent_streams(plays: DataFrame) -> DataFrame:
         )
     )
     midnight = F.col("day") * DAY_SECONDS
-    at_midnight = F.when(F.col("first_change") > midnight, F.struct(F.lit(0).cast("bigint").alias("loss"), midnight.alias("second")))
-    peak = F.least("best", at_midnight)
+    at_midnight = F.struct(F.lit(0).cast("bigint").alias("loss"), midnight.alias("second"))
+    peak = F.least("best", F.when(F.col("first_change") > midnight, at_midnight))
     left_running = F.sum("change").over(Window.orderBy("day")) - F.col("change")
     return (
         days.withColumn("peak_streams", left_running - peak["loss"])

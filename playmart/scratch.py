@@ -1,12 +1,18 @@
 """Intermediate results that outlive a lost executor, kept in the cluster's shared folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What materialize has written inside the innermost discarding_scratch block of this thread.
+_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written", default=None)
+
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, grouped by application so that it is easy to expire."""
@@ -19,9 +25,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this tells Spark their true size. A join then broadcasts them if they
     are small, and otherwise shuffles both sides afresh, the one shape in which it can split a hot key.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.mode("errorifexists").parquet(path)
+    if (written := _written.get()) is not None:
+        written.append((spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """A block, or a decorated job, at whose end the folders that :func:`materialize` made for it are removed.
+
+    This suits work that ends in a committed table. A DataFrame that still needs them must not leave it.
+    """
+    written = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for spark, path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -23,12 +23,13 @@ def song_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of JSON log files."""
-    return _read(spark, data_dir, "log_lines", "file_path string, line_no bigint, line string")
+    lines = _read(spark, data_dir, "log_lines", "file_path string, line_no bigint, line string")
+    return _for_all_cores(lines, "file_path", "line_no")
 
 
 def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole JSON catalogue files."""
-    return _read(spark, data_dir, "song_files", "file_path string, body string")
+    return _for_all_cores(_read(spark, data_dir, "song_files", "file_path string, body string"), "file_path")
 
 
 def log_paths(spark: SparkSession, data_dir: str) -> mapping.PathMapping:
@@ -52,5 +53,11 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def _for_all_cores(texts: DataFrame, *key: str) -> DataFrame:
+    """JSON packs tightly and is slow to parse, so an extract with fewer splits than cores is dealt out anew."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores, *key) if texts.rdd.getNumPartitions() < cores else texts
+
+
 def _ddl(fields: tuple[Field, ...]) -> str:
     return ", ".join(f"{field.name} {field.type}" for field in fields)

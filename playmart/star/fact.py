@@ -1,6 +1,6 @@
 """The play fact. Logs carry no song id, so an event finds its song by artist, title and length."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import event_second
@@ -106,3 +106,17 @@ def with_dense_ids(rows: DataFrame, first_id: int = 0) -> DataFrame:
     return with_position(sliced, "position").select(
         (F.when(is_accepted(), play_id) if has_rejects else play_id).alias("sp_id"), *rows.columns
     )
+
+
+def dense_ids_by_date(rows: DataFrame) -> DataFrame:
+    """One row per date, whose ``sp_id`` is the sum of the ids that :func:`with_dense_ids` gives its plays.
+
+    A date's plays take consecutive ids, so counting them is enough and nothing is sorted. A report that
+    sums ids over whole days can take these rows in place of the numbered plays.
+    """
+    dates = rows.groupBy(F.col("sp_start_time").cast("date").cast("timestamp_ntz").alias("sp_start_time")).count()
+    count = F.col("count")
+    last_id = F.sum(count).over(Window.orderBy("sp_start_time")) - 1
+    first_id = last_id - count + 1
+    id_sum = (first_id + last_id).cast("decimal(19,0)") * count.cast("decimal(18,0)") / 2
+    return dates.select(id_sum.cast("decimal(28,0)").alias("sp_id"), "sp_start_time")

@@ -21,8 +21,9 @@ def wide_plays(plays: DataFrame, users: DataFrame, records: DataFrame) -> DataFr
         F.col("u_level").alias("current_level"),
     )
     parts = calendar_parts(F.col("start_time"))
+    kept = ["start_time", "user_id", "level", "song_id", "artist_id"]
     return (
-        plays.select(*[F.col(f"sp_{name}").alias(name) for name in ("start_time", "user_id", "level", "song_id", "artist_id")])
+        plays.select(*[F.col(f"sp_{name}").alias(name) for name in kept])
         .join(materialize(listeners), "user_id", "left")
         .join(materialize(song_titles(records)), "song_id", "left")
         .join(materialize(artist_names(records)), "artist_id", "left")

@@ -7,6 +7,7 @@ from playmart.jobs import incremental, listening_sessions, staging, summaries
 from playmart.jobs.distinct_events import append_distinct_events
 from playmart.jobs.loading import LoadOptions
 from playmart.schemas import STAGING_EVENTS
+from playmart.scratch import discarding_scratch
 from playmart.sources.files import number_lines
 from playmart.sources.mapping import PathMapping
 from playmart.star import dimensions, fact
@@ -20,6 +21,7 @@ def stage_events(warehouse: Warehouse, lines: DataFrame, options: StreamOptions,
     ``lines`` has file_path, line_no and line, or comes from ``playmart.sources.files.stream_lines``.
     """
 
+    @discarding_scratch()
     def load(batch: DataFrame, load_id: str) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
         staging.stage_events(warehouse, numbered, paths, LoadOptions(append=True, load_id=load_id))
@@ -77,7 +79,7 @@ def distinct_events(warehouse: Warehouse, events: DataFrame, options: StreamOpti
 def sessions(warehouse: Warehouse, events: DataFrame, options: StreamOptions) -> StreamingQuery:
     """Keep each user's listening sessions up to date; a late event can extend one or join two."""
     return start_loads(
-        events.select("user_id", "ts", "artist", "song", "length"),
+        events.select(*listening_sessions.SESSION_EVENT_COLUMNS),
         options,
         lambda batch, load_id: listening_sessions.merge_sessions(warehouse, batch, load_id),
     )

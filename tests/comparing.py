@@ -17,7 +17,7 @@ def run_sql(sql, data_dir):
 
 def assert_same_table(actual, expected):
     """Both Arrow tables have the same columns, types and rows, in any order of rows."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert _counted(actual) == _counted(expected)
 
 

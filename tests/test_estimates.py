@@ -53,8 +53,8 @@ def test_listeners_by_period_from_the_sketches_of_two_loads(warehouse, plays, ro
     listeners = defaultdict(list)
     for time, user, *_ in rows:
         day = time.date()
-        starts = {"day": day, "week": day - timedelta(day.weekday()), "month": day.replace(day=1), "all": date(2025, 1, 30)}
-        for period in starts.items():
+        starts = {"day": day, "week": day - timedelta(day.weekday()), "month": day.replace(day=1)}
+        for period in [*starts.items(), ("all", date(2025, 1, 30))]:
             listeners[period].append(user)
 
     estimates = approximate.listeners_by_period(warehouse.read(summaries.DAILY_LISTENER_SKETCHES)).collect()

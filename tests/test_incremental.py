@@ -89,7 +89,8 @@ def test_events_wait_until_their_song_arrives(spark, warehouse):
     for _ in range(2):
         incremental.rematch_waiting(warehouse, dusk, "songs-1")
     assert bag(warehouse.read(incremental.WAITING_EVENTS), "song") == {("Noon",): 1}
-    incremental.rematch_waiting(warehouse, dusk.union(records_of(spark, [record(song_id="S3", title="Noon")])), "songs-2")
+    noon = records_of(spark, [record(song_id="S3", title="Noon")])
+    incremental.rematch_waiting(warehouse, dusk.union(noon), "songs-2")
     assert [row.sp_song_id for row in warehouse.read(SONGPLAYS).orderBy("sp_id").collect()] == ["S1", "S2", "S3"]
 
 

@@ -69,12 +69,9 @@ def test_who_is_scored_and_what_counts_as_their_outcome(spark):
             *[seen(None, -1), event(user_id=5, ts=None)],
         ],
     )
-    assert {row.user_id: row.churned for row in propensity.predict_churn(events, CUTOFF).collect()} == {
-        1: True,
-        3: False,
-        4: False,
-    }
-    assert {row.user_id: row.upgraded for row in propensity.predict_upgrade(events, CUTOFF).collect()} == {1: False, 3: True}
+    churn, upgrade = propensity.predict_churn(events, CUTOFF), propensity.predict_upgrade(events, CUTOFF)
+    assert {row.user_id: row.churned for row in churn.collect()} == {1: True, 3: False, 4: False}
+    assert {row.user_id: row.upgraded for row in upgrade.collect()} == {1: False, 3: True}
 
 
 def artists_by_user(plays):
@@ -105,8 +102,12 @@ def test_recommendations_beat_the_most_popular_artists(spark, data_dir):
     lists, before, after = recommendations(spark, data_dir)
     listeners = Counter(artist for heard in before.values() for artist in heard)
     popular = sorted(listeners, key=lambda artist: (-listeners[artist], artist))
-    baseline = sum(len(after[user] & set([a for a in popular if a not in heard][:10])) for user, heard in before.items())
-    assert sum(len(after[user] & artists) for user, artists in lists.items()) >= 1.2 * baseline > 0
+    baseline = {user: [artist for artist in popular if artist not in heard][:10] for user, heard in before.items()}
+
+    def hits(offers):
+        return sum(len(after[user].intersection(artists)) for user, artists in offers.items())
+
+    assert hits(lists) >= 1.2 * hits(baseline) > 0
 
 
 def test_recommendations_run_out_when_the_artists_do(spark, tmp_path):

@@ -1,8 +1,12 @@
 """From nested folders of JSON files to reports. The damaged lines and files are made up for the tests."""
 
+import json
+import re
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from playmart.__main__ import main
 from playmart.jobs import nightly, staging
 from playmart.jobs.loading import LoadOptions
 from playmart.schemas import REJECT_REASON, REJECT_SOURCE, STAGING_EVENTS, STAGING_SONGS
@@ -43,6 +47,19 @@ def test_a_second_run_in_append_mode_leaves_five_times_the_plays(spark, warehous
     assert counts(sheet)["plays_total", "all"] == 15
 
 
+def test_the_command_line_loads_reports_and_resets(warehouse, sources, tmp_path, capsys):
+    def printed_rows(*arguments):
+        main([warehouse.name, *arguments])
+        return [re.findall(r"[^|\s]+", line) for line in capsys.readouterr().out.splitlines()]
+
+    paths = tmp_path / "paths.json"
+    paths.write_text(json.dumps({"jsonpaths": list(LOG_PATHS.values())}))
+    loaded = printed_rows("load", "--logs", sources[0], "--songs", sources[1], "--log-paths", str(paths))
+    assert ["plays_total", "all", "3"] in loaded and ["staging_songs", "malformed", "NULL", "1"] in loaded
+    assert printed_rows("report") == loaded
+    assert ["songplays", "9", "7", "0"] in printed_rows("reset")
+
+
 def test_staging_accounts_for_every_record_and_keeps_the_refused_ones(warehouse, sources):
     account = staging.stage_folders(warehouse, sources[0], LOG_PATHS, sources[1])
     assert set(bag(account)) == {("staging_events", 2, 4, 3, 1), ("staging_songs", 3, 3, 2, 1)}

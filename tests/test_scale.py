@@ -1,7 +1,9 @@
 """What keeps the jobs working on large, skewed data shows in their physical plans."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,14 +76,14 @@ def test_reports_need_no_python_no_cross_join_and_no_broadcast(spark, data_dir,
 
 
 def test_a_report_reads_only_the_columns_it_needs_and_filters_in_the_scan(spark, data_dir, plan_of):
-    scan = next(line for line in plan_of(reports.plays_by_level(spark, data_dir)).splitlines() if "listen_events" in line)
+    [scan] = re.findall(".*listen_events.*", plan_of(reports.plays_by_level(spark, data_dir)))
     columns = re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])
     assert columns == ["artist", "length", "level", "session_id", "song", "ts", "user_id"]
     assert "IsNotNull(artist)" in scan.partition("PushedFilters")[2]
 
 
 def test_json_is_parsed_once_and_without_a_shuffle(spark, data_dir, plan_of):
-    parsed = parse_log_lines(extracts.log_lines(spark, data_dir), extracts.log_paths(spark, data_dir))
+    parsed = parse_log_lines(spark.read.parquet(f"{data_dir}/log_lines.parquet"), extracts.log_paths(spark, data_dir))
     plan = plan_of(parsed.where("reject_reason IS NULL AND user_id > 0"))
     assert plan.count("from_json") == 1 and "Exchange" not in plan
 
@@ -95,7 +97,8 @@ def test_the_partition_of_a_hit_song_is_split(spark, plan_of, small_skew):
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, plan_of, small_skew):
-    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("IF(id % 2 = 0, NULL, id % 500) AS key", "xxhash64(id) AS value")
+    numbers = spark.range(0, 30_000, numPartitions=8)
+    rows = numbers.selectExpr("IF(id % 2 = 0, NULL, id % 500) AS key", "xxhash64(id) AS value")
     joined = join_summary(rows, rows.groupBy("key").agg(F.max("value")), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
@@ -108,6 +111,22 @@ def test_reading_some_folders_prunes_the_others(spark, warehouse, plan_of):
     assert re.search(r"PartitionFilters: \[[^]]*play_date#\d+ = 2025-01-07", plan_of(one_day))
 
 
+def test_a_small_json_extract_is_dealt_out_to_all_cores(spark, data_dir):
+    assert extracts.log_lines(spark, data_dir).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_job_removes_its_own_scratch_files_and_no_others(spark):
+    def is_stored(rows):
+        return all(Path(urlparse(uri).path).exists() for uri in rows.inputFiles())
+
+    earlier = scratch.materialize(spark.range(3))
+    with pytest.raises(ZeroDivisionError), scratch.discarding_scratch():
+        own = scratch.materialize(earlier)
+        assert is_stored(own)
+        raise ZeroDivisionError
+    assert is_stored(earlier) and not is_stored(own)
+
+
 def session_stub(master, folder):
     context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={scratch.SHARED_FOLDER_SETTING: folder})
