@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.jobs import nightly, reset
+from playmart.jobs import nightly, reset, staging, star_load
 from playmart.jobs.loading import LoadOptions
 from playmart.quality.rejects import reject_counts
+from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources import mapping
 from playmart.warehouse import Warehouse
 
@@ -18,16 +19,41 @@ _SHOWN_ROWS = 500
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"playmart {args.command}").getOrCreate()
-    warehouse = Warehouse(spark, args.warehouse)
-    if args.command == "reset":
-        reset.reset_warehouse(warehouse)
-        _show(reset.describe_warehouse(warehouse))
-        return
-    if args.command == "load":
-        options = LoadOptions(append=args.append, load_id=args.load_id, strict=args.strict)
-        paths = mapping.from_file(spark, args.log_paths)
-        nightly.run_etl(spark, args.logs, args.songs, args.warehouse, paths, options)
+    spark = SparkSession.builder.appName(f"playmart {args.warehouse}").getOrCreate()
+    args.command(Warehouse(spark, args.warehouse), args)
+
+
+def _reset(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Drop the staging and star tables and create them empty."""
+    reset.reset_warehouse(warehouse)
+    _show(reset.describe_warehouse(warehouse))
+
+
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Stage both sources, build the star schema, then report."""
+    paths = mapping.from_file(warehouse.spark, args.log_paths)
+    nightly.run_etl(warehouse.spark, args.logs, args.songs, warehouse.name, paths, _options(args))
+    _report(warehouse, args)
+
+
+def _stage(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Only stage both sources, and account for every record."""
+    paths = mapping.from_file(warehouse.spark, args.log_paths)
+    _show(staging.stage_folders(warehouse, args.logs, paths, args.songs, _options(args)))
+
+
+def _star(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Only rebuild the star schema from the staging tables."""
+    staged = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
+    if args.run_id:
+        star_load.resume_star_load(warehouse, *staged, args.run_id, dense_ids=True)
+    else:
+        star_load.load_star_schema(warehouse, *staged, dense_ids=True)
+    _show(star_load.key_counts(warehouse))
+
+
+def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the refused rows by reason, and the headline reports."""
     _show(reject_counts(warehouse).orderBy("table_name", F.desc("rejected")))
     _show(nightly.report_sheet(warehouse).orderBy("report", F.desc("value"), "label"))
 
@@ -35,19 +61,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description=__doc__)
     parser.add_argument("warehouse", help="the warehouse's database in Spark's catalog")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("reset", help="drop the staging and star tables and create them empty")
-    commands.add_parser("report", help="print the refused rows by reason and the headline reports")
-    load = commands.add_parser("load", help="stage both sources, build the star schema, then report")
-    load.add_argument("--logs", required=True, help="folder of JSON-lines activity logs, read at any depth")
-    load.add_argument("--songs", required=True, help="folder of JSON catalogue files, read at any depth")
-    load.add_argument("--log-paths", required=True, help='file of {"jsonpaths": [...]}, one per staging column')
-    load.add_argument("--append", action="store_true", help="add to the tables instead of replacing them")
-    load.add_argument("--load-id", help="a name for the load, under which an append can be retried safely")
-    load.add_argument("--strict", action="store_true", help="fail on a bad record instead of setting it aside")
+    subparsers = parser.add_subparsers(required=True)
+    commands = {}
+    for command in (_reset, _load, _stage, _star, _report):
+        commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
+        commands[command].set_defaults(command=command)
+    for loader in (commands[_load], commands[_stage]):
+        loader.add_argument("--logs", required=True, help="folder of JSON-lines activity logs, read at any depth")
+        loader.add_argument("--songs", required=True, help="folder of JSON catalogue files, read at any depth")
+        loader.add_argument("--log-paths", required=True, help='file of {"jsonpaths": [...]}, one per staging column')
+        loader.add_argument("--append", action="store_true", help="add to the tables instead of replacing them")
+        loader.add_argument("--load-id", help="a name for the load, under which an append can be retried safely")
+        loader.add_argument("--strict", action="store_true", help="fail on a bad record instead of setting it aside")
+    commands[_star].add_argument("--run-id", help="a name for the run; given again, it skips the finished tables")
     return parser
 
 
+def _options(args: argparse.Namespace) -> LoadOptions:
+    return LoadOptions(append=args.append, load_id=args.load_id, strict=args.strict)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 

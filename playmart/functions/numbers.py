@@ -10,6 +10,8 @@ _NUMBER = r"\A *[+-]?(?=\.?\d)\d*(\.\d*)?([eE][+-]?\d{1,4})? *\z"
 _DIGITS = r"\A\d+\z"
 # The numbers whose fraction, if they have one, is sure to show in 19 decimals.
 _SHORT_FRACTION = r"\A *[+-]?(?=\.?\d)\d*((\.\d{0,19}0*)?([eE]\+?\d{1,4})?|(\.\d{0,10}0*)?[eE]-0*\d) *\z"
+# What a whole number ends in when printed with 19 decimals. Any other fraction stays and fails the cast.
+_NO_FRACTION = "." + "0" * 19
 
 
 def integer_range(sql_type: str) -> tuple[int, int]:
@@ -28,9 +30,7 @@ def read_number(text: Column, sql_type: str) -> Column:
     Decimal types round, halves away from zero. Integer types take only whole values, such as ``7.0``.
     """
     if sql_type in INTEGER_BITS:
-        exact = text.try_cast("decimal(38,19)")
-        is_whole = text.rlike(_SHORT_FRACTION) & (exact == F.floor(exact))
-        digits = F.when(text.rlike(_DIGITS), text).when(is_whole, F.floor(exact).cast("string"))
-        return digits.try_cast(sql_type)
+        whole_part = F.replace(text.try_cast("decimal(38,19)").try_cast("string"), F.lit(_NO_FRACTION))
+        return F.when(text.rlike(_DIGITS), text).when(text.rlike(_SHORT_FRACTION), whole_part).try_cast(sql_type)
     number = F.when(text.rlike(_NUMBER), text.try_cast(sql_type))
     return F.when(F.abs(number) < float("inf"), number) if sql_type in ("float", "double") else number

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import event_date, week_start
 from playmart.schemas import EVENT_FIELDS, Table, plain_fields
-from playmart.scratch import discarding_scratch, materialize
 from playmart.warehouse import Warehouse
 
 DISTINCT_EVENTS = Table(
@@ -18,24 +17,21 @@ DISTINCT_EVENTS = Table(
 _UNDATED = date(1970, 1, 1)
 
 
-@discarding_scratch()
 def append_distinct_events(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Append the delivery's records that no other load has stored.
 
     Copies share their ts, so only the folders of the delivery's own weeks can hold one, and of those
     only a SHA-256 fingerprint per record is read.
     """
-    columns = [F.col(field.name).cast(field.type) for field in EVENT_FIELDS]
-    records = materialize(
-        events.select(*columns)
+    week = F.coalesce(week_start(event_date(F.col("ts"))), F.lit(_UNDATED))
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*DISTINCT_EVENTS.columns)), 256))
+    records = (
+        events.select(*[F.col(field.name).cast(field.type) for field in EVENT_FIELDS])
         .distinct()
-        .withColumns(
-            {
-                "fingerprint": F.unhex(F.sha2(F.to_json(F.struct(*DISTINCT_EVENTS.columns)), 256)),
-                "week": F.coalesce(week_start(event_date(F.col("ts"))), F.lit(_UNDATED)),
-            }
-        )
+        .withColumns({"fingerprint": fingerprint, "week": week})
     )
-    weeks = [row.week for row in records.select(F.col("week").cast("string")).distinct().collect()]
-    stored = warehouse.read_folders(DISTINCT_EVENTS, weeks).where(F.col("load_id") != load_id)
-    warehouse.append(DISTINCT_EVENTS, records.join(stored.select("fingerprint"), "fingerprint", "left_anti"), load_id)
+    if set(warehouse.loads(DISTINCT_EVENTS)) - {load_id}:
+        weeks = [row.week for row in events.select(week.cast("string").alias("week")).distinct().collect()]
+        stored = warehouse.read_folders(DISTINCT_EVENTS, weeks).where(F.col("load_id") != load_id)
+        records = records.join(stored.select("fingerprint"), "fingerprint", "left_anti")
+    warehouse.append(DISTINCT_EVENTS, records, load_id)

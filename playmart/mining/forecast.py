@@ -23,7 +23,7 @@ def forecast_hourly_plays(plays: DataFrame, first_day: date) -> DataFrame:
 
     The forecast is a weekly level times a weekly pattern, both smoothed over the twelve weeks before
     ``first_day`` with the settings that would have forecast the last few of them best. Spark reduces
-    the plays to one count per hour; only those, at most 2,016, are fitted on the driver.
+    the plays to one count per hour; only those, at most 2,016, are collected and fitted.
     """
     first_second = epoch_ms(first_day) // 1000
     hour = divide_down(epoch_seconds(F.col("sp_start_time")) - first_second, 3600)

@@ -23,7 +23,7 @@ def recommend_artists(plays: DataFrame, k: int = 10) -> DataFrame:
     among its first n + k. No user is ever compared with the whole catalogue.
     """
     heard = materialize(plays.select("sp_user_id", "sp_artist_id").toDF("user_id", "artist_id").distinct())
-    clustered = cluster_items(heard.toDF("group", "item"), passes=4).toDF("artist_id", "listeners", "scene")
+    clustered = cluster_items(heard.toDF("group", "item")).toDF("artist_id", "listeners", "scene")
     artists = materialize(clustered.withColumn("scene", F.explode(F.array("scene", F.lit(_EVERYTHING)))))
 
     # One row per scene, and their number is bounded by the clustering's parameters.

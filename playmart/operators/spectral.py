@@ -1,94 +1,138 @@
 """Spectral clustering of items by the groups that they occur in.
 
-Random item vectors are averaged over groups and back over items a few times, which leaves them in the
-leading eigenvectors of the regularised item-group graph (Qin and Rohe, NIPS 2013). Clusters are then
-read off by pivoting (Damle, Minden and Ying, 2019), which needs no random restarts. The work grows with
-the number of memberships, since members of a group are never paired. Only matrices of a fixed size
-reach the driver.
+Random item vectors are averaged over groups and back over items, pass after pass, which leaves them in
+the leading eigenvectors of the regularised item-group graph (Qin and Rohe, NIPS 2013). Clusters are then
+read off by pivoting (Damle, Minden and Ying, 2019), which needs no random restarts. A pass costs two
+joins with the memberships, since members of a group are never paired. Only matrices of a fixed size are
+ever collected.
 """
 
+import json
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import join_summary
 from playmart.scratch import materialize
 
-# Pivots are sought among this many of the most frequent items, whose vectors are the least noisy.
-_PIVOT_CANDIDATES = 2000
 # Directions beyond the clusters' own, which speed up convergence.
 _SPARE_DIRECTIONS = 8
+_MIN_PASSES = 4
+# After more passes than this the strongest direction would drown the others in rounding errors.
+_PASSES_PER_STAGE = 5
+# Pivots are sought among this many of the most frequent items, whose vectors are the least noisy.
+_PIVOT_CANDIDATES = 2000
 _NEGLIGIBLE = 1e-12
 
 
-def cluster_items(
-    memberships: DataFrame, clusters: int | None = None, max_clusters: int = 24, passes: int = 5
-) -> DataFrame:
+def cluster_items(memberships: DataFrame, clusters: int | None = None, max_clusters: int = 24) -> DataFrame:
     """Each ``item`` of the distinct (group, item) rows with its number of ``groups`` and its ``cluster``.
 
-    Unless ``clusters`` is given, the widest gap between the eigenvalues decides how many there are.
+    Unless ``clusters`` is given, the last wide gap between the eigenvalues decides how many there are.
     ``memberships`` is read in every pass, so it should be stored.
     """
-    axes = [f"x{index}" for index in range((clusters or max_clusters) + _SPARE_DIRECTIONS)]
-    totals = memberships.agg(F.count("*"), F.count_distinct("group"), F.count_distinct("item")).first()
-    rows, groups, items = totals
-    vectors = memberships.groupBy("item").agg(F.count("*").alias("groups"))
-    if rows == 0:
-        return vectors.withColumn("cluster", F.lit(0))
-
-    def averaged(item_vectors: DataFrame) -> DataFrame:
-        by_group = _pooled(memberships, item_vectors, "item", "group", axes, rows / groups)
-        return _pooled(memberships, by_group, "group", "item", axes, rows / items)
-
-    degree = f"(groups + {rows / items!r}D)"
-    signs = [f"IF(xxhash64(item, {index}) < 0, -1, 1) / sqrt({degree}) AS {axis}" for index, axis in enumerate(axes)]
-    vectors = vectors.selectExpr("item", *signs)
-    for _ in range(passes - 1):
-        vectors = averaged(vectors)
-    before = materialize(vectors.select("item", *axes))
-    after = averaged(before).withColumnRenamed("members", "groups")
-    both = materialize(
-        before.select("item", F.array(*axes).alias("before"))
-        .join(after.select("item", "groups", F.array(*axes).alias("after")), "item")
-        .withColumn("degree", F.expr(degree))
-    )
-
-    eigenvalues, basis = _eigenpairs(both, len(axes))
-    count = min(clusters or _widest_gap(eigenvalues[: max_clusters + 1]), len(eigenvalues))
-    basis = basis[:, :count] / eigenvalues[:count]
-    frequent = both.orderBy(F.desc("groups"), "item").limit(_PIVOT_CANDIDATES).select("after", "degree").collect()
-    candidates = np.array([np.sqrt(row.degree) * np.array(row.after) for row in frequent])
-    weights = basis @ _cluster_axes(candidates @ basis)
-
-    leanings = ", ".join(" + ".join(f"after[{i}] * {float(w)!r}D" for i, w in enumerate(column)) for column in weights.T)
-    leaning = both.selectExpr("item", "groups", f"array({leanings}) AS leanings")
-    return leaning.select("item", "groups", (F.array_position("leanings", F.array_max("leanings")) - 1).cast("int").alias("cluster"))
-
-
-def _pooled(memberships: DataFrame, vectors: DataFrame, source: str, target: str, axes: list[str], damper: float) -> DataFrame:
-    """The mean vector of each target's sources, pulled toward zero where it has few."""
-    means = [F.expr(f"sum({axis}) / (count(*) + {damper!r}D) AS {axis}") for axis in axes]
-    return join_summary(memberships, vectors, [source]).groupBy(target).agg(F.count("*").alias("members"), *means)
-
-
-def _eigenpairs(both: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    graph = _Graph(memberships)
+    if graph.items == 0:
+        return memberships.select("item", F.lit(0).cast("bigint").alias("groups"), F.lit(0).alias("cluster"))
+
+    size = (clusters or max_clusters) + _SPARE_DIRECTIONS
+    vectors = graph.random_vectors(size)
+    for passes in stage_lengths(graph.items, size):
+        moved = graph.last_move(vectors, passes)
+        eigenvalues, mixes = _eigenpairs(moved, size)
+        # Start the next stage from the eigenvectors found so far, each scaled back to length 1.
+        basis, size = mixes / eigenvalues, len(eigenvalues)
+        mixed = moved.select("item", _times("after", basis).alias("vector"))
+        vectors = mixed.selectExpr("item", *[f"vector[{axis}] AS x{axis}" for axis in range(size)])
+
+    basis = basis[:, : clusters or _last_wide_gap(eigenvalues[: max_clusters + 1])]
+    frequent = moved.orderBy(F.desc("groups"), "item").limit(_PIVOT_CANDIDATES).select("after", "degree").collect()
+    candidates = np.array([math.sqrt(row.degree) * np.array(row.after) for row in frequent])
+    leaning = moved.withColumn("leanings", _times("after", basis @ _cluster_axes(candidates @ basis)))
+    strongest = F.array_position("leanings", F.array_max("leanings")) - 1
+    return leaning.select("item", "groups", strongest.cast("int").alias("cluster"))
+
+
+def stage_lengths(items: int, directions: int) -> list[int]:
+    """How many passes each stage makes.
+
+    Random vectors hold only ``directions / items`` of a cluster's eigenvector, and every pass multiplies
+    that share by a roughly constant factor, so the passes needed grow with its logarithm.
+    """
+    passes = max(_MIN_PASSES, math.ceil(math.log(items / directions)))
+    stages = math.ceil(passes / _PASSES_PER_STAGE)
+    return [math.ceil(passes / stages)] * stages
+
+
+class _Graph:
+    """The memberships as a graph in which every node's degree is raised by the mean degree of its side."""
+
+    def __init__(self, memberships: DataFrame):
+        rows, groups, items = memberships.agg(F.count("*"), F.count_distinct("group"), F.count_distinct("item")).first()
+        self.memberships = memberships
+        self.items = items
+        self.mean_degree = {"group": rows / max(groups, 1), "item": rows / max(items, 1)}
+
+    def random_vectors(self, size: int) -> DataFrame:
+        """A repeatable random vector for each ``item``, one column per axis; shorter for frequent items."""
+        degrees = self.memberships.groupBy("item").agg((F.count("*") + self.mean_degree["item"]).alias("degree"))
+        signs = [f"IF(xxhash64(item, {axis}) < 0, -1, 1) / sqrt(degree) AS x{axis}" for axis in range(size)]
+        return degrees.selectExpr("item", *signs)
+
+    def last_move(self, vectors: DataFrame, passes: int) -> DataFrame:
+        """Each item's ``groups``, ``degree`` and its vector ``before`` and ``after`` the last of the passes."""
+        axes = vectors.columns[1:]
+        for _ in range(passes - 1):
+            vectors = self._pass(vectors, axes)
+        vectors = materialize(vectors)
+        before = vectors.select("item", F.array(*axes).alias("before"))
+        after = self._pass(vectors, axes).select("item", "members", F.array(*axes)).toDF("item", "groups", "after")
+        return materialize(before.join(after, "item").withColumn("degree", F.col("groups") + self.mean_degree["item"]))
+
+    def _pass(self, vectors: DataFrame, axes: list[str]) -> DataFrame:
+        return self._pooled(self._pooled(vectors, axes, "item", "group"), axes, "group", "item")
+
+    def _pooled(self, vectors: DataFrame, axes: list[str], source: str, target: str) -> DataFrame:
+        """The mean vector of each target's sources, pulled toward zero where it has few."""
+        means = [F.expr(f"sum({axis}) / (count(*) + {self.mean_degree[target]!r}D) AS {axis}") for axis in axes]
+        sources = join_summary(self.memberships, vectors, [source])
+        return sources.groupBy(target).agg(F.count("*").alias("members"), *means)
+
+
+def _times(vector: str, matrix: np.ndarray) -> Column:
+    """The array column ``vector`` multiplied by a constant matrix."""
+
+    def dot(weights: Column) -> Column:
+        return F.aggregate(F.zip_with(vector, weights, lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
+
+    return F.transform(F.from_json(F.lit(json.dumps(matrix.T.tolist())), "array<array<double>>"), dot)
+
+
+def _eigenpairs(moved: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues, largest first, and the mixes of the vectors' axes that give their eigenvectors."""
-    products = [F.expr(f"sum(value * degree * {side}[{index}])") for side in ("before", "after") for index in range(size)]
-    sums = both.select("*", F.posexplode("before").alias("axis", "value")).groupBy("axis").agg(*products).collect()
-    gram, moved = np.hsplit(np.array(sorted(sums))[:, 1:], 2)
+    products = [f"sum(value * degree * {side}[{axis}])" for side in ("before", "after") for axis in range(size)]
+    entries = moved.select("*", F.posexplode("before").alias("axis", "value"))
+    sums = entries.groupBy("axis").agg(*map(F.expr, products)).collect()
+    gram, pushed = np.hsplit(np.array(sorted(sums))[:, 1:], 2)
     spreads, directions = np.linalg.eigh(gram)
     real = spreads > spreads.max() * _NEGLIGIBLE
     whitening = directions[:, real] / np.sqrt(spreads[real])
-    eigenvalues, rotation = np.linalg.eigh(whitening.T @ moved @ whitening)
+    eigenvalues, rotation = np.linalg.eigh(whitening.T @ pushed @ whitening)
     order = [index for index in np.argsort(-eigenvalues) if eigenvalues[index] > _NEGLIGIBLE]
     return eigenvalues[order], (whitening @ rotation)[:, order]
 
 
-def _widest_gap(eigenvalues: np.ndarray) -> int:
-    """The first eigenvalue only reflects how frequent items are, so the gap after it does not count."""
+def _last_wide_gap(eigenvalues: np.ndarray) -> int:
+    """How many eigenvalues come before the last gap that is at least half as wide as the widest.
+
+    Gaps are ratios. The first eigenvalue only reflects how frequent items are, so its gap does not count.
+    """
     if len(eigenvalues) < 3:
         return len(eigenvalues)
-    return int(np.argmax(eigenvalues[1:-1] / eigenvalues[2:])) + 2
+    gaps = np.log(eigenvalues[1:-1] / eigenvalues[2:])
+    return int(np.flatnonzero(gaps >= gaps.max() / 2)[-1]) + 2
 
 
 def _cluster_axes(points: np.ndarray) -> np.ndarray:

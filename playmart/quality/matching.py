@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.text import comparison_form
+from playmart.operators.joins import join_summary
 from playmart.star.fact import MATCH_KEY, is_song_event, keyed_events, keyed_records, unmatched_events
 
 
@@ -41,15 +42,11 @@ def unmatched_songs(events: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("artist", "song")
         .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("listeners"))
     )
-    catalogue = keyed_records(records).alias("catalogue")
-    same_artist = F.col("catalogue.artist") == F.col("logged.artist").outer()
-    same_title = F.col("catalogue.song") == F.col("logged.song").outer()
-    reason = (
-        F.when(catalogue.where(same_artist & same_title).exists(), "length")
-        .when(catalogue.where(same_artist).exists(), "title")
-        .otherwise("artist")
-    )
-    return songs.alias("logged").withColumn("reason", reason)
+    titles = keyed_records(records).select("artist", "song").distinct().withColumn("title_known", F.lit(True))
+    artists = keyed_records(records).select("artist").distinct().withColumn("artist_known", F.lit(True))
+    reason = F.when(F.col("title_known"), "length").when(F.col("artist_known"), "title").otherwise("artist")
+    looked_up = join_summary(songs.join(titles, ["artist", "song"], "left"), artists, ["artist"], "left")
+    return looked_up.select(*songs.columns, reason.alias("reason"))
 
 
 def match_songs_tolerant(events: DataFrame, records: DataFrame, tolerance: int = 2) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import event_second
 from playmart.functions.numbers import rounded
 from playmart.operators.constraints import flag_missing, is_accepted, is_complete
+from playmart.operators.joins import join_summary
 from playmart.operators.ordering import sorted_slices, with_position
 from playmart.schemas import REJECT_REASON, SONGPLAYS
 
@@ -82,8 +83,8 @@ def play_candidates(events: DataFrame, records: DataFrame, scale: int = 0) -> Da
 
 def unmatched_events(events: DataFrame, records: DataFrame) -> DataFrame:
     """The song events that match no record."""
-    catalogue = keyed_records(records).select(*MATCH_KEY)
-    return keyed_events(events).join(catalogue, MATCH_KEY, "left_anti").select(*events.columns)
+    catalogue = keyed_records(records).select(*MATCH_KEY).dropna().distinct()
+    return join_summary(keyed_events(events), catalogue, MATCH_KEY, "left_anti").select(*events.columns)
 
 
 def with_unique_ids(candidates: DataFrame, first_id: int = 0) -> DataFrame:

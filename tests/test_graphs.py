@@ -9,6 +9,8 @@ import pytest
 from playmart.mining import artists
 from playmart.operators.components import connected_components
 from playmart.operators.cooccurrence import top_companions
+from playmart.operators.spectral import cluster_items, stage_lengths
+from playmart.scratch import materialize
 from tests.builders import bag, event, events_of, frame
 
 
@@ -101,3 +103,16 @@ def test_communities_recover_planted_scenes(spark):
     found = artists.communities(plays_in_sessions(spark, [*sessions, ["Hermit"]])).collect()
     assert partition((row.artist_id, row.community_id) for row in found) == {*map(frozenset, [*scenes, ["Hermit"]])}
     assert {row.community_size for row in found} == {1, 15}
+
+
+def test_clusters_still_emerge_among_many_items(spark):
+    # Three clusters of 4,000 items. A group takes five items from one cluster and three from anywhere.
+    draws = spark.range(0, 240_000, numPartitions=8).selectExpr("id DIV 8 AS group", "id % 8 AS place", "id")
+    cluster = "IF(place < 5, group % 3, pmod(xxhash64(id, 1), 3))"
+    memberships = draws.selectExpr("group", f"pmod(xxhash64(id), 4000) * 3 + {cluster} AS item").distinct()
+    assert len(stage_lengths(12_000, 32)) > 1
+
+    found = bag(cluster_items(materialize(memberships)).selectExpr("cluster", "item % 3"))
+    (first, _), (second, _), (third, _) = commonest = found.most_common(3)
+    assert {label for label, _ in found} == {first[0], second[0], third[0]} == {0, 1, 2}
+    assert sum(count for _, count in commonest) > 0.9 * found.total()

@@ -54,10 +54,13 @@ def test_the_command_line_loads_reports_and_resets(warehouse, sources, tmp_path,
 
     paths = tmp_path / "paths.json"
     paths.write_text(json.dumps({"jsonpaths": list(LOG_PATHS.values())}))
-    loaded = printed_rows("load", "--logs", sources[0], "--songs", sources[1], "--log-paths", str(paths))
+    folders = ["--logs", sources[0], "--songs", sources[1], "--log-paths", str(paths)]
+    loaded = printed_rows("load", *folders)
     assert ["plays_total", "all", "3"] in loaded and ["staging_songs", "malformed", "NULL", "1"] in loaded
-    assert printed_rows("report") == loaded
     assert ["songplays", "9", "7", "0"] in printed_rows("reset")
+    assert ["staging_events", "2", "4", "3", "1"] in printed_rows("stage", *folders)
+    assert ["songplays", "3", "3"] in printed_rows("star", "--run-id", "monday")
+    assert printed_rows("report") == loaded
 
 
 def test_staging_accounts_for_every_record_and_keeps_the_refused_ones(warehouse, sources):

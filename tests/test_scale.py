@@ -88,12 +88,19 @@ def test_json_is_parsed_once_and_without_a_shuffle(spark, data_dir, plan_of):
     assert plan.count("from_json") == 1 and "Exchange" not in plan
 
 
-def test_the_partition_of_a_hit_song_is_split(spark, plan_of, small_skew):
+def test_the_generated_parsing_code_is_small_enough_for_the_jvm_to_compile(spark, data_dir, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    parse_log_lines(extracts.log_lines(spark, data_dir), extracts.log_paths(spark, data_dir)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize("match", [fact.plays, fact.unmatched_events])
+def test_the_partition_of_a_hit_song_is_split(spark, plan_of, small_skew, match):
     songs = [f"Song {number}" if number % 3 else "Dawn" for number in range(6000)]
     events = [event(song=song, ts=number * 7919, user_id=number * 104_729) for number, song in enumerate(songs)]
-    plays = fact.plays(events_of(spark, events), records_of(spark, [record(title=song) for song in set(songs)]))
-    assert len(plays.collect()) == len(events)
-    assert "skew=true" in plan_of(plays)
+    rows = match(events_of(spark, events), records_of(spark, [record(title=song) for song in set(songs)]))
+    assert len(rows.collect()) == (len(events) if match is fact.plays else 0)
+    assert "skew=true" in plan_of(rows)
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, plan_of, small_skew):
