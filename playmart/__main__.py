@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.jobs import nightly, reset, staging, star_load
+from playmart.jobs import incremental, nightly, reset, staging, star_load
 from playmart.jobs.loading import LoadOptions
 from playmart.quality.rejects import reject_counts
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from playmart.scratch import discarding_scratch
 from playmart.sources import mapping
+from playmart.sources.files import read_documents, read_lines
 from playmart.warehouse import Warehouse
 
 # More rows than any of the printed summaries is likely to have; Spark says so if it leaves some out.
@@ -20,7 +22,8 @@ _SHOWN_ROWS = 500
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName(f"playmart {args.warehouse}").getOrCreate()
-    args.command(Warehouse(spark, args.warehouse), args)
+    with discarding_scratch():
+        args.command(Warehouse(spark, args.warehouse), args)
 
 
 def _reset(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -36,6 +39,14 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _report(warehouse, args)
 
 
+def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Stage one new delivery and merge it into the stored star schema."""
+    spark = warehouse.spark
+    lines, files = read_lines(spark, args.logs), read_documents(spark, args.songs)
+    incremental.merge_delivery(warehouse, lines, mapping.from_file(spark, args.log_paths), files, args.load_id)
+    _show_rejects(warehouse)
+
+
 def _stage(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Only stage both sources, and account for every record."""
     paths = mapping.from_file(warehouse.spark, args.log_paths)
@@ -54,7 +65,7 @@ def _star(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print the refused rows by reason, and the headline reports."""
-    _show(reject_counts(warehouse).orderBy("table_name", F.desc("rejected")))
+    _show_rejects(warehouse)
     _show(nightly.report_sheet(warehouse).orderBy("report", F.desc("value"), "label"))
 
 
@@ -63,16 +74,18 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("warehouse", help="the warehouse's database in Spark's catalog")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_reset, _load, _stage, _star, _report):
+    for command in (_reset, _load, _merge, _stage, _star, _report):
         commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         commands[command].set_defaults(command=command)
-    for loader in (commands[_load], commands[_stage]):
+    for loader in (commands[_load], commands[_merge], commands[_stage]):
         loader.add_argument("--logs", required=True, help="folder of JSON-lines activity logs, read at any depth")
         loader.add_argument("--songs", required=True, help="folder of JSON catalogue files, read at any depth")
         loader.add_argument("--log-paths", required=True, help='file of {"jsonpaths": [...]}, one per staging column')
+    for loader in (commands[_load], commands[_stage]):
         loader.add_argument("--append", action="store_true", help="add to the tables instead of replacing them")
         loader.add_argument("--load-id", help="a name for the load, under which an append can be retried safely")
         loader.add_argument("--strict", action="store_true", help="fail on a bad record instead of setting it aside")
+    commands[_merge].add_argument("--load-id", required=True, help="the delivery's name; it is applied only once")
     commands[_star].add_argument("--run-id", help="a name for the run; given again, it skips the finished tables")
     return parser
 
@@ -81,6 +94,10 @@ def _options(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(append=args.append, load_id=args.load_id, strict=args.strict)
 
 
+def _show_rejects(warehouse: Warehouse) -> None:
+    _show(reject_counts(warehouse).orderBy("table_name", F.desc("rejected"), "reason", "column_name"))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 

@@ -1,25 +1,58 @@
 """Bring one new delivery into a stored star schema without rebuilding it.
 
 Each job takes the delivery's ``load_id`` and can be retried under it: what is committed is not redone.
+:func:`merge_delivery` runs them all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.jobs.loading import LoadOptions
-from playmart.jobs.staging import stage_songs
+from playmart.jobs.staging import stage_songs, stage_sources
 from playmart.jobs.star_load import load_songplays
 from playmart.operators.constraints import flag_missing, is_accepted, is_complete
-from playmart.schemas import EVENT_FIELDS, SONGS, STAGING_SONGS, TIME, USERS, Table
+from playmart.operators.joins import join_summary
+from playmart.schemas import ARTISTS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, Table
 from playmart.scratch import discarding_scratch, materialize
+from playmart.sources.mapping import PathMapping
 from playmart.star import dimensions, fact
 from playmart.warehouse import Warehouse
 
-WAITING_EVENTS = Table("waiting_events", EVENT_FIELDS)
+# Song events that match no record yet. The length holds both staged and unrounded values.
+WAITING_EVENTS = Table("waiting_events", STAGING_EVENTS.with_types(length="decimal(23,5)").fields)
 
 _SONG_PREFERENCE = ["s_year", "s_duration", "s_title", "s_artist_id"]
 
 
+def merge_delivery(warehouse: Warehouse, lines: DataFrame, paths: PathMapping, files: DataFrame, load_id: str) -> None:
+    """Stage a delivery of logs and catalogue files, and merge it into all five star tables.
+
+    New events are matched to the whole catalogue, and new records to the earlier events that have no
+    play yet. Stored plays are never rewritten. A run that fails is submitted again under the same id
+    before the next delivery; once it has finished, submitting it changes nothing.
+    """
+    # The time dimension commits last, so its loads are the finished deliveries.
+    finished = warehouse.loads(TIME)
+    if load_id in finished:
+        return
+    stage_sources(warehouse, lines, paths, files, LoadOptions(append=True, load_id=load_id))
+    staged, catalogue = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
+    is_new = F.col("load_id") == load_id
+    events, records = staged.where(is_new), catalogue.where(is_new)
+
+    rematch_id = f"{load_id}.rematch"
+    if not {max(finished, key=finished.get, default=None), rematch_id} & set(warehouse.loads(WAITING_EVENTS)):
+        # A full load or a reset came before, and neither keeps track of the waiting events.
+        warehouse.replace(WAITING_EVENTS, fact.unmatched_events(staged.where(~is_new), catalogue.where(~is_new)))
+    rematch_waiting(warehouse, records, rematch_id)
+    append_plays(warehouse, events, catalogue, load_id)
+    hold_unmatched(warehouse, events, catalogue, load_id)
+    upsert_users(warehouse, events, load_id)
+    upsert_songs(warehouse, records, load_id)
+    merge_artists(warehouse, records, load_id)
+    merge_time(warehouse, events, load_id)
+
+
 def append_plays(warehouse: Warehouse, events: DataFrame, records: DataFrame, load_id: str) -> None:
     """Add the delivery's plays to the fact, with ids above the stored ones."""
     load_songplays(warehouse, events, records, LoadOptions(append=True, load_id=load_id))
@@ -63,6 +96,16 @@ def upsert_songs(warehouse: Warehouse, records: DataFrame, load_id: str) -> None
     warehouse.replace(SONGS, rows.unionByName(incomplete, allowMissingColumns=True), load_id)
 
 
+@discarding_scratch()
+def merge_artists(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
+    """Add the descriptions of artists that the dimension does not hold yet, each once."""
+    if load_id in warehouse.loads(ARTISTS):
+        return
+    stored = warehouse.read(ARTISTS).select(*ARTISTS.columns)
+    missing = join_summary(dimensions.artist_candidates(records).distinct(), stored, ARTISTS.columns, "left_anti")
+    warehouse.append(ARTISTS, materialize(missing), load_id)
+
+
 @discarding_scratch()
 def merge_time(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Add the seconds that the time dimension does not hold yet."""

@@ -37,18 +37,22 @@ def load_songplays(
 
 
 def load_users(warehouse: Warehouse, events: DataFrame, options: LoadOptions = REPLACE) -> None:
+    """Store each user's latest complete description."""
     store(warehouse, USERS, dimensions.user_candidates(events), options)
 
 
 def load_songs(warehouse: Warehouse, records: DataFrame, options: LoadOptions = REPLACE) -> None:
+    """Store every complete catalogue record."""
     store(warehouse, SONGS, dimensions.song_candidates(records), options)
 
 
 def load_artists(warehouse: Warehouse, records: DataFrame, options: LoadOptions = REPLACE) -> None:
+    """Store every different description of an artist."""
     store(warehouse, ARTISTS, dimensions.artist_candidates(records), options)
 
 
 def load_time(warehouse: Warehouse, events: DataFrame, options: LoadOptions = REPLACE) -> None:
+    """Store every second in which anything was logged."""
     store(warehouse, TIME, dimensions.time_candidates(events), options)
 
 

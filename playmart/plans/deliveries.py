@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.jobs import incremental, star_load, summaries
+from playmart.jobs import incremental, staging, star_load, summaries
 from playmart.plans import inputs
 from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS
 from playmart.scratch import materialize
@@ -17,6 +17,17 @@ FIRST_LOAD = "delivery-1"
 SECOND_LOAD = "delivery-2"
 
 
+def merge_json_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the parsed history, merge the later JSON delivery into all five tables, and count each."""
+    warehouse = Warehouse.temporary(spark)
+    events, records = inputs.events_and_records(spark, data_dir)
+    staging.stage_parsed(warehouse, events, records)
+    star_load.load_star_schema(warehouse, events, records)
+    lines, files = extracts.log_lines(spark, data_dir), extracts.song_files(spark, data_dir)
+    incremental.merge_delivery(warehouse, lines, extracts.log_paths(spark, data_dir), files, SECOND_LOAD)
+    return star_load.key_counts(warehouse)
+
+
 def append_new_songplays(spark: SparkSession, data_dir: str, cutover: date = inputs.CUTOVER) -> DataFrame:
     """The fact after two deliveries of logs, of which the second is submitted twice."""
     warehouse = Warehouse.temporary(spark)

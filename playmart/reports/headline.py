@@ -14,6 +14,7 @@ from playmart.operators.ranking import top_rows
 
 
 def plays_total(plays: DataFrame) -> DataFrame:
+    """The number of plays, in one row."""
     return plays.agg(_play_count())
 
 
@@ -39,6 +40,7 @@ def id_sum_total(plays: DataFrame) -> DataFrame:
 
 
 def id_sum_by_level(plays: DataFrame) -> DataFrame:
+    """The sum of play ids per subscription level."""
     return plays.groupBy(F.col("sp_level").alias("level")).agg(_id_sum())
 
 

@@ -63,6 +63,7 @@ def songs(records: DataFrame) -> DataFrame:
 
 
 def song_candidates(records: DataFrame) -> DataFrame:
+    """:func:`songs`, and the incomplete records as rejects."""
     return flag_missing(song_rows(records), SONGS)
 
 
@@ -133,4 +134,5 @@ def undated_events(events: DataFrame) -> DataFrame:
 
 
 def time_candidates(events: DataFrame) -> DataFrame:
+    """:func:`time_rows`, and the undated events as rejects."""
     return time_rows(events).unionByName(undated_events(events), allowMissingColumns=True)

@@ -8,12 +8,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from playmart.jobs import exports, incremental, star_load, summaries
+from playmart.jobs import exports, incremental, nightly, star_load, summaries
 from playmart.jobs.distinct_events import DISTINCT_EVENTS, append_distinct_events
 from playmart.jobs.listening_sessions import LISTENING_SESSIONS, merge_sessions
 from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS
 from playmart.star import dimensions, fact
-from tests.builders import at, bag, event, events_of, failing_at, record, records_of
+from playmart.warehouse import Warehouse
+from tests.builders import (
+    LOG_PATHS,
+    at,
+    bag,
+    event,
+    events_of,
+    failing_at,
+    files_of,
+    lines_of,
+    log_line,
+    record,
+    records_of,
+    song_body,
+)
 
 
 def folders_of(rows):
@@ -22,6 +36,59 @@ def folders_of(rows):
     return {path.parent.name: {other for other in paths if other.parent == path.parent} for path in paths}
 
 
+class CrashingWarehouse(Warehouse):
+    """Raises right after the first commit of each table and load, as if the application had died there."""
+
+    def __init__(self, warehouse):
+        super().__init__(warehouse.spark, warehouse.name)
+        self.crashed_after = set()
+
+    def append(self, table, rows, load_id):
+        super().append(table, rows, load_id)
+        self.crash_once(table, load_id)
+
+    def replace(self, table, rows, load_id=None):
+        super().replace(table, rows, load_id)
+        self.crash_once(table, load_id)
+
+    def crash_once(self, table, load_id):
+        if (table.name, load_id) not in self.crashed_after:
+            self.crashed_after.add((table.name, load_id))
+            raise InterruptedError
+
+
+def test_deliveries_are_merged_once_although_every_commit_is_followed_by_a_crash(spark, warehouse):
+    def delivery(lines, bodies):
+        return lines_of(spark, lines), LOG_PATHS, files_of(spark, bodies)
+
+    history = delivery([log_line(), log_line(song="Dusk")], [song_body()])
+    second = delivery(
+        [log_line(user_id=2, ts=0), log_line(song="Noon"), log_line(song="Endless", length=10**17)],
+        [song_body(song_id="S2", title="Dusk"), song_body(song_id="S9", title="Other", artist_location=None)],
+    )
+    third = delivery([], [song_body(song_id="S3", title="Noon", artist_location=None)])
+    nightly.load_sources(warehouse, *history)
+
+    crashing = CrashingWarehouse(warehouse)
+    while "second" not in warehouse.loads(TIME):
+        with pytest.raises(InterruptedError):
+            incremental.merge_delivery(crashing, *second, "second")
+    assert len(crashing.crashed_after) == 11
+    incremental.merge_delivery(warehouse, *third, "third")
+    incremental.merge_delivery(warehouse, *second, "second")
+
+    plays = warehouse.read(SONGPLAYS).orderBy("sp_id").collect()
+    assert [(play.sp_user_id, play.sp_song_id) for play in plays] == [(1, "S1"), (1, "S2"), (2, "S1"), (1, "S3")]
+    assert bag(warehouse.read(incremental.WAITING_EVENTS), "song") == {("Endless",): 1}
+    assert set(bag(star_load.key_counts(warehouse))) == {
+        ("songplays", 4, 4),
+        ("users", 2, 2),
+        ("songs", 4, 4),
+        ("artists", 2, 1),
+        ("time", 2, 2),
+    }
+
+
 def test_new_plays_get_higher_ids_and_stored_ones_stay(spark, warehouse):
     records = records_of(spark, [record()])
     incremental.append_plays(warehouse, events_of(spark, [event()] * 3), records, "first")

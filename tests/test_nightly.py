@@ -61,6 +61,7 @@ def test_the_command_line_loads_reports_and_resets(warehouse, sources, tmp_path,
     assert ["staging_events", "2", "4", "3", "1"] in printed_rows("stage", *folders)
     assert ["songplays", "3", "3"] in printed_rows("star", "--run-id", "monday")
     assert printed_rows("report") == loaded
+    assert ["staging_songs", "malformed", "NULL", "2"] in printed_rows("merge", *folders, "--load-id", "again")
 
 
 def test_staging_accounts_for_every_record_and_keeps_the_refused_ones(warehouse, sources):
