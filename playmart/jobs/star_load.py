@@ -67,13 +67,14 @@ def load_star_schema(
 
     If one fails, it keeps its earlier contents, the others finish, and its error is raised.
     """
-
-    @inheritable_thread_target(warehouse.spark)
-    def load(table: Table) -> None:
-        _load_table(warehouse, table, events, records, options, dense_ids)
-
+    loads = []
     with ThreadPoolExecutor(len(STAR_TABLES)) as pool:
-        list(pool.map(load, STAR_TABLES))
+        for table in STAR_TABLES:
+            # Each wrapper holds one copy of Spark's thread properties, which threads must not share.
+            load = inheritable_thread_target(warehouse.spark)(_load_table)
+            loads.append(pool.submit(load, warehouse, table, events, records, options, dense_ids))
+    for finished in loads:
+        finished.result()
 
 
 def resume_star_load(

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from threading import Barrier
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -158,6 +159,21 @@ def test_each_table_commits_on_its_own(spark, warehouse, inputs):
     assert row_counts(warehouse) == {"songplays": 2, "users": 1, "songs": 5, "artists": 4, "time": 1}
 
 
+def test_concurrent_table_loads_inherit_spark_properties_but_do_not_share_them(spark, warehouse, inputs, monkeypatch):
+    context, all_running, seen = spark.sparkContext, Barrier(len(STAR_TABLES), timeout=120), {}
+
+    def observe(table, rows, load_id):
+        inherited = context.getLocalProperty("owner")
+        context.setLocalProperty("owner", table.name)
+        all_running.wait()
+        seen[table.name] = (inherited, context.getLocalProperty("owner"))
+
+    monkeypatch.setattr(warehouse, "replace", observe)
+    context.setLocalProperty("owner", "caller")
+    star_load.load_star_schema(warehouse, *inputs)
+    assert seen == {table.name: ("caller", table.name) for table in STAR_TABLES}
+
+
 def test_appended_plays_continue_the_dense_ids(warehouse, inputs):
     for load_id in ("first", "second", "second"):
         star_load.load_songplays(warehouse, *inputs, LoadOptions(append=True, load_id=load_id), dense_ids=True)
