@@ -11,7 +11,7 @@ from playmart.plans import inputs
 from playmart.sources import extracts
 from playmart.star import fact
 
-# Models learn from what was logged before these days, which leaves the rest of the extracts to judge them by.
+# Models learn from what was logged before these days, which leaves the rest of the extracts to test them on.
 MODEL_CUTOFF = date(2025, 2, 17)
 FORECAST_START = date(2025, 3, 10)
 

@@ -24,6 +24,8 @@ USER_EVENT_COLUMNS = list(_USER_SOURCES.values())
 USER_ATTRIBUTES = ["u_first_name", "u_last_name", "u_gender", "u_level"]
 # What makes one sighting of a user later than another; the attributes settle the remaining ties.
 USER_RECENCY = ["last_ts", "last_session_id", "last_item_in_session", *USER_ATTRIBUTES]
+# Enough to find an event again, whichever of them the input has. Keeping all of it would scan every column.
+_EVENT_POINTER = ["file_path", "line_no", "log_date", "user_id", "session_id", "item_in_session", "ts"]
 
 
 def user_sightings(events: DataFrame) -> DataFrame:
@@ -125,11 +127,12 @@ def time_rows(events: DataFrame) -> DataFrame:
 
 
 def undated_events(events: DataFrame) -> DataFrame:
-    """The events without a usable time, as rejects of the time dimension that hold the event as JSON."""
+    """The events without a usable time, as rejects of the time dimension that point to the event in JSON."""
+    pointer = [name for name in _EVENT_POINTER if name in events.columns]
     return events.where(F.col("ts").isNull() | ~is_dated(F.col("ts"))).select(
         F.lit(MISSING).alias(REJECT_REASON),
         F.lit("t_start_time").alias(REJECT_COLUMN),
-        F.to_json(F.struct(*events.columns)).alias(REJECT_SOURCE),
+        F.to_json(F.struct(*pointer)).alias(REJECT_SOURCE),
     )
 
 

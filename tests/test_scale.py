@@ -14,7 +14,7 @@ from playmart.operators.joins import join_summary
 from playmart.plans import audits, loads, reports
 from playmart.sources import extracts
 from playmart.sources.json_records import parse_log_lines
-from playmart.star import fact
+from playmart.star import dimensions, fact
 from tests.builders import at, event, events_of, record, records_of
 
 LAZY_PLANS = [
@@ -82,6 +82,12 @@ def test_a_report_reads_only_the_columns_it_needs_and_filters_in_the_scan(spark,
     assert "IsNotNull(artist)" in scan.partition("PushedFilters")[2]
 
 
+def test_the_time_dimension_reads_no_text_column(spark, data_dir, plan_of):
+    plan = plan_of(dimensions.time_candidates(extracts.listen_events(spark, data_dir)))
+    schemas = re.findall("ReadSchema: (.*)", plan)
+    assert schemas and not any("string" in schema for schema in schemas)
+
+
 def test_json_is_parsed_once_and_without_a_shuffle(spark, data_dir, plan_of):
     parsed = parse_log_lines(spark.read.parquet(f"{data_dir}/log_lines.parquet"), extracts.log_paths(spark, data_dir))
     plan = plan_of(parsed.where("reject_reason IS NULL AND user_id > 0"))

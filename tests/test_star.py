@@ -10,7 +10,17 @@ from pyspark.errors import SparkRuntimeException
 from playmart.jobs import nightly, star_load
 from playmart.jobs.loading import LoadOptions
 from playmart.reports import timeline
-from playmart.schemas import ARTISTS, REJECT_COLUMN, REJECT_REASON, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
+from playmart.schemas import (
+    ARTISTS,
+    REJECT_COLUMN,
+    REJECT_REASON,
+    REJECT_SOURCE,
+    SONGPLAYS,
+    SONGS,
+    STAR_TABLES,
+    TIME,
+    USERS,
+)
 from playmart.star import dimensions, fact
 from playmart.warehouse import Warehouse
 from tests.builders import at, bag, event, events_of, failing_at, record, records_of
@@ -139,6 +149,7 @@ def test_rows_without_a_required_value_are_kept_as_rejects(spark, warehouse):
     rejects = sum((bag(warehouse.rejects(table), REJECT_REASON, REJECT_COLUMN) for table in STAR_TABLES), Counter())
     columns = ["sp_start_time", "sp_user_id", "u_gender", "s_year", "s_artist_id", "a_id", "t_start_time"]
     assert rejects == {("missing", column): 1 for column in columns}
+    assert '"user_id":2' in warehouse.rejects(TIME).first()[REJECT_SOURCE]
 
 
 @pytest.mark.parametrize(
