@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# What materialize has written inside the innermost discarding_scratch block of this thread.
-_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written", default=None)
+# For each enclosing discarding_scratch block of this thread, outermost first, the tables that it will remove.
+_blocks: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("blocks", default=())
+_FOLDER = "_scratch_folder"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -19,35 +20,46 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_shared_folder(spark)}/playmart-{spark.sparkContext.applicationId}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, keep: bool = False, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet.
 
     Besides cutting the lineage, this tells Spark their true size. A join then broadcasts them if they
     are small, and otherwise shuffles both sides afresh, the one shape in which it can split a hot key.
+    With ``keep`` the table outlives the innermost :func:`discarding_scratch` block, as its result.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.mode("errorifexists").parquet(path)
-    if (written := _written.get()) is not None:
-        written.append((spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.mode("errorifexists").parquet(path, compression=compression)
+    table = spark.read.schema(rows.schema).parquet(path)
+    vars(table)[_FOLDER] = path
+    if blocks := _blocks.get()[: -1 if keep else None]:
+        blocks[-1].append(table)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the folders of tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        if path := vars(table).pop(_FOLDER, None):
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
 def discarding_scratch() -> Iterator[None]:
     """A block, or a decorated job, at whose end the folders that :func:`materialize` made for it are removed.
 
-    This suits work that ends in a committed table. A DataFrame that still needs them must not leave it.
+    This suits work that ends in a committed or kept table. A DataFrame that still needs the others must
+    not leave it.
     """
     written = []
-    token = _written.set(written)
+    token = _blocks.set((*_blocks.get(), written))
     try:
         yield
     finally:
-        _written.reset(token)
-        for spark, path in written:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _blocks.reset(token)
+        discard(*written)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
