@@ -76,7 +76,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("tokens"))
-    ids = F.reduce("pieces.ids", F.lit(b""), F.concat)
+    ids = F.reduce("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids))
     padded = F.rpad(ids, capacity * _ID_BYTES, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
     ids = F.when(F.bit_count("tokens") == 1, ids).otherwise(padded)
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
