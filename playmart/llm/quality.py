@@ -225,7 +225,8 @@ def _content_view(texts: pa.Array, words: Words) -> np.ndarray:
         repetition.append((np.bincount(owners[starts], minlength=len(texts)) - different) / counts)
     stutters = np.bincount(owners[1:][(np.diff(hashes) == 0) & (np.diff(owners) == 0)], minlength=len(texts)) / counts
     # Roots even out the spread of rare and common shares; the factor puts both on the scale of the other features.
-    return np.column_stack([4 * np.sqrt(kinds), np.sqrt(shares), *repetition, stutters]).astype(np.float16)
+    repetition = np.column_stack([*repetition, stutters])
+    return np.column_stack([4 * np.sqrt(kinds), np.sqrt(shares), repetition, np.sqrt(repetition)]).astype(np.float16)
 
 
 def _metadata_view(texts: pa.Array, words: Words, categories: pa.Array) -> np.ndarray:
