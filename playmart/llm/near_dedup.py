@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playmart.llm import minhash
 from playmart.llm.frames import attach, stored, unused_name, with_text_fields
 from playmart.operators.components import connected_components
-from playmart.scratch import discarding_scratch
+from playmart.scratch import discard, discarding_scratch
 
 # A node weighs one, and one more for each so many shingles; that keeps a tile's texts within a task's memory.
 _SHINGLES_PER_WEIGHT = 2000
@@ -46,11 +46,15 @@ def near_duplicate_groups(
         sketches = stored(with_text_fields(texts, sketcher, schema, "text").drop("text"))
         alike = [F.first(name).alias(name) for name in ("n_shingles", "signature", "bands")]
         with_set = sketches.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-        nodes = stored(with_set.groupBy("digest").agg(F.min("doc_id").alias("node"), *alike))
-        groups = _Linker(texts, nodes, shingle_words, percent, tile_weight).groups()
+        banded = stored(with_set.groupBy("digest").agg(F.min("doc_id").alias("node"), *alike))
+        members = _bucket_members(banded)
+        # The bands are most of both tables, and are freed before any text is shuffled.
+        rows, nodes = stored(sketches.select("doc_id", "n_shingles", "digest")), stored(banded.drop("bands"))
+        discard(sketches, banded)
+        groups = _Linker(texts, nodes, members, shingle_words, percent, tile_weight).groups()
         by_set = stored(nodes.join(groups, "node", "left").select("digest", F.coalesce("group", "node").alias("group")))
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
-        grouped = sketches.join(by_set, "digest", "left").withColumn("component_id", component)
+        grouped = rows.join(by_set, "digest", "left").withColumn("component_id", component)
         kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
         return stored(grouped.select("doc_id", "n_shingles", "component_id", kept.alias("kept")), keep=True)
 
@@ -69,19 +73,25 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return ordinary.union(first.where(F.col(number) == 1).drop(number)).drop(found)
 
 
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """The ``key``, ``node`` and bucket ``size`` of every place in a bucket that holds more than one node."""
+    banded = nodes.select("node", F.explode("bands").alias("key"))
+    # Buckets of different bands often hold the very same nodes; one of them is enough.
+    sized = banded.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("content"))
+    buckets = stored(sized.where("size > 1").groupBy("content", "size").agg(F.min("key").alias("key")))
+    return stored(banded.join(buckets.drop("content"), "key"))
+
+
 class _Linker:
     """Finds the components among the nodes that share a bucket."""
 
-    def __init__(self, texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int, tile_weight: int):
-        self.shingle_words, self.percent, self.tile_weight = shingle_words, percent, tile_weight
+    def __init__(
+        self, texts: DataFrame, nodes: DataFrame, members: DataFrame, shingle_words: int, percent: int, tile_weight: int
+    ):
+        self.members, self.shingle_words, self.percent, self.tile_weight = members, shingle_words, percent, tile_weight
         self.cutoff = minhash.least_estimate(percent / 100)
         weight = (1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).cast("float").alias("weight")
-        banded = nodes.select("node", F.explode("bands").alias("key"))
-        # Buckets of different bands often hold the very same nodes; one of them is enough.
-        sized = banded.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("content"))
-        buckets = stored(sized.where("size > 1").groupBy("content", "size").agg(F.min("key").alias("key")))
-        self.members = stored(banded.join(buckets.drop("content"), "key"))
-        central = self.members.groupBy("node").agg(F.sum("size").alias("centrality"))
+        central = members.groupBy("node").agg(F.sum("size").alias("centrality"))
         self.nodes = stored(nodes.select("node", "signature", weight).join(central, "node"))
         self.texts = stored(texts.toDF("node", "text").join(self.nodes.select("node", "signature"), "node"))
 
@@ -95,42 +105,42 @@ class _Linker:
         links = self._links(self._across_components(stored(labelled.select("key", "node", "group", "weight"))))
         if links.isEmpty():
             return groups
-        merged = _components(links).toDF("group", "merged")
-        joined = groups.join(merged, "group", "full")
-        return stored(joined.select(F.coalesce("node", "group").alias("node"), F.coalesce("merged", "group").alias("group")))
+        joined = groups.join(_components(links).toDF("group", "merged"), "group", "full")
+        return stored(joined.select(F.coalesce("node", "group"), F.coalesce("merged", "group")).toDF("node", "group"))
 
     def _around_centres(self, others: DataFrame) -> DataFrame:
         signatures = self.nodes.select("node", "signature")
         pairs = others.select("centre", "node", "weight").distinct().join(signatures, "node")
         pairs = pairs.join(signatures.toDF("centre", "other"), "centre")
-        pairs = stored(
-            pairs.where(minhash.estimated_similarity(F.col("signature"), F.col("other")) >= self.cutoff).select(
-                "centre", "node", "weight"
-            )
-        )
-        blocks = pairs.groupBy("centre").agg(self._blocks(F.sum("weight")).alias("blocks"))
-        tile = F.xxhash64("centre", F.pmod(F.xxhash64("node"), "blocks"))
-        tiles = pairs.join(blocks, "centre").select(tile.alias("tile"), F.explode(F.array("centre", "node")).alias("node"))
+        likely = minhash.estimated_similarity(F.col("signature"), F.col("other")) >= self.cutoff
+        pairs = stored(pairs.where(likely).select("centre", "node", "weight"))
+        blocks = stored(pairs.groupBy("centre").agg(self._blocks(F.sum("weight")).alias("blocks")))
+        tile = F.xxhash64("centre", F.pmod(F.xxhash64("node"), "blocks")).alias("tile")
+        tiles = pairs.join(blocks, "centre").select(tile, F.explode(F.array("centre", "node")).alias("node"))
         return tiles.distinct().withColumn("group", F.col("node"))
 
     def _across_components(self, members: DataFrame) -> DataFrame:
+        """Tiles over regions. A region is a bucket, or all the large buckets that one component leads.
+
+        A crowd of near copies fills a bucket in every band, and so its texts are sent once instead of once for each.
+        """
         parts = members.groupBy("key", "group").agg(F.sum("weight").alias("weight"))
-        largest = F.max(F.struct("weight", "group")).alias("largest")
-        buckets = parts.groupBy("key").agg(F.count("*").alias("groups"), F.sum("weight").alias("total"), largest)
-        # A small bucket is one block. In a large one the last blocks hold the largest component and do not meet.
-        settled = F.when(F.col("total") > self.tile_weight, F.col("largest.weight")).otherwise(0)
-        buckets = buckets.where("groups > 1").select(
-            "key",
-            F.when(settled > 0, F.col("largest.group")).alias("largest"),
-            self._blocks(F.col("total") - settled).alias("open"),
-            self._blocks(settled).alias("closed"),
-        )
-        inside = F.col("group").eqNullSafe(F.col("largest"))
-        spread = F.xxhash64("node", "key")
+        largest = F.max(F.struct("weight", "group"))["group"]
+        leader = F.when(F.sum("weight") > self.tile_weight / 4, largest).alias("leader")
+        mixed = stored(parts.groupBy("key").agg(F.count("*").alias("groups"), leader).where("groups > 1"))
+        region = F.when(F.col("leader").isNull(), F.col("key")).otherwise(F.xxhash64("leader")).alias("region")
+        inside = F.col("group").eqNullSafe(F.col("leader")).alias("inside")
+        members = stored(members.join(mixed, "key").select(region, inside, "node", "group", "weight").distinct())
+
+        # The leader's nodes fill the last blocks of a region, which need not meet each other.
+        sizes = [self._blocks(F.sum(F.when(F.col("inside") == side, F.col("weight")))) for side in (False, True)]
+        regions = stored(members.groupBy("region").agg(*sizes).toDF("region", "open", "closed").fillna(0))
+        spread, inside = F.xxhash64("node", "region"), F.col("inside")
         block = F.when(inside, F.col("open") + F.pmod(spread, "closed")).otherwise(F.pmod(spread, "open"))
-        partners = F.sequence(F.lit(0), F.when(inside, F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1)
-        placed = members.join(stored(buckets), "key").withColumns({"block": block, "partner": F.explode(partners)})
-        tile = F.xxhash64("key", F.least("block", "partner"), F.greatest("block", "partner"))
+        partners = F.when(inside, F.col("open")).otherwise(F.col("open") + F.col("closed"))
+        placed = members.join(regions, "region").withColumn("block", block)
+        placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        tile = F.xxhash64("region", F.least("block", "partner"), F.greatest("block", "partner"))
         return placed.select(tile.alias("tile"), "node", "group")
 
     def _blocks(self, weight: Column) -> Column:
