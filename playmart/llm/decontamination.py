@@ -57,12 +57,8 @@ def find_contamination(
     found = searched(docs, 0)
     if batches > 1:
         lists, digest = ["hit_words", "item_ids"], F.sha2("text", 256)
-        hits = [
-            stored(searched(docs.select("text"), batch).where(F.size("item_ids") > 0).select(digest, *lists).toDF(
-                "digest", *lists
-            ))
-            for batch in range(1, batches)
-        ]
+        later = (searched(docs.select("text"), batch).where(F.size("item_ids") > 0) for batch in range(1, batches))
+        hits = [stored(rows.select(digest.alias("digest"), *lists)) for rows in later]
         merged = reduce(DataFrame.union, hits).groupBy("digest")
         found, more = attach(found, [digest], merged.agg(*[F.flatten(F.collect_set(n)).alias(n) for n in lists]))
         both = {n: F.sort_array(F.array_union(n, F.coalesce(F.col(more)[n], F.array()))) for n in lists}

@@ -23,7 +23,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true)|display\s*:\s*none""", re.IGNORECASE)
+_HIDDEN = re.compile(
+    r"""(?:^|\s)(?:hidden\s*(?:=|$)|aria-hidden\s*=\s*["']?true)|display\s*:\s*none""", re.IGNORECASE
+)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Kinds of element: those that end a line, those that also open a layout box, and those without content.

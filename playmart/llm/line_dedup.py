@@ -61,9 +61,9 @@ def _copies(docs: DataFrame, window: int, reach: int) -> DataFrame:
 def chunk_bounds(lines: list[bytes], window: int, reach: int) -> list[int]:
     """The line numbers at which chunks begin, with the number of lines last."""
     hashes = [xxhash.xxh3_64_intdigest(line) for line in lines]
-    leaving, rolling, rolled = pow(_BASE, window, _MODULUS), 0, []
-    for number, entering in enumerate(hashes):
-        rolling = (rolling * _BASE + entering - (hashes[number - window] * leaving if number >= window else 0)) % _MODULUS
+    oldest_weight, rolling, rolled = pow(_BASE, window, _MODULUS), 0, []
+    for entering, leaving in zip(hashes, [0] * window + hashes):
+        rolling = (rolling * _BASE + entering - leaving * oldest_weight) % _MODULUS
         rolled.append(rolling)
     cuts = [
         number

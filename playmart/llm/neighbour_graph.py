@@ -106,7 +106,8 @@ def _meet_in_pools(members: pa.Table, most: int) -> pa.Table:
             best = np.take_along_axis(scores, mates, axis=2)[:, :, 0]
             np.put_along_axis(scores, mates, -np.inf, axis=2)
             better = (rows >= 0) & (best > floors[rows])
-            found.append((nodes[rows[better]], nodes[np.take_along_axis(rows, mates[:, :, 0], 1)[better]], best[better]))
+            mate_rows = np.take_along_axis(rows, mates[:, :, 0], axis=1)
+            found.append((nodes[rows[better]], nodes[mate_rows[better]], best[better]))
     return pa.table(dict(zip(("node", "neighbour", "score"), map(np.concatenate, zip(*found)))))
 
 

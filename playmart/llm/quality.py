@@ -134,7 +134,8 @@ def _constant_model(good: bool, categories: tuple[str, ...]) -> QualityModel:
     text, buckets = pa.array([""]), pa.array([[0]])
     words = split_words(text, FOLDED_TOKENS)
     odds = 10.0 if good else -10.0
-    views = [Linear(np.zeros(v.shape[1]), odds) for v in (_content_view(text, words), _metadata_view(text, words, buckets))]
+    widths = _content_view(text, words).shape[1], _metadata_view(text, words, buckets).shape[1]
+    views = [Linear(np.zeros(width), odds) for width in widths]
     return QualityModel(tuple(views), Linear(np.zeros(2), odds), categories, (0, 0))
 
 
@@ -187,7 +188,8 @@ def _fit(lots: list[_Examples], penalty: float = 1.0) -> Linear:
     for _ in range(30):
         predicted = _probability(design @ solution)
         weighted = design * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(weighted.T @ weighted + np.diag(ridge), design.T @ (target - predicted) - ridge * solution)
+        gradient = design.T @ (target - predicted) - ridge * solution
+        step = np.linalg.solve(weighted.T @ weighted + np.diag(ridge), gradient)
         solution += step
         if np.abs(step).max() < 1e-2:
             break
@@ -220,7 +222,8 @@ def _content_view(texts: pa.Array, words: Words) -> np.ndarray:
     repetition = []
     for length in (1, 3):
         starts = words.window_starts(length)
-        keys = owners[starts].astype(np.uint64) << np.uint64(40) | window_hashes(hashes, length)[starts] >> np.uint64(24)
+        runs = window_hashes(hashes, length)[starts]
+        keys = owners[starts].astype(np.uint64) << np.uint64(40) | runs >> np.uint64(24)
         different = np.bincount((distinct(keys) >> np.uint64(40)).astype(np.int64), minlength=len(texts))
         repetition.append((np.bincount(owners[starts], minlength=len(texts)) - different) / counts)
     stutters = np.bincount(owners[1:][(np.diff(hashes) == 0) & (np.diff(owners) == 0)], minlength=len(texts)) / counts

@@ -68,9 +68,8 @@ def _copied_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
             return survivors
         survivors = stored(survivors)
         discard(windows, shared)
-        earlier, suspects = suspects, stored(suspects.join(survivors.toDF("doc_id", "next"), "doc_id").select(
-            "text", "doc_id", F.col("next").alias("survivors")
-        ))
+        narrowed = suspects.drop("survivors").join(survivors, "doc_id").select("text", "doc_id", "survivors")
+        earlier, suspects = suspects, stored(narrowed)
         discard(earlier, survivors)
 
 

@@ -15,6 +15,7 @@ from playmart.scratch import discarding_scratch
 
 # Words that mark gambling, pharmacy spam, adult and tracking sites when they stand alone in a URL.
 SUSPECT_TERMS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+_LONG_ID = r"(?<![\w-])(?=[a-fA-F-]*+\d)[0-9a-fA-F-]{16,}+(?!\w)"
 _COUNTS = ("urls", "labelled", "bad")
 
 
@@ -81,7 +82,7 @@ def template_tree(
     subtrees. Whatever lies below ``depth`` segments is ``**``. Purity is pulled towards ``prior`` as if by
     ``strength`` more labels, so that a few labels cannot block a template.
     """
-    generic = F.regexp_replace(F.regexp_replace("path", r"\b(?=[a-fA-F-]*\d)[0-9a-fA-F-]{16,}\b", "{id}"), r"\d+", "{n}")
+    generic = F.regexp_replace(F.regexp_replace("path", _LONG_ID, "{id}"), r"\d+", "{n}")
     segments = F.slice(F.split(generic, "/"), 2, depth + 1)
     shaped = urls.withColumn("shape", F.transform(segments, lambda part, i: F.when(i < depth, part).otherwise("**")))
     counts = [F.count("*"), F.count("bad"), F.count_if("bad")]
