@@ -5,6 +5,7 @@ edges, and sends the nodes they lead to to be scored where their vectors lie. Ne
 are ever broadcast or gathered.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,7 @@ from playmart.scratch import discard, discarding_scratch
 _NODES_PER_BLOCK = 8192
 _QUERIES_PER_LOT = 1024
 _ENTRY_NODES = 4
+_LEAST_GAIN = 0.002
 _REQUESTS = "query_id long, vector array<double>, floor double, block long, nodes array<long>"
 # Sorted ascending, a beam has the nearest first and ties in the order of their ids.
 _BEAM = "array<struct<distance double, node long>>"
@@ -54,12 +56,18 @@ class NeighbourIndex:
             adjacency = edges.groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
             return cls(rows, nodes, stored(adjacency, keep=True), dimensions)
 
-    def search(self, queries: DataFrame, k: int = 20, beam: int = 160) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 20, beam: int = 320, min_recall: float = 0.93, audited: int = 200
+    ) -> DataFrame:
         """The ``k`` nearest rows found for each of ``queries`` (``vec_id``, ``embedding``), itself excepted.
 
         Columns: ``query_id``, ``rank`` from 1, ``vec_id``, and ``score``, the inner product of the original
-        vectors in double precision. Ties go to the smaller id. A query keeps its ``beam`` best nodes and ends when
-        it has followed the edges of them all; a wider beam raises recall. Unusable queries give no rows.
+        vectors in double precision. Ties go to the smaller id. Unusable queries give no rows.
+
+        A query keeps its ``beam`` best nodes and ends when it has followed the edges of them all. The beam that
+        is enough depends on the data, so a sample of ``audited`` queries is also answered by brute force. While
+        their recall is below ``min_recall`` the beam doubles and all queries walk on; if that stops helping,
+        a warning gives the recall.
         """
         beam = max(beam, k + 1)
         with discarding_scratch():
@@ -69,10 +77,17 @@ class NeighbourIndex:
             walks = _usable(queries, self.dimensions).join(self.nodes, "vector", "left")
             walks = walks.select(F.col("vec_id").alias("query_id"), "vector", starts.alias("open"))
             walks = stored(walks.withColumn("beam", F.array().cast(_BEAM)))
-            blocks = _prime_from(ceil(self.nodes.count() / _NODES_PER_BLOCK))
-            while walking := walks.where(F.size("open") > 0).count():
-                earlier, walks = walks, stored(self._hop(walks, beam, blocks, ceil(walking / _QUERIES_PER_LOT)))
-                discard(earlier)
+            truth, recall = self._brute_force(walks, k + 1, audited), -1.0
+            while True:
+                walks = self._walk(walks, beam)
+                held = F.array_contains(F.slice("beam.node", 1, k + 1), F.col("node")).cast("int")
+                earlier, recall = recall, truth.join(walks, "query_id").agg(F.avg(held)).first()[0]
+                if recall is None or recall >= min_recall:
+                    break
+                if recall < earlier + _LEAST_GAIN:
+                    warnings.warn(f"Recall stays at {recall:.3f}; build the index with a higher degree", stacklevel=2)
+                    break
+                walks, beam = walks.withColumn("open", F.col("beam.node")), 2 * beam
 
             found = walks.select("query_id", F.inline(F.slice("beam", 1, k + 1)))
             copies = _first(self.rows, "node", ["vec_id"], k + 1).drop("rank")
@@ -80,6 +95,24 @@ class NeighbourIndex:
             nearest = _first(others, "query_id", [F.desc("score"), "vec_id"], k)
             return stored(nearest.select("query_id", "rank", "vec_id", "score"), keep=True)
 
+    def _walk(self, walks: DataFrame, beam: int) -> DataFrame:
+        blocks = _prime_from(ceil(self.nodes.count() / _NODES_PER_BLOCK))
+        while walking := walks.where(F.size("open") > 0).count():
+            earlier, walks = walks, stored(self._hop(walks, beam, blocks, ceil(walking / _QUERIES_PER_LOT)))
+            discard(earlier)
+        return walks
+
+    def _brute_force(self, walks: DataFrame, count: int, audited: int) -> DataFrame:
+        """The ``count`` truly nearest nodes of at most ``audited`` queries, used only to measure recall."""
+        drawn = F.pmod(F.xxhash64("query_id"), F.lit(max(1, walks.count() // max(audited, 1)))) == 0
+        sample = walks.where(drawn).select("query_id", "vector").orderBy("query_id").limit(audited).collect()
+        query_ids = np.array([row.query_id for row in sample], np.int64)
+        matrix = np.array([row.vector for row in sample]).reshape(len(sample), self.dimensions)
+        schema = "query_id long, node long, score double"
+        scorer = partial(_best_in_batches, query_ids, matrix, count, arrow_schema(schema))
+        scored = self.nodes.mapInArrow(scorer, schema)
+        return stored(_first(scored, "query_id", [F.desc("score"), "node"], count).select("query_id", "node"))
+
     def _hop(self, walks: DataFrame, beam: int, blocks: int, lots: int) -> DataFrame:
         steps = walks.select("query_id", F.explode("open").alias("node")).join(self.adjacency, "node")
         reached = steps.groupBy("query_id").agg(F.flatten(F.collect_list("neighbours")).alias("reached"))
@@ -142,6 +175,16 @@ def _route(blocks: int, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) ->
             yield batch_of([*query, wanted, lists_of(nodes, np.append(firsts, len(nodes)))], layout)
 
 
+def _best_in_batches(
+    query_ids: np.ndarray, queries: np.ndarray, count: int, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in (batch.sort_by("node") for batch in batches):
+        scores = queries @ np.stack(_arrays(batch["vector"])).T
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        nodes, scores = batch["node"].to_numpy()[best], np.take_along_axis(scores, best, axis=1)
+        yield batch_of([np.repeat(query_ids, best.shape[1]), nodes.ravel(), scores.ravel()], layout)
+
+
 def _score(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
     """For each request, the best of its nodes that are good enough to enter its beam."""
     distances, found = [np.zeros(0)], [np.zeros(0, np.int64)]

@@ -62,3 +62,12 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_no_vectors_give_no_neighbours(spark):
     rows = embeddings(spark, [])
     assert NeighbourIndex.build(rows).search(rows).isEmpty()
+
+
+def test_a_beam_that_is_too_narrow_widens_until_the_recall_is_reached(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(600, 32)).tolist()))
+    rows = embeddings(spark, list(vectors.items()))
+    index, queries = NeighbourIndex.build(rows, degree=6, max_rounds=2), rows.where("vec_id % 20 = 0")
+    expected = brute_force(vectors, range(0, 600, 20), 10)
+    assert recall(found_by_query(index.search(queries, k=10, beam=20, min_recall=0)), expected) < 0.85
+    assert recall(found_by_query(index.search(queries, k=10, beam=20)), expected) >= 0.9
