@@ -1,10 +1,13 @@
 """Strict JSON parsing with Spark's own parser."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MARKER = "playmart_end_of_record"
+# Random, so that no input can hold it.
+_MARKER = f"m{uuid4().hex[:16]}"
 _CORRUPT = "playmart_corrupt"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -12,6 +15,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+# A bare number that a double might change: one with an exponent, or a fraction of more than fifteen digits.
+_DELICATE = r"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|(?=\.)(?:\.\d++)(?<=[\d.]{17}))(?=\s*[,\]}])"
+_UP_TO_DELICATE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_DELICATE})[\d-][\w.+-]*+)*+)({_DELICATE})'
 
 
 def with_object(rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType) -> DataFrame:
@@ -34,6 +40,17 @@ def with_object(rows: DataFrame, name: str, text: Column, shape: T.StructType |
     return rows.withColumn(name, F.when(is_alone, F.get(items, 0)))
 
 
+def protect_numbers(text: Column) -> Column:
+    """Turn the rare numbers that parsing would alter into marked strings; :func:`restore_numbers` undoes it."""
+    suspect = text.rlike(r"\d(?:[eE][+-]?\d|[\d.]{16})") & F.is_valid_utf8(text)
+    return F.when(suspect, F.regexp_replace(text, _UP_TO_DELICATE, f'$1"{_MARKER}$2{_MARKER}"')).otherwise(text)
+
+
+def restore_numbers(value: Column) -> Column:
+    """A parsed value, read as text, with each protected number in its own spelling."""
+    return F.when(value.contains(_MARKER), F.regexp_replace(value, f'"?{_MARKER}"?', "")).otherwise(value)
+
+
 def tag_strings(text: Column) -> Column:
     """Put an ``s`` in front of every JSON string, key or value, so that parsing keeps "1" and 1 apart."""
     return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.functions.json_text import with_object
+from playmart.functions.json_text import protect_numbers, restore_numbers, with_object
 from playmart.functions.numbers import read_number
 from playmart.functions.text import is_blank
 from playmart.operators.constraints import BAD_NUMBER, MALFORMED, TOO_LONG
@@ -35,7 +35,8 @@ def parse_records(records: DataFrame, text_column: str, table: Table, paths: Pat
     """Replace ``text_column`` by the table's columns and the three reject columns.
 
     Missing keys, JSON nulls and, in numeric columns, empty strings give null. A text column takes any
-    other kind of value as JSON in its shortest form, so a bare 19.50 becomes "19.5".
+    other kind of value as JSON in its shortest form, so a bare 19.50 becomes "19.5". No digit is ever lost:
+    a number with an exponent or more digits than a double holds keeps its own spelling.
 
     A record is refused as ``malformed`` unless it is exactly one JSON object, for a ``bad_number`` that
     does not fit its column, or for text ``too_long`` for it. The text of a refused record is kept.
@@ -46,13 +47,14 @@ def parse_records(records: DataFrame, text_column: str, table: Table, paths: Pat
     kept = [name for name in records.columns if name != text_column]
     shape = _object_shape(fields, paths)
 
-    parsed = with_object(records.withColumnRenamed(text_column, "_text"), "_object", F.col("_text"), shape)
+    texts = records.withColumnRenamed(text_column, "_text")
+    parsed = with_object(texts, "_object", protect_numbers(F.col("_text")), shape)
     parsed = parsed.withColumn("_object", F.col("_object").cast(_positional(shape)))
     raw = parsed.select(
         *kept,
         "_text",
         F.col("_object").isNull().alias("_malformed"),
-        *[_raw_value(shape, paths[field.name], field).alias(f"_raw_{field.name}") for field in fields],
+        *[_raw_value(shape, paths[field.name]).alias(f"_raw_{field.name}") for field in fields],
     )
     typed = raw.select("*", *[_typed_value(field).alias(field.name) for field in table.fields])
     culprit = F.coalesce(*[F.when(_is_faulty(field), field.name) for field in fields])
@@ -72,11 +74,11 @@ def parse_records(records: DataFrame, text_column: str, table: Table, paths: Pat
 
 
 def _object_shape(fields: list[Field], paths: PathMapping) -> T.StructType:
-    """The top-level keys to read. Variants keep every digit of a number and can be looked into."""
+    """The top-level keys to read. A key whose path goes on is read as a variant, which can be looked into."""
     variants = {}
     for field in fields:
         key, rest = split_path(paths[field.name])
-        variants[key] = variants.get(key, False) or bool(rest) or field.type != "string"
+        variants[key] = variants.get(key, False) or bool(rest)
     return T.StructType(
         [T.StructField(key, T.VariantType() if variant else T.StringType()) for key, variant in variants.items()]
     )
@@ -88,16 +90,11 @@ def _positional(shape: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f"_{index}", data_type) for index, data_type in enumerate(types)])
 
 
-def _raw_value(shape: T.StructType, path: str, field: Field) -> Column:
+def _raw_value(shape: T.StructType, path: str) -> Column:
     """The value at ``path`` as text."""
     key, rest = split_path(path)
     value = F.col(f"_object._{shape.names.index(key)}")
-    if rest:
-        return F.try_variant_get(value, f"${rest}", "string")
-    if field.type == "string":
-        return value.cast("string")
-    # Printing a variant costs a fifth of casting it, and a number has nothing to unescape.
-    return F.when(~F.is_variant_null(value), F.btrim(F.to_json(value), F.lit('"')))
+    return restore_numbers(F.try_variant_get(value, f"${rest}", "string") if rest else value.cast("string"))
 
 
 def _typed_value(field: Field) -> Column:

@@ -220,3 +220,22 @@ def test_faulty_mappings_are_refused(spark):
         parse_log_lines(lines_of(spark, []), {"artist": "$.artist"})
     with pytest.raises(ValueError, match="Not a JSON path"):
         parse_log_lines(lines_of(spark, []), LOG_PATHS | {"artist": "artist"})
+
+
+def test_no_digit_is_lost_and_no_line_can_forge_its_own_end(spark):
+    # Made-up lines, some corrupted on purpose.
+    expected = {
+        '{"song":"x"},{"playmart_end_of_record":"y"}]} junk': (None, None, None, "malformed", None),
+        '{"userId":9007199254740993e0}': (9007199254740993, None, None, None, None),
+        '{"ts":1.0000000000000000001e3}': (None, None, None, BAD_NUMBER, "ts"),
+        '{"ts":1.0000000000000000001}': (None, None, None, BAD_NUMBER, "ts"),
+        '{"song":3.14159265358979323846,"ts":1E3}': (None, 1000, "3.14159265358979323846", None, None),
+        '{"song":1e3 }': (None, None, "1e3", None, None),
+        '{"song":{"a":[1e3,"2e3,"]}}': (None, None, '{"a":[1e3,"2e3,"]}', None, None),
+        '{"ts":{"a":1,"a":2}}': (None, None, None, BAD_NUMBER, "ts"),
+        '{1e3:2}': (None, None, None, "malformed", None),
+        '{"ts":01e3}': (None, None, None, "malformed", None),
+    }
+    rows = parse_log_lines(lines_of(spark, expected), LOG_PATHS).orderBy("line_no")
+    found = rows.select("user_id", "ts", "song", REJECT_REASON, REJECT_COLUMN).collect()
+    assert dict(zip(expected, map(tuple, found))) == expected
