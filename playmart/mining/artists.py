@@ -67,8 +67,7 @@ def communities(plays: DataFrame, scenes: int | None = None) -> DataFrame:
     summary = clustered.groupBy("cluster").agg(
         F.min(F.struct(-F.col("groups"), "item"))["item"].alias("community_id"), F.count("*").alias("community_size")
     )
-    # One row per scene, and their number is bounded by the clustering's parameters.
-    placed = clustered.join(F.broadcast(summary), "cluster")
+    placed = join_summary(clustered, summary, ["cluster"])
     return (
         heard.select("item")
         .distinct()

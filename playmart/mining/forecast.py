@@ -11,7 +11,6 @@ from playmart.functions.calendar import divide_down, epoch_ms, epoch_seconds, fr
 from playmart.reports.timeline import WEEK_HOURS
 from playmart.scratch import materialize
 
-HISTORY_WEEKS = 12
 _BACKTEST_WEEKS = 4
 # Candidate settings: the weight that a week keeps per week of age in the level and in the weekly
 # pattern, and how far the pattern is pulled toward one daily rhythm shared by all weekdays.
@@ -21,21 +20,23 @@ _SETTINGS = list(product((0.0, 0.5, 0.8), (0.6, 0.85, 1.0), (0.0, 0.5, 1.0)))
 def forecast_hourly_plays(plays: DataFrame, first_day: date) -> DataFrame:
     """The 168 hours from midnight of ``first_day``, each with a forecast and the plays it actually has.
 
-    The forecast is a weekly level times a weekly pattern, both smoothed over the twelve weeks before
-    ``first_day`` with the settings that would have forecast the last few of them best. Spark reduces
-    the plays to one count per hour; only those, at most 2,016, are collected and fitted.
+    The forecast is a weekly level times a weekly pattern, both smoothed over all the history before
+    ``first_day`` with the settings that would have forecast the last few weeks best. A week without any
+    play is taken as not logged. Spark reduces the plays to one count per hour, and only those are fitted.
     """
     first_second = epoch_ms(first_day) // 1000
     hour = divide_down(epoch_seconds(F.col("sp_start_time")) - first_second, 3600)
     counts = materialize(
-        plays.where(hour.between(-HISTORY_WEEKS * WEEK_HOURS, WEEK_HOURS - 1))
+        plays.where(hour < WEEK_HOURS)
         .groupBy(hour.alias("hour"))
         .agg(F.count("*").alias("actual_plays"))
     )
-    history = np.zeros(HISTORY_WEEKS * WEEK_HOURS)
-    for row in counts.where(F.col("hour") < 0).collect():
-        history[row.hour] = row.actual_plays
-    forecast = next_week(history.reshape(HISTORY_WEEKS, WEEK_HOURS))
+    past = counts.where(F.col("hour") < 0).toArrow()
+    week, hour_of_week = np.divmod(past["hour"].to_numpy(), WEEK_HOURS)
+    weeks, row = np.unique(week, return_inverse=True)
+    history = np.zeros((len(weeks), WEEK_HOURS))
+    history[row, hour_of_week] = past["actual_plays"].to_numpy()
+    forecast = next_week(history)
 
     hours = plays.sparkSession.range(1).select(F.posexplode(F.lit(forecast)).alias("hour", "forecast"))
     return hours.join(counts, "hour", "left").select(

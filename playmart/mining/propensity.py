@@ -5,6 +5,7 @@ known by then. A logistic regression learns from the earlier snapshots and score
 logged from the cutoff on can influence a score.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
@@ -16,8 +17,8 @@ from playmart.functions.calendar import epoch_ms, event_date
 from playmart.scratch import materialize
 
 HORIZON_DAYS = 28
-# How many days before the cutoff the training snapshots are taken.
-_TRAINING_LAGS = (HORIZON_DAYS, HORIZON_DAYS + 7, HORIZON_DAYS + 14)
+# By default, how many days before the cutoff the training snapshots are taken. Each adds a row per active user.
+TRAINING_LAGS = (HORIZON_DAYS, HORIZON_DAYS + 7, HORIZON_DAYS + 14)
 # With fewer examples of either outcome, everyone gets the smoothed base rate.
 _MIN_EXAMPLES = 5
 _RIDGE = 0.01
@@ -27,26 +28,28 @@ _CHURN_FEATURES = ["idle_days", "active_days", "recent_days", "events", "paid_sh
 _UPGRADE_FEATURES = ["idle_days", "active_days", "events", "paid_share", "adverts", "upgrade_views"]
 
 
-def predict_churn(events: DataFrame, cutoff: date) -> DataFrame:
+def predict_churn(events: DataFrame, cutoff: date, lags: Sequence[int] = TRAINING_LAGS) -> DataFrame:
     """For users active in the four weeks before ``cutoff``, the probability of no event in the next four.
 
-    ``churned`` is what the log shows actually happened.
+    ``churned`` is what the log shows actually happened. The model learns from the snapshots ``lags`` days earlier.
     """
-    snapshots = user_snapshots(events, cutoff)
+    snapshots = user_snapshots(events, cutoff, lags)
     return _scored(snapshots.withColumn("churned", ~F.col("returns")), "churned", _CHURN_FEATURES)
 
 
-def predict_upgrade(events: DataFrame, cutoff: date) -> DataFrame:
+def predict_upgrade(events: DataFrame, cutoff: date, lags: Sequence[int] = TRAINING_LAGS) -> DataFrame:
     """For active users last seen at the free level, the probability of a paid event in the next four weeks.
 
-    ``upgraded`` is what the log shows actually happened.
+    ``upgraded`` is what the log shows actually happened. The model learns from the snapshots ``lags`` days earlier.
     """
-    snapshots = user_snapshots(events, cutoff).where(F.col("last_level") == "free")
+    snapshots = user_snapshots(events, cutoff, lags).where(F.col("last_level") == "free")
     return _scored(snapshots.withColumnRenamed("pays", "upgraded"), "upgraded", _UPGRADE_FEATURES)
 
 
-def user_snapshots(events: DataFrame, cutoff: date) -> DataFrame:
-    """Each recently active user's features and outcomes at the cutoff (``lag`` 0) and at earlier dates."""
+def user_snapshots(events: DataFrame, cutoff: date, lags: Sequence[int] = TRAINING_LAGS) -> DataFrame:
+    """Each recently active user's features and outcomes at the cutoff (``lag`` 0) and ``lags`` days before it."""
+    if any(lag < HORIZON_DAYS for lag in lags):
+        raise ValueError(f"A snapshot less than {HORIZON_DAYS} days before the cutoff would see beyond it")
     horizon_end = epoch_ms(cutoff + timedelta(HORIZON_DAYS))
     days = (
         events.where(F.col("user_id").isNotNull() & (F.col("ts") < horizon_end))
@@ -65,7 +68,7 @@ def user_snapshots(events: DataFrame, cutoff: date) -> DataFrame:
         return F.sum(F.when(recent, F.col(name)))
 
     return (
-        days.withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
+        days.withColumn("lag", F.explode(F.lit([0, *sorted(set(lags))])))
         .groupBy("user_id", "lag")
         .agg(
             F.log(F.min(F.when(recent, age))).alias("idle_days"),

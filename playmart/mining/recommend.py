@@ -12,25 +12,26 @@ from playmart.scratch import materialize
 # The scene that holds every artist and that everyone likes a little.
 _EVERYTHING = -1
 _EVERYTHING_WEIGHT = 0.05
+_RANKS_PER_BLOCK = 1024
 
 
-def recommend_artists(plays: DataFrame, k: int = 10) -> DataFrame:
+def recommend_artists(plays: DataFrame, k: int = 10, scenes: int | None = None) -> DataFrame:
     """For each user, ``k`` artists they have not played, or all that remain, best first.
 
     Artists are clustered into scenes by who listens to them. An artist's score is the scene's share of
     the user's artists times the artist's share of the scene's listeners. Within a scene everyone's
     order is therefore the same, and a user who has played n of its artists finds their best ``k``
-    among its first n + k. No user is ever compared with the whole catalogue.
+    among its first n + k. No user is ever compared with the whole catalogue. The number of ``scenes`` is
+    found from the data unless it is given.
     """
     heard = materialize(plays.select("sp_user_id", "sp_artist_id").toDF("user_id", "artist_id").distinct())
-    clustered = cluster_items(heard.toDF("group", "item")).toDF("artist_id", "listeners", "scene")
+    clustered = cluster_items(heard.toDF("group", "item"), scenes).toDF("artist_id", "listeners", "scene")
     artists = materialize(clustered.withColumn("scene", F.explode(F.array("scene", F.lit(_EVERYTHING)))))
 
-    # One row per scene, and their number is bounded by the clustering's parameters.
-    scenes = F.broadcast(artists.groupBy("scene").agg(F.sum("listeners").alias("scene_listeners")))
+    audiences = materialize(artists.groupBy("scene").agg(F.sum("listeners").alias("scene_listeners")))
     ranked = with_number_in_key(sorted_slices(artists, ["scene", F.desc("listeners"), "artist_id"]), ["scene"], "rank")
     charts = materialize(
-        ranked.join(scenes, "scene").select(
+        ranked.join(audiences, "scene").select(
             "scene", "rank", "artist_id", (F.col("listeners") / F.col("scene_listeners")).alias("popularity")
         )
     )
@@ -38,12 +39,17 @@ def recommend_artists(plays: DataFrame, k: int = 10) -> DataFrame:
     tastes = heard.join(artists, "artist_id").groupBy("user_id", "scene").agg(F.count("*").alias("played"))
     is_everything = F.col("scene") == _EVERYTHING
     known = tastes.where(is_everything).select("user_id", F.col("played").alias("known"))
-    wanted = join_summary(tastes, known, ["user_id"]).select(
+    depth = F.col("played") + k
+    blocks = join_summary(tastes, known, ["user_id"]).select(
         "user_id",
         "scene",
         F.when(is_everything, _EVERYTHING_WEIGHT).otherwise(F.col("played") / F.col("known")).alias("taste"),
-        F.explode(F.sequence(F.lit(1), F.col("played") + k)).alias("rank"),
+        depth.alias("depth"),
+        F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))).alias("first"),
     )
+    # The account that has played everything wants as many ranks, so blocks of them are dealt out before they unfold.
+    ranks = F.sequence("first", F.least("depth", F.col("first") + _RANKS_PER_BLOCK - 1))
+    wanted = blocks.repartition("user_id", "scene", "first").withColumn("rank", F.explode(ranks))
     scored = (
         wanted.join(charts, ["scene", "rank"])
         .join(heard, ["user_id", "artist_id"], "left_anti")

@@ -6,8 +6,8 @@ through two reductions:
 * Items that belong to exactly the same long groups form a class and are compared once, as a class. As
   ties go to the smaller item, only the first few members of a class can be anyone's top companion.
 * Two classes that share two long groups share one that is the largest of neither. So each class is
-  paired only within its other groups, and its largest is looked up afterwards. A giant group, which is
-  the largest of all its members, gives no pairs at all.
+  paired only within its other groups. A giant group, which is the largest of all its members, gives no
+  pairs at all. Each task keeps only the best few of the pairs that it meets, so none are stored or shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -58,58 +58,43 @@ def _short_pairs(members: DataFrame) -> DataFrame:
 def _add_long_groups(short_pairs: DataFrame, members: DataFrame, k: int, tile_size: int) -> DataFrame:
     """All pairs that can reach a top ``k``, with their short and long groups counted together."""
     items = _classes(members)
-    classes = materialize(items.groupBy("class", "largest").agg(F.min("item").alias("item")))
-    class_groups = materialize(members.join(classes, "item").select("class", "group", "largest"))
-    paired = _pairs_outside_largest(class_groups, tile_size)
-
-    def with_long_shared(class_pairs: DataFrame) -> DataFrame:
-        """Add the one shared group that pairing may have missed: the smaller of the two largest."""
-        mine_is_smaller = F.col("largest") <= F.col("other_largest")
-        probe = class_pairs.withColumns(
-            {
-                "probe_class": F.when(mine_is_smaller, F.col("other_class")).otherwise(F.col("class")),
-                "probe_group": F.least("largest", "other_largest")["group"],
-            }
-        )
-        found = class_groups.select("class", "group", F.lit(1)).toDF("probe_class", "probe_group", "found")
-        return probe.join(found, ["probe_class", "probe_group"], "left").withColumn(
-            "long_shared", F.coalesce("paired", F.lit(0)) + F.coalesce("found", F.lit(0))
-        )
-
-    others = items.toDF("other", "other_class", "other_largest")
+    classes = materialize(items.groupBy("class").agg(F.min("item").alias("item"), F.first("groups").alias("groups")))
+    others = items.toDF("other", "other_class", "other_groups")
     leaders = materialize(top_per_group(others, ["other_class"], ["other"], k + 1).select("other_class", "other"))
-    offers = with_long_shared(paired).where(F.col("long_shared") >= MIN_SHARED).join(leaders, "other_class")
+    offers = _best_classes(classes, k + 1, tile_size).join(leaders, "other_class")
     ranked = top_per_group(offers, ["class"], [F.desc("long_shared"), "other"], k + 1)
     best = materialize(ranked.select("class", "other"))
     long_pairs = items.join(best, "class").where(F.col("item") != F.col("other")).select("item", "other", F.lit(0))
 
     candidates = short_pairs.union(long_pairs).groupBy("item", "other").agg(F.sum("shared").alias("shared"))
     classed = candidates.join(items, "item", "left").join(others, "other", "left")
-    counted = with_long_shared(classed.join(paired.drop("largest", "other_largest"), ["class", "other_class"], "left"))
-    return counted.select("item", "other", (F.col("shared") + F.col("long_shared")).alias("shared"))
+    long_shared = F.coalesce(F.size(F.array_intersect("groups", "other_groups")), F.lit(0))
+    return classed.select("item", "other", (F.col("shared") + long_shared).alias("shared"))
 
 
 def _classes(members: DataFrame) -> DataFrame:
-    """Each item with its class, a 128-bit digest of its set of groups, and the largest of those groups."""
+    """Each item with its class, a 128-bit digest of its long groups, and their hashes from smallest to largest."""
     digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(f"half_{half}") for half in (0, 1)])
-    largest = F.max(F.struct("size", "group"))
-    return materialize(members.groupBy("item").agg(digest.alias("class"), largest.alias("largest")))
+    groups = F.sort_array(F.collect_list(F.struct("size", F.xxhash64("group").alias("hash"))))["hash"]
+    return materialize(members.groupBy("item").agg(digest.alias("class"), groups.alias("groups")))
 
 
-def _pairs_outside_largest(class_groups: DataFrame, tile_size: int) -> DataFrame:
-    """For pairs of classes, how many groups they share that are the largest of neither.
+def _best_classes(classes: DataFrame, count: int, tile_size: int) -> DataFrame:
+    """For each class, the ``count`` classes that share most long groups with it, at least two.
 
-    A group is cut into tiles of about ``tile_size`` classes, so that many tasks share its work.
+    A pair is taken in the smallest group that it shares. A group is cut into tiles of about ``tile_size``
+    classes, so that many tasks share its work.
     """
-    rest = class_groups.where(F.col("group") != F.col("largest.group"))
+    rest = classes.withColumn("group", F.explode(F.slice("groups", 1, F.size("groups") - 1)))
     tiles = rest.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiled = join_summary(rest, tiles, ["group"])
     everywhere = tiled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    once = tiled.select("group", F.pmod(F.xxhash64("class"), "tiles"), "class", "largest").toDF(
-        "group", "tile", "other_class", "other_largest"
-    )
-    return materialize(
-        everywhere.join(once.hint("merge"), ["group", "tile"])
-        .groupBy("class", "largest", "other_class", "other_largest")
-        .agg(F.count("*").alias("paired"))
+    once = tiled.select("group", F.pmod(F.xxhash64("class"), "tiles"), "class", "item", "groups").toDF(
+        "group", "tile", "other_class", "first_other", "other_groups"
     )
+    common = F.array_intersect("groups", "other_groups")
+    pairs = everywhere.join(once.hint("merge"), ["group", "tile"]).where(F.get(common, 0) == F.col("group"))
+    pairs = pairs.select("class", "other_class", "first_other", F.size(common).alias("long_shared"))
+    close = pairs.where(F.col("long_shared") >= MIN_SHARED)
+    best = top_per_group(close, ["class"], [F.desc("long_shared"), "first_other"], count)
+    return best.select("class", "other_class", "long_shared")

@@ -3,12 +3,13 @@
 Random item vectors are averaged over groups and back over items, pass after pass, which leaves them in
 the leading eigenvectors of the regularised item-group graph (Qin and Rohe, NIPS 2013). Clusters are then
 read off by pivoting (Damle, Minden and Ying, 2019), which needs no random restarts. A pass costs two
-joins with the memberships, since members of a group are never paired. Only matrices of a fixed size are
-ever collected.
+joins with the memberships, since members of a group are never paired. What is collected grows only with
+the number of clusters.
 """
 
 import json
 import math
+from itertools import chain, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,41 +23,58 @@ _SPARE_DIRECTIONS = 8
 _MIN_PASSES = 4
 # After more passes than this the strongest direction would drown the others in rounding errors.
 _PASSES_PER_STAGE = 5
-# Pivots are sought among this many of the most frequent items, whose vectors are the least noisy.
-_PIVOT_CANDIDATES = 2000
+_FIRST_CLUSTERS = 24
+# Two neighbouring eigenvalues in this ratio end the clusters.
+_CLEAR_GAP = 1.3
+# Passes go on until one more would turn no wanted eigenvector by more than this.
+_RESIDUAL = 0.1
+# How many of the items with the longest remaining vectors are fetched at a time in the search for pivots.
+_PIVOT_FETCH = 2000
 _NEGLIGIBLE = 1e-12
 
 
-def cluster_items(memberships: DataFrame, clusters: int | None = None, max_clusters: int = 24) -> DataFrame:
+def cluster_items(memberships: DataFrame, clusters: int | None = None) -> DataFrame:
     """Each ``item`` of the distinct (group, item) rows with its number of ``groups`` and its ``cluster``.
 
-    Unless ``clusters`` is given, the last wide gap between the eigenvalues decides how many there are.
+    Unless ``clusters`` is given, the last wide gap between the eigenvalues decides how many there are, and
+    the basis is doubled until it holds a clear gap or reaches down to the eigenvalues of mere noise.
     ``memberships`` is read in every pass, so it should be stored.
     """
     graph = _Graph(memberships)
     if graph.items == 0:
         return memberships.select("item", F.lit(0).cast("bigint").alias("groups"), F.lit(0).alias("cluster"))
 
-    size = (clusters or max_clusters) + _SPARE_DIRECTIONS
-    vectors = graph.random_vectors(size)
-    for passes in stage_lengths(graph.items, size):
+    room = clusters or _FIRST_CLUSTERS
+    while True:
+        moved, eigenvalues, basis = _converged(graph, room, clusters)
+        gaps = eigenvalues[1:room] / eigenvalues[2 : room + 1] if len(eigenvalues) > room else None
+        if clusters or gaps is None or gaps.max() >= _CLEAR_GAP or eigenvalues[room] <= graph.noise_level():
+            break
+        room *= 2
+
+    leaning = moved.withColumn("leanings", _times("after", basis @ _cluster_axes(moved, basis)))
+    strongest = F.array_position("leanings", F.array_max("leanings")) - 1
+    return leaning.select("item", "groups", strongest.cast("int").alias("cluster"))
+
+
+def _converged(graph: "_Graph", room: int, clusters: int | None) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The items' last move, all eigenvalues found, and the mixes of axes that give the clusters' eigenvectors."""
+    size = room + _SPARE_DIRECTIONS
+    vectors, planned = graph.random_vectors(size), stage_lengths(graph.items, size)
+    for stage, passes in enumerate(chain(planned, repeat(_MIN_PASSES)), start=1):
         moved = graph.last_move(vectors, passes)
-        eigenvalues, mixes = _eigenpairs(moved, size)
-        # Start the next stage from the eigenvectors found so far, each scaled back to length 1.
+        eigenvalues, mixes, residuals = _eigenpairs(moved, size)
         basis, size = mixes / eigenvalues, len(eigenvalues)
+        wanted = clusters or _last_wide_gap(eigenvalues[: room + 1])
+        if stage >= len(planned) and residuals[:wanted].max() <= _RESIDUAL:
+            return moved, eigenvalues, basis[:, :wanted]
+        # Start the next stage from the eigenvectors found so far, each scaled back to length 1.
         mixed = moved.select("item", _times("after", basis).alias("vector"))
         vectors = mixed.selectExpr("item", *[f"vector[{axis}] AS x{axis}" for axis in range(size)])
 
-    basis = basis[:, : clusters or _last_wide_gap(eigenvalues[: max_clusters + 1])]
-    frequent = moved.orderBy(F.desc("groups"), "item").limit(_PIVOT_CANDIDATES).select("after", "degree").collect()
-    candidates = np.array([math.sqrt(row.degree) * np.array(row.after) for row in frequent])
-    leaning = moved.withColumn("leanings", _times("after", basis @ _cluster_axes(candidates @ basis)))
-    strongest = F.array_position("leanings", F.array_max("leanings")) - 1
-    return leaning.select("item", "groups", strongest.cast("int").alias("cluster"))
-
 
 def stage_lengths(items: int, directions: int) -> list[int]:
-    """How many passes each stage makes.
+    """How many passes each stage makes before convergence is first tested.
 
     Random vectors hold only ``directions / items`` of a cluster's eigenvector, and every pass multiplies
     that share by a roughly constant factor, so the passes needed grow with its logarithm.
@@ -72,9 +90,14 @@ class _Graph:
     def __init__(self, memberships: DataFrame):
         rows, groups, items = memberships.agg(F.count("*"), F.count_distinct("group"), F.count_distinct("item")).first()
         self.memberships = memberships
-        self.items = items
+        self.items, self.groups = items, groups
         self.mean_degree = {"group": rows / max(groups, 1), "item": rows / max(items, 1)}
 
+    def noise_level(self) -> float:
+        """With a margin, the greatest eigenvalue that groups drawn at random would give (Marchenko and Pastur)."""
+        trace = self.items / (4 * self.mean_degree["group"])
+        return 1.5 * trace * (self.items**-0.5 + self.groups**-0.5) ** 2
+
     def random_vectors(self, size: int) -> DataFrame:
         """A repeatable random vector for each ``item``, one column per axis; shorter for frequent items."""
         degrees = self.memberships.groupBy("item").agg((F.count("*") + self.mean_degree["item"]).alias("degree"))
@@ -110,18 +133,21 @@ def _times(vector: str, matrix: np.ndarray) -> Column:
     return F.transform(F.from_json(F.lit(json.dumps(matrix.T.tolist())), "array<array<double>>"), dot)
 
 
-def _eigenpairs(moved: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues, largest first, and the mixes of the vectors' axes that give their eigenvectors."""
-    products = [f"sum(value * degree * {side}[{axis}])" for side in ("before", "after") for axis in range(size)]
+def _eigenpairs(moved: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Eigenvalues, largest first, the mixes of the vectors' axes that give their eigenvectors, and their residuals."""
+    factors = [("value", "before"), ("value", "after"), ("after[axis]", "after")]
+    products = [f"sum({left} * degree * {side}[{axis}])" for left, side in factors for axis in range(size)]
     entries = moved.select("*", F.posexplode("before").alias("axis", "value"))
     sums = entries.groupBy("axis").agg(*map(F.expr, products)).collect()
-    gram, pushed = np.hsplit(np.array(sorted(sums))[:, 1:], 2)
+    gram, pushed, pushed_twice = np.hsplit(np.array(sorted(sums))[:, 1:], 3)
     spreads, directions = np.linalg.eigh(gram)
     real = spreads > spreads.max() * _NEGLIGIBLE
     whitening = directions[:, real] / np.sqrt(spreads[real])
     eigenvalues, rotation = np.linalg.eigh(whitening.T @ pushed @ whitening)
     order = [index for index in np.argsort(-eigenvalues) if eigenvalues[index] > _NEGLIGIBLE]
-    return eigenvalues[order], (whitening @ rotation)[:, order]
+    eigenvalues, mixes = eigenvalues[order], (whitening @ rotation)[:, order]
+    squared_lengths = np.sum(mixes * (pushed_twice @ mixes), axis=0)
+    return eigenvalues, mixes, np.sqrt(np.maximum(squared_lengths / eigenvalues**2 - 1, 0))
 
 
 def _last_wide_gap(eigenvalues: np.ndarray) -> int:
@@ -135,14 +161,26 @@ def _last_wide_gap(eigenvalues: np.ndarray) -> int:
     return int(np.flatnonzero(gaps >= gaps.max() / 2)[-1]) + 2
 
 
-def _cluster_axes(points: np.ndarray) -> np.ndarray:
-    """The rotation that lines the axes up with the points that lie farthest apart, one for each cluster."""
-    residual = points.copy()
-    pivots = []
-    for _ in range(points.shape[1]):
-        lengths = np.linalg.norm(residual, axis=1)
-        pivots.append(int(np.argmax(lengths)))
-        direction = residual[pivots[-1]] / (lengths.max() or 1.0)
-        residual -= np.outer(residual @ direction, direction)
-    left, _, right = np.linalg.svd(points[pivots].T)
+def _cluster_axes(moved: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """The rotation that lines the axes up with the items that lie farthest apart, one for each cluster.
+
+    Each pivot is the item, of all, whose vector is longest once the earlier pivots are projected out. Lengths
+    only shrink, so the longest few are fetched, and serve until their best falls below what was left behind.
+    """
+    pivots, unexplained = [], np.eye(basis.shape[1])
+    while len(pivots) < basis.shape[1]:
+        squares = F.aggregate(_times("after", basis @ unexplained), F.lit(0.0), lambda total, x: total + x * x)
+        ranked = moved.select("item", "after", "degree", (squares * F.col("degree")).alias("squared"))
+        longest = ranked.orderBy(F.desc("squared"), "item").limit(_PIVOT_FETCH).collect()
+        points = np.array([math.sqrt(row.degree) * np.array(row.after) for row in longest]) @ basis
+        left_behind = longest[-1].squared if len(longest) == _PIVOT_FETCH else 0.0
+        for taken in range(basis.shape[1] - len(pivots)):
+            residual = points @ unexplained
+            lengths = np.linalg.norm(residual, axis=1)
+            if taken and lengths.max() ** 2 < left_behind:
+                break
+            pivots.append(points[np.argmax(lengths)])
+            direction = residual[np.argmax(lengths)] / (lengths.max() or 1.0)
+            unexplained -= np.outer(direction, direction)
+    left, _, right = np.linalg.svd(np.array(pivots).T)
     return left @ right

@@ -116,3 +116,10 @@ def test_clusters_still_emerge_among_many_items(spark):
     (first, _), (second, _), (third, _) = commonest = found.most_common(3)
     assert {label for label, _ in found} == {first[0], second[0], third[0]} == {0, 1, 2}
     assert sum(count for _, count in commonest) > 0.9 * found.total()
+
+
+def test_more_scenes_than_the_first_basis_holds_are_all_recovered(spark):
+    draws = spark.range(0, 24_000, numPartitions=4).selectExpr("id DIV 5 AS group", "id")
+    memberships = draws.selectExpr("group", "pmod(xxhash64(id), 60) * 40 + group % 40 AS item").distinct()
+    found = bag(cluster_items(materialize(memberships)).selectExpr("cluster", "item % 40"))
+    assert len(found) == len({cluster for cluster, _ in found}) == 40

@@ -141,6 +141,12 @@ def test_the_forecast_learns_only_from_earlier_plays(spark, tmp_path):
     assert [(row.actual_plays, row.forecast) for row in hours] == [(1, 0)] + [(0, 0)] * 166 + [(1, 0)]
 
 
+def test_plays_of_long_ago_still_move_the_forecast(spark, tmp_path):
+    write_extracts(tmp_path, [event(ts=at("2024-06-03 10:00") + week * 7 * DAY_MS) for week in range(8)], [record()])
+    hours = mining.forecast_hourly_plays(spark, str(tmp_path), date(2025, 3, 10)).orderBy("hour_start").collect()
+    assert hours[10].forecast == pytest.approx(1)
+
+
 def test_a_steady_week_is_forecast_to_repeat():
     week = np.random.default_rng(0).integers(0, 50, 168).astype(float)
     assert forecast.next_week(np.tile(week, (6, 1))) == pytest.approx(week)
