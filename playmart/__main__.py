@@ -1,12 +1,13 @@
-"""Reset a warehouse, load JSON logs and catalogue files into it, or print its reports."""
+"""Reset a warehouse, load JSON logs and catalogue files into it, look after it, or print its reports."""
 
 import argparse
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.jobs import incremental, nightly, reset, staging, star_load
+from playmart.jobs import incremental, nightly, reset, staging, star_load, upkeep
 from playmart.jobs.loading import LoadOptions
 from playmart.quality.rejects import reject_counts
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
@@ -23,19 +24,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName(f"playmart {args.warehouse}").getOrCreate()
     with discarding_scratch():
-        args.command(Warehouse(spark, args.warehouse), args)
+        args.command(Warehouse(spark, args.warehouse, args.location), args)
 
 
 def _reset(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Drop the staging and star tables and create them empty."""
     reset.reset_warehouse(warehouse)
     _show(reset.describe_warehouse(warehouse))
+    _mention(warehouse.unused_folders())
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Stage both sources, build the star schema, then report."""
     paths = mapping.from_file(warehouse.spark, args.log_paths)
-    nightly.run_etl(warehouse.spark, args.logs, args.songs, warehouse.name, paths, _options(args))
+    nightly.run_etl(warehouse.spark, args.logs, args.songs, warehouse.name, paths, _options(args), args.location)
     _report(warehouse, args)
 
 
@@ -55,6 +57,7 @@ def _stage(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _star(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Only rebuild the star schema from the staging tables."""
+    warehouse.require(STAGING_EVENTS, STAGING_SONGS)
     staged = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
     if args.run_id:
         star_load.resume_star_load(warehouse, *staged, args.run_id, dense_ids=True)
@@ -65,16 +68,47 @@ def _star(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print the refused rows by reason, and the headline reports."""
+    sheet = nightly.report_sheet(warehouse)
     _show_rejects(warehouse)
-    _show(nightly.report_sheet(warehouse).orderBy("report", F.desc("value"), "label"))
+    _show(sheet.orderBy("report", F.desc("value"), "label"))
+
+
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge the fact's files into a few per date."""
+    upkeep.compact_songplays(warehouse, args.rows_per_file)
+    _mention(warehouse.unused_folders())
+
+
+def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take the logs delivered on some days back out."""
+    upkeep.withdraw_deliveries(warehouse, args.first_day, args.last_day)
+    _show(star_load.key_counts(warehouse))
+
+
+def _erase(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Remove the rows of some users from every table."""
+    user_ids = warehouse.spark.read.schema("user_id bigint").option("mode", "FAILFAST").csv(args.users)
+    _mention(upkeep.erase_users(warehouse, user_ids))
+
+
+def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the folders that no table needs any more, one to a line."""
+    for folder in warehouse.unused_folders():
+        print(folder)
+
+
+def _mention(unused: list[str]) -> None:
+    if unused:
+        print(f"{len(unused)} folders from earlier runs still hold old rows. Delete those that `unused` lists.")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description=__doc__)
-    parser.add_argument("warehouse", help="the warehouse's database in Spark's catalog")
+    parser.add_argument("warehouse", help="the warehouse's name")
+    parser.add_argument("--location", help="its folder; by default <name>.db in spark.sql.warehouse.dir")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_reset, _load, _merge, _stage, _star, _report):
+    for command in (_reset, _load, _merge, _stage, _star, _report, _compact, _withdraw, _erase, _unused):
         commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         commands[command].set_defaults(command=command)
     for loader in (commands[_load], commands[_merge], commands[_stage]):
@@ -87,6 +121,10 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--strict", action="store_true", help="fail on a bad record instead of setting it aside")
     commands[_merge].add_argument("--load-id", required=True, help="the delivery's name; it is applied only once")
     commands[_star].add_argument("--run-id", help="a name for the run; given again, it skips the finished tables")
+    commands[_compact].add_argument("--rows-per-file", type=int, default=1_000_000, help="the most plays in a file")
+    for day in ("first_day", "last_day"):
+        commands[_withdraw].add_argument(day, type=date.fromisoformat, help="as YYYY-MM-DD, included")
+    commands[_erase].add_argument("--users", required=True, help="text file or folder with one user id per line")
     return parser
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 DAY_SECONDS = 86_400
 DAY_MS = DAY_SECONDS * 1000
 
-# The years 1 to 9999 in epoch milliseconds. A ts outside them names no date and counts as missing.
-FIRST_MS = -62_135_596_800_000
-LAST_MS = 253_402_300_799_999
+# What timestamp_ntz holds, about 292,000 years around 1970, less a year so that windows can still be added.
+LAST_MS = (1 << 63) // 1000 - 366 * DAY_MS
+FIRST_MS = -LAST_MS
 
 
 def epoch_ms(day: date) -> int:
@@ -30,6 +30,12 @@ def is_dated(ms: Column) -> Column:
     return ms.between(FIRST_MS, LAST_MS)
 
 
+def has_short_year(ms: Column) -> Column:
+    """Whether the time's year fits a smallint, from -32768 to 32767. The calendar repeats every 400 years."""
+    cycle = 146_097 * DAY_MS
+    return ms.between(epoch_ms(date(2032, 1, 1)) - 87 * cycle, epoch_ms(date(1968, 1, 1)) + 77 * cycle - 1)
+
+
 def divide_whole(dividend: Column, divisor: int) -> Column:
     """Integer division, cut toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))
@@ -74,7 +80,10 @@ def week_start(time: Column) -> Column:
 
 
 def calendar_parts(time: Column) -> dict[str, Column]:
-    """Hour, day of month, ISO week, month, calendar year and weekday, where Sunday is 0."""
+    """Hour, day of month, ISO week, month, calendar year and weekday, where Sunday is 0.
+
+    A year that does not fit a smallint is null.
+    """
     parts = {
         "hour": F.hour(time),
         "day": F.dayofmonth(time),
@@ -83,7 +92,7 @@ def calendar_parts(time: Column) -> dict[str, Column]:
         "year": F.year(time),
         "weekday": F.dayofweek(time) - 1,
     }
-    return {name: part.cast("smallint") for name, part in parts.items()}
+    return {name: part.try_cast("smallint") for name, part in parts.items()}
 
 
 def _epoch() -> Column:

@@ -5,33 +5,36 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import event_date, week_start
+from playmart.functions.calendar import event_date
 from playmart.schemas import EVENT_FIELDS, Table, plain_fields
 from playmart.warehouse import Warehouse
 
 DISTINCT_EVENTS = Table(
-    "distinct_events", EVENT_FIELDS, bookkeeping=plain_fields(fingerprint="binary", week="date"), folders=("week",)
+    "distinct_events", EVENT_FIELDS, bookkeeping=plain_fields(fingerprint="binary", day="date"), folders=("day",)
 )
 
-# The folder for records without a time: a Thursday, so never the start of a real week.
+# The folder that records without a time share.
 _UNDATED = date(1970, 1, 1)
+# A day's files are merged once more loads than this have added to it.
+_MOST_LOADS_PER_DAY = 8
 
 
 def append_distinct_events(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Append the delivery's records that no other load has stored.
 
-    Copies share their ts, so only the folders of the delivery's own weeks can hold one, and of those
+    Copies share their ts, so only the folders of the delivery's own days can hold one, and of those
     only a SHA-256 fingerprint per record is read.
     """
-    week = F.coalesce(week_start(event_date(F.col("ts"))), F.lit(_UNDATED))
+    day = F.coalesce(event_date(F.col("ts")), F.lit(_UNDATED))
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*DISTINCT_EVENTS.columns)), 256))
     records = (
         events.select(*[F.col(field.name).cast(field.type) for field in EVENT_FIELDS])
         .distinct()
-        .withColumns({"fingerprint": fingerprint, "week": week})
+        .withColumns({"fingerprint": fingerprint, "day": day})
     )
-    if set(warehouse.loads(DISTINCT_EVENTS)) - {load_id}:
-        weeks = [row.week for row in events.select(week.cast("string").alias("week")).distinct().collect()]
-        stored = warehouse.read_folders(DISTINCT_EVENTS, weeks).where(F.col("load_id") != load_id)
+    if warehouse.loads(DISTINCT_EVENTS):
+        days = [row.day for row in events.select(day.cast("string").alias("day")).distinct().collect()]
+        stored = warehouse.read_folders(DISTINCT_EVENTS, days)
         records = records.join(stored.select("fingerprint"), "fingerprint", "left_anti")
     warehouse.append(DISTINCT_EVENTS, records, load_id)
+    warehouse.merge_pieces(DISTINCT_EVENTS, _MOST_LOADS_PER_DAY)

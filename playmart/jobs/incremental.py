@@ -12,14 +12,31 @@ from playmart.jobs.staging import stage_songs, stage_sources
 from playmart.jobs.star_load import load_songplays
 from playmart.operators.constraints import flag_missing, is_accepted, is_complete
 from playmart.operators.joins import join_summary
-from playmart.schemas import ARTISTS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, Table
+from playmart.schemas import (
+    ARTISTS,
+    CORE_TABLES,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    Table,
+    plain_fields,
+)
 from playmart.scratch import discarding_scratch, materialize
 from playmart.sources.mapping import PathMapping
 from playmart.star import dimensions, fact
 from playmart.warehouse import Warehouse
 
-# Song events that match no record yet. The length holds both staged and unrounded values.
-WAITING_EVENTS = Table("waiting_events", STAGING_EVENTS.with_types(length="decimal(23,5)").fields)
+# Song events that matched no record when they came. The length holds both staged and unrounded values.
+# The three tables only grow: an event waits until its match key is among the resolved ones.
+WAITING_EVENTS = Table(
+    "waiting_events",
+    tuple(map(STAGING_EVENTS.with_types(length="decimal(23,5)").field, fact.EVENT_COLUMNS)),
+    bookkeeping=plain_fields(log_date="date"),
+)
+WAITING_KEYS = Table("waiting_keys", plain_fields(artist="string", song="string", seconds="decimal(18,0)"))
+RESOLVED_KEYS = Table("resolved_keys", WAITING_KEYS.fields)
 
 _SONG_PREFERENCE = ["s_year", "s_duration", "s_title", "s_artist_id"]
 
@@ -31,20 +48,23 @@ def merge_delivery(warehouse: Warehouse, lines: DataFrame, paths: PathMapping, f
     play yet. Stored plays are never rewritten. A run that fails is submitted again under the same id
     before the next delivery; once it has finished, submitting it changes nothing.
     """
+    warehouse.require(*CORE_TABLES)
     # The time dimension commits last, so its loads are the finished deliveries.
     finished = warehouse.loads(TIME)
     if load_id in finished:
         return
     stage_sources(warehouse, lines, paths, files, LoadOptions(append=True, load_id=load_id))
-    staged, catalogue = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
-    is_new = F.col("load_id") == load_id
-    events, records = staged.where(is_new), catalogue.where(is_new)
+    catalogue = warehouse.read(STAGING_SONGS)
+    events, records = (warehouse.read_loads(table, [load_id]) for table in (STAGING_EVENTS, STAGING_SONGS))
 
-    rematch_id = f"{load_id}.rematch"
-    if not {max(finished, key=finished.get, default=None), rematch_id} & set(warehouse.loads(WAITING_EVENTS)):
+    latest = max(finished, key=finished.get, default="start")
+    if latest not in warehouse.loads(WAITING_KEYS):
         # A full load or a reset came before, and neither keeps track of the waiting events.
-        warehouse.replace(WAITING_EVENTS, fact.unmatched_events(staged.where(~is_new), catalogue.where(~is_new)))
-    rematch_waiting(warehouse, records, rematch_id)
+        for table in (WAITING_KEYS, RESOLVED_KEYS, WAITING_EVENTS):
+            warehouse.drop(table)
+        is_old = F.col("load_id") != load_id
+        hold_unmatched(warehouse, warehouse.read(STAGING_EVENTS).where(is_old), catalogue.where(is_old), latest)
+    rematch_waiting(warehouse, records, f"{load_id}.rematch")
     append_plays(warehouse, events, catalogue, load_id)
     hold_unmatched(warehouse, events, catalogue, load_id)
     upsert_users(warehouse, events, load_id)
@@ -75,7 +95,7 @@ def upsert_users(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
         F.max(sighting).alias("new"), F.max(F.when(F.col("is_stored"), sighting)).alias("old")
     )
     rows = merged.select("u_id", "new.*", _change(dimensions.USER_ATTRIBUTES))
-    warehouse.replace(USERS, flag_missing(rows, USERS), load_id)
+    warehouse.replace(USERS, flag_missing(rows, USERS), load_id, merged=True)
 
 
 def upsert_songs(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
@@ -93,52 +113,63 @@ def upsert_songs(warehouse: Warehouse, records: DataFrame, load_id: str) -> None
     merged = versions.groupBy("s_id").agg(F.coalesce(delivered, old).alias("new"), old.alias("old"))
     rows = merged.select("s_id", "new.*", _change(_SONG_PREFERENCE))
     incomplete = dimensions.song_candidates(records).where(~is_accepted())
-    warehouse.replace(SONGS, rows.unionByName(incomplete, allowMissingColumns=True), load_id)
+    warehouse.replace(SONGS, rows.unionByName(incomplete, allowMissingColumns=True), load_id, merged=True)
 
 
-@discarding_scratch()
 def merge_artists(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
     """Add the descriptions of artists that the dimension does not hold yet, each once."""
     if load_id in warehouse.loads(ARTISTS):
         return
     stored = warehouse.read(ARTISTS).select(*ARTISTS.columns)
     missing = join_summary(dimensions.artist_candidates(records).distinct(), stored, ARTISTS.columns, "left_anti")
-    warehouse.append(ARTISTS, materialize(missing), load_id)
+    warehouse.append(ARTISTS, missing, load_id)
 
 
-@discarding_scratch()
 def merge_time(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Add the seconds that the time dimension does not hold yet."""
     if load_id in warehouse.loads(TIME):
         return
     missing = dimensions.time_rows(events)
     if warehouse.loads(TIME):
-        # Spark will not write a partition of a table that the same query reads.
-        missing = materialize(missing.join(warehouse.read(TIME), "t_start_time", "left_anti"))
+        missing = missing.join(warehouse.read(TIME), "t_start_time", "left_anti")
     warehouse.append(TIME, missing.unionByName(dimensions.undated_events(events), allowMissingColumns=True), load_id)
 
 
 def stage_song_delivery(warehouse: Warehouse, files: DataFrame, load_id: str) -> DataFrame:
     """Add a delivery of catalogue files to staging_songs and return its accepted records."""
     stage_songs(warehouse, files, LoadOptions(append=True, load_id=load_id))
-    return warehouse.read(STAGING_SONGS).where(F.col("load_id") == load_id)
+    return warehouse.read_loads(STAGING_SONGS, [load_id])
 
 
 def hold_unmatched(warehouse: Warehouse, events: DataFrame, records: DataFrame, load_id: str) -> None:
-    """Keep the delivery's song events that match no record, in case their song arrives later."""
+    """Keep the delivery's song events that match none of the whole catalogue, in case their song arrives later."""
     warehouse.append(WAITING_EVENTS, fact.unmatched_events(events, records), load_id)
+    held = fact.keyed_events(warehouse.read_loads(WAITING_EVENTS, [load_id]))
+    warehouse.append(WAITING_KEYS, held.select(*fact.MATCH_KEY).distinct(), load_id)
 
 
+@discarding_scratch()
 def rematch_waiting(warehouse: Warehouse, new_records: DataFrame, load_id: str) -> None:
-    """Append the plays that newly delivered records give the waiting events, and keep the rest waiting.
+    """Append the plays that newly delivered records give the waiting events.
 
-    The plays are committed first, so a retry after a failure between the two steps loses none.
+    The records meet the small table of waiting keys, and only the loads that hold one of theirs are read. No
+    waiting event is rewritten. The plays are committed first, so a retry between the two steps loses none.
     """
-    if load_id in warehouse.loads(WAITING_EVENTS):
+    if load_id in warehouse.loads(RESOLVED_KEYS):
         return
-    waiting = warehouse.read(WAITING_EVENTS).select(*WAITING_EVENTS.columns)
-    append_plays(warehouse, waiting, new_records, load_id)
-    warehouse.replace(WAITING_EVENTS, fact.unmatched_events(waiting, new_records), load_id)
+    arrived = fact.keyed_records(new_records).select(*fact.MATCH_KEY).distinct()
+    still_waiting = warehouse.read(WAITING_KEYS).join(warehouse.read(RESOLVED_KEYS), fact.MATCH_KEY, "left_anti")
+    due = materialize(still_waiting.join(arrived, fact.MATCH_KEY, "left_semi"))
+    holding = [row.load_id for row in due.select("load_id").distinct().collect()]
+    records = fact.keyed_records(new_records).join(due, fact.MATCH_KEY, "left_semi").select(*new_records.columns)
+    append_plays(warehouse, warehouse.read_loads(WAITING_EVENTS, holding), records, load_id)
+    warehouse.append(RESOLVED_KEYS, due.select(*fact.MATCH_KEY).distinct(), load_id)
+
+
+def waiting_events(warehouse: Warehouse) -> DataFrame:
+    """The song events whose song has still not arrived."""
+    held, resolved = warehouse.read(WAITING_EVENTS), warehouse.read(RESOLVED_KEYS)
+    return fact.keyed_events(held).join(resolved, fact.MATCH_KEY, "left_anti").select(*held.columns)
 
 
 def _tagged(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -24,8 +24,6 @@ _FIELDS = plain_fields(
 LISTENING_SESSIONS = Table(
     "listening_sessions", _FIELDS, bookkeeping=plain_fields(week="date"), folders=("week",), by_load=False
 )
-# The new contents of the weeks that the latest load rewrites, and one row without a user for each such week.
-SESSION_REWRITES = Table("listening_session_rewrites", _FIELDS, bookkeeping=plain_fields(week="date"))
 
 
 def activity_spans(events: DataFrame) -> DataFrame:
@@ -65,19 +63,9 @@ def join_spans(spans: DataFrame) -> DataFrame:
 
 @discarding_scratch()
 def merge_sessions(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
-    """Merge a delivery's events into the stored sessions.
-
-    Adding the same events twice would double their counts, so the rewritten weeks are first committed
-    on their own and then copied into place. A retry of the latest load repeats only the copy.
-    """
-    if load_id not in warehouse.loads(SESSION_REWRITES):
-        warehouse.replace(SESSION_REWRITES, _rewritten_weeks(warehouse, events), load_id)
-    rewrites = warehouse.read(SESSION_REWRITES)
-    emptied = rewrites.groupBy("week").agg(F.count("user_id").alias("sessions")).where(F.col("sessions") == 0)
-    warehouse.replace_folders(LISTENING_SESSIONS, rewrites.where(F.col("user_id").isNotNull()), _weeks(emptied))
-
-
-def _rewritten_weeks(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Merge a delivery's events into the stored sessions. A delivery that was merged before changes nothing."""
+    if load_id in warehouse.loads(LISTENING_SESSIONS):
+        return
     spans = materialize(activity_spans(events))
     delivered = spans.select(week_start(F.col("ended")).alias("week")).distinct()
     first_week = min(_weeks(delivered), default=None)
@@ -98,8 +86,7 @@ def _rewritten_weeks(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     weeks = _weeks(affected)
     stored = warehouse.read_folders(LISTENING_SESSIONS, weeks).drop("week")
     sessions = join_spans(spans.unionByName(stored)).withColumn("week", week_start(F.col("ended")))
-    markers = events.sparkSession.range(1).select(F.explode(F.lit(weeks).cast("array<date>")).alias("week"))
-    return sessions.unionByName(markers, allowMissingColumns=True)
+    warehouse.replace_folders(LISTENING_SESSIONS, sessions, weeks, load_id)
 
 
 def _weeks(rows: DataFrame) -> list[str]:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from playmart.jobs.loading import REPLACE, LoadOptions
 from playmart.jobs.staging import stage_sources
-from playmart.jobs.star_load import load_star_schema
+from playmart.jobs.star_load import load_from_staging
+from playmart.operators.ranking import top_rows
 from playmart.reports import headline
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from playmart.scratch import discarding_scratch
+from playmart.schemas import SONGPLAYS, TIME, USERS
+from playmart.scratch import discarding_scratch, materialize
 from playmart.sources.files import read_documents, read_lines
 from playmart.sources.mapping import PathMapping
 from playmart.warehouse import Warehouse
@@ -23,9 +24,10 @@ def run_etl(
     warehouse_name: str,
     paths: PathMapping,
     options: LoadOptions = REPLACE,
+    location: str | None = None,
 ) -> DataFrame:
     """Load every JSON file under the two folders into the named warehouse and return its report sheet."""
-    warehouse = Warehouse(spark, warehouse_name)
+    warehouse = Warehouse(spark, warehouse_name, location)
     with discarding_scratch():
         load_sources(warehouse, read_lines(spark, log_folder), paths, read_documents(spark, song_folder), options)
     return report_sheet(warehouse)
@@ -40,21 +42,28 @@ def load_sources(
     ``playmart.jobs.incremental`` adds only what a delivery brings.
     """
     stage_sources(warehouse, lines, paths, files, options)
-    load_star_schema(warehouse, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS), options, dense_ids=True)
+    load_from_staging(warehouse, options, dense_ids=True)
 
 
 def report_sheet(warehouse: Warehouse) -> DataFrame:
-    """The eight headline reports over the stored tables, as rows of report, label and value."""
+    """The eight headline reports over the stored tables, as rows of report, label and value.
+
+    The fact is scanned twice, for its totals by user and level and by day, and those answer all eight.
+    """
+    warehouse.require(SONGPLAYS, USERS, TIME)
     plays, users, time = (warehouse.read(table) for table in (SONGPLAYS, USERS, TIME))
+    by_user = materialize(headline.totals(plays, "sp_user_id", "sp_level"))
+    by_second = headline.totals(plays, "sp_start_time").join(time, F.col("sp_start_time") == F.col("t_start_time"))
+    by_day = materialize(headline.totals(by_second, F.col("t_day").alias("day")))
     reports = [
-        ("id_sum_total", headline.id_sum_total(plays), F.lit("all"), "id_sum"),
-        ("id_sum_by_level", headline.id_sum_by_level(plays), F.col("level"), "id_sum"),
-        ("id_sum_top_users", headline.id_sum_top_users(plays, users), F.col("full_name"), "id_sum"),
-        ("id_sum_top_days", headline.id_sum_top_days(plays, time), F.col("day"), "id_sum"),
-        ("plays_total", headline.plays_total(plays), F.lit("all"), "plays"),
-        ("plays_by_level", headline.plays_by_level(plays), F.col("level"), "plays"),
-        ("plays_top_users", headline.plays_top_users(plays, users), F.col("user_id"), "plays"),
-        ("plays_top_days", headline.plays_top_days(plays, time), F.col("day"), "plays"),
+        ("id_sum_total", headline.id_sum_total(by_user), F.lit("all"), "id_sum"),
+        ("id_sum_by_level", headline.id_sum_by_level(by_user), F.col("level"), "id_sum"),
+        ("id_sum_top_users", headline.id_sum_top_users(by_user, users), F.col("full_name"), "id_sum"),
+        ("id_sum_top_days", top_rows(by_day, "sp_id", "day", 5), F.col("day"), "sp_id"),
+        ("plays_total", headline.plays_total(by_user), F.lit("all"), "plays"),
+        ("plays_by_level", headline.plays_by_level(by_user), F.col("level"), "plays"),
+        ("plays_top_users", headline.plays_top_users(by_user, users), F.col("user_id"), "plays"),
+        ("plays_top_days", top_rows(by_day, "copies", "day", 5), F.col("day"), "copies"),
     ]
     lines = [
         rows.select(

@@ -5,10 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.commits import Folder
 from playmart.functions.text import is_blank
 from playmart.jobs.loading import REPLACE, LoadOptions, store
 from playmart.operators.constraints import is_accepted
-from playmart.schemas import REJECT_REASON, STAGING_EVENTS, STAGING_SONGS
+from playmart.schemas import REJECT_REASON, REJECT_SOURCE, STAGING_EVENTS, STAGING_SONGS
 from playmart.scratch import materialize
 from playmart.sources.files import read_documents, read_lines
 from playmart.sources.json_records import parse_log_lines, parse_song_files
@@ -20,7 +21,7 @@ FILE_REFUSED = "file_refused"
 
 def stage_events(warehouse: Warehouse, lines: DataFrame, paths: PathMapping, options: LoadOptions = REPLACE) -> None:
     """Load log lines into staging_events, filling each column from its JSON path."""
-    store(warehouse, STAGING_EVENTS, parse_log_lines(lines, paths), options)
+    store(warehouse, STAGING_EVENTS, _with_log_date(parse_log_lines(lines, paths)), options)
 
 
 def stage_songs(warehouse: Warehouse, files: DataFrame, options: LoadOptions = REPLACE) -> None:
@@ -52,6 +53,24 @@ def stage_folders(
     return staging_account(warehouse, lines, files)
 
 
+def stage_song_folder(warehouse: Warehouse, folder: str, options: LoadOptions = REPLACE) -> DataFrame:
+    """Stage every catalogue file at any depth under ``folder``, and return the stored table's account of them.
+
+    There is one row per file: its path below the folder, its ``outcome`` (loaded, blank or rejected) and, if it was
+    loaded, its values.
+    """
+    options = replace(options, load_id=options.load_id or new_load_id())
+    stage_songs(warehouse, read_documents(warehouse.spark, folder), options)
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    below = F.substr(path, F.lit(len(Folder(warehouse.spark, folder).path) + 2)).alias("file_path")
+    loaded = warehouse.read_loads(STAGING_SONGS, [options.load_id])
+    refused = warehouse.rejects(STAGING_SONGS).where(F.col("load_id") == options.load_id)
+    outcome = F.when(is_blank(F.col(REJECT_SOURCE)), "blank").otherwise("rejected").alias("outcome")
+    return loaded.select(below, F.lit("loaded").alias("outcome"), *STAGING_SONGS.columns).unionByName(
+        refused.select(below, outcome), allowMissingColumns=True
+    )
+
+
 def staging_account(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> DataFrame:
     """The files and records in each source, beside the rows that its table's latest load took and refused."""
     accounts = []
@@ -89,9 +108,9 @@ def stage_whole_files(
     )
     refused = verdicts.where(F.col("bad_records") > 0).select("file_path", F.lit(FILE_REFUSED).alias("verdict"))
     judged = parsed.join(refused, "file_path", "left").withColumn(REJECT_REASON, F.coalesce(REJECT_REASON, "verdict"))
-    store(warehouse, STAGING_EVENTS, judged, options)
+    store(warehouse, STAGING_EVENTS, _with_log_date(judged), options)
 
-    loaded = warehouse.read(STAGING_EVENTS).where(F.col("load_id") == options.load_id)
+    loaded = warehouse.read_loads(STAGING_EVENTS, [options.load_id])
     stored = loaded.groupBy("file_path").agg(F.count("*").alias("loaded_rows"))
     return (
         lines.select("file_path")
@@ -100,3 +119,8 @@ def stage_whole_files(
         .join(stored, "file_path", "left")
         .fillna(0, ["records", "bad_records", "loaded_rows"])
     )
+
+
+def _with_log_date(events: DataFrame) -> DataFrame:
+    """A log file's name says on which day it was delivered; null if it holds no date."""
+    return events.withColumn("log_date", F.regexp_extract("file_path", r"(\d{4}-\d\d-\d\d)[^/]*\z", 1).try_cast("date"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.jobs.loading import REPLACE, LoadOptions, store
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS, Table
+from playmart.schemas import ARTISTS, REJECT_SOURCE, SONGPLAYS, SONGS, STAGING_TABLES, STAR_TABLES, TIME, USERS, Table
 from playmart.scratch import discarding_scratch
 from playmart.star import dimensions, fact
 from playmart.warehouse import Warehouse
@@ -77,6 +77,34 @@ def load_star_schema(
         finished.result()
 
 
+def load_from_staging(warehouse: Warehouse, options: LoadOptions = REPLACE, dense_ids: bool = False) -> None:
+    """Load all five tables from the stored staging tables, which must exist."""
+    warehouse.require(*STAGING_TABLES)
+    load_star_schema(warehouse, *map(warehouse.read, STAGING_TABLES), options, dense_ids)
+
+
+def unchecked_rows(events: DataFrame, records: DataFrame) -> dict[Table, DataFrame]:
+    """What each star table would hold if nothing were set aside. All undated events give one row of time."""
+    undated = dimensions.undated_events(events.select("ts")).drop(REJECT_SOURCE).distinct()
+    return {
+        SONGPLAYS: fact.play_candidates(events, records),
+        USERS: dimensions.latest_sightings(events),
+        SONGS: dimensions.song_candidates(records),
+        ARTISTS: dimensions.artist_candidates(records),
+        TIME: dimensions.time_rows(events).unionByName(undated, allowMissingColumns=True),
+    }
+
+
+def append_strictly(warehouse: Warehouse, candidates: dict[Table, DataFrame], load_id: str) -> None:
+    """Append :func:`unchecked_rows` table by table, and stop at the first with a missing value or over-long text.
+
+    The error names that table and a column at fault. It stays as it was, and the tables before it stay committed.
+    """
+    for table, rows in candidates.items():
+        numbered = fact.with_unique_ids(rows, _next_play_id(warehouse)) if table is SONGPLAYS else rows
+        store(warehouse, table, numbered, LoadOptions(append=True, load_id=load_id, strict=True))
+
+
 def resume_star_load(
     warehouse: Warehouse, events: DataFrame, records: DataFrame, run_id: str, dense_ids: bool = False
 ) -> list[str]:
@@ -132,8 +160,8 @@ def _load_table(
 
 def _next_play_id(warehouse: Warehouse) -> int:
     """Ids rise from load to load, so only the newest load with any plays has to be read."""
-    for load_no in sorted(warehouse.loads(SONGPLAYS).values(), reverse=True):
-        greatest = warehouse.read(SONGPLAYS).where(F.col("load_no") == load_no).agg(F.max("sp_id")).first()[0]
+    for load_id in reversed(warehouse.loads(SONGPLAYS)):
+        greatest = warehouse.read_loads(SONGPLAYS, [load_id]).agg(F.max("sp_id")).first()[0]
         if greatest is not None:
             return greatest + 1
     return 0

@@ -1,8 +1,8 @@
 """Stored summaries of the plays that stay exact however late an event arrives.
 
-Every load appends partial counts to a table kept in folders by period. The summary's folders for the
-periods that the load touched are then recomputed from all their partial counts, and no others are read
-or written. Both steps can be repeated, so a load that fails midway is simply submitted again.
+Each summary has a table of finer counts, kept in folders by day. A load is added into the counts of the days
+that it touches, and the summary of those days is recomputed from them. No other day is read or written, and a
+day never has more than one set of files. Both tables record the loads applied, so a failed one is submitted again.
 """
 
 from collections.abc import Callable
@@ -10,14 +10,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import hour_start, week_start
+from playmart.functions.calendar import hour_start
 from playmart.operators.ranking import top_per_group
 from playmart.reports.approximate import daily_listener_sketches
 from playmart.schemas import Table, plain_fields
+from playmart.scratch import discarding_scratch, materialize
 from playmart.warehouse import Warehouse
 
 DAILY_LISTENER_PLAYS = Table(
-    "daily_listener_plays", plain_fields(play_date="date", user_id="bigint", plays="bigint"), folders=("play_date",)
+    "daily_listener_plays",
+    plain_fields(play_date="date", user_id="bigint", plays="bigint"),
+    folders=("play_date",),
+    by_load=False,
 )
 DAILY_PLAYS = Table(
     "daily_plays",
@@ -28,26 +32,28 @@ DAILY_PLAYS = Table(
 )
 HOURLY_SONG_PLAYS = Table(
     "hourly_song_plays",
-    plain_fields(week="date", hour_start="timestamp_ntz", level="string", song_id="string", plays="bigint"),
-    folders=("week",),
+    plain_fields(day="date", hour_start="timestamp_ntz", level="string", song_id="string", plays="bigint"),
+    folders=("day",),
+    by_load=False,
 )
 HOURLY_PLAYS = Table(
     "hourly_plays",
     plain_fields(hour_start="timestamp_ntz", level="string", plays="bigint", unique_songs="bigint"),
-    bookkeeping=plain_fields(week="date", refreshed_by="string"),
-    folders=("week",),
+    bookkeeping=plain_fields(day="date", refreshed_by="string"),
+    folders=("day",),
     by_load=False,
 )
 WINDOW_ARTIST_PLAYS = Table(
     "window_artist_plays",
-    plain_fields(week="date", window_start="timestamp_ntz", artist_id="string", plays="bigint"),
-    folders=("week",),
+    plain_fields(day="date", window_start="timestamp_ntz", artist_id="string", plays="bigint"),
+    folders=("day",),
+    by_load=False,
 )
 TRENDING_ARTISTS = Table(
     "trending_artists",
     plain_fields(window_start="timestamp_ntz", position="int", artist_id="string", plays="bigint"),
-    bookkeeping=plain_fields(week="date", refreshed_by="string"),
-    folders=("week",),
+    bookkeeping=plain_fields(day="date", refreshed_by="string"),
+    folders=("day",),
     by_load=False,
 )
 DAILY_LISTENER_SKETCHES = Table(
@@ -81,11 +87,11 @@ def refresh_hourly_plays(warehouse: Warehouse, plays: DataFrame, load_id: str) -
             F.col("sp_song_id").alias("song_id"),
         )
         .agg(F.count("*").alias("plays"))
-        .withColumn("week", week_start(F.col("hour_start")))
+        .withColumn("day", F.col("hour_start").cast("date"))
     )
 
     def summarise(partials: DataFrame) -> DataFrame:
-        return partials.groupBy("week", "hour_start", "level").agg(
+        return partials.groupBy("day", "hour_start", "level").agg(
             F.sum("plays").alias("plays"), F.count_distinct("song_id").alias("unique_songs")
         )
 
@@ -101,11 +107,11 @@ def refresh_trending_artists(warehouse: Warehouse, plays: DataFrame, load_id: st
         F.timestamp_add("HOUR", F.lit(-hours), "step") for hours in range(0, TREND_WINDOW_HOURS, TREND_STEP_HOURS)
     ]
     counts = steps.withColumn("window_start", F.explode(F.array(*window_starts))).withColumn(
-        "week", week_start(F.col("window_start"))
+        "day", F.col("window_start").cast("date")
     )
 
     def summarise(partials: DataFrame) -> DataFrame:
-        totals = partials.groupBy("week", "window_start", "artist_id").agg(F.sum("plays").alias("plays"))
+        totals = partials.groupBy("day", "window_start", "artist_id").agg(F.sum("plays").alias("plays"))
         return top_per_group(totals, ["window_start"], [F.desc("plays"), "artist_id"], k)
 
     _refresh(warehouse, WINDOW_ARTIST_PLAYS, counts, TRENDING_ARTISTS, summarise, load_id)
@@ -116,6 +122,7 @@ def add_listener_sketches(warehouse: Warehouse, plays: DataFrame, load_id: str)
     warehouse.append(DAILY_LISTENER_SKETCHES, daily_listener_sketches(plays), load_id)
 
 
+@discarding_scratch()
 def _refresh(
     warehouse: Warehouse,
     partials: Table,
@@ -124,6 +131,13 @@ def _refresh(
     summarise: Callable[[DataFrame], DataFrame],
     load_id: str,
 ) -> None:
-    warehouse.append(partials, counts, load_id)
+    if load_id in warehouse.loads(summary):
+        return
+    if load_id not in warehouse.loads(partials):
+        counts = materialize(counts.select(*partials.columns))
+        days = [row[0] for row in counts.select(F.col(partials.folders[0]).cast("string")).distinct().collect()]
+        keys = [name for name in partials.columns if name != "plays"]
+        added = counts.unionByName(warehouse.read_folders(partials, days)).groupBy(*keys)
+        warehouse.replace_folders(partials, added.agg(F.sum("plays").alias("plays")), load_id=load_id)
     touched = warehouse.read_folders(partials, warehouse.folders(partials, load_id))
-    warehouse.replace_folders(summary, summarise(touched).withColumn("refreshed_by", F.lit(load_id)))
+    warehouse.replace_folders(summary, summarise(touched).withColumn("refreshed_by", F.lit(load_id)), load_id=load_id)

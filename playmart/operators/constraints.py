@@ -9,6 +9,8 @@ MISSING = "missing"
 MALFORMED = "malformed"
 BAD_NUMBER = "bad_number"
 TOO_LONG = "too_long"
+OUT_OF_RANGE = "out_of_range"
+REFUSAL = "refuses the load"
 
 
 def is_complete(rows: DataFrame, table: Table) -> Column:
@@ -34,16 +36,21 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(is_accepted()).drop(*REJECT_COLUMNS)
 
 
-def refuse_any_reject(rows: DataFrame, table: Table) -> DataFrame:
-    """Make the write of ``rows`` fail if one is rejected or holds text over the table's byte limits."""
+def first_fault(table: Table) -> Column:
+    """Why a strict load would refuse a candidate, with the column at fault; null for a sound one."""
     faults = [F.concat(REJECT_REASON, F.coalesce(F.concat(F.lit(" "), REJECT_COLUMN), F.lit("")))]
     faults += [
         F.when(F.octet_length(field.name) > field.max_bytes, f"{TOO_LONG} {field.name}")
         for field in table.fields
         if field.max_bytes is not None
     ]
-    fault = F.coalesce(*faults)
-    failure = F.raise_error(F.concat(F.lit(f"{table.name} refuses the load: "), fault))
+    return F.coalesce(*faults)
+
+
+def refuse_any_reject(rows: DataFrame, table: Table) -> DataFrame:
+    """Make the write of ``rows`` fail if one is rejected or holds text over the table's byte limits."""
+    fault = first_fault(table)
+    failure = F.raise_error(F.concat(F.lit(f"{table.name} {REFUSAL}: "), fault))
     return rows.withColumn(REJECT_REASON, F.when(fault.isNotNull(), failure).cast("string"))
 
 

@@ -89,4 +89,4 @@ def rematch_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.hold_unmatched(warehouse, events, records, FIRST_LOAD)
     delivered = incremental.stage_song_delivery(warehouse, extracts.song_files(spark, data_dir), SECOND_LOAD)
     incremental.rematch_waiting(warehouse, delivered, SECOND_LOAD)
-    return warehouse.read(SONGPLAYS).where(F.col("load_id") == SECOND_LOAD).select(*fact.PLAY_COLUMNS)
+    return warehouse.read_loads(SONGPLAYS, [SECOND_LOAD]).select(*fact.PLAY_COLUMNS)

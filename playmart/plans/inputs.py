@@ -19,5 +19,9 @@ def plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.plays(*events_and_records(spark, data_dir))
 
 
+def weighted_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact.weighted_plays(*events_and_records(spark, data_dir))
+
+
 def event_deliveries(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> tuple[DataFrame, DataFrame]:
     return extracts.deliveries(extracts.listen_events(spark, data_dir), cutover)

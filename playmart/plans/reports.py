@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs import summaries
+from playmart.jobs import star_load, summaries
 from playmart.plans import inputs
-from playmart.reports import approximate, audience, charts, headline, sessions, timeline, windows
+from playmart.reports import approximate, audience, charts, headline, sessions, stored, timeline, windows
 from playmart.sources import extracts
 from playmart.star import dimensions, fact, history
 from playmart.warehouse import Warehouse, new_load_id
@@ -24,7 +24,7 @@ def id_sum_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_sum_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five full names with the greatest sum of user ids over their plays."""
     events, records = inputs.events_and_records(spark, data_dir)
-    return headline.id_sum_top_users(fact.plays(events, records), dimensions.users(events))
+    return headline.id_sum_top_users(fact.weighted_plays(events, records), dimensions.users(events))
 
 
 def id_sum_top_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,23 +34,23 @@ def id_sum_top_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of plays."""
-    return headline.plays_total(inputs.plays(spark, data_dir))
+    return headline.plays_total(inputs.weighted_plays(spark, data_dir))
 
 
 def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per subscription level held at the time."""
-    return headline.plays_by_level(inputs.plays(spark, data_dir))
+    return headline.plays_by_level(inputs.weighted_plays(spark, data_dir))
 
 
 def plays_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five users with the most plays."""
     events, records = inputs.events_and_records(spark, data_dir)
-    return headline.plays_top_users(fact.plays(events, records), dimensions.users(events))
+    return headline.plays_top_users(fact.weighted_plays(events, records), dimensions.users(events))
 
 
 def plays_top_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five days of the month with the most plays."""
-    return headline.plays_top_days(inputs.plays(spark, data_dir))
+    return headline.plays_top_days(inputs.weighted_plays(spark, data_dir).dropna(subset=["sp_start_time"]))
 
 
 def unique_songs_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +161,15 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit songs that hold more than one play in 500, with estimated counts."""
     return approximate.heavy_songs(inputs.plays(spark, data_dir))
+
+
+def report_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star schema, then answer the analysts' four standing questions from it alone."""
+    warehouse = Warehouse.temporary(spark)
+    star_load.load_star_schema(warehouse, *inputs.events_and_records(spark, data_dir))
+    return stored.standing_reports(warehouse, extracts.report_windows(spark, data_dir))
+
+
+def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each logged song is really heard, and how often it is skipped."""
+    return sessions.song_skip_rates(extracts.listen_events(spark, data_dir))

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import is_dated
 from playmart.functions.numbers import integer_range
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.star import dimensions, fact
@@ -29,13 +28,13 @@ _COPIED_TO = {
 
 def missing_values(events: DataFrame, records: DataFrame) -> DataFrame:
     """For each required star column, the rows offered to its table and how many of them lack a value."""
-    dated = F.when(is_dated(F.col("ts")), F.col("ts"))
+    pairs = fact.matched_pairs(events, records)
     offered = [
-        (SONGPLAYS, fact.matched_pairs(events, records).withColumn("sp_id", F.lit(0))),
+        (SONGPLAYS, pairs.withColumns({"sp_id": F.lit(0), "sp_start_time": F.col("ts")})),
         (USERS, dimensions.user_sightings(events)),
         (SONGS, dimensions.song_rows(records)),
         (ARTISTS, dimensions.artist_rows(records)),
-        (TIME, events.select(*[dated.alias(name) for name in TIME.columns])),
+        (TIME, events.select(*[F.col("ts").alias(name) for name in TIME.columns])),
     ]
     return reduce(DataFrame.unionByName, [null_counts(rows, table) for table, rows in offered])
 

@@ -15,12 +15,12 @@ from playmart.operators.ranking import top_rows
 
 def plays_total(plays: DataFrame) -> DataFrame:
     """The number of plays, in one row."""
-    return plays.agg(_play_count())
+    return plays.agg(_play_count(plays))
 
 
 def plays_by_level(plays: DataFrame) -> DataFrame:
     """Plays per subscription level held at the time of the play."""
-    return plays.groupBy(F.col("sp_level").alias("level")).agg(_play_count())
+    return plays.groupBy(F.col("sp_level").alias("level")).agg(_play_count(plays))
 
 
 def plays_top_users(plays: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
@@ -31,7 +31,7 @@ def plays_top_users(plays: DataFrame, users: DataFrame, k: int = 5) -> DataFrame
 
 def plays_top_days(plays: DataFrame, time: DataFrame | None = None, k: int = 5) -> DataFrame:
     """The ``k`` days of the month with the most plays, pooling all months."""
-    return top_rows(_by_day(plays, time, _play_count(), "plays"), "plays", "day", k)
+    return top_rows(_by_day(plays, time, _play_count(plays), "plays"), "plays", "day", k)
 
 
 def id_sum_total(plays: DataFrame) -> DataFrame:
@@ -56,8 +56,14 @@ def id_sum_top_days(plays: DataFrame, time: DataFrame | None = None, k: int = 5)
     return top_rows(_by_day(plays, time, _id_sum(), "id_sum"), "id_sum", "day", k)
 
 
-def _play_count() -> Column:
-    return F.count("*").alias("plays")
+def totals(plays: DataFrame, *keys: str | Column) -> DataFrame:
+    """One row per value of ``keys`` that stands for its plays: their number of ``copies`` and their sum of ids."""
+    return plays.groupBy(*keys).agg(_play_count(plays).alias("copies"), _id_sum().alias("sp_id"))
+
+
+def _play_count(plays: DataFrame) -> Column:
+    """A row is one play, or as many as its ``copies`` say."""
+    return (F.coalesce(F.sum("copies"), F.lit(0)) if "copies" in plays.columns else F.count("*")).alias("plays")
 
 
 def _id_sum() -> Column:
@@ -70,7 +76,7 @@ def _user_plays(plays: DataFrame, users: DataFrame) -> DataFrame:
     names = users.select(
         F.col("u_id").alias("user_id"), full_name(F.col("u_first_name"), F.col("u_last_name")).alias("full_name")
     )
-    return plays.groupBy(F.col("sp_user_id").alias("user_id")).agg(_play_count()).join(names, "user_id")
+    return plays.groupBy(F.col("sp_user_id").alias("user_id")).agg(_play_count(plays)).join(names, "user_id")
 
 
 def _by_day(plays: DataFrame, time: DataFrame | None, measure: Column, name: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import event_time, is_dated
+from playmart.operators.joins import join_summary
 from playmart.operators.ordering import sorted_slices, with_neighbours
 from playmart.operators.ranking import top_per_group
+from playmart.scratch import materialize
 from playmart.star.fact import is_song_event
 
 SESSION = ["user_id", "session_id"]
@@ -70,3 +72,27 @@ def song_transitions(events: DataFrame, k: int = 3) -> DataFrame:
         "transitions",
         (F.col("transitions") / F.col("total")).alias("share"),
     )
+
+
+def song_skip_rates(events: DataFrame) -> DataFrame:
+    """For every logged artist and song: its starts, and how long they were heard before the session's next.
+
+    A start counts once however often it was delivered, and is skipped if the next comes within half its length.
+    The last starts of a session are not ``timed``; a song with no others has no rate and no mean.
+    """
+    start = [*SESSION, "ts", "artist", "song", "length"]
+    starts = materialize(events.select(*start).dropna().where(F.col("length") > 0).distinct())
+    moment = [*SESSION, "ts"]
+    moments = with_neighbours(sorted_slices(starts.select(*moment).distinct(), moment), SESSION, ["ts"])
+    gap_ms = F.col("following.ts").cast("decimal(20,0)") - F.col("ts")
+    timed = join_summary(starts, moments.select(*moment, gap_ms.alias("gap_ms")), moment)
+    gap_ms, length_ms = F.col("gap_ms"), F.col("length") * 1000
+    skips = F.count_if(gap_ms * 2 < length_ms)
+    heard_ms = F.when(gap_ms.isNotNull(), F.least(gap_ms, length_ms))
+    return timed.groupBy("artist", "song").agg(
+        F.count("*").alias("starts"),
+        F.count("gap_ms").alias("timed"),
+        skips.alias("skips"),
+        F.try_divide(skips, F.count("gap_ms")).alias("skip_rate"),
+        F.try_divide(F.sum(heard_ms).cast("double"), F.count("gap_ms") * 1000).alias("mean_heard_seconds"),
+    )

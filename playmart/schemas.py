@@ -20,8 +20,8 @@ class Table:
     """What a stored table holds and how it is laid out.
 
     ``bookkeeping`` columns say where a row came from; they are stored as null when a writer has none.
-    ``folders`` names the columns that partition the files. A table ``by_load`` also keeps each load in
-    a partition of its own, so it can be appended to. One that ``keeps_rejects`` stores refused rows too.
+    ``folders`` names the columns that partition the files. A table ``by_load`` also stores the load that
+    brought each row, and can be appended to. One that ``keeps_rejects`` stores refused rows too.
     """
 
     name: str
@@ -88,7 +88,7 @@ STAGING_EVENTS = Table(
         text("user_agent"),
         Field("user_id", "bigint"),
     ),
-    bookkeeping=plain_fields(file_path="string", line_no="bigint"),
+    bookkeeping=plain_fields(file_path="string", line_no="bigint", log_date="date"),
     keeps_rejects=True,
 )
 
@@ -123,6 +123,7 @@ SONGPLAYS = Table(
         text("sp_location"),
         text("sp_user_agent"),
     ),
+    bookkeeping=plain_fields(log_date="date"),
     keeps_rejects=True,
 )
 

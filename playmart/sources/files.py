@@ -1,10 +1,10 @@
-"""Folders of JSON files, read at any depth."""
+"""Folders of JSON files, read at any depth. Only storage markers such as ``_SUCCESS`` are passed over."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.scratch import materialize
+from playmart.sources import listing
 
 
 def read_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
@@ -13,13 +13,18 @@ def read_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataF
     Numbering costs a compressed copy of the text in the scratch folder. Without it line_no is null.
     """
     lines = _lines(spark.read.option("recursiveFileLookup", True).text(folder))
+    hidden = materialize(listing.lines_of(listing.passed_over(spark, folder)))
     if numbered:
-        return number_lines(lines)
-    return lines.select("file_path", F.lit(None).cast("bigint").alias("line_no"), "line")
+        return number_lines(lines).union(hidden)
+    unnumbered = lines.drop("split_start").union(hidden.drop("line_no"))
+    return unnumbered.select("file_path", F.lit(None).cast("bigint").alias("line_no"), "line")
 
 
 def stream_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The lines of files as they arrive. :func:`number_lines` numbers each batch of them."""
+    """The lines of files as they arrive. :func:`number_lines` numbers each batch of them.
+
+    A stream leaves names that begin with ``_`` or ``.`` alone, since writers use them for unfinished files.
+    """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
@@ -44,22 +49,24 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file as (file_path, body), including the empty files that Spark's readers pass over."""
-    texts = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+    """Every file as (file_path, body), including the empty and hidden ones that Spark's readers pass over."""
+    texts = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True).where(_is_data())
     bodies = texts.select(_uri(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("body"))
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
-    files = listing.select(_uri(F.col("uri")).alias("file_path"))
-    return files.join(bodies.hint("merge"), "file_path", "left").fillna({"body": ""})
+    return bodies.union(materialize(listing.documents_of(listing.passed_over(spark, folder))))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        F.col("_metadata.file_path").alias("file_path"),
+    return texts.where(_is_data()).select(
+        _uri(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
 
 
+def _is_data() -> Column:
+    return ~F.col("_metadata.file_name").rlike(listing.MARKER)
+
+
 def _uri(path: Column) -> Column:
     """Spark spells a URI without a host in two ways; use the short one."""
     return F.regexp_replace(path, r"\A([\w+.-]+):///", "$1:/")

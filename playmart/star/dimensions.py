@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import calendar_parts, divide_whole, from_epoch_seconds, is_dated
+from playmart.functions.calendar import calendar_parts, divide_whole, from_epoch_seconds, has_short_year
 from playmart.functions.numbers import rounded
-from playmart.operators.constraints import MISSING, flag_missing, is_complete
+from playmart.operators.constraints import MISSING, OUT_OF_RANGE, flag_missing, is_complete
 from playmart.operators.ranking import greatest_per_key
 from playmart.schemas import ARTISTS, REJECT_COLUMN, REJECT_REASON, REJECT_SOURCE, SONGS, USERS
 
@@ -24,8 +24,6 @@ USER_EVENT_COLUMNS = list(_USER_SOURCES.values())
 USER_ATTRIBUTES = ["u_first_name", "u_last_name", "u_gender", "u_level"]
 # What makes one sighting of a user later than another; the attributes settle the remaining ties.
 USER_RECENCY = ["last_ts", "last_session_id", "last_item_in_session", *USER_ATTRIBUTES]
-# Enough to find an event again, whichever of them the input has. Keeping all of it would scan every column.
-_EVENT_POINTER = ["file_path", "line_no", "log_date", "user_id", "session_id", "item_in_session", "ts"]
 
 
 def user_sightings(events: DataFrame) -> DataFrame:
@@ -47,6 +45,11 @@ def user_candidates(events: DataFrame) -> DataFrame:
     return flag_missing(greatest_per_key(sightings, ["u_id"], order).drop("complete"), USERS)
 
 
+def latest_sightings(events: DataFrame) -> DataFrame:
+    """Each user's latest sighting, marked as rejected if it is incomplete."""
+    return flag_missing(greatest_per_key(user_sightings(events), ["u_id"], USER_RECENCY), USERS)
+
+
 def song_rows(records: DataFrame) -> DataFrame:
     """Every record in the columns of the song dimension. Year 0, for unknown, stays 0."""
     return records.select(
@@ -121,18 +124,18 @@ def song_titles(records: DataFrame) -> DataFrame:
 
 def time_rows(events: DataFrame) -> DataFrame:
     """Every second in which anything was logged, with its calendar parts."""
-    seconds = events.where(is_dated(F.col("ts"))).select(divide_whole(F.col("ts"), 1000).alias("second")).distinct()
+    dated = events.where(has_short_year(F.col("ts")))
+    seconds = dated.select(divide_whole(F.col("ts"), 1000).alias("second")).distinct()
     starts = seconds.select(from_epoch_seconds(F.col("second")).alias("t_start_time"))
     return starts.withColumns({f"t_{name}": part for name, part in calendar_parts(F.col("t_start_time")).items()})
 
 
 def undated_events(events: DataFrame) -> DataFrame:
-    """The events without a usable time, as rejects of the time dimension that point to the event in JSON."""
-    pointer = [name for name in _EVENT_POINTER if name in events.columns]
-    return events.where(F.col("ts").isNull() | ~is_dated(F.col("ts"))).select(
-        F.lit(MISSING).alias(REJECT_REASON),
+    """The events with no time, or one whose year the time dimension cannot hold, as its rejects, whole in JSON."""
+    return events.where(F.col("ts").isNull() | ~has_short_year(F.col("ts"))).select(
+        F.when(F.col("ts").isNull(), MISSING).otherwise(OUT_OF_RANGE).alias(REJECT_REASON),
         F.lit("t_start_time").alias(REJECT_COLUMN),
-        F.to_json(F.struct(*pointer)).alias(REJECT_SOURCE),
+        F.to_json(F.struct("*")).alias(REJECT_SOURCE),
     )
 
 

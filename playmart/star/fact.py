@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import event_second
 from playmart.functions.numbers import rounded
-from playmart.operators.constraints import flag_missing, is_accepted, is_complete
+from playmart.operators.constraints import OUT_OF_RANGE, flag_missing, is_accepted, is_complete
 from playmart.operators.joins import join_summary
 from playmart.operators.ordering import sorted_slices, with_position
-from playmart.schemas import REJECT_REASON, SONGPLAYS
+from playmart.schemas import REJECT_COLUMN, REJECT_REASON, SONGPLAYS
 
 MATCH_KEY = ["artist", "song", "seconds"]
 # All that the fact needs to know of an event.
@@ -62,23 +62,48 @@ def matched_pairs(events: DataFrame, records: DataFrame, scale: int = 0) -> Data
             F.col("session_id").alias("sp_session_id"),
             F.col("location").alias("sp_location"),
             F.col("user_agent").alias("sp_user_agent"),
+            "ts",
             "title",
             "seconds",
             "artist_latitude",
             "artist_longitude",
+            *_delivery_columns(events),
         )
     )
 
 
 def plays(events: DataFrame, records: DataFrame, scale: int = 0) -> DataFrame:
-    """The matched pairs that have every required value. Reports take these or the stored fact alike."""
+    """The matched pairs that have every required value.
+
+    Reports that read only the fact's columns take these or the stored fact alike.
+    """
     pairs = matched_pairs(events, records, scale)
     return pairs.where(is_complete(pairs, SONGPLAYS))
 
 
 def play_candidates(events: DataFrame, records: DataFrame, scale: int = 0) -> DataFrame:
     """All matched pairs in the fact's columns, without ids yet."""
-    return flag_missing(matched_pairs(events, records, scale).select(*PLAY_COLUMNS), SONGPLAYS)
+    pairs = matched_pairs(events, records, scale)
+    flagged = flag_missing(pairs, SONGPLAYS)
+    timeless = (F.col(REJECT_COLUMN) == "sp_start_time") & F.col("ts").isNotNull()
+    reason = F.when(timeless, OUT_OF_RANGE).otherwise(F.col(REJECT_REASON)).alias(REJECT_REASON)
+    return flagged.select(*PLAY_COLUMNS, *_delivery_columns(events), reason, REJECT_COLUMN)
+
+
+def weighted_plays(events: DataFrame, records: DataFrame) -> DataFrame:
+    """For reports that only count: one row per matched event, which stands for ``copies`` plays.
+
+    A song that the catalogue holds thousands of times then multiplies no rows.
+    """
+    catalogue = keyed_records(records).dropna(subset=["song_id", "artist_id", *MATCH_KEY])
+    copies = catalogue.groupBy(*MATCH_KEY).agg(F.count("*").alias("copies"))
+    known = keyed_events(events).dropna(subset=["ts", "user_id", "level", "session_id"])
+    return join_summary(known, copies, MATCH_KEY).select(
+        event_second(F.col("ts")).alias("sp_start_time"),
+        F.col("user_id").alias("sp_user_id"),
+        F.col("level").alias("sp_level"),
+        "copies",
+    )
 
 
 def unmatched_events(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -121,3 +146,8 @@ def dense_ids_by_date(rows: DataFrame) -> DataFrame:
     first_id = last_id - count + 1
     id_sum = (first_id + last_id).cast("decimal(19,0)") * count.cast("decimal(18,0)") / 2
     return dates.select(id_sum.cast("decimal(28,0)").alias("sp_id"), "sp_start_time")
+
+
+def _delivery_columns(events: DataFrame) -> list[str]:
+    """A play remembers the day that delivered its event, so that the delivery can be withdrawn."""
+    return [name for name in ("log_date",) if name in events.columns]

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -23,12 +22,20 @@ class StreamOptions:
 
 
 def start_loads(stream: DataFrame, options: StreamOptions, load: Callable[[DataFrame, str], None]) -> StreamingQuery:
-    """Call ``load`` with each batch and its load id. A batch that is repeated after a failure keeps its id."""
-    stream_id = sha256(options.checkpoint_folder.rstrip("/").encode()).hexdigest()[:12]
+    """Call ``load`` with each batch and its load id. A batch that is repeated after a failure keeps its id.
+
+    Ids begin with the query id that the checkpoint stores. If the folder is made anew, batch numbers start
+    again but the query id differs, so no new batch is mistaken for one that was applied.
+    """
+
+    def load_batch(batch: DataFrame, batch_no: int) -> None:
+        metadata = batch.sparkSession.read.schema("id string").json(f"{options.checkpoint_folder}/metadata")
+        load(batch, f"stream-{metadata.first().id}-{batch_no}")
+
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (
         stream.writeStream.option("checkpointLocation", options.checkpoint_folder)
-        .foreachBatch(lambda batch, batch_no: load(batch, f"stream-{stream_id}-{batch_no}"))
+        .foreachBatch(load_batch)
         .trigger(**trigger)
         .start()
     )

@@ -1,200 +1,282 @@
-"""A warehouse is a namespace in Spark's catalog whose tables change only by whole, finished loads.
+"""A warehouse is a folder of Parquet tables that change only by whole, finished writes and outlive the process.
 
-Plain Parquet tables have no transactions, so two catalog operations serve as the commit:
-
-* Readers query ``songplays``, a view of one managed table ``songplays__<version>``. Replacing the
-  contents fills a new version and then repoints the view.
-* Appending fills a partition named after the load, which the catalog lists only once it is complete.
-  The partitions are therefore also the record of applied loads.
-
-Refused rows are written in the same pass and by the same commit; ``songplays_rejects`` shows them.
+Each write fills a new ``part=<id>`` folder of its table and then commits it (see :mod:`playmart.commits`), so
+readers see the old contents or the new. Refused rows are written in the same pass and by the same commit.
 One writer per table at a time is assumed.
+
+Files that a table no longer needs are removed by the process that wrote them. A process never removes what an
+earlier one wrote; :meth:`Warehouse.unused_folders` lists that for whoever runs the warehouse.
 """
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable
+from functools import reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from playmart.commits import Commit, Folder, Piece
 from playmart.schemas import REJECT_COLUMNS, REJECT_REASON, Field, Table, plain_fields
 from playmart.scratch import scratch_path
 
-REQUIRED_COMMENT = "required"
-BOOKKEEPING_COMMENT = "bookkeeping"
-
 _LOAD_FIELDS = plain_fields(load_no="int", load_id="string")
 _REJECT_FIELDS = tuple(Field(name, "string") for name in REJECT_COLUMNS)
+# Where each stored row lies, as a rewrite sees it.
+_PART, _FOLDER = "part", "_folder"
+
+
+class MissingTableError(LookupError):
+    """A job needs a table that the warehouse does not hold."""
 
 
 class Warehouse:
-    """The tables of one catalog namespace, which is created on first use, under ``location`` if given."""
+    """The tables under ``location``, which defaults to ``<name>.db`` in ``spark.sql.warehouse.dir``."""
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         if not re.fullmatch(r"\w+", name, re.ASCII):
             raise ValueError(f"A warehouse name has only letters, digits and underscores: {name!r}")
         self.spark = spark
         self.name = name
-        place = f"LOCATION {_quoted(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` {place}")
+        self._folder = Folder(spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}.db")
+        self.location = self._folder.path
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared scratch folder."""
         return cls(spark, f"playmart_{uuid4().hex}", scratch_path(spark))
 
+    def tables(self) -> list[Table]:
+        """The declarations of all stored tables."""
+        return [commit.table for commit in map(self._folder.latest_commit, self._folder.names("")) if commit]
+
     def exists(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self._qualified(table.name))
+        return self._folder.latest_commit(table.name) is not None
+
+    def require(self, *tables: Table) -> None:
+        """Fail unless all ``tables`` exist, so that a mistyped warehouse is not taken for an empty one."""
+        if missing := [table.name for table in tables if not self.exists(table)]:
+            raise MissingTableError(f"{self.location} has no table {', '.join(missing)}; reset or load it first")
 
     def read(self, table: Table) -> DataFrame:
         """The committed rows with their bookkeeping columns; none if the table was never written."""
-        return self._read(table, table.name, _visible_fields(table))
+        return self._accepted(table, lambda piece: True)
 
     def read_folders(self, table: Table, values: Iterable[str]) -> DataFrame:
         """The committed rows whose first folder column has one of ``values``; no other folder is opened."""
-        folder = next(field for field in _visible_fields(table) if field.name == table.folders[0])
-        wanted = ", ".join(f"CAST({_quoted(value)} AS {folder.type})" for value in values)
-        return self.read(table).where(f"`{folder.name}` IN ({wanted or 'NULL'})")
+        wanted = set(values)
+        return self._accepted(table, lambda piece: _folder_value(piece) in wanted)
+
+    def read_where_folder(self, table: Table, wanted: Callable[[str], bool]) -> DataFrame:
+        """The committed rows outside the folders whose value is not ``wanted``; the caller filters the rest."""
+        return self._accepted(table, lambda piece: piece.folder is None or wanted(_folder_value(piece)))
+
+    def read_loads(self, table: Table, load_ids: Iterable[str]) -> DataFrame:
+        """The committed rows of some loads; the files of other loads are not opened."""
+        wanted = list(load_ids)
+        rows = self._accepted(table, lambda piece: piece.load_id in (None, *wanted))
+        return rows.where(F.col("load_id").isin(wanted))
 
     def rejects(self, table: Table) -> DataFrame:
         """The rows that committed loads refused, each with its reason."""
-        return self._read(table, _rejects_name(table), _visible_fields(table) + _REJECT_FIELDS)
+        commit = self._commit(table)
+        stored = self._scan(commit, commit.pieces).where(F.col(REJECT_REASON).isNotNull())
+        return stored.select(*[field.name for field in _stored_fields(commit.table)])
+
+    def register_views(self) -> None:
+        """Let this session's SQL see every table as it is now, and its refused rows as ``<table>_rejects``."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
+            if table.keeps_rejects:
+                self.rejects(table).createOrReplaceTempView(f"{table.name}_rejects")
 
     def loads(self, table: Table) -> dict[str, int]:
-        """The ids of the loads that make up the table, each with its number, counting from 1."""
-        return {part["load_id"]: int(part["load_no"]) for part in self._partitions(table)}
+        """The ids of the loads applied to the table, each with its number, counting from 1."""
+        return self._commit(table).loads
 
     def folders(self, table: Table, load_id: str | None = None) -> list[str]:
-        """The values of the table's first folder column, in the whole table or in one load."""
-        parts = [part for part in self._partitions(table) if load_id in (None, part.get("load_id"))]
-        return sorted({part[table.folders[0]] for part in parts})
+        """The values of the table's first folder column, in the whole table or where one load wrote last."""
+        pieces = [piece for piece in self._commit(table).pieces if piece.folder and load_id in (None, piece.load_id)]
+        return sorted(set(map(_folder_value, pieces)))
 
     def create(self, table: Table) -> None:
         """Create an empty table; it is an error if one of that name exists."""
         if self.exists(table):
             raise ValueError(f"{self.name}.{table.name} already exists")
-        self._publish(table, self._create_version(table))
+        self._folder.add_commit(table.name, Commit(table))
 
     def drop(self, table: Table) -> None:
         """Drop the table with its data and rejects; a missing table is no error."""
-        for name in map(self._qualified, (table.name, _rejects_name(table))):
-            if self.spark.catalog.tableExists(name):
-                kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-                self.spark.sql(f"DROP {kind} {name}")
-        self._drop_versions(table, keep=None)
+        if self.exists(table):
+            self._folder.add_commit(table.name, None)
+        self.purge(table)
 
-    def replace(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, load_id: str | None = None, merged: bool = False) -> None:
         """Make ``rows`` the table's contents, or leave the earlier contents if the write fails.
 
-        The version being replaced stays until the next replacement, so running queries can finish.
+        The record of applied loads starts afresh, unless the rows are the earlier ones ``merged`` with this load.
+        The files being replaced stay until the next replacement, so running queries can finish.
         """
-        self._drop_versions(table, keep=self._live_version(table))
-        version = self._create_version(table)
-        self._insert("INTO", table, version, rows, (1, load_id or new_load_id()))
-        self._publish(table, version)
+        self.purge(table)
+        self._add_load(Commit(table, self.loads(table) if merged else {}), rows, load_id or new_load_id())
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` as one load. Repeating a load adds nothing."""
         if not table.by_load:
             raise ValueError(f"{table.name} is not kept by load, so it cannot be appended to")
-        loads = self.loads(table)
-        # A load spread over folders may have been registered in part, so it is written over itself.
-        if load_id in loads and not table.folders:
-            return
-        load_no = loads.get(load_id, max(loads.values(), default=0) + 1)
-        self._insert("OVERWRITE", table, self._writable_version(table), rows, (load_no, load_id))
-
-    def replace_folders(self, table: Table, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
-        """Replace the folders for which ``rows`` has data, drop the ``emptied`` ones, keep the rest."""
+        commit = self._commit(table)
+        if load_id not in commit.loads:
+            self._add_load(commit, rows, load_id)
+
+    def replace_folders(
+        self, table: Table, rows: DataFrame, emptied: Iterable[str] = (), load_id: str | None = None
+    ) -> None:
+        """In one commit, replace the folders for which ``rows`` has data and drop the ``emptied`` ones."""
         if table.by_load or not table.folders:
             raise ValueError(f"{table.name} is not kept in folders of its own columns alone")
-        version = self._writable_version(table)
-        self._insert("OVERWRITE", table, version, rows, None)
-        for value in emptied:
-            partition = f"`{table.folders[0]}` = {_quoted(value)}"
-            self.spark.sql(f"ALTER TABLE {self._qualified(version)} DROP IF EXISTS PARTITION ({partition})")
-
-    def _qualified(self, name: str) -> str:
-        return f"`{self.name}`.`{name}`"
-
-    def _read(self, table: Table, view: str, fields: tuple[Field, ...]) -> DataFrame:
-        if self.exists(table):
-            return self.spark.table(self._qualified(view))
-        return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {f.type}) AS `{f.name}`" for f in fields])
-
-    def _live_version(self, table: Table) -> str | None:
-        if not self.exists(table):
-            return None
-        definition = self.spark.sql(f"SHOW CREATE TABLE {self._qualified(table.name)}").collect()[0][0]
-        version = re.search(rf"`({_version_pattern(table)})`", definition)
-        if version is None:
-            raise ValueError(f"{self.name}.{table.name} was made by another tool; reset the warehouse first")
-        return version.group(1)
-
-    def _writable_version(self, table: Table) -> str:
-        if not self.exists(table):
-            self.create(table)
-        return self._live_version(table)
-
-    def _partitions(self, table: Table) -> list[dict[str, str]]:
-        version = self._live_version(table)
-        if version is None:
-            return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._qualified(version)}").collect()
-        return [dict(map(unquote, pair.split("=", 1)) for pair in row[0].split("/")) for row in listed]
-
-    def _create_version(self, table: Table) -> str:
-        version = f"{table.name}__{uuid4().hex[:12]}"
-        columns = ", ".join(_column_definition(table, field) for field in _stored_fields(table))
-        partitions = ", ".join(f"`{name}`" for name in _partition_columns(table))
-        self.spark.sql(
-            f"CREATE TABLE {self._qualified(version)} ({columns}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            + (f"PARTITIONED BY ({partitions})" if partitions else "")
-        )
-        return version
-
-    def _drop_versions(self, table: Table, keep: str | None) -> None:
-        for row in self.spark.sql(f"SHOW TABLES IN `{self.name}` LIKE '{table.name}__*'").collect():
-            if row.tableName != keep and re.fullmatch(_version_pattern(table), row.tableName):
-                self.spark.sql(f"DROP TABLE {self._qualified(row.tableName)}")
-
-    def _insert(
-        self, mode: str, table: Table, version: str, rows: DataFrame, load: tuple[int, str] | None
+        self.purge(table)
+        commit, load_id = self._commit(table), _checked(load_id or new_load_id())
+        written = self._write(commit.table, _rebalanced(commit.table, rows), load_id)
+        gone = {*emptied, *map(_folder_value, written)}
+        commit.pieces = [piece for piece in commit.pieces if _folder_value(piece) not in gone] + written
+        commit.loads.setdefault(load_id, len(commit.loads) + 1)
+        self._folder.add_commit(table.name, commit)
+
+    def remove_rows(self, table: Table, without: Callable[[DataFrame], DataFrame]) -> None:
+        """Leave only the rows, accepted or refused, that ``without`` returns of those it is given.
+
+        Only the pieces that lose a row are rewritten. Rows keep all their values and their load.
+        """
+        commit = self._commit(table)
+        stored = self._scan(commit, commit.pieces)
+        before, after = (Counter(_rows_by_place(rows)) for rows in (stored, without(stored)))
+        losing = set(before - after)
+        changed = [piece for piece in commit.pieces if (piece.part, _folder_value(piece)) in losing]
+        written = []
+        for column in {_folder_column(piece) for piece in changed}:
+            rows = without(self._scan(commit, [piece for piece in changed if _folder_column(piece) == column]))
+            if column not in (None, *commit.table.folders):
+                written += self._write(commit.table, rows, None, {column: F.col(_FOLDER)})
+            else:
+                written += self._write(commit.table, rows, None)
+        self._exchange(commit, changed, written)
+
+    def merge_pieces(self, table: Table, most: int) -> None:
+        """Merge the files of each folder that more than ``most`` writes have added to."""
+        commit = self._commit(table)
+        writes = Counter(piece.folder for piece in commit.pieces)
+        if crowded := [piece for piece in commit.pieces if piece.folder and writes[piece.folder] > most]:
+            rows = _rebalanced(commit.table, self._scan(commit, crowded))
+            self._exchange(commit, crowded, self._write(commit.table, rows, None))
+
+    def refile(
+        self, table: Table, column: str, folders: Iterable[str], arrange: Callable[[DataFrame], DataFrame], rows: int
     ) -> None:
-        optional = {field.name for field in table.bookkeeping + _REJECT_FIELDS} - set(rows.columns)
-        names = [field.name for field in _stored_fields(table) if field not in _LOAD_FIELDS]
-        rows = rows.selectExpr(*[f"NULL AS `{name}`" if name in optional else f"`{name}`" for name in names])
-        if table.folders:
-            # Few files per folder, yet a folder holding much of the data is still written by many tasks.
-            rows = rows.hint("rebalance", *map(F.col, table.folders))
-        partition = ""
-        if table.by_load:
-            if not re.fullmatch(r"[\w.:-]+", load[1], re.ASCII):
-                raise ValueError(f"A load id has only letters, digits and the signs _ . : -, not {load[1]!r}")
-            dynamic = "".join(f", `{name}`" for name in table.folders)
-            partition = f"PARTITION (load_no = {load[0]}, load_id = '{load[1]}'{dynamic})"
-        target = self._qualified(version)
-        rows.sparkSession.sql(f"INSERT {mode} TABLE {target} {partition} SELECT * FROM {{rows}}", rows=rows)
-        # A stream writes through a session of its own, which leaves this one's file listing stale.
-        self.spark.catalog.refreshTable(target)
-
-    def _publish(self, table: Table, version: str) -> None:
-        columns = ", ".join(f"`{field.name}`" for field in _visible_fields(table))
-        source = self._qualified(version)
-        accepted = f"SELECT {columns} FROM {source}"
-        if table.keeps_rejects:
-            refused = f"SELECT {columns}, {', '.join(REJECT_COLUMNS)} FROM {source}"
-            self._point_view(_rejects_name(table), f"{refused} WHERE {REJECT_REASON} IS NOT NULL")
-            accepted += f" WHERE {REJECT_REASON} IS NULL"
-        self._point_view(table.name, accepted)
-
-    def _point_view(self, name: str, query: str) -> None:
-        # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
-        verb = "ALTER" if self.spark.catalog.tableExists(self._qualified(name)) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self._qualified(name)} AS {query}")
+        """Rewrite the rows that lie in no folder or in one of ``folders``, into folders by a derived ``column``.
+
+        ``arrange`` adds that column and deals the rows to tasks; a file takes at most so many ``rows``.
+        Refused rows are moved to a part of their own.
+        """
+        commit, wanted = self._commit(table), {None, *folders}
+        old = [piece for piece in commit.pieces if _folder_value(piece) in wanted]
+        stored = self._scan(commit, old)
+        accepted = stored.where(F.col(REJECT_REASON).isNull())
+        written = self._write(commit.table, arrange(accepted), None, {column: F.col(column)}, rows)
+        written += self._write(commit.table, stored.where(F.col(REJECT_REASON).isNotNull()).hint("rebalance"), None)
+        self._exchange(commit, old, written)
+
+    def files(self, table: Table) -> DataFrame:
+        """The accepted rows, each with the ``file`` that holds it and the value of its ``folder``, if any."""
+        commit = self._commit(table)
+        stored = self._scan(commit, commit.pieces, F.col("_metadata.file_path").alias("file"))
+        return _without_rejects(commit.table, stored).withColumnRenamed(_FOLDER, "folder")
+
+    def unused_folders(self, table_name: str | None = None) -> list[str]:
+        """The folders that no table needs any more, and that can be deleted once no query reads them."""
+        names = [table_name] if table_name else self._folder.names("")
+        return ["/".join(filter(None, (self.location, *place))) for name in names for place in self._unused(name)]
+
+    def purge(self, table: Table) -> None:
+        """Remove the table's unused folders that this process wrote."""
+        for part, folder in self._unused(table.name):
+            self._folder.remove_own(part, folder)
+
+    def _unused(self, name: str) -> list[tuple[str, str | None]]:
+        commit, used, unused = self._folder.latest_commit(name), {}, []
+        for piece in commit.pieces if commit else ():
+            used.setdefault(f"{_PART}={piece.part}", set()).add(piece.folder)
+        for part in (entry for entry in self._folder.names(name) if entry.startswith(f"{_PART}=")):
+            if part not in used:
+                unused.append((f"{name}/{part}", None))
+            elif None not in used[part]:
+                folders = self._folder.names(f"{name}/{part}")
+                unused += [(f"{name}/{part}", folder) for folder in folders if folder not in used[part]]
+        return unused
+
+    def _commit(self, table: Table) -> Commit:
+        return self._folder.latest_commit(table.name) or Commit(table)
+
+    def _accepted(self, table: Table, wanted: Callable[[Piece], bool]) -> DataFrame:
+        commit = self._commit(table)
+        stored = _without_rejects(commit.table, self._scan(commit, list(filter(wanted, commit.pieces))))
+        return stored.select(*[field.name for field in _visible_fields(commit.table)])
+
+    def _scan(self, commit: Commit, pieces: list[Piece], *extras: Column) -> DataFrame:
+        """All stored columns of the rows in ``pieces``, and where each row lies."""
+        fields, base = _stored_fields(commit.table), f"{self.location}/{commit.table.name}"
+        names, scans = [field.name for field in fields], []
+        for column in {_folder_column(piece) for piece in pieces} or {None}:
+            paths = [
+                "/".join(filter(None, (base, f"{_PART}={piece.part}", piece.folder)))
+                for piece in pieces
+                if _folder_column(piece) == column
+            ]
+            places = plain_fields(**{name: "string" for name in (_PART, column) if name and name not in names})
+            reader = self.spark.read.schema(_ddl(fields + places))
+            rows = reader.option("basePath", base).parquet(*paths) if paths else reader.parquet()
+            folder = F.col(column) if column else F.lit(None)
+            scans.append(rows.select(*names, _PART, folder.cast("string").alias(_FOLDER), *extras))
+        return reduce(DataFrame.union, scans)
+
+    def _add_load(self, commit: Commit, rows: DataFrame, load_id: str) -> None:
+        load_no = commit.loads.setdefault(_checked(load_id), len(commit.loads) + 1)
+        rows = rows.withColumns({"load_no": F.lit(load_no), "load_id": F.lit(load_id)})
+        commit.pieces += self._write(commit.table, _rebalanced(commit.table, rows), load_id)
+        self._folder.add_commit(commit.table.name, commit)
+
+    def _exchange(self, commit: Commit, old: list[Piece], new: list[Piece]) -> None:
+        if old:
+            gone = set(old)
+            commit.pieces = [piece for piece in commit.pieces if piece not in gone] + new
+            self._folder.add_commit(commit.table.name, commit)
+        self.purge(commit.table)
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        load_id: str | None,
+        derived: dict[str, Column] | None = None,
+        rows_per_file: int = 0,
+    ) -> list[Piece]:
+        """Fill a new part, in the table's own folders or in ``derived`` ones. Nothing is committed yet."""
+        fields, derived = _stored_fields(table), derived or {}
+        absent = {field.name for field in table.bookkeeping + _REJECT_FIELDS} - set(rows.columns)
+        values = [F.lit(None).cast(f.type).alias(f.name) if f.name in absent else f.name for f in fields]
+        rows = rows.select(*values, *[value.alias(name) for name, value in derived.items()])
+        rows = rows.to(StructType([*StructType.fromDDL(_ddl(fields)), *[rows.schema[name] for name in derived]]))
+        part, folders = uuid4().hex, [*derived] or table.folders
+        below = f"{table.name}/{_PART}={part}"
+        try:
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(self._folder.claim(below), partitionBy=list(folders))
+        except Exception:
+            self._folder.remove_own(below)
+            raise
+        return [Piece(part, folder, load_id) for folder in (self._folder.names(below) if folders else [None])]
 
 
 def new_load_id() -> str:
@@ -202,34 +284,41 @@ def new_load_id() -> str:
     return uuid4().hex
 
 
-def _rejects_name(table: Table) -> str:
-    return f"{table.name}_rejects"
+def _checked(load_id: str) -> str:
+    if not re.fullmatch(r"[\w.:-]+", load_id, re.ASCII):
+        raise ValueError(f"A load id has only letters, digits and the signs _ . : -, not {load_id!r}")
+    return load_id
 
 
-def _version_pattern(table: Table) -> str:
-    return rf"{table.name}__[0-9a-f]{{12}}"
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Few files per folder, yet a folder holding much of the data is still written by many tasks."""
+    return rows.hint("rebalance", *map(F.col, table.folders)) if table.folders else rows
 
 
-def _visible_fields(table: Table) -> tuple[Field, ...]:
-    return table.fields + table.bookkeeping + (_LOAD_FIELDS if table.by_load else ())
+def _without_rejects(table: Table, stored: DataFrame) -> DataFrame:
+    return stored.where(F.col(REJECT_REASON).isNull()) if table.keeps_rejects else stored
+
+
+def _rows_by_place(rows: DataFrame) -> dict[tuple[str, str | None], int]:
+    return {(part, folder): count for part, folder, count in rows.groupBy(_PART, _FOLDER).count().collect()}
+
 
+def _folder_column(piece: Piece) -> str | None:
+    return piece.folder and piece.folder.partition("=")[0]
 
-def _partition_columns(table: Table) -> list[str]:
-    return [field.name for field in _LOAD_FIELDS if table.by_load] + list(table.folders)
 
+def _folder_value(piece: Piece) -> str | None:
+    value = piece.folder and unquote(piece.folder.partition("=")[2])
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
 
-def _stored_fields(table: Table) -> list[Field]:
-    """All columns in the order the catalog keeps them, partition columns last."""
-    fields = {f.name: f for f in _visible_fields(table) + (_REJECT_FIELDS if table.keeps_rejects else ())}
-    partitions = _partition_columns(table)
-    return [f for f in fields.values() if f.name not in partitions] + [fields[name] for name in partitions]
+
+def _visible_fields(table: Table) -> tuple[Field, ...]:
+    return table.fields + table.bookkeeping + (_LOAD_FIELDS if table.by_load else ())
 
 
-def _column_definition(table: Table, field: Field) -> str:
-    """Parquet tables forget NOT NULL, so a column's role is recorded as its comment."""
-    comment = REQUIRED_COMMENT if field.required else None if field in table.fields else BOOKKEEPING_COMMENT
-    return f"`{field.name}` {field.type}" + (f" COMMENT '{comment}'" if comment else "")
+def _stored_fields(table: Table) -> tuple[Field, ...]:
+    return _visible_fields(table) + (_REJECT_FIELDS if table.keeps_rejects else ())
 
 
-def _quoted(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _ddl(fields: tuple[Field, ...]) -> str:
+    return ", ".join(f"`{field.name}` {field.type}" for field in fields)

@@ -2,8 +2,9 @@
 
 import gzip
 
+from playmart.jobs import staging
 from playmart.sources.files import read_documents, read_lines
-from tests.builders import write_file
+from tests.builders import bag, song_body, write_file
 
 
 def by_file_name(rows):
@@ -43,6 +44,25 @@ def test_documents_are_read_whole_and_empty_ones_count(spark, tmp_path):
     assert sorted(row.body for row in documents) == ["", "{\n}", "{}"]
 
 
+def test_hidden_names_are_data_and_only_markers_are_passed_over(spark, warehouse, tmp_path):
+    names = ["a.json", "_b.json", ".c.json", "_late/d e+%.json", "x/y/z/.deep/f.json", "_k=v/g.json"]
+    for name in names:
+        write_file(tmp_path / name, song_body(title=name) + "\r\n")
+    for name in ("_SUCCESS", "x/_SUCCESS", "x/.other.json.crc", "x/other.crc"):
+        write_file(tmp_path / name, "marker")
+    write_file(tmp_path / "x/y/z/empty.json", "")
+    write_file(tmp_path / "_late/_cut.json", "{")
+    assert bag(read_lines(spark, str(tmp_path)), "line_no", "line") == {
+        (1, line): 1 for line in ["{", *[song_body(title=name) for name in names]]
+    }
+    assert set(bag(staging.stage_song_folder(warehouse, str(tmp_path)), "file_path", "outcome", "title")) == {
+        *[(name, "loaded", name) for name in names],
+        ("x/y/z/empty.json", "blank", None),
+        ("_late/_cut.json", "rejected", None),
+    }
+    assert "Exchange" not in read_documents(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_folder_has_no_lines_and_no_documents(spark, tmp_path):
     assert read_lines(spark, str(tmp_path)).count() == 0
     assert read_documents(spark, str(tmp_path)).count() == 0

@@ -40,15 +40,15 @@ class CrashingWarehouse(Warehouse):
     """Raises right after the first commit of each table and load, as if the application had died there."""
 
     def __init__(self, warehouse):
-        super().__init__(warehouse.spark, warehouse.name)
+        super().__init__(warehouse.spark, warehouse.name, warehouse.location)
         self.crashed_after = set()
 
     def append(self, table, rows, load_id):
         super().append(table, rows, load_id)
         self.crash_once(table, load_id)
 
-    def replace(self, table, rows, load_id=None):
-        super().replace(table, rows, load_id)
+    def replace(self, table, rows, load_id=None, merged=False):
+        super().replace(table, rows, load_id, merged)
         self.crash_once(table, load_id)
 
     def crash_once(self, table, load_id):
@@ -73,13 +73,13 @@ def test_deliveries_are_merged_once_although_every_commit_is_followed_by_a_crash
     while "second" not in warehouse.loads(TIME):
         with pytest.raises(InterruptedError):
             incremental.merge_delivery(crashing, *second, "second")
-    assert len(crashing.crashed_after) == 11
+    assert len(crashing.crashed_after) == 13
     incremental.merge_delivery(warehouse, *third, "third")
     incremental.merge_delivery(warehouse, *second, "second")
 
     plays = warehouse.read(SONGPLAYS).orderBy("sp_id").collect()
     assert [(play.sp_user_id, play.sp_song_id) for play in plays] == [(1, "S1"), (1, "S2"), (2, "S1"), (1, "S3")]
-    assert bag(warehouse.read(incremental.WAITING_EVENTS), "song") == {("Endless",): 1}
+    assert bag(incremental.waiting_events(warehouse), "song") == {("Endless",): 1}
     assert set(bag(star_load.key_counts(warehouse))) == {
         ("songplays", 4, 4),
         ("users", 2, 2),
@@ -137,6 +137,10 @@ def test_a_delivered_song_replaces_the_stored_one_unless_the_merge_fails(spark,
     ]
     assert bag(warehouse.rejects(SONGS), "s_id") == {("S2",): 1}
 
+    incremental.upsert_songs(warehouse, records_of(spark, [record(year=2020)]), "third")
+    incremental.upsert_songs(warehouse, delivery, "second")
+    assert bag(warehouse.read(SONGS).where("s_id = 'S1'"), "s_year") == {(2020,): 1}
+
 
 def test_only_missing_seconds_are_added_to_the_time_dimension(spark, warehouse):
     incremental.merge_time(warehouse, events_of(spark, [event(ts=1000), event(ts=2000)]), "first")
@@ -152,13 +156,15 @@ def test_events_wait_until_their_song_arrives(spark, warehouse):
     incremental.append_plays(warehouse, events, records, "logs")
     incremental.hold_unmatched(warehouse, events, records, "logs")
 
+    backlog = warehouse.read(incremental.WAITING_EVENTS).inputFiles()
     dusk = records_of(spark, [record(), record(song_id="S2", title="Dusk")])
     for _ in range(2):
         incremental.rematch_waiting(warehouse, dusk, "songs-1")
-    assert bag(warehouse.read(incremental.WAITING_EVENTS), "song") == {("Noon",): 1}
+    assert bag(incremental.waiting_events(warehouse), "song") == {("Noon",): 1}
     noon = records_of(spark, [record(song_id="S3", title="Noon")])
     incremental.rematch_waiting(warehouse, dusk.union(noon), "songs-2")
     assert [row.sp_song_id for row in warehouse.read(SONGPLAYS).orderBy("sp_id").collect()] == ["S1", "S2", "S3"]
+    assert warehouse.read(incremental.WAITING_EVENTS).inputFiles() == backlog
 
 
 def test_a_late_play_rewrites_its_own_day_and_no_other(spark, warehouse):
@@ -187,6 +193,17 @@ def test_copies_of_a_record_are_stored_once_however_far_apart(spark, warehouse):
     assert bag(warehouse.read(DISTINCT_EVENTS), "load_id") == {("first",): 3, ("second",): 2}
 
 
+def test_many_loads_leave_few_files_for_a_day(spark, warehouse):
+    records = records_of(spark, [record()])
+    for number in range(10):
+        events = events_of(spark, [event(item_in_session=number)])
+        summaries.refresh_hourly_plays(warehouse, fact.plays(events, records), f"batch-{number}")
+        append_distinct_events(warehouse, events, f"batch-{number}")
+    assert bag(warehouse.read(summaries.HOURLY_PLAYS), "plays") == {(10,): 1}
+    assert len(warehouse.read(summaries.HOURLY_SONG_PLAYS).inputFiles()) == 1
+    assert warehouse.read(DISTINCT_EVENTS).count() == 10 and len(warehouse.read(DISTINCT_EVENTS).inputFiles()) <= 8
+
+
 def test_a_late_event_joins_two_sessions_across_the_end_of_a_week(spark, warehouse):
     def merge(load_id, *times):
         merge_sessions(warehouse, events_of(spark, [event(ts=at(time)) for time in times]), load_id)
@@ -196,6 +213,7 @@ def test_a_late_event_joins_two_sessions_across_the_end_of_a_week(spark, warehou
     assert merge("first", "2025-01-05 23:40", "2025-01-06 00:40") == [(sunday, sunday, 1), (monday, monday, 1)]
     for _ in range(2):
         assert merge("second", "2025-01-06 00:10") == [(sunday, monday, 3)]
+    assert merge("first", "2025-01-05 23:40", "2025-01-06 00:40") == [(sunday, monday, 3)]
     assert len(merge("third", "2025-01-06 01:10:00.001")) == 2
     assert merge("nothing")[0] == (sunday, monday, 3)
 

@@ -49,7 +49,7 @@ def test_a_second_run_in_append_mode_leaves_five_times_the_plays(spark, warehous
 
 def test_the_command_line_loads_reports_and_resets(warehouse, sources, tmp_path, capsys):
     def printed_rows(*arguments):
-        main([warehouse.name, *arguments])
+        main([warehouse.name, "--location", warehouse.location, *arguments])
         return [re.findall(r"[^|\s]+", line) for line in capsys.readouterr().out.splitlines()]
 
     paths = tmp_path / "paths.json"

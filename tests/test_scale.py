@@ -117,11 +117,11 @@ def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, plan_of, small_s
     assert "skew=true" in plan_of(joined)
 
 
-def test_reading_some_folders_prunes_the_others(spark, warehouse, plan_of):
+def test_reading_some_folders_prunes_the_others(spark, warehouse):
     plays = fact.plays(events_of(spark, [event(), event(ts=at("2025-01-07"))]), records_of(spark, [record()]))
     summaries.refresh_daily_plays(warehouse, plays, "first")
     one_day = warehouse.read_folders(summaries.DAILY_LISTENER_PLAYS, ["2025-01-07"])
-    assert re.search(r"PartitionFilters: \[[^]]*play_date#\d+ = 2025-01-07", plan_of(one_day))
+    assert {Path(uri).parent.name for uri in one_day.inputFiles()} == {"play_date=2025-01-07"}
 
 
 def test_a_small_json_extract_is_dealt_out_to_all_cores(spark, data_dir):

@@ -149,7 +149,8 @@ def test_rows_without_a_required_value_are_kept_as_rejects(spark, warehouse):
     rejects = sum((bag(warehouse.rejects(table), REJECT_REASON, REJECT_COLUMN) for table in STAR_TABLES), Counter())
     columns = ["sp_start_time", "sp_user_id", "u_gender", "s_year", "s_artist_id", "a_id", "t_start_time"]
     assert rejects == {("missing", column): 1 for column in columns}
-    assert '"user_id":2' in warehouse.rejects(TIME).first()[REJECT_SOURCE]
+    kept = warehouse.rejects(TIME).first()[REJECT_SOURCE]
+    assert '"user_id":2' in kept and '"user_agent":"phone"' in kept
 
 
 @pytest.mark.parametrize(
@@ -198,7 +199,7 @@ def test_a_restart_finishes_only_what_was_not_committed(warehouse, inputs, loade
     assert row_counts(warehouse) == {"songplays": 4, "users": 3, "songs": 0, "artists": 0, "time": 0}
     plays = bag(warehouse.read(SONGPLAYS))
 
-    restarted = Warehouse(warehouse.spark.newSession(), warehouse.name)
+    restarted = Warehouse(warehouse.spark.newSession(), warehouse.name, warehouse.location)
     events, records = events_of(restarted.spark, EVENTS), records_of(restarted.spark, RECORDS)
     assert star_load.resume_star_load(restarted, events, records, "monday") == ["songs", "artists", "time"]
     assert star_load.resume_star_load(restarted, events, records, "monday") == []

@@ -83,3 +83,12 @@ def test_the_order_of_arrival_does_not_matter(spark, warehouse, tmp_path, job, t
     replay([events.where(f"pmod(hash(*), 3) = {part}") for part in range(3)], partial(job, warehouse))
     stored = warehouse.read(table).select(*table.columns)
     assert_same_table(stored.toArrow(), run_sql(expected_sql(sql_name), tmp_path))
+
+
+def test_a_checkpoint_folder_that_is_made_anew_loses_no_batch(spark, warehouse, tmp_path):
+    for user_id in (1, 2):
+        write_file(tmp_path / f"logs-{user_id}/a.json", log_line(user_id=user_id))
+        lines = stream_lines(spark, str(tmp_path / f"logs-{user_id}"))
+        jobs.stage_events(warehouse, lines, StreamOptions(str(tmp_path / "progress")), LOG_PATHS).awaitTermination()
+        (tmp_path / "progress").rename(tmp_path / f"progress-{user_id}")
+    assert bag(warehouse.read(STAGING_EVENTS), "user_id") == {(1,): 1, (2,): 1}

@@ -1,5 +1,6 @@
 """Tables change only by whole, finished loads."""
 
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -36,7 +37,8 @@ def test_a_table_that_was_never_written_reads_as_empty(warehouse):
 def test_replace_swaps_the_contents_and_plain_sql_sees_them(spark, warehouse):
     warehouse.replace(SCORES, scores(spark, a=1))
     warehouse.replace(SCORES, scores(spark, b=2))
-    assert bag(spark.sql(f"SELECT name, score FROM {warehouse.name}.scores")) == {("b", 2): 1}
+    warehouse.register_views()
+    assert bag(spark.sql("SELECT name, score FROM scores")) == {("b", 2): 1}
 
 
 def test_a_query_begun_before_a_replacement_can_finish(spark, warehouse):
@@ -49,8 +51,8 @@ def test_a_query_begun_before_a_replacement_can_finish(spark, warehouse):
 def test_old_versions_do_not_pile_up(spark, warehouse):
     for score in range(4):
         warehouse.replace(SCORES, scores(spark, a=score))
-    versions = [table for table in spark.catalog.listTables(warehouse.name) if table.tableType == "MANAGED"]
-    assert len(versions) == 2
+    folder = Path(urlparse(warehouse.location).path) / SCORES.name
+    assert (len(list(folder.glob("part=*"))), len(list(folder.glob("commits/*.json")))) == (2, 2)
 
 
 def test_a_failed_write_changes_nothing_and_can_be_retried(spark, warehouse):
@@ -91,6 +93,7 @@ def test_misuse_is_refused(spark, warehouse):
         Warehouse(spark, "a; DROP DATABASE b")
     with pytest.raises(ValueError, match="load id"):
         warehouse.append(SCORES, scores(spark, a=1), "it's")
+    warehouse.create(SCORES)
     with pytest.raises(ValueError, match="already exists"):
         warehouse.create(SCORES)
     with pytest.raises(ValueError, match="cannot be appended"):
@@ -100,7 +103,7 @@ def test_misuse_is_refused(spark, warehouse):
 def test_reset_leaves_seven_empty_tables_and_spares_all_others(spark, warehouse):
     staging.stage_parsed(warehouse, events_of(spark, [event()]), records_of(spark, [record()]))
     leftovers = data_files(warehouse.read(STAGING_EVENTS))
-    spark.range(3).write.saveAsTable(f"{warehouse.name}.users")
+    warehouse.replace(replace(SCORES, name="users"), scores(spark, a=1))
     warehouse.replace(SCORES, scores(spark, a=1))
 
     for _ in range(2):
