@@ -46,9 +46,11 @@ def protect_numbers(text: Column) -> Column:
     return F.when(suspect, F.regexp_replace(text, _UP_TO_DELICATE, f'$1"{_MARKER}$2{_MARKER}"')).otherwise(text)
 
 
-def restore_numbers(value: Column) -> Column:
-    """A parsed value, read as text, with each protected number in its own spelling."""
-    return F.when(value.contains(_MARKER), F.regexp_replace(value, f'"?{_MARKER}"?', "")).otherwise(value)
+def restore_numbers(value: Column, nested: bool) -> Column:
+    """A parsed value, read as text, with its protected number, or the ``nested`` ones too, in their own spelling."""
+    for mark in (f'"{_MARKER}', f'{_MARKER}"', _MARKER) if nested else (_MARKER,):
+        value = F.replace(value, F.lit(mark))
+    return value
 
 
 def tag_strings(text: Column) -> Column:

@@ -58,7 +58,8 @@ def merge_delivery(warehouse: Warehouse, lines: DataFrame, paths: PathMapping, f
     events, records = (warehouse.read_loads(table, [load_id]) for table in (STAGING_EVENTS, STAGING_SONGS))
 
     latest = max(finished, key=finished.get, default="start")
-    if latest not in warehouse.loads(WAITING_KEYS):
+    tracked = [earlier for earlier in warehouse.loads(WAITING_KEYS) if earlier != load_id]
+    if tracked[-1:] != [latest]:
         # A full load or a reset came before, and neither keeps track of the waiting events.
         for table in (WAITING_KEYS, RESOLVED_KEYS, WAITING_EVENTS):
             warehouse.drop(table)

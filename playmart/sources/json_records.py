@@ -54,7 +54,7 @@ def parse_records(records: DataFrame, text_column: str, table: Table, paths: Pat
         *kept,
         "_text",
         F.col("_object").isNull().alias("_malformed"),
-        *[_raw_value(shape, paths[field.name]).alias(f"_raw_{field.name}") for field in fields],
+        *[_raw_value(shape, paths[field.name], field).alias(f"_raw_{field.name}") for field in fields],
     )
     typed = raw.select("*", *[_typed_value(field).alias(field.name) for field in table.fields])
     culprit = F.coalesce(*[F.when(_is_faulty(field), field.name) for field in fields])
@@ -90,11 +90,12 @@ def _positional(shape: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f"_{index}", data_type) for index, data_type in enumerate(types)])
 
 
-def _raw_value(shape: T.StructType, path: str) -> Column:
+def _raw_value(shape: T.StructType, path: str, field: Field) -> Column:
     """The value at ``path`` as text."""
     key, rest = split_path(path)
     value = F.col(f"_object._{shape.names.index(key)}")
-    return restore_numbers(F.try_variant_get(value, f"${rest}", "string") if rest else value.cast("string"))
+    text = F.try_variant_get(value, f"${rest}", "string") if rest else value.cast("string")
+    return restore_numbers(text, nested=field.type == "string")
 
 
 def _typed_value(field: Field) -> Column:

@@ -82,10 +82,10 @@ def test_a_report_reads_only_the_columns_it_needs_and_filters_in_the_scan(spark,
     assert "IsNotNull(artist)" in scan.partition("PushedFilters")[2]
 
 
-def test_the_time_dimension_reads_no_text_column(spark, data_dir, plan_of):
+def test_the_time_dimension_reads_whole_events_only_for_its_rejects(spark, data_dir, plan_of):
     plan = plan_of(dimensions.time_candidates(extracts.listen_events(spark, data_dir)))
-    schemas = re.findall("ReadSchema: (.*)", plan)
-    assert schemas and not any("string" in schema for schema in schemas)
+    seconds, rejects = re.findall(r"PushedFilters: (.*?),?\s+ReadSchema: (\S+)", plan)
+    assert seconds[1] == "struct<ts:bigint>" and "IsNull(ts)" in rejects[0]
 
 
 def test_json_is_parsed_once_and_without_a_shuffle(spark, data_dir, plan_of):
