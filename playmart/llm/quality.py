@@ -5,6 +5,7 @@ with both, and what one model is sure of becomes training data for the other. Th
 then weighed into one probability.
 """
 
+import math
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -140,15 +141,20 @@ def _constant_model(good: bool, categories: tuple[str, ...]) -> QualityModel:
 
 
 def _confident(unlabelled: DataFrame, models: list[Linear], confidence: float) -> DataFrame:
-    """A row for each view that is sure of a document; ``lot`` is twice the view's number plus its label."""
+    """A row for each view that is sure of a document; ``lot`` is twice the view's number plus its label.
 
-    def probabilities(*views: pa.Array) -> list:
-        return [_probability(model.log_odds(matrix_of(view, np.float16))) for model, view in zip(models, views)]
+    A label must stay sure when the other view's odds are added. Otherwise the weaker view would teach the
+    stronger one exactly those mistakes that it was getting right.
+    """
+
+    def log_odds(*views: pa.Array) -> list:
+        return [model.log_odds(matrix_of(view, np.float16)) for model, view in zip(models, views)]
 
-    scored = with_text_fields(unlabelled, probabilities, "p0 double, p1 double", *VIEWS)
+    scored = with_text_fields(unlabelled, log_odds, "odds0 double, odds1 double", *VIEWS)
+    sure, both = math.log(confidence / (1 - confidence)), F.col("odds0") + F.col("odds1")
     lots = [
-        F.when(F.col(f"p{view}") >= confidence, 2 * view + 1).when(F.col(f"p{view}") <= 1 - confidence, 2 * view)
-        for view in range(2)
+        F.when(F.least(own, both) >= sure, 2 * view + 1).when(F.greatest(own, both) <= -sure, 2 * view)
+        for view, own in enumerate(map(F.col, ("odds0", "odds1")))
     ]
     return scored.select("doc_id", *VIEWS, F.explode(F.array_compact(F.array(*lots))).alias("lot"))
 
