@@ -64,7 +64,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _is_data() -> Column:
-    return ~F.col("_metadata.file_name").rlike(listing.MARKER)
+    return ~F.col("_metadata.file_name").rlike(rf"\A(?:{listing.MARKER_NAME})\z")
 
 
 def _uri(path: Column) -> Column:
