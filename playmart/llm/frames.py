@@ -101,6 +101,14 @@ def attach(rows: DataFrame, keys: Sequence[Column], found: DataFrame) -> tuple[D
     return rows.join(packed, [key == packed[name][field] for key, field in zip(keys, found.columns)], "left"), name
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark the thin side of a join as growing with the corpus, so that it is never gathered for a broadcast.
+
+    The plan is then the same on a trial sample as on the whole corpus, and the texts need no sorting.
+    """
+    return table.hint("shuffle_hash")
+
+
 def with_document_text(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, if it has that column, brought in line with a rewritten ``text``."""
     kinds = dict(docs.dtypes)

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import attach, flat_map_texts, stored, with_document_text, with_text_fields
+from playmart.llm.frames import attach, flat_map_texts, growing, stored, with_document_text, with_text_fields
 from playmart.scratch import discarding_scratch
 
 _MODULUS = (1 << 61) - 1
@@ -34,7 +34,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
         raise ValueError("window and reach must be at least 1")
     with discarding_scratch():
         copies = stored(_copies(docs, window, reach), keep=True)
-    marked, found = attach(docs, [F.col("doc_id"), F.xxhash64("text")], copies)
+    marked, found = attach(docs, [F.col("doc_id"), F.xxhash64("text")], growing(copies))
     schema = "text string, n_lines long, n_removed_lines long"
     return with_document_text(with_text_fields(marked, _without, schema, "text", F.col(found)["spans"]).drop(found))
 
@@ -46,16 +46,16 @@ def _copies(docs: DataFrame, window: int, reach: int) -> DataFrame:
     chunks = stored(flat_map_texts(texts, partial(_chunks, window, reach), schema))
     repeated = stored(chunks.groupBy("hash").count().where("count > 1").select("hash"))
     spans = F.collect_set(F.struct("first", "stop")).alias("spans")
-    suspects = stored(chunks.join(repeated, "hash").groupBy(*_TEXT_KEY).agg(spans))
+    suspects = stored(chunks.join(growing(repeated), "hash").groupBy(*_TEXT_KEY).agg(spans))
 
-    lines = texts.join(suspects, _TEXT_KEY).withColumn("lines", F.split("text", "\n"))
+    lines = texts.join(growing(suspects), _TEXT_KEY).withColumn("lines", F.split("text", "\n"))
     passage = F.array_join(F.slice("lines", F.col("first") + 1, F.col("stop") - F.col("first")), "\n")
     passages = stored(
         lines.select(*_TEXT_KEY, "lines", F.inline("spans")).select(*_TEXT_KEY, "first", "stop", passage.alias("bytes"))
     )
     place = F.struct(*_TEXT_KEY, "first")
     originals = stored(passages.groupBy("bytes").agg(F.min(place).alias("original")))
-    return passages.join(originals, "bytes").where(place != F.col("original")).groupBy(*_TEXT_KEY).agg(spans)
+    return passages.join(growing(originals), "bytes").where(place != F.col("original")).groupBy(*_TEXT_KEY).agg(spans)
 
 
 def chunk_bounds(lines: list[bytes], window: int, reach: int) -> list[int]:
