@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm import minhash
-from playmart.llm.frames import attach, stored, unused_name, with_text_fields
+from playmart.llm.frames import attach, growing, stored, unused_name, with_text_fields
 from playmart.operators.components import connected_components
 from playmart.scratch import discard, discarding_scratch
 
@@ -79,7 +79,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     # Buckets of different bands often hold the very same nodes; one of them is enough.
     sized = banded.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("content"))
     buckets = stored(sized.where("size > 1").groupBy("content", "size").agg(F.min("key").alias("key")))
-    return stored(banded.join(buckets.drop("content"), "key"))
+    return stored(banded.join(growing(buckets.drop("content")), "key"))
 
 
 class _Linker:
@@ -93,7 +93,8 @@ class _Linker:
         weight = (1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).cast("float").alias("weight")
         central = members.groupBy("node").agg(F.sum("size").alias("centrality"))
         self.nodes = stored(nodes.select("node", "signature", weight).join(central, "node"))
-        self.texts = stored(texts.toDF("node", "text").join(self.nodes.select("node", "signature"), "node"))
+        signatures = growing(self.nodes.select("node", "signature"))
+        self.texts = stored(texts.toDF("node", "text").join(signatures, "node"))
 
     def groups(self) -> DataFrame:
         """The smallest node of its component, as ``group``, for each ``node`` that has a link."""
