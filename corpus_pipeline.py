@@ -17,7 +17,7 @@ from playmart.scratch import discard, discarding_scratch
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects, null and blank ones among them."""
+    """Drop the documents that the co-trained classifier rejects: junk, toxic, null and blank ones."""
     return train_quality_model(docs, read_table(spark, sf_dir, "labels")).filter(docs)
 
 

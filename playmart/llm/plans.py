@@ -32,10 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality by each view and by both, and whether it is kept."""
+    """Every document's quality by each view and by both, whether it is toxic, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     model = train_quality_model(docs, read_table(spark, data_dir, "labels"))
-    return model.score(docs).select("doc_id", "content_score", "metadata_score", "score", "keep")
+    return model.score(docs).select("doc_id", "content_score", "metadata_score", "score", "toxic", "keep")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

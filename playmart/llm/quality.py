@@ -2,7 +2,7 @@
 
 Two logistic models see a document through separate views. In every round Spark scores all unlabelled documents
 with both, and what one model is sure of becomes training data for the other. Their calibrated opinions are
-then weighed into one probability.
+then weighed into one probability. Where the labels also mark toxic documents, toxic wording is a veto.
 """
 
 import math
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.frames import matrix_of, stored, with_text_fields
+from playmart.llm.toxic_words import ToxicWords, learn_toxic_words
 from playmart.llm.words import FOLDED_TOKENS, Words, distinct, split_words, text_bytes, window_hashes
 from playmart.scratch import discarding_scratch
 
@@ -25,7 +26,7 @@ VIEWS = ("content", "metadata")
 _WORD_BUCKETS = 64
 _CATEGORY_BUCKETS = 32
 _FOLDS = 3
-_SCORES = "content_score double, metadata_score double, score double"
+_SCORES = "content_score double, metadata_score double, score double, toxic boolean"
 # Bytes are counted by kind: each ASCII sign alone; capitals, small letters, digits and all else together.
 _SIGNS = [byte for byte in range(0x20, 0x7F) if not chr(byte).isalnum()]
 _KINDS = [*([sign] for sign in _SIGNS), range(0x41, 0x5B), range(0x61, 0x7B), range(0x30, 0x3A), range(0x80, 0x100)]
@@ -55,22 +56,25 @@ class QualityModel:
     blend: Linear
     categories: tuple[str, ...]
     pseudo_labels: tuple[int, int]
+    toxic_words: ToxicWords
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add each view's probability that a document is good, the combined ``score``, and ``keep``.
+        """Add each view's probability that a document is good, the combined ``score``, ``toxic`` and ``keep``.
 
-        A null or blank text scores 0. Null metadata is a category of its own. Rows are scored one by one,
-        so ids may be null or repeated.
+        A document is kept if its score reaches ``threshold`` and it is not toxic. A null or blank text scores 0
+        and is not toxic. Null metadata is a category of its own. Rows are scored one by one, so ids may be null
+        or repeated.
         """
 
         def scores(texts: pa.Array, categories: pa.Array) -> list:
             words = split_words(texts, FOLDED_TOKENS)
             features = _content_view(texts, words), _metadata_view(texts, words, categories)
             odds = np.column_stack([model.log_odds(view) for model, view in zip(self.views, features)])
-            return [_probability(one) * (words.counts() > 0) for one in (*odds.T, self.blend.log_odds(odds))]
+            good = [_probability(one) * (words.counts() > 0) for one in (*odds.T, self.blend.log_odds(odds))]
+            return [*good, self.toxic_words.shares(texts) > self.toxic_words.threshold]
 
         scored = with_text_fields(docs, scores, _SCORES, "text", _category_buckets(self.categories))
-        return scored.withColumn("keep", F.col("score") >= threshold)
+        return scored.withColumn("keep", (F.col("score") >= threshold) & ~F.col("toxic"))
 
     def filter(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The documents to keep, with their columns unchanged."""
@@ -88,27 +92,29 @@ def train_quality_model(
     max_labelled: int = 10_000,
     per_round: int = 1_000,
 ) -> QualityModel:
-    """Co-train on ``docs`` and their ``labels`` (``doc_id``, ``quality`` 1 or 0).
+    """Co-train on ``docs`` and their ``labels`` (``doc_id``, ``quality`` 1 or 0, and optionally ``toxic`` 1 or 0).
 
     The content view holds the shares of character kinds and hashed words, and how much the wording repeats.
     The metadata view holds the ``categories`` columns and the page's measurements: its size, lines, words and
     compressed size. Models are fitted on the driver, on a sample of at most ``max_labelled`` labelled documents
     and, per view and round, at most ``per_round`` documents that the other view labels with at least
-    ``confidence``. Calibration and weighing use out-of-fold scores of true labels only.
+    ``confidence``. Calibration and weighing use out-of-fold scores of true labels only. The toxic words are
+    learned from at most ``max_labelled`` labelled documents too; without that column no document is toxic.
 
     Null labels, labels without a document, contradictory labels of one id and blank texts are left out. With no
     usable label, or labels of one class only, every document with words gets that class, good if there is none.
     """
-    votes = labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
-    agreed = votes.agg(F.min("quality").alias("low"), F.max("quality").alias("high")).where("low = high")
+    has_toxic = "toxic" in labels.columns
+    toxic_words = learn_toxic_words(docs, _agreed(labels, "toxic"), max_labelled) if has_toxic else ToxicWords()
+    agreed = _agreed(labels, "quality")
     inputs = docs.select("doc_id", "text", _category_buckets(categories).alias("buckets"))
     viewed = with_text_fields(inputs, _packed_views, "content binary, metadata binary", "text", "buckets")
     viewed = stored(viewed.select("doc_id", *VIEWS).where("content IS NOT NULL"))
-    known = stored(viewed.join(agreed.select("doc_id", (F.col("low") > 0).alias("good")), "doc_id"))
+    known = stored(viewed.join(agreed.toDF("doc_id", "good"), "doc_id"))
     sample = _sample(known.withColumn("lot", F.lit(0)), {0: max_labelled}, seed=0)
     good = sample["good"].to_numpy().astype(float)
     if len(set(good)) < 2:
-        return _constant_model(bool(good.all()), tuple(categories))
+        return _constant_model(bool(good.all()), tuple(categories), toxic_words)
 
     truth = [_Examples(matrix_of(sample[view], np.float16), good) for view in VIEWS]
     taught = [[] for _ in VIEWS]
@@ -128,16 +134,23 @@ def train_quality_model(
 
     blend = _fit([_Examples(np.column_stack([held_out for _, held_out in fitted]), good)], penalty=0.01)
     learned = tuple(sum(len(lesson.good) for lesson in lessons) for lessons in taught)
-    return QualityModel(tuple(model for model, _ in fitted), blend, tuple(categories), learned)
+    return QualityModel(tuple(model for model, _ in fitted), blend, tuple(categories), learned, toxic_words)
 
 
-def _constant_model(good: bool, categories: tuple[str, ...]) -> QualityModel:
+def _agreed(labels: DataFrame, column: str) -> DataFrame:
+    """The boolean ``label`` of each ``doc_id`` whose labels in ``column`` do not contradict each other."""
+    votes = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+    agreed = votes.agg(F.min(column).alias("low"), F.max(column).alias("high")).where("low = high")
+    return agreed.select("doc_id", (F.col("low") > 0).alias("label"))
+
+
+def _constant_model(good: bool, categories: tuple[str, ...], toxic_words: ToxicWords) -> QualityModel:
     text, buckets = pa.array([""]), pa.array([[0]])
     words = split_words(text, FOLDED_TOKENS)
     odds = 10.0 if good else -10.0
     widths = _content_view(text, words).shape[1], _metadata_view(text, words, buckets).shape[1]
     views = [Linear(np.zeros(width), odds) for width in widths]
-    return QualityModel(tuple(views), Linear(np.zeros(2), odds), categories, (0, 0))
+    return QualityModel(tuple(views), Linear(np.zeros(2), odds), categories, (0, 0), toxic_words)
 
 
 def _confident(unlabelled: DataFrame, models: list[Linear], confidence: float) -> DataFrame:

@@ -19,7 +19,7 @@ def test_few_labels_and_pseudo_labels_give_calibrated_scores_on_held_out_documen
     docs, labels = (plans.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     model = train_quality_model(docs, labels.where("doc_id % 2 = 0"), max_labelled=300)
     assert min(model.pseudo_labels) > 1000
-    wrong = F.col("keep") != (F.col("quality") == 1)
+    wrong = (F.col("score") >= 0.5) != (F.col("quality") == 1)
     errors = [F.avg(F.pow(F.col(name) - F.col("quality"), 2)) for name in ("score", "content_score", "metadata_score")]
     held_out = model.score(docs).join(labels.where("doc_id % 2 = 1"), "doc_id")
     error_rate, both, content, metadata = held_out.agg(F.avg(wrong.cast("int")), *errors).first()
@@ -27,6 +27,30 @@ def test_few_labels_and_pseudo_labels_give_calibrated_scores_on_held_out_documen
     assert error_rate < 0.005 and both < 0.005 and max(content, metadata) < 0.06
 
 
+def test_held_out_toxic_documents_are_rejected_and_clean_ones_kept(spark, data_root):
+    docs, labels = (plans.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    model = train_quality_model(docs, labels.where("doc_id % 4 > 0"))
+    held_out = labels.where("doc_id % 4 = 0 AND quality = 1").select("doc_id", F.col("toxic").alias("truth"))
+    kept = model.score(docs).join(held_out, "doc_id").groupBy("truth").agg(F.avg(F.col("keep").cast("int")))
+    shares = dict(kept.collect())
+    assert shares[0] > 0.995 and shares[1] < 0.15
+
+
+def test_toxic_words_are_learned_from_odd_labels_and_one_mention_is_no_veto(spark):
+    # Made-up toxic wording: the nonsense words "grawlix" and "jarns".
+    texts = [prose(seed, 80) + (" Grawlix, jarns!" if seed % 8 == 0 else "") for seed in range(200)]
+    unlabelled = [prose(300, 40) + " jarns JARNS", prose(301, 40) + " jarns", prose(302, 900) + " grawlix jarns"]
+    docs = with_clashes(described(documents(spark, [*texts, *unlabelled, *ODD_TEXTS, (0, texts[0])])), "toxic", "label")
+    rows = [(key, 1, int(key % 8 == 0)) for key in (*range(200), *range(203, 209))]
+    odd_labels = [(1, 1, 1), (2, 1, None), (None, 1, 1), (999, 1, 1)]
+    labels = spark.createDataFrame(rows + odd_labels, "doc_id long, quality int, toxic int")
+    model = train_quality_model(docs, labels)
+    assert {row.doc_id for row in model.score(docs).where("toxic").collect()} == {*range(0, 200, 8), 200}
+    assert {201, 202} <= set(by_id(model.filter(docs))) and model.filter(docs).where("doc_id = 200").isEmpty()
+    for one_sided in (labels.where("toxic = 1"), labels.where("toxic = 0"), labels.limit(0)):
+        assert train_quality_model(docs, one_sided).score(docs).where("toxic").isEmpty()
+
+
 def test_odd_rows_are_scored_and_junk_is_dropped(spark):
     # Made-up junk: one word over and over.
     texts = [prose(seed, 50 + seed) if seed % 4 else f"w{seed} " * (50 + seed) for seed in range(120)]
