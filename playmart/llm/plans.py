@@ -17,10 +17,13 @@ from playmart.llm.near_dedup import near_duplicate_groups
 from playmart.llm.neighbour_search import NeighbourIndex
 from playmart.llm.packing import pack_documents
 from playmart.llm.quality import train_quality_model
+from playmart.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from playmart.llm.substring_dedup import remove_repeated_substrings
+from playmart.llm.token_alignment import align_tokenizers
 from playmart.llm.url_filter import filter_urls
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 # Host, start of the path, and verdict.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow")]
@@ -31,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer's file in its folder, which defaults to ``$TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality by each view and by both, whether it is toxic, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
@@ -72,7 +80,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces with ``ids_crc32``. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
-    pieces = pack_documents(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    pieces = pack_documents(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
@@ -113,6 +121,26 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return NeighbourIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), k=20)
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level tokens line up with its sentence pieces, with a digest of the groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    docs = read_table(spark, data_dir, "documents")
+    model = PieceModel.load(tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
+    aligned = align_tokenizers(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), model, keep_groups_as=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded as sentence pieces and decoded again, with a digest of each result."""
+    model = PieceModel.load(tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
+    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model)
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
 def _count(values: str) -> Column:
     return F.size(values).cast("long")
 
