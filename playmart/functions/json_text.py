@@ -1,5 +1,7 @@
 """Strict JSON parsing with Spark's own parser."""
 
+import re
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +17,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-# A bare number that a double might change: one with an exponent, or a fraction of more than fifteen digits.
-_DELICATE = r"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|(?=\.)(?:\.\d++)(?<=[\d.]{17}))(?=\s*[,\]}])"
-_UP_TO_DELICATE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_DELICATE})[\d-][\w.+-]*+)*+)({_DELICATE})'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*[,\]}])"
+_UP_TO_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_NUMBER})[\d-][\w.+-]*+)*+)({_NUMBER})'
+# After a colon: a nested value, or a number of which a double might lose a digit.
+_AT_RISK = r"\s*+(?:[{\[]|-?[\d.]{17}|-?[\d.]++[eE])"
+# After a colon: a number that keeps its value as a double, but maybe not its spelling.
+_RESPELLED = r"\s*+(?:-0|-?\d++\.)"
 
 
 def with_object(rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType) -> DataFrame:
@@ -40,10 +45,15 @@ def with_object(rows: DataFrame, name: str, text: Column, shape: T.StructType |
     return rows.withColumn(name, F.when(is_alone, F.get(items, 0)))
 
 
-def protect_numbers(text: Column) -> Column:
-    """Turn the rare numbers that parsing would alter into marked strings; :func:`restore_numbers` undoes it."""
-    suspect = text.rlike(r"\d(?:[eE][+-]?\d|[\d.]{16})") & F.is_valid_utf8(text)
-    return F.when(suspect, F.regexp_replace(text, _UP_TO_DELICATE, f'$1"{_MARKER}$2{_MARKER}"')).otherwise(text)
+def protect_numbers(text: Column, numeric_keys: Iterable[str] = ()) -> Column:
+    """Turn bare numbers into marked strings, so that parsing leaves them be; :func:`restore_numbers` undoes it.
+
+    Spark's parser takes a fraction through a double, which makes ``1.0E-4`` of ``0.0001``. That does no harm under
+    the ``numeric_keys``, so the usual record, which has no other fractions, is only looked over and not rewritten.
+    """
+    elsewhere = "".join(f'(?<!"{re.escape(key)}":)' for key in numeric_keys)
+    suspect = text.rlike(f":(?:{_AT_RISK}|(?={_RESPELLED}){elsewhere})") & F.is_valid_utf8(text)
+    return F.when(suspect, F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARKER}$2{_MARKER}"')).otherwise(text)
 
 
 def restore_numbers(value: Column, nested: bool) -> Column:

@@ -35,8 +35,8 @@ def parse_records(records: DataFrame, text_column: str, table: Table, paths: Pat
     """Replace ``text_column`` by the table's columns and the three reject columns.
 
     Missing keys, JSON nulls and, in numeric columns, empty strings give null. A text column takes any
-    other kind of value as JSON in its shortest form, so a bare 19.50 becomes "19.5". No digit is ever lost:
-    a number with an exponent or more digits than a double holds keeps its own spelling.
+    other kind of value as its JSON text. Every number keeps its own spelling there, so a bare 19.50 becomes
+    "19.50"; lists and objects lose only the white space between their tokens.
 
     A record is refused as ``malformed`` unless it is exactly one JSON object, for a ``bad_number`` that
     does not fit its column, or for text ``too_long`` for it. The text of a refused record is kept.
@@ -46,9 +46,11 @@ def parse_records(records: DataFrame, text_column: str, table: Table, paths: Pat
     fields = [table.field(name) for name in paths]
     kept = [name for name in records.columns if name != text_column]
     shape = _object_shape(fields, paths)
+    text_keys = {split_path(paths[field.name])[0] for field in fields if field.type == "string"}
+    numeric_keys = [key for key in shape.names if key not in text_keys]
 
     texts = records.withColumnRenamed(text_column, "_text")
-    parsed = with_object(texts, "_object", protect_numbers(F.col("_text")), shape)
+    parsed = with_object(texts, "_object", protect_numbers(F.col("_text"), numeric_keys), shape)
     parsed = parsed.withColumn("_object", F.col("_object").cast(_positional(shape)))
     raw = parsed.select(
         *kept,

@@ -2,6 +2,7 @@
 
 import json
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,7 +69,8 @@ EVENT_VALUES = {
         '" Dawn "': " Dawn ",
         r'"Café \"live\""': 'Café "live"',
         "1999": "1999",
-        "19.50": "19.5",
+        **{number: number for number in ("19.50", "0.0001", "12345678.5", "-0", "-0.0", "1E+2", "9" * 50)},
+        '[ 0.10, {"length": 2.50} ]': '[0.10,{"length":2.50}]',
         "true": "true",
         "[1,2]": "[1,2]",
         '"null"': "null",
@@ -239,3 +241,23 @@ def test_no_digit_is_lost_and_no_line_can_forge_its_own_end(spark):
     rows = parse_log_lines(lines_of(spark, expected), LOG_PATHS).orderBy("line_no")
     found = rows.select("user_id", "ts", "song", REJECT_REASON, REJECT_COLUMN).collect()
     assert dict(zip(expected, map(tuple, found))) == expected
+
+
+def test_any_bare_number_keeps_its_spelling_in_a_text_column_and_its_value_beside_it(spark):
+    parts = ("", "-"), ("0", "7", "12345678", "1" + "0" * 25), ("", ".0", ".50", ".0001"), ("", "e5", "E-07")
+    numbers = list(map("".join, product(*parts)))
+    layouts = [
+        '{"length":200.5,"song":%s,"registration":17.0}',
+        '{"artist": "a \\":1.50,", "song" :\t%s , "length" : 200.5, "registration": 17.0}',
+        '{"length": 200.5, "registration": 17.0, "\\u0073ong": %s}',
+    ]
+    rows = parsed_by_line(spark, [layout % number for number in numbers for layout in layouts])
+    found = [(row.song, row.length, row.registration) for _, row in sorted(rows.items())]
+    assert found == [(number, 201, 17) for number in numbers for _ in layouts]
+    assert {row.artist for row in rows.values()} == {None, 'a ":1.50,'}
+
+    nested = LOG_PATHS | {"song": "$.track.length"}
+    rows = parsed_by_line(spark, ['{"track": {"length": %s}}' % number for number in numbers], nested)
+    assert [row.song for _, row in sorted(rows.items())] == numbers
+    titles = parse_song_files(files_of(spark, ['{\n"duration": 1.5,\n"title":\n%s\n}' % number for number in numbers]))
+    assert bag(titles, "title", "duration") == {(number, 2): 1 for number in numbers}
