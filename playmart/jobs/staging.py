@@ -1,18 +1,22 @@
 """Load the JSON sources into the staging tables."""
 
+import json
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playmart.commits import Folder
 from playmart.functions.text import is_blank
 from playmart.jobs.loading import REPLACE, LoadOptions, store
 from playmart.operators.constraints import is_accepted
-from playmart.schemas import REJECT_REASON, REJECT_SOURCE, STAGING_EVENTS, STAGING_SONGS
+from playmart.schemas import REJECT_REASON, REJECT_SOURCE, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.scratch import materialize
-from playmart.sources.files import read_documents, read_lines
+from playmart.sources.files import documents_of, lines_of
 from playmart.sources.json_records import parse_log_lines, parse_song_files
+from playmart.sources.listing import list_folder
 from playmart.sources.mapping import PathMapping
 from playmart.warehouse import Warehouse, new_load_id
 
@@ -21,7 +25,7 @@ FILE_REFUSED = "file_refused"
 
 def stage_events(warehouse: Warehouse, lines: DataFrame, paths: PathMapping, options: LoadOptions = REPLACE) -> None:
     """Load log lines into staging_events, filling each column from its JSON path."""
-    store(warehouse, STAGING_EVENTS, _with_log_date(parse_log_lines(lines, paths)), options)
+    store(warehouse, STAGING_EVENTS, with_log_date(parse_log_lines(lines, paths)), options)
 
 
 def stage_songs(warehouse: Warehouse, files: DataFrame, options: LoadOptions = REPLACE) -> None:
@@ -46,11 +50,10 @@ def stage_parsed(warehouse: Warehouse, events: DataFrame, records: DataFrame, op
 def stage_folders(
     warehouse: Warehouse, log_folder: str, paths: PathMapping, song_folder: str, options: LoadOptions = REPLACE
 ) -> DataFrame:
-    """Stage every file at any depth under the two folders, and return the :func:`staging_account`."""
-    lines = read_lines(warehouse.spark, log_folder)
-    files = read_documents(warehouse.spark, song_folder)
-    stage_sources(warehouse, lines, paths, files, options)
-    return staging_account(warehouse, lines, files)
+    """:func:`stage_with_account` every file at any depth under the two folders. Empty files are counted too."""
+    logs, songs = (list_folder(warehouse.spark, folder) for folder in (log_folder, song_folder))
+    lines = lines_of(logs).unionByName(logs.empty_files().withColumn("line", F.lit("")), allowMissingColumns=True)
+    return stage_with_account(warehouse, lines, paths, documents_of(songs), options)
 
 
 def stage_song_folder(warehouse: Warehouse, folder: str, options: LoadOptions = REPLACE) -> DataFrame:
@@ -60,9 +63,9 @@ def stage_song_folder(warehouse: Warehouse, folder: str, options: LoadOptions =
     loaded, its values.
     """
     options = replace(options, load_id=options.load_id or new_load_id())
-    stage_songs(warehouse, read_documents(warehouse.spark, folder), options)
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    below = F.substr(path, F.lit(len(Folder(warehouse.spark, folder).path) + 2)).alias("file_path")
+    files = list_folder(warehouse.spark, folder)
+    stage_songs(warehouse, documents_of(files), options)
+    below = files.relative(F.col("file_path")).alias("file_path")
     loaded = warehouse.read_loads(STAGING_SONGS, [options.load_id])
     refused = warehouse.rejects(STAGING_SONGS).where(F.col("load_id") == options.load_id)
     outcome = F.when(is_blank(F.col(REJECT_SOURCE)), "blank").otherwise("rejected").alias("outcome")
@@ -71,22 +74,21 @@ def stage_song_folder(warehouse: Warehouse, folder: str, options: LoadOptions =
     )
 
 
-def staging_account(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The files and records in each source, beside the rows that its table's latest load took and refused."""
-    accounts = []
-    for table, source, is_record in (
-        (STAGING_EVENTS, lines, ~is_blank(F.col("line"))),
-        (STAGING_SONGS, files, F.lit(True)),
-    ):
-        in_latest_load = F.col("load_no") == max(warehouse.loads(table).values(), default=0)
-        loaded, rejected = (
-            rows.where(in_latest_load).select(F.count("*")).scalar()
-            for rows in (warehouse.read(table), warehouse.rejects(table))
-        )
-        offered = source.agg(F.count_distinct("file_path").alias("files"), F.count_if(is_record).alias("records"))
-        name = F.lit(table.name).alias("table_name")
-        accounts.append(offered.select(name, "*", loaded.alias("loaded"), rejected.alias("rejected")))
-    return accounts[0].unionByName(accounts[1])
+def stage_with_account(
+    warehouse: Warehouse, lines: DataFrame, paths: PathMapping, files: DataFrame, options: LoadOptions = REPLACE
+) -> DataFrame:
+    """Fill both staging tables, and return each source's files and records beside the rows loaded and rejected.
+
+    The records are counted as they pass into the write, and the rows are read back from what it stored. The two
+    sides are thus independent, and neither source is read a second time.
+    """
+    options = replace(options, load_id=options.load_id or new_load_id())
+    sources = (
+        (STAGING_EVENTS, lines, is_blank(F.col("line")), partial(stage_events, paths=paths)),
+        (STAGING_SONGS, files, F.lit(False), stage_songs),
+    )
+    events, songs = [_accounted(warehouse, *source, options) for source in sources]
+    return events.union(songs)
 
 
 def stage_whole_files(
@@ -108,7 +110,7 @@ def stage_whole_files(
     )
     refused = verdicts.where(F.col("bad_records") > 0).select("file_path", F.lit(FILE_REFUSED).alias("verdict"))
     judged = parsed.join(refused, "file_path", "left").withColumn(REJECT_REASON, F.coalesce(REJECT_REASON, "verdict"))
-    store(warehouse, STAGING_EVENTS, _with_log_date(judged), options)
+    store(warehouse, STAGING_EVENTS, with_log_date(judged), options)
 
     loaded = warehouse.read_loads(STAGING_EVENTS, [options.load_id])
     stored = loaded.groupBy("file_path").agg(F.count("*").alias("loaded_rows"))
@@ -121,6 +123,30 @@ def stage_whole_files(
     )
 
 
-def _with_log_date(events: DataFrame) -> DataFrame:
+def with_log_date(events: DataFrame) -> DataFrame:
     """A log file's name says on which day it was delivered; null if it holds no date."""
     return events.withColumn("log_date", F.regexp_extract("file_path", r"(\d{4}-\d\d-\d\d)[^/]*\z", 1).try_cast("date"))
+
+
+def _accounted(
+    warehouse: Warehouse, table: Table, source: DataFrame, is_skipped: Column, stage: Callable, options: LoadOptions
+) -> DataFrame:
+    """A file of only skipped lines leaves no row, so the write also notes the files in which it skips any."""
+    if options.append and options.load_id in warehouse.loads(table):
+        records, skipping = F.count("accepted"), []
+    else:
+        passing = Observation()
+        skipping = F.to_json(F.collect_set(F.when(is_skipped, F.col("file_path")))).alias("skipping")
+        stage(warehouse, source.observe(passing, F.count_if(~is_skipped).alias("records"), skipping), options=options)
+        records, skipping = F.lit(passing.get["records"]), json.loads(passing.get["skipping"])
+
+    loaded = warehouse.read_loads(table, [options.load_id]).select("file_path", F.lit(True).alias("accepted"))
+    rejected = warehouse.rejects(table).where(F.col("load_id") == options.load_id).select("file_path", F.lit(False))
+    skipped = warehouse.spark.createDataFrame(pa.table({"file_path": pa.array(skipping, pa.string())}))
+    return loaded.union(rejected).unionByName(skipped, allowMissingColumns=True).select(
+        F.lit(table.name).alias("table_name"),
+        F.count_distinct("file_path").alias("files"),
+        records.cast("bigint").alias("records"),
+        F.count_if("accepted").alias("loaded"),
+        F.count_if(~F.col("accepted")).alias("rejected"),
+    )

@@ -27,8 +27,7 @@ def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage both JSON sources and account for every record."""
     warehouse = Warehouse.temporary(spark)
     lines, files = extracts.log_lines(spark, data_dir), extracts.song_files(spark, data_dir)
-    staging.stage_sources(warehouse, lines, extracts.log_paths(spark, data_dir), files)
-    return staging.staging_account(warehouse, lines, files)
+    return staging.stage_with_account(warehouse, lines, extracts.log_paths(spark, data_dir), files)
 
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,54 @@
-"""Folders of JSON files, read at any depth. Only storage markers such as ``_SUCCESS`` are passed over."""
+"""Folders of JSON files, read at any depth. Only storage markers such as ``_SUCCESS`` are passed over.
 
+The folder's listing decides how each file reaches Spark's text reader, so each is read once, where it lies, by the
+executors. Most come by a scan of the folder. Those in hidden subfolders, and those picked from a listing, are named
+one by one. The reader refuses hidden file names even then, so it gets them under aliases from a mount table.
+"""
+
+import re
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import unquote
+from uuid import uuid4
+
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.scratch import materialize
-from playmart.sources import listing
+from playmart.sources.listing import MARKER, NO_HOST, Listing, list_folder
+
+# Paths with a step that Spark may take for hidden, and those of them in which that step is the file's own name.
+_HIDDEN_STEP = r"/[_.]|\._COPYING_(?:/|\z)"
+_HIDDEN_NAME = r"/[_.][^/]*\z|\._COPYING_\z"
+_ALIASES_PER_SCAN = 5000
 
 
 def read_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
-    """Every line of every file as (file_path, line_no, line).
+    """:func:`lines_of` every file under ``folder``."""
+    return lines_of(list_folder(spark, folder), numbered)
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`documents_of` every file under ``folder``."""
+    return documents_of(list_folder(spark, folder))
+
+
+def lines_of(files: Listing, numbered: bool = True) -> DataFrame:
+    """Every line of the listed files as (file_path, line_no, line). No other file is opened.
 
     Numbering costs a compressed copy of the text in the scratch folder. Without it line_no is null.
     """
-    lines = _lines(spark.read.option("recursiveFileLookup", True).text(folder))
-    hidden = materialize(listing.lines_of(listing.passed_over(spark, folder)))
+    lines = _texts(files, wholetext=False)
     if numbered:
-        return number_lines(lines).union(hidden)
-    unnumbered = lines.drop("split_start").union(hidden.drop("line_no"))
-    return unnumbered.select("file_path", F.lit(None).cast("bigint").alias("line_no"), "line")
+        return number_lines(lines)
+    return lines.select("file_path", F.lit(None).cast("bigint").alias("line_no"), "line")
+
+
+def documents_of(files: Listing) -> DataFrame:
+    """Every listed file as (file_path, body), the empty ones included."""
+    bodies = _texts(files, wholetext=True).select("file_path", F.col("line").alias("body"))
+    return bodies.union(files.empty_files().withColumn("body", F.lit("")))
 
 
 def stream_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
@@ -28,7 +59,7 @@ def stream_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int | No
     reader = spark.readStream.option("recursiveFileLookup", True)
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _lines(reader.text(folder))
+    return _located(reader.text(folder).where(~_own_uri().rlike(MARKER)), _own_uri())
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -48,25 +79,48 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file as (file_path, body), including the empty and hidden ones that Spark's readers pass over."""
-    texts = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True).where(_is_data())
-    bodies = texts.select(_uri(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("body"))
-    return bodies.union(materialize(listing.documents_of(listing.passed_over(spark, folder))))
+def _texts(files: Listing, wholetext: bool) -> DataFrame:
+    scans = list(_scans(files, wholetext))
+    if not scans:
+        return files.spark.range(0).selectExpr("'' AS file_path", "id AS split_start", "'' AS line")
+    return reduce(DataFrame.union, scans)
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.where(_is_data()).select(
-        _uri(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+def _scans(files: Listing, wholetext: bool) -> Iterator[DataFrame]:
+    """Scans that together read each listed file once, unless it is empty."""
+
+    def scan(paths: str | list[str], **options: str) -> DataFrame:
+        return files.spark.read.options(**options).text(paths, wholetext=wholetext, recursiveFileLookup=True)
+
+    uris = files.entries.filter(pc.field("size") > 0)["file_path"]
+    if files.is_whole:
+        # The steps below the folder, from the slash that ends it; both sides test the same pattern.
+        is_plain = ~F.substr(_own_uri(), F.lit(len(files.base))).rlike(f"{_HIDDEN_STEP}|{MARKER}")
+        others = uris.filter(pc.match_substring_regex(pc.utf8_slice_codeunits(uris, len(files.base) - 1), _HIDDEN_STEP))
+        if len(others) < len(uris):
+            yield _located(scan(files.folder).where(is_plain), _own_uri())
+        uris = others
+
+    is_refused = pc.match_substring_regex(uris, _HIDDEN_NAME)
+    if named := uris.filter(pc.invert(is_refused)).to_pylist():
+        yield _located(scan([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in named]), _own_uri())
+
+    refused = uris.filter(is_refused).to_pylist()
+    for first in range(0, len(refused), _ALIASES_PER_SCAN):
+        targets, mount = refused[first : first + _ALIASES_PER_SCAN], f"playmart-{uuid4().hex}"
+        # An alias is its file's number and extension, which tells how the file is compressed.
+        aliases = [str(number) + "".join(re.findall(r"\.[^\W_]+\Z", uri)) for number, uri in enumerate(targets)]
+        links = {f"fs.viewfs.mounttable.{mount}.link./{alias}": uri for alias, uri in zip(aliases, targets)}
+        links["fs.viewfs.enable.inner.cache"] = "false"
+        number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
+        texts = scan([f"viewfs://{mount}/{alias}" for alias in aliases], **links)
+        yield _located(texts, F.get(F.split(F.lit("\n".join(targets)), "\n"), number))
 
 
-def _is_data() -> Column:
-    return ~F.col("_metadata.file_name").rlike(rf"\A(?:{listing.MARKER_NAME})\z")
+def _located(texts: DataFrame, uri: Column) -> DataFrame:
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return texts.select(uri.alias("file_path"), split_start, F.col("value").alias("line"))
 
 
-def _uri(path: Column) -> Column:
-    """Spark spells a URI without a host in two ways; use the short one."""
-    return F.regexp_replace(path, r"\A([\w+.-]+):///", "$1:/")
+def _own_uri() -> Column:
+    return F.regexp_replace("_metadata.file_path", NO_HOST, "$1:/")

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -56,3 +57,17 @@ def configure(spark):
 def many_slices(configure):
     """Keep every shuffle partition apart, so that even a few rows are cut as a large table would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def mount(spark):
+    """A function that gives a local folder an address which only this session's own settings can resolve."""
+    table = f"test-{uuid4().hex}"
+    setting = f"fs.viewfs.mounttable.{table}.link./data"
+
+    def mounted(folder):
+        spark.conf.set(setting, folder.as_uri())
+        return f"viewfs://{table}/data"
+
+    yield mounted
+    spark.conf.unset(setting)

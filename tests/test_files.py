@@ -2,10 +2,31 @@
 
 import gzip
 
+import pyarrow.compute as pc
+import pytest
+from pyspark.sql import functions as F
+
 from playmart.jobs import staging
-from playmart.sources.files import read_documents, read_lines
+from playmart.sources import files
+from playmart.sources.files import documents_of, lines_of, read_documents, read_lines
+from playmart.sources.listing import list_folder
 from tests.builders import bag, song_body, write_file
 
+# Names that Spark's readers treat in some special way, and names that need escaping in a URI or a pattern.
+AWKWARD_NAMES = [
+    "plain.json",
+    "_metadata/e.json",
+    "x/_metadata",
+    "_common_metadata.json",
+    "g.json._COPYING_",
+    "up._COPYING_/h.json",
+    "_k=v/i.json",
+    "k=v/_j=w.json",
+    "_SUCCESS/inside.json",
+    ".a/_b/.c",
+    *[f"{folder}/{start}é b+%41#?[1]{{x,y}}*.json" for folder in ("odd [a] %", "_odd") for start in ("", ".")],
+]
+
 
 def by_file_name(rows):
     return sorted((row.file_path.rsplit("/", 1)[1], *row[1:]) for row in rows.collect())
@@ -66,3 +87,43 @@ def test_hidden_names_are_data_and_only_markers_are_passed_over(spark, warehouse
 def test_an_empty_folder_has_no_lines_and_no_documents(spark, tmp_path):
     assert read_lines(spark, str(tmp_path)).count() == 0
     assert read_documents(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("mounted", [False, True], ids=["local", "only_spark_can_open_it"])
+def test_every_file_is_read_exactly_once_whatever_its_name(spark, tmp_path, mount, monkeypatch, mounted):
+    monkeypatch.setattr(files, "_ALIASES_PER_SCAN", 4)
+    for name in AWKWARD_NAMES:
+        write_file(tmp_path / name, f"{name}\n2")
+    (tmp_path / "_packed.json.gz").write_bytes(gzip.compress(b"_packed.json.gz\n2"))
+    write_file(tmp_path / "x/.empty", "")
+    names = [*AWKWARD_NAMES, "_packed.json.gz"]
+    whole = list_folder(spark, mount(tmp_path) if mounted else str(tmp_path))
+    below = whole.relative(F.col("file_path"))
+    assert bag(lines_of(whole), below, "line_no", "line") == {
+        (name, *line): 1 for name in names for line in enumerate([name, "2"], 1)
+    }
+    for listed in (whole, whole.where(pc.field("size") >= 0)):
+        bodies = {(name, f"{name}\n2"): 1 for name in names} | {("x/.empty", ""): 1}
+        assert bag(documents_of(listed), below, "body") == bodies
+
+
+def test_a_large_hidden_file_is_split_among_tasks_in_the_jvm(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    write_file(tmp_path / "_late.json", "\n".join(map(str, range(1, 5001))))
+    unnumbered = read_lines(spark, str(tmp_path), numbered=False)
+    assert unnumbered.rdd.getNumPartitions() > 10
+    assert "Arrow" not in unnumbered._jdf.queryExecution().executedPlan().toString()
+    assert by_file_name(read_lines(spark, str(tmp_path))) == [("_late.json", n, str(n)) for n in range(1, 5001)]
+
+
+def test_a_source_can_be_a_pattern_or_one_file_but_must_exist(spark, tmp_path):
+    def names(source):
+        listed = list_folder(spark, f"{tmp_path}/{source}")
+        return sorted(row[0] for row in documents_of(listed).select(listed.relative(F.col("file_path"))).collect())
+
+    for name in ("2024/12/a.json", "2025/01/a.json", "2025/02/a.json", "2025/02/_b.json"):
+        write_file(tmp_path / name, "{}")
+    assert names("2025/0*") == ["01/a.json", "02/_b.json", "02/a.json"]
+    assert (names("2024/12/a.json"), names("2025/02/_b.json")) == (["a.json"], ["_b.json"])
+    with pytest.raises(FileNotFoundError):
+        list_folder(spark, f"{tmp_path}/2026")

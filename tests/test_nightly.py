@@ -10,7 +10,7 @@ from playmart.__main__ import main
 from playmart.jobs import nightly, staging
 from playmart.jobs.loading import LoadOptions
 from playmart.schemas import REJECT_REASON, REJECT_SOURCE, STAGING_EVENTS, STAGING_SONGS
-from tests.builders import LOG_PATHS, at, bag, lines_of, log_line, song_body, write_file
+from tests.builders import LOG_PATHS, at, bag, files_of, lines_of, log_line, song_body, write_file
 
 
 @pytest.fixture
@@ -74,6 +74,23 @@ def test_staging_accounts_for_every_record_and_keeps_the_refused_ones(warehouse,
     assert file.file_path.endswith("B/3.json") and file[REJECT_REASON] == "malformed"
 
 
+def test_the_account_reads_each_source_once_and_counts_files_without_a_record(spark, warehouse):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    lines = lines_of(spark, [log_line(), "", "{"]).union(lines_of(spark, [" "], "blank.json"))
+    lines, files = (rows.mapInArrow(counted, rows.schema) for rows in (lines, files_of(spark, [song_body(), ""])))
+    options = LoadOptions(append=True, load_id="monday")
+    account = staging.stage_with_account(warehouse, lines, LOG_PATHS, files, options)
+    assert set(bag(account)) == {("staging_events", 2, 2, 1, 1), ("staging_songs", 2, 2, 1, 1)}
+    retried = staging.stage_with_account(warehouse, lines, LOG_PATHS, files, options)
+    assert bag(retried.drop("files")) == bag(account.drop("files")) and passed.value == 6
+
+
 def test_one_bad_line_fails_a_strict_load(spark, warehouse):
     strict = LoadOptions(strict=True)
     staging.stage_events(warehouse, lines_of(spark, [log_line()]), LOG_PATHS, strict)
