@@ -36,7 +36,7 @@ def has_short_year(ms: Column) -> Column:
     return ms.between(epoch_ms(date(2032, 1, 1)) - 87 * cycle, epoch_ms(date(1968, 1, 1)) + 77 * cycle - 1)
 
 
-def divide_whole(dividend: Column, divisor: int) -> Column:
+def divide_whole(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, cut toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import event_second
+from playmart.functions.calendar import epoch_seconds, event_second
 from playmart.functions.numbers import rounded
+from playmart.operators.bloom import may_match
 from playmart.operators.constraints import OUT_OF_RANGE, flag_missing, is_accepted, is_complete
 from playmart.operators.joins import join_summary
-from playmart.operators.ordering import sorted_slices, with_position
+from playmart.operators.numbering import with_counted_position
 from playmart.schemas import REJECT_COLUMN, REJECT_REASON, SONGPLAYS
 
 MATCH_KEY = ["artist", "song", "seconds"]
@@ -43,6 +44,14 @@ def keyed_records(records: DataFrame, scale: int = 0) -> DataFrame:
     )
 
 
+def records_near(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The records that any of the events matches, and a few others, found by a Bloom filter of the events' keys.
+
+    A delivery that meets these in place of the catalogue gets the same plays, and the catalogue is only scanned.
+    """
+    return may_match(keyed_records(records), keyed_events(events), MATCH_KEY).select(*records.columns)
+
+
 def matched_pairs(events: DataFrame, records: DataFrame, scale: int = 0) -> DataFrame:
     """One row per event and matching record: the fact's columns but its id, then details of the record.
 
@@ -67,7 +76,7 @@ def matched_pairs(events: DataFrame, records: DataFrame, scale: int = 0) -> Data
             "seconds",
             "artist_latitude",
             "artist_longitude",
-            *_delivery_columns(events),
+            *delivery_columns(events),
         )
     )
 
@@ -87,7 +96,7 @@ def play_candidates(events: DataFrame, records: DataFrame, scale: int = 0) -> Da
     flagged = flag_missing(pairs, SONGPLAYS)
     timeless = (F.col(REJECT_COLUMN) == "sp_start_time") & F.col("ts").isNotNull()
     reason = F.when(timeless, OUT_OF_RANGE).otherwise(F.col(REJECT_REASON)).alias(REJECT_REASON)
-    return flagged.select(*PLAY_COLUMNS, *_delivery_columns(events), reason, REJECT_COLUMN)
+    return flagged.select(*PLAY_COLUMNS, *delivery_columns(events), reason, REJECT_COLUMN)
 
 
 def weighted_plays(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -121,17 +130,15 @@ def with_dense_ids(rows: DataFrame, first_id: int = 0) -> DataFrame:
     """Number plays from ``first_id`` without gaps in ``PLAY_ORDER``, however the input is ordered or split.
 
     Rejected candidates get no id. ``rows`` may hold just the first few columns of the order, which is
-    enough for a report that reads no others.
+    enough for a report that reads no others. The plays are counted by second first, and then sorted once.
     """
     order = [name for name in PLAY_ORDER if name in rows.columns]
     if order != PLAY_ORDER[: len(order)]:
         raise ValueError(f"Plays are numbered by leading columns of {PLAY_ORDER}, not by {order}")
-    has_rejects = REJECT_REASON in rows.columns
-    sliced = sorted_slices(rows, [F.asc_nulls_first(REJECT_REASON), *order] if has_rejects else order)
-    play_id = F.col("position") + first_id
-    return with_position(sliced, "position").select(
-        (F.when(is_accepted(), play_id) if has_rejects else play_id).alias("sp_id"), *rows.columns
-    )
+    second = epoch_seconds(F.col(order[0]))
+    lead = F.when(is_accepted(), second) if REJECT_REASON in rows.columns else second
+    placed = with_counted_position(rows, lead, order[1:], "position")
+    return placed.select((F.col("position") + first_id).alias("sp_id"), *rows.columns)
 
 
 def dense_ids_by_date(rows: DataFrame) -> DataFrame:
@@ -148,6 +155,6 @@ def dense_ids_by_date(rows: DataFrame) -> DataFrame:
     return dates.select(id_sum.cast("decimal(28,0)").alias("sp_id"), "sp_start_time")
 
 
-def _delivery_columns(events: DataFrame) -> list[str]:
-    """A play remembers the day that delivered its event, so that the delivery can be withdrawn."""
+def delivery_columns(events: DataFrame) -> list[str]:
+    """What comes of an event remembers the day that delivered it, if known, so that the delivery can be withdrawn."""
     return [name for name in ("log_date",) if name in events.columns]

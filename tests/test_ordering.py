@@ -4,8 +4,10 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.operators import ordering
+from playmart.operators.numbering import with_counted_position
 from playmart.operators.ordering import sorted_slices, with_neighbours, with_number_in_key, with_position
 from playmart.star import fact
 from tests.builders import bag, event, events_of, frame, record, records_of
@@ -58,6 +60,26 @@ def test_neighbours_cross_blocks_but_not_keys(sliced, rows):
     assert bag(with_neighbours(sliced, ["key"], ["value"]), "position", "previous", "following") == expected
 
 
+@pytest.mark.parametrize("crowd_rows", [1, 10**6], ids=["crowds_are_cut", "no_crowds"])
+def test_counted_positions_follow_the_order_and_pass_over_rows_without_a_lead(spark, rows, many_slices, crowd_rows):
+    spread = [((key - 9) * 20_000, value) for key, value in rows] + [(-(2**62), 1), (2**62, 1)]
+    given = frame(spark, "key value", spread + [(None, 1)] * 50).repartition(6)
+    placed = with_counted_position(given, F.col("key"), ["value"], "position", least_rows=1, crowd_rows=crowd_rows)
+    expected = {(*row, index): 1 for index, row in enumerate(sorted(spread, key=nulls_last))}
+    assert bag(placed) == expected | {(None, 1, None): 50}
+    largest_task = max(bag(placed.where("position >= 0"), F.spark_partition_id()).values())
+    assert (largest_task < len(rows) / 4) == (crowd_rows == 1)
+
+
+def test_counted_positions_cost_one_shuffle_no_sample_and_no_copy(spark):
+    numbers = spark.range(100_000).selectExpr("id * 7919 % 100000 AS value")
+    placed = with_counted_position(numbers, F.expr("value div 3"), ["value"], "position")
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning" not in plan and not placed.inputFiles()
+    tasks = placed.where("position = value").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task[1] for task in tasks) == 100_000 and all(abs(task[1] - 20_000) < 3 for task in tasks)
+
+
 def test_play_ids_do_not_depend_on_how_the_input_is_split(spark, many_slices):
     chance = random.Random(2)
     events = [event(ts=chance.randrange(5) * 1000, user_id=chance.choice([1, 2, None])) for _ in range(300)]
