@@ -1,11 +1,13 @@
 """Data-quality audits of the extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs import exports, star_load
+from playmart.jobs import exports, staging, star_load
 from playmart.operators.constraints import accepted
 from playmart.plans import inputs
-from playmart.quality import columns, drift, keys, lateness, matching, rejects
+from playmart.quality import columns, drift, keys, lateness, matching, profile, reconcile, rejects
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources import extracts
 from playmart.star import dimensions, fact
@@ -85,3 +87,20 @@ def unmatched_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_songs_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalogue song for each logged song, despite spelling and small differences in length."""
     return matching.match_songs_tolerant(*inputs.events_and_records(spark, data_dir))
+
+
+def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps, range, variety and dominant value of every column of the events and the catalogue."""
+    events, records = inputs.events_and_records(spark, data_dir)
+    return profile.profile_columns(events, "listen_events").union(profile.profile_columns(records, "song_records"))
+
+
+def reconcile_warehouses(spark: SparkSession, data_dir: str, cutover: date = inputs.CUTOVER) -> DataFrame:
+    """What a reload changes in the star schema if it adds the later logs and prefers the JSON catalogue."""
+    old, new = Warehouse.temporary(spark), Warehouse.temporary(spark)
+    events, records = inputs.events_and_records(spark, data_dir)
+    star_load.load_star_schema(old, extracts.deliveries(events, cutover)[0], records)
+    staging.stage_songs(new, extracts.song_files(spark, data_dir))
+    delivered = new.read(STAGING_SONGS).select(*STAGING_SONGS.columns)
+    star_load.load_star_schema(new, events, delivered.unionByName(records.join(delivered, "song_id", "left_anti")))
+    return reconcile.reconcile_warehouses(old, new)

@@ -2,14 +2,13 @@
 
 from importlib.resources import files
 
-_USES = "-- uses:"
-
 
 def expected_sql(name: str) -> str:
     """The text of ``sql/<name>.sql`` as one self-contained query.
 
     A line such as ``-- uses: plays, song_records = stage_songs`` puts other files in front of it as
-    common table expressions, under their own name or the one before the equals sign.
+    common table expressions, under their own name or the one before the equals sign. Files named by
+    ``-- apart:`` are self-contained too, so each can give the same name another meaning.
     """
     relations: dict[str, str] = {}
     body = _resolve(name, relations)
@@ -21,10 +20,16 @@ def expected_sql(name: str) -> str:
 
 def _resolve(name: str, relations: dict[str, str]) -> str:
     body = files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    uses = [use for line in body.splitlines() if line.startswith(_USES) for use in line.removeprefix(_USES).split(",")]
-    for use in uses:
+    for alias in _listed(body, "-- apart:"):
+        relations[alias] = expected_sql(alias)
+    for use in _listed(body, "-- uses:"):
         alias, _, source = (part.strip() for part in use.partition("="))
         if alias not in relations:
             query = _resolve(source or alias, relations)
             relations[alias] = query
     return body
+
+
+def _listed(body: str, heading: str) -> list[str]:
+    lines = [line.removeprefix(heading) for line in body.splitlines() if line.startswith(heading)]
+    return [name.strip() for line in lines for name in line.split(",")]

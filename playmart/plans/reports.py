@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs import star_load, summaries
 from playmart.plans import inputs
-from playmart.reports import approximate, audience, charts, headline, sessions, stored, timeline, windows
+from playmart.reports import (
+    approximate,
+    audience,
+    charts,
+    funnel,
+    headline,
+    royalties,
+    sessions,
+    stored,
+    timeline,
+    windows,
+)
 from playmart.sources import extracts
 from playmart.star import dimensions, fact, history
 from playmart.warehouse import Warehouse, new_load_id
@@ -149,7 +160,7 @@ def approx_unique_songs_per_hour(spark: SparkSession, data_dir: str) -> DataFram
 def approx_listeners_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated listeners per day, week, month and overall, from stored daily sketches."""
     warehouse = Warehouse.temporary(spark)
-    summaries.add_listener_sketches(warehouse, inputs.plays(spark, data_dir), new_load_id())
+    summaries.add_listener_sketches(warehouse, inputs.plays(spark, data_dir).drop("log_date"), new_load_id())
     return approximate.listeners_by_period(warehouse.read(summaries.DAILY_LISTENER_SKETCHES))
 
 
@@ -173,3 +184,13 @@ def report_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each logged song is really heard, and how often it is skipped."""
     return sessions.song_skip_rates(extracts.listen_events(spark, data_dir))
+
+
+def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, how many listeners get from a play by an advert and the upgrade page to a paid subscription."""
+    return funnel.weekly_funnel(extracts.listen_events(spark, data_dir))
+
+
+def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's share of each month's listening, pooled and listener by listener."""
+    return royalties.royalty_shares(*inputs.events_and_records(spark, data_dir))
