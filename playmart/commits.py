@@ -2,9 +2,11 @@
 
 A write first fills a new folder of Parquet files and then adds the next numbered record, in one rename. The
 record with the highest number is the table, so any process that can read the folder knows all there is to know.
+That includes the parts that have left the table but are still on disk, and when they left.
 """
 
 import json
+import time
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -20,30 +22,69 @@ _made_here: set[str] = set()
 class Piece(NamedTuple):
     """The files of one write (``part``), or those of them that lie in one ``folder`` such as ``week=2025-01-06``.
 
-    ``load_id`` is set if one load brought all their rows.
+    Their rows came with the loads numbered from ``first_load`` to ``last_load``.
     """
 
     part: str
     folder: str | None
-    load_id: str | None
+    first_load: int
+    last_load: int
+
+
+def batch_id(series: str, batch_no: int) -> str:
+    """The load id of a batch of a stream, or of any other series whose batches are applied in order."""
+    return f"{series}@{batch_no}"
+
+
+def split_batch_id(load_id: str) -> tuple[str, int]:
+    series, _, batch_no = load_id.partition("@")
+    return series, int(batch_no)
+
+
+class Loads(dict[str, int]):
+    """The ids of the loads applied to a table, each with its number, counting from 1.
+
+    Of a series only the newest batch is held, as a high-water mark: all the earlier ones are ``in`` the loads too.
+    """
+
+    def __contains__(self, load_id: str) -> bool:
+        if mark := self._mark(load_id):
+            return split_batch_id(load_id) <= split_batch_id(mark)
+        return super().__contains__(load_id)
+
+    @property
+    def last(self) -> int:
+        return max(self.values(), default=0)
+
+    def add(self, load_id: str) -> int:
+        """Record the load unless it is the one held, and return its number."""
+        if self.get(load_id) is None:
+            number = self.last + 1
+            self.pop(self._mark(load_id), None)
+            self[load_id] = number
+        return self[load_id]
+
+    def _mark(self, load_id: str | None) -> str | None:
+        series, sign, _ = (load_id or "").partition("@")
+        return next((held for held in self if held.startswith(f"{series}@")), None) if sign else None
 
 
 @dataclass
 class Commit:
-    """A table's declaration, the loads applied to it with their numbers, and the pieces that hold its rows."""
+    """A table's declaration, the loads applied to it, and the pieces that hold its rows."""
 
     table: Table
-    loads: dict[str, int] = field(default_factory=dict)
+    loads: Loads = field(default_factory=Loads)
     pieces: list[Piece] = field(default_factory=list)
 
 
 class Folder:
-    """A folder in any file system that Spark can reach."""
+    """A folder in any file system that the session can reach. It removes only paths that are among those ``made``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, made: set[str] = _made_here):
+        self._made = made
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
 
     def names(self, below: str) -> list[str]:
@@ -57,35 +98,39 @@ class Folder:
 
     def claim(self, below: str) -> str:
         """The full path of a new entry that this process is about to write."""
-        _made_here.add(f"{self.path}/{below}")
+        self._made.add(f"{self.path}/{below}")
         return f"{self.path}/{below}"
 
     def remove_own(self, below: str, inner: str | None = None) -> None:
         """Remove an entry, or a folder inside it, if this process made it."""
-        if f"{self.path}/{below}" in _made_here:
+        if f"{self.path}/{below}" in self._made:
             self._files.delete(self._at(f"{below}/{inner}" if inner else below), True)
 
     def latest_commit(self, table_name: str) -> Commit | None:
         """What the table holds; None if it was never created or has been dropped."""
-        names = self.names(f"{table_name}/commits")
-        if not names:
+        record = self._record(table_name, self.names(f"{table_name}/commits"))
+        if "table" not in record:
             return None
-        stream = self._files.open(self._at(f"{table_name}/commits/{names[-1]}"))
-        try:
-            record = json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-        return record and Commit(_table(**record["table"]), record["loads"], [Piece(*one) for one in record["pieces"]])
+        loads = Loads(record["loads"])
+        # A piece that does not give the numbers of its loads may hold rows of any.
+        pieces = [Piece(*one) if len(one) == 4 else Piece(*one[:2], 0, loads.last) for one in record["pieces"]]
+        return Commit(_table(**record["table"]), loads, pieces)
+
+    def retired(self, table_name: str) -> dict[str, float]:
+        """The parts on disk that have left the table, wholly or with some folders, and when, in epoch seconds."""
+        return self._record(table_name, self.names(f"{table_name}/commits")).get("retired", {})
 
     def add_commit(self, table_name: str, commit: Commit | None) -> None:
         """Make ``commit`` the table's latest record; None drops the table."""
         folder = f"{table_name}/commits"
         earlier = self.names(folder)
+        record = asdict(commit) if commit else {}
+        record["retired"] = self._retired_by(table_name, self._record(table_name, earlier), commit)
         name = f"{int(earlier[-1].removesuffix('.json')) + 1 if earlier else 1:012}.json"
         draft = self._at(f"{folder}/_{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(commit and asdict(commit)).encode())
+            stream.write(json.dumps(record).encode())
         finally:
             stream.close()
         if self.has(f"{folder}/{name}") or not self._files.rename(draft, self._at(f"{folder}/{name}")):
@@ -95,6 +140,22 @@ class Folder:
         for old in earlier[:-1]:
             self.remove_own(f"{folder}/{old}")
 
+    def _record(self, table_name: str, names: list[str]) -> dict:
+        if not names:
+            return {}
+        stream = self._files.open(self._at(f"{table_name}/commits/{names[-1]}"))
+        try:
+            return json.loads(bytes(stream.readAllBytes())) or {}
+        finally:
+            stream.close()
+
+    def _retired_by(self, table_name: str, before: dict, commit: Commit | None) -> dict[str, float]:
+        staying = {piece[:2] for piece in commit.pieces} if commit else set()
+        leaving = [part for part, folder, *_ in before.get("pieces", ()) if (part, folder) not in staying]
+        retired = before.get("retired", {}) | dict.fromkeys(leaving, time.time())
+        on_disk = {name.partition("=")[2] for name in self.names(table_name)} if retired else set()
+        return {part: moment for part, moment in retired.items() if part in on_disk}
+
     def _at(self, below: str):
         return self._hadoop_path(f"{self.path}/{below}")
 

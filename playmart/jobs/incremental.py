@@ -7,14 +7,17 @@ Each job takes the delivery's ``load_id`` and can be retried under it: what is c
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.jobs import summaries
 from playmart.jobs.loading import LoadOptions
 from playmart.jobs.staging import stage_songs, stage_sources
 from playmart.jobs.star_load import load_songplays
-from playmart.operators.constraints import flag_missing, is_accepted, is_complete
+from playmart.operators.bloom import may_match
+from playmart.operators.constraints import is_accepted, is_complete
 from playmart.operators.joins import join_summary
 from playmart.schemas import (
     ARTISTS,
     CORE_TABLES,
+    SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
@@ -41,12 +44,14 @@ RESOLVED_KEYS = Table("resolved_keys", WAITING_KEYS.fields)
 _SONG_PREFERENCE = ["s_year", "s_duration", "s_title", "s_artist_id"]
 
 
+@discarding_scratch()
 def merge_delivery(warehouse: Warehouse, lines: DataFrame, paths: PathMapping, files: DataFrame, load_id: str) -> None:
     """Stage a delivery of logs and catalogue files, and merge it into all five star tables.
 
-    New events are matched to the whole catalogue, and new records to the earlier events that have no
-    play yet. Stored plays are never rewritten. A run that fails is submitted again under the same id
-    before the next delivery; once it has finished, submitting it changes nothing.
+    New events are matched to the whole catalogue, which is scanned once and of which only the records near
+    them go any further. New records are matched to the earlier events that have no play yet. Stored plays
+    are never rewritten. A run that fails is submitted again under the same id before the next delivery; once
+    it has finished, submitting it changes nothing.
     """
     warehouse.require(*CORE_TABLES)
     # The time dimension commits last, so its loads are the finished deliveries.
@@ -66,8 +71,9 @@ def merge_delivery(warehouse: Warehouse, lines: DataFrame, paths: PathMapping, f
         is_old = F.col("load_id") != load_id
         hold_unmatched(warehouse, warehouse.read(STAGING_EVENTS).where(is_old), catalogue.where(is_old), latest)
     rematch_waiting(warehouse, records, f"{load_id}.rematch")
-    append_plays(warehouse, events, catalogue, load_id)
-    hold_unmatched(warehouse, events, catalogue, load_id)
+    near = materialize(fact.records_near(events, catalogue))
+    load_songplays(warehouse, events, near, LoadOptions(append=True, load_id=load_id))
+    hold_unmatched(warehouse, events, near, load_id)
     upsert_users(warehouse, events, load_id)
     upsert_songs(warehouse, records, load_id)
     merge_artists(warehouse, records, load_id)
@@ -75,28 +81,49 @@ def merge_delivery(warehouse: Warehouse, lines: DataFrame, paths: PathMapping, f
 
 
 def append_plays(warehouse: Warehouse, events: DataFrame, records: DataFrame, load_id: str) -> None:
-    """Add the delivery's plays to the fact, with ids above the stored ones."""
-    load_songplays(warehouse, events, records, LoadOptions(append=True, load_id=load_id))
+    """Add the delivery's plays to the fact, with ids above the stored ones. Only its own songs reach the join."""
+    load_songplays(warehouse, events, fact.records_near(events, records), LoadOptions(append=True, load_id=load_id))
+
+
+def append_summarised_plays(warehouse: Warehouse, events: DataFrame, records: DataFrame, load_id: str) -> None:
+    """:func:`append_plays`, and add what that stored to the daily and the hourly summary."""
+    append_plays(warehouse, events, records, load_id)
+    plays = warehouse.read_loads(SONGPLAYS, [load_id])
+    summaries.refresh_daily_plays(warehouse, plays, load_id)
+    summaries.refresh_hourly_plays(warehouse, plays, load_id)
 
 
+@discarding_scratch()
 def upsert_users(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Merge the delivery's users into the dimension, where a late event never replaces a newer one.
 
-    Stored rows remember the time of their event, so earlier deliveries are not read again. ``change``
-    says what this merge did to each row. Users without a complete row stay among the rejects.
+    Stored rows remember the time of their event, so earlier deliveries are not read again, and only the folders
+    of the delivery's own users are read and rewritten. Users without a complete row stay among the rejects.
     """
     if load_id in warehouse.loads(USERS):
         return
-    delivered = dimensions.user_sightings(events)
-    stored = warehouse.read(USERS).select(*delivered.columns)
-    incomplete = warehouse.rejects(USERS).select(*delivered.columns)
-    sightings = _tagged(stored, delivered.unionByName(incomplete))
+    columns = ["u_id", *dimensions.USER_RECENCY]
+    delivered = materialize(dimensions.user_candidates(events).select(*columns, "bucket"))
+    stored = warehouse.read(USERS).unionByName(warehouse.rejects(USERS), allowMissingColumns=True)
+    # A dimension that was stored without folders gets them now, in one last whole rewrite.
+    in_folders = "bucket" in stored.columns
+    if in_folders:
+        stored = stored.where(F.col("bucket").isin([row[0] for row in delivered.select("bucket").distinct().collect()]))
     sighting = F.struct(is_complete(delivered, USERS).alias("complete"), *dimensions.USER_RECENCY)
-    merged = sightings.groupBy("u_id").agg(
+    merged = _tagged(stored.select(*columns), delivered.select(*columns)).groupBy("u_id").agg(
         F.max(sighting).alias("new"), F.max(F.when(F.col("is_stored"), sighting)).alias("old")
     )
-    rows = merged.select("u_id", "new.*", _change(dimensions.USER_ATTRIBUTES))
-    warehouse.replace(USERS, flag_missing(rows, USERS), load_id, merged=True)
+    rows = dimensions.as_user_candidates(merged.select("u_id", "new.*", _change(dimensions.USER_ATTRIBUTES)))
+    if in_folders:
+        warehouse.replace_folders(USERS, rows, load_id=load_id)
+    else:
+        warehouse.replace(USERS, rows, load_id, merged=True)
+
+
+def latest_user_changes(warehouse: Warehouse) -> DataFrame:
+    """The user dimension, in which ``change`` says what the latest merge did: inserted, updated or unchanged."""
+    rewritten = F.col("load_no") == warehouse.loads(USERS).last
+    return warehouse.read(USERS).withColumn("change", F.when(rewritten, F.col("change")).otherwise("unchanged"))
 
 
 def upsert_songs(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
@@ -121,7 +148,7 @@ def merge_artists(warehouse: Warehouse, records: DataFrame, load_id: str) -> Non
     """Add the descriptions of artists that the dimension does not hold yet, each once."""
     if load_id in warehouse.loads(ARTISTS):
         return
-    stored = warehouse.read(ARTISTS).select(*ARTISTS.columns)
+    stored = may_match(warehouse.read(ARTISTS).select(*ARTISTS.columns), dimensions.artist_rows(records), ["a_id"])
     missing = join_summary(dimensions.artist_candidates(records).distinct(), stored, ARTISTS.columns, "left_anti")
     warehouse.append(ARTISTS, missing, load_id)
 
@@ -132,7 +159,7 @@ def merge_time(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
         return
     missing = dimensions.time_rows(events)
     if warehouse.loads(TIME):
-        missing = missing.join(warehouse.read(TIME), "t_start_time", "left_anti")
+        missing = missing.join(may_match(warehouse.read(TIME), missing, ["t_start_time"]), "t_start_time", "left_anti")
     warehouse.append(TIME, missing.unionByName(dimensions.undated_events(events), allowMissingColumns=True), load_id)
 
 
@@ -163,7 +190,8 @@ def rematch_waiting(warehouse: Warehouse, new_records: DataFrame, load_id: str)
     due = materialize(still_waiting.join(arrived, fact.MATCH_KEY, "left_semi"))
     holding = [row.load_id for row in due.select("load_id").distinct().collect()]
     records = fact.keyed_records(new_records).join(due, fact.MATCH_KEY, "left_semi").select(*new_records.columns)
-    append_plays(warehouse, warehouse.read_loads(WAITING_EVENTS, holding), records, load_id)
+    waiting = warehouse.read_loads(WAITING_EVENTS, holding)
+    load_songplays(warehouse, waiting, records, LoadOptions(append=True, load_id=load_id))
     warehouse.append(RESOLVED_KEYS, due.select(*fact.MATCH_KEY).distinct(), load_id)
 
 

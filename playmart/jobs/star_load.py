@@ -159,9 +159,10 @@ def _load_table(
 
 
 def _next_play_id(warehouse: Warehouse) -> int:
-    """Ids rise from load to load, so only the newest load with any plays has to be read."""
-    for load_id in reversed(warehouse.loads(SONGPLAYS)):
-        greatest = warehouse.read_loads(SONGPLAYS, [load_id]).agg(F.max("sp_id")).first()[0]
+    """Ids rise from load to load, so the search goes back from the newest load, twice as far each time."""
+    last = warehouse.loads(SONGPLAYS).last
+    for step in range(1, last.bit_length() + 1):
+        greatest = warehouse.read_since(SONGPLAYS, last + 2 - 2**step).agg(F.max("sp_id")).first()[0]
         if greatest is not None:
             return greatest + 1
     return 0

@@ -3,11 +3,13 @@
 Each summary has a table of finer counts, kept in folders by day. A load is added into the counts of the days
 that it touches, and the summary of those days is recomputed from them. No other day is read or written, and a
 day never has more than one set of files. Both tables record the loads applied, so a failed one is submitted again.
+The counts also say which delivery brought them, so that one can be taken back without looking at any play.
 """
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import hour_start
@@ -15,11 +17,15 @@ from playmart.operators.ranking import top_per_group
 from playmart.reports.approximate import daily_listener_sketches
 from playmart.schemas import Table, plain_fields
 from playmart.scratch import discarding_scratch, materialize
+from playmart.star.fact import delivery_columns
 from playmart.warehouse import Warehouse
 
+_DELIVERY = plain_fields(log_date="date")
+
 DAILY_LISTENER_PLAYS = Table(
     "daily_listener_plays",
     plain_fields(play_date="date", user_id="bigint", plays="bigint"),
+    bookkeeping=_DELIVERY,
     folders=("play_date",),
     by_load=False,
 )
@@ -33,6 +39,7 @@ DAILY_PLAYS = Table(
 HOURLY_SONG_PLAYS = Table(
     "hourly_song_plays",
     plain_fields(day="date", hour_start="timestamp_ntz", level="string", song_id="string", plays="bigint"),
+    bookkeeping=_DELIVERY,
     folders=("day",),
     by_load=False,
 )
@@ -46,6 +53,7 @@ HOURLY_PLAYS = Table(
 WINDOW_ARTIST_PLAYS = Table(
     "window_artist_plays",
     plain_fields(day="date", window_start="timestamp_ntz", artist_id="string", plays="bigint"),
+    bookkeeping=_DELIVERY,
     folders=("day",),
     by_load=False,
 )
@@ -57,71 +65,99 @@ TRENDING_ARTISTS = Table(
     by_load=False,
 )
 DAILY_LISTENER_SKETCHES = Table(
-    "daily_listener_sketches", plain_fields(play_date="date", plays="bigint", listener_sketch="binary")
+    "daily_listener_sketches",
+    plain_fields(play_date="date", plays="bigint", listener_sketch="binary"),
+    bookkeeping=_DELIVERY,
 )
 
 TREND_WINDOW_HOURS = 24
 TREND_STEP_HOURS = 6
+TREND_ARTISTS = 5
 
 
 def refresh_daily_plays(warehouse: Warehouse, plays: DataFrame, load_id: str) -> None:
     """Add a load's plays to the plays and different listeners per date."""
-    counts = plays.groupBy(
-        F.col("sp_start_time").cast("date").alias("play_date"), F.col("sp_user_id").alias("user_id")
-    ).agg(F.count("*").alias("plays"))
-
-    def summarise(partials: DataFrame) -> DataFrame:
-        return partials.groupBy("play_date").agg(
-            F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners")
-        )
-
-    _refresh(warehouse, DAILY_LISTENER_PLAYS, counts, DAILY_PLAYS, summarise, load_id)
+    counts = _counted(plays, play_date=F.col("sp_start_time").cast("date"), user_id=F.col("sp_user_id"))
+    _refresh(warehouse, DAILY_LISTENER_PLAYS, counts, DAILY_PLAYS, _daily_totals, load_id)
 
 
 def refresh_hourly_plays(warehouse: Warehouse, plays: DataFrame, load_id: str) -> None:
     """Add a load's plays to the plays and different songs per hour and subscription level."""
-    counts = (
-        plays.groupBy(
-            hour_start(F.col("sp_start_time")).alias("hour_start"),
-            F.col("sp_level").alias("level"),
-            F.col("sp_song_id").alias("song_id"),
-        )
-        .agg(F.count("*").alias("plays"))
-        .withColumn("day", F.col("hour_start").cast("date"))
-    )
+    hour = hour_start(F.col("sp_start_time"))
+    counts = _counted(plays, hour_start=hour, level=F.col("sp_level"), song_id=F.col("sp_song_id"))
+    counts = counts.withColumn("day", F.col("hour_start").cast("date"))
+    _refresh(warehouse, HOURLY_SONG_PLAYS, counts, HOURLY_PLAYS, _hourly_totals, load_id)
 
-    def summarise(partials: DataFrame) -> DataFrame:
-        return partials.groupBy("day", "hour_start", "level").agg(
-            F.sum("plays").alias("plays"), F.count_distinct("song_id").alias("unique_songs")
-        )
 
-    _refresh(warehouse, HOURLY_SONG_PLAYS, counts, HOURLY_PLAYS, summarise, load_id)
-
-
-def refresh_trending_artists(warehouse: Warehouse, plays: DataFrame, load_id: str, k: int = 5) -> None:
+def refresh_trending_artists(warehouse: Warehouse, plays: DataFrame, load_id: str, k: int = TREND_ARTISTS) -> None:
     """Add a load's plays to the ``k`` most-played artists of each 24-hour window; one starts every 6 hours."""
-    steps = plays.groupBy(
-        hour_start(F.col("sp_start_time"), TREND_STEP_HOURS).alias("step"), F.col("sp_artist_id").alias("artist_id")
-    ).agg(F.count("*").alias("plays"))
+    steps = _counted(plays, step=hour_start(F.col("sp_start_time"), TREND_STEP_HOURS), artist_id=F.col("sp_artist_id"))
     window_starts = [
         F.timestamp_add("HOUR", F.lit(-hours), "step") for hours in range(0, TREND_WINDOW_HOURS, TREND_STEP_HOURS)
     ]
     counts = steps.withColumn("window_start", F.explode(F.array(*window_starts))).withColumn(
         "day", F.col("window_start").cast("date")
     )
-
-    def summarise(partials: DataFrame) -> DataFrame:
-        totals = partials.groupBy("day", "window_start", "artist_id").agg(F.sum("plays").alias("plays"))
-        return top_per_group(totals, ["window_start"], [F.desc("plays"), "artist_id"], k)
-
-    _refresh(warehouse, WINDOW_ARTIST_PLAYS, counts, TRENDING_ARTISTS, summarise, load_id)
+    _refresh(warehouse, WINDOW_ARTIST_PLAYS, counts, TRENDING_ARTISTS, partial(_top_artists, k), load_id)
 
 
 def add_listener_sketches(warehouse: Warehouse, plays: DataFrame, load_id: str) -> None:
-    """Store one summary of fixed size for each date in a load. Sketches merge, so nothing is rewritten."""
+    """Store summaries of fixed size for the dates in a load. Sketches merge, so nothing is rewritten."""
     warehouse.append(DAILY_LISTENER_SKETCHES, daily_listener_sketches(plays), load_id)
 
 
+def take_back(warehouse: Warehouse, is_withdrawn: Column) -> None:
+    """Make every stored summary what it would be without the plays whose ``log_date`` ``is_withdrawn``.
+
+    Only the days that had such plays are rewritten, and periods left without any go. A summary changes before
+    its counts do, so a run that stopped between the two still finds those days.
+    """
+    for partials, summary in (
+        (DAILY_LISTENER_PLAYS, DAILY_PLAYS),
+        (HOURLY_SONG_PLAYS, HOURLY_PLAYS),
+        (WINDOW_ARTIST_PLAYS, TRENDING_ARTISTS),
+    ):
+        if warehouse.exists(partials) and (days := _days(warehouse.read(partials).where(is_withdrawn), partials)):
+            remaining = warehouse.read_folders(partials, days).where(~is_withdrawn)
+            warehouse.replace_folders(summary, _summariser(warehouse, summary)(remaining), days)
+            warehouse.replace_folders(partials, remaining, days)
+    if warehouse.exists(DAILY_LISTENER_SKETCHES):
+        warehouse.remove_rows(DAILY_LISTENER_SKETCHES, lambda sketches: sketches.where(~is_withdrawn))
+
+
+def _counted(plays: DataFrame, **keys: Column) -> DataFrame:
+    named = [value.alias(name) for name, value in keys.items()]
+    return plays.groupBy(*named, *delivery_columns(plays)).agg(F.count("*").alias("plays"))
+
+
+def _daily_totals(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("play_date").agg(
+        F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners")
+    )
+
+
+def _hourly_totals(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("day", "hour_start", "level").agg(
+        F.sum("plays").alias("plays"), F.count_distinct("song_id").alias("unique_songs")
+    )
+
+
+def _top_artists(k: int, partials: DataFrame) -> DataFrame:
+    totals = partials.groupBy("day", "window_start", "artist_id").agg(F.sum("plays").alias("plays"))
+    return top_per_group(totals, ["window_start"], [F.desc("plays"), "artist_id"], k)
+
+
+def _summariser(warehouse: Warehouse, summary: Table) -> Callable[[DataFrame], DataFrame]:
+    """How a stored summary comes of its counts. A chart stays as long as it is stored."""
+    if summary is TRENDING_ARTISTS:
+        return partial(_top_artists, warehouse.read(summary).agg(F.max("position")).first()[0] or TREND_ARTISTS)
+    return _daily_totals if summary is DAILY_PLAYS else _hourly_totals
+
+
+def _days(counts: DataFrame, partials: Table) -> list[str]:
+    return [row[0] for row in counts.select(F.col(partials.folders[0]).cast("string")).distinct().collect()]
+
+
 @discarding_scratch()
 def _refresh(
     warehouse: Warehouse,
@@ -134,10 +170,9 @@ def _refresh(
     if load_id in warehouse.loads(summary):
         return
     if load_id not in warehouse.loads(partials):
-        counts = materialize(counts.select(*partials.columns))
-        days = [row[0] for row in counts.select(F.col(partials.folders[0]).cast("string")).distinct().collect()]
-        keys = [name for name in partials.columns if name != "plays"]
-        added = counts.unionByName(warehouse.read_folders(partials, days)).groupBy(*keys)
-        warehouse.replace_folders(partials, added.agg(F.sum("plays").alias("plays")), load_id=load_id)
+        counts = materialize(counts.select(*partials.columns, *delivery_columns(counts)))
+        both = counts.unionByName(warehouse.read_folders(partials, _days(counts, partials)), allowMissingColumns=True)
+        added = both.groupBy(*both.drop("plays").columns).agg(F.sum("plays").alias("plays"))
+        warehouse.replace_folders(partials, added, load_id=load_id)
     touched = warehouse.read_folders(partials, warehouse.folders(partials, load_id))
     warehouse.replace_folders(summary, summarise(touched).withColumn("refreshed_by", F.lit(load_id)), load_id=load_id)

@@ -10,7 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import divide_whole, event_second
+from playmart.jobs import embargo, exports, summaries
+from playmart.jobs.distinct_events import DISTINCT_EVENTS
 from playmart.jobs.incremental import WAITING_EVENTS
+from playmart.jobs.leftovers import removal_backlog, user_of
+from playmart.jobs.listening_sessions import LISTENING_SESSIONS
 from playmart.operators.constraints import is_accepted
 from playmart.operators.ordering import sorted_slices, with_number_in_key
 from playmart.schemas import REJECT_SOURCE, SONGPLAYS, STAGING_EVENTS, TIME, USERS
@@ -19,7 +23,14 @@ from playmart.star import dimensions
 from playmart.warehouse import Warehouse
 
 PLAY_DATE = "play_date"
-USER_ID_COLUMNS = ("user_id", "sp_user_id", "u_id")
+# Tables that merge the events of several deliveries beyond telling apart.
+_BLENDED = (
+    DISTINCT_EVENTS,
+    LISTENING_SESSIONS,
+    exports.CLEAN_EVENTS,
+    exports.SONGPLAYS_WIDE,
+    exports.USER_LEVEL_HISTORY,
+)
 
 
 def play_date() -> Column:
@@ -52,34 +63,41 @@ def compact_songplays(warehouse: Warehouse, rows_per_file: int = 1_000_000) -> N
 
 
 @discarding_scratch()
-def withdraw_deliveries(warehouse: Warehouse, first_day: date, last_day: date) -> None:
+def withdraw_deliveries(warehouse: Warehouse, first_day: date, last_day: date) -> list[str]:
     """Take out the events whose ``log_date`` lies from ``first_day`` to ``last_day``, and all that came of them.
 
-    The remaining plays keep their ids. A user falls back to their latest remaining event, and a second stays
-    while any event has it. Staging changes last, so a rerun still sees what is left to do.
+    Loaded and streamed plays go alike, the others keep their ids, and the stored summaries are corrected. A user
+    falls back to their latest remaining staged event, and a second stays while any has it. Streams pass over these
+    days from now on (see :mod:`playmart.jobs.embargo`); stop them meanwhile. Staging changes last, so a rerun still
+    sees what is left to do. Returns the stored tables that cannot be corrected and have to be built again.
     """
-    warehouse.require(STAGING_EVENTS, SONGPLAYS, USERS, TIME)
-
-    def stays(log_date: Column) -> Column:
-        return log_date.isNull() | ~log_date.between(first_day, last_day)
+    if not warehouse.tables():
+        warehouse.require(SONGPLAYS)
+    is_withdrawn = embargo.delivered_in(first_day, last_day)
 
     def without_deliveries(rows: DataFrame) -> DataFrame:
-        return rows.where(stays(F.col("log_date")))
+        return rows.where(~is_withdrawn)
 
     def without_seconds(rows: DataFrame) -> DataFrame:
-        logged = rows.where(is_accepted()).join(seconds, "t_start_time", "left_semi")
-        return logged.unionByName(rows.where(~is_accepted() & stays(_in_source("log_date").try_cast("date"))))
+        refused = ~is_accepted() & ~embargo.delivered_in(first_day, last_day, _in_source("log_date").try_cast("date"))
+        return rows.where(is_accepted()).join(seconds, "t_start_time", "left_semi").unionByName(rows.where(refused))
+
+    embargo.bar(warehouse, first_day, last_day)
+    summaries.take_back(warehouse, is_withdrawn)
+    for table in filter(warehouse.exists, (SONGPLAYS, WAITING_EVENTS)):
+        warehouse.remove_rows(table, without_deliveries)
+    if not warehouse.exists(STAGING_EVENTS):
+        return [table.name for table in (USERS, TIME, *_BLENDED) if warehouse.exists(table)]
 
     staged = warehouse.read(STAGING_EVENTS)
     remaining = without_deliveries(staged)
-    if not staged.where(~stays(F.col("log_date"))).isEmpty():
-        warehouse.remove_rows(SONGPLAYS, without_deliveries)
-        warehouse.replace(USERS, dimensions.user_candidates(remaining), merged=True)
+    if not staged.where(is_withdrawn).isEmpty():
+        if warehouse.exists(USERS):
+            warehouse.replace(USERS, dimensions.user_candidates(remaining), merged=True)
         seconds = materialize(remaining.select(event_second(F.col("ts")).alias("t_start_time")).distinct())
         warehouse.remove_rows(TIME, without_seconds)
-        if warehouse.exists(WAITING_EVENTS):
-            warehouse.remove_rows(WAITING_EVENTS, without_deliveries)
     warehouse.remove_rows(STAGING_EVENTS, without_deliveries)
+    return [table.name for table in _BLENDED if warehouse.exists(table)]
 
 
 @discarding_scratch()
@@ -87,7 +105,8 @@ def erase_users(warehouse: Warehouse, user_ids: DataFrame) -> list[str]:
     """Remove every row of the listed users, refused ones included, from each stored table that names users.
 
     ``user_ids`` has one column. All other rows keep their values. Replaced files that this process wrote are
-    deleted. Those of earlier processes are returned: the erasure is complete once they are deleted too.
+    deleted. All other files that no table needs are then searched, those of dropped tables too. The folders that hold
+    an erased row, or an unfinished write that may, are returned: the erasure is complete only once there are none.
     A log line too broken to parse names no user, and stays among the rejects.
     """
     warehouse.require(STAGING_EVENTS, SONGPLAYS, USERS)
@@ -96,15 +115,10 @@ def erase_users(warehouse: Warehouse, user_ids: DataFrame) -> list[str]:
     def without_users(user_id: Column, rows: DataFrame) -> DataFrame:
         return rows.join(listed, user_id == F.col("erased"), "left_anti")
 
-    left = []
     for table in warehouse.tables():
-        named = [F.col(name) for name in USER_ID_COLUMNS if name in table.columns]
-        # The time dimension keeps the events that it refuses.
-        named += [_in_source("user_id").try_cast("bigint")] if table.name == TIME.name else []
-        if named:
-            warehouse.remove_rows(table, partial(without_users, named[0]))
-            left += warehouse.unused_folders(table.name)
-    return left
+        if (user_id := user_of(table.name, table.columns)) is not None:
+            warehouse.remove_rows(table, partial(without_users, user_id))
+    return [row.folder for row in removal_backlog(warehouse, listed).where("listed_rows > 0 OR unfinished").collect()]
 
 
 def _in_source(name: str) -> Column:

@@ -44,7 +44,7 @@ def upsert_users(spark: SparkSession, data_dir: str, cutover: date = inputs.CUTO
     first, second = inputs.event_deliveries(spark, data_dir, cutover)
     star_load.load_users(warehouse, first)
     incremental.upsert_users(warehouse, second, SECOND_LOAD)
-    return warehouse.read(USERS).select(*USERS.columns, "last_ts", "change")
+    return incremental.latest_user_changes(warehouse).select(*USERS.columns, "last_ts", "change")
 
 
 def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,4 +74,4 @@ def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> list[DataFrame]:
-    return [events.select(*columns) for events in inputs.event_deliveries(spark, data_dir)]
+    return [events.select(*columns, "log_date") for events in inputs.event_deliveries(spark, data_dir)]

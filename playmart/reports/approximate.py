@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import event_date, hour_start, week_start
 from playmart.reports.sessions import SESSION, session_events
+from playmart.star.fact import delivery_columns
 
 # 2^14 registers: a standard error of 0.8% in at most 8 KiB.
 _HLL_BITS = 14
@@ -25,8 +26,8 @@ def unique_songs_per_hour(plays: DataFrame) -> DataFrame:
 
 
 def daily_listener_sketches(plays: DataFrame) -> DataFrame:
-    """One summary per date: its plays and a sketch of its listeners."""
-    return plays.groupBy(F.col("sp_start_time").cast("date").alias("play_date")).agg(
+    """One summary per date, and per delivery if the plays say theirs: its plays and a sketch of its listeners."""
+    return plays.groupBy(F.col("sp_start_time").cast("date").alias("play_date"), *delivery_columns(plays)).agg(
         F.count("*").alias("plays"), _distinct_sketch("sp_user_id").alias("listener_sketch")
     )
 

@@ -127,6 +127,8 @@ SONGPLAYS = Table(
     keeps_rejects=True,
 )
 
+# Users lie in folders by a hash of their id, so that a delivery rewrites only the folders of its own users.
+USER_FOLDERS = 16
 USERS = Table(
     "users",
     (
@@ -137,8 +139,9 @@ USERS = Table(
         text("u_level", 6, required=True),
     ),
     bookkeeping=plain_fields(
-        last_ts="bigint", last_session_id="bigint", last_item_in_session="smallint", change="string"
+        last_ts="bigint", last_session_id="bigint", last_item_in_session="smallint", change="string", bucket="int"
     ),
+    folders=("bucket",),
     keeps_rejects=True,
 )
 

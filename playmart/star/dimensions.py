@@ -1,13 +1,13 @@
 """The user, song, artist and time dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_parts, divide_whole, from_epoch_seconds, has_short_year
 from playmart.functions.numbers import rounded
 from playmart.operators.constraints import MISSING, OUT_OF_RANGE, flag_missing, is_complete
 from playmart.operators.ranking import greatest_per_key
-from playmart.schemas import ARTISTS, REJECT_COLUMN, REJECT_REASON, REJECT_SOURCE, SONGS, USERS
+from playmart.schemas import ARTISTS, REJECT_COLUMN, REJECT_REASON, REJECT_SOURCE, SONGS, USER_FOLDERS, USERS
 
 # The event column behind each column of the user dimension.
 _USER_SOURCES = {
@@ -26,6 +26,16 @@ USER_ATTRIBUTES = ["u_first_name", "u_last_name", "u_gender", "u_level"]
 USER_RECENCY = ["last_ts", "last_session_id", "last_item_in_session", *USER_ATTRIBUTES]
 
 
+def user_bucket() -> Column:
+    """The folder of the user dimension in which the row of ``u_id`` lies."""
+    return F.pmod(F.xxhash64(F.col("u_id").cast("bigint")), F.lit(USER_FOLDERS)).cast("int").alias("bucket")
+
+
+def as_user_candidates(rows: DataFrame) -> DataFrame:
+    """Rows of the user dimension ready to be stored: with their folder, and rejected if they are incomplete."""
+    return flag_missing(rows.select("*", user_bucket()), USERS)
+
+
 def user_sightings(events: DataFrame) -> DataFrame:
     """What each logged-in event says about its user, in the columns of the user dimension."""
     logged_in = events.where(F.col("user_id").isNotNull())
@@ -42,12 +52,12 @@ def user_candidates(events: DataFrame) -> DataFrame:
     """:func:`users`, and as rejects the users never seen with all their attributes."""
     sightings = user_sightings(events)
     order = [is_complete(sightings, USERS).alias("complete"), *USER_RECENCY]
-    return flag_missing(greatest_per_key(sightings, ["u_id"], order).drop("complete"), USERS)
+    return as_user_candidates(greatest_per_key(sightings, ["u_id"], order).drop("complete"))
 
 
 def latest_sightings(events: DataFrame) -> DataFrame:
     """Each user's latest sighting, marked as rejected if it is incomplete."""
-    return flag_missing(greatest_per_key(user_sightings(events), ["u_id"], USER_RECENCY), USERS)
+    return as_user_candidates(greatest_per_key(user_sightings(events), ["u_id"], USER_RECENCY))
 
 
 def song_rows(records: DataFrame) -> DataFrame:

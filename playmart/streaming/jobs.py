@@ -1,12 +1,19 @@
-"""The streaming counterparts of the batch jobs. Each starts a query and returns it."""
+"""The streaming counterparts of the batch jobs. Each starts a query and returns it.
+
+Events that say their ``log_date`` pass it on, so that a delivery can be withdrawn, and those of a withdrawn
+delivery are passed over.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.jobs import incremental, listening_sessions, staging, summaries
+from playmart.jobs import embargo, incremental, listening_sessions, staging, summaries
 from playmart.jobs.distinct_events import append_distinct_events
 from playmart.jobs.loading import LoadOptions
-from playmart.schemas import STAGING_EVENTS
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS
 from playmart.scratch import discarding_scratch
 from playmart.sources.files import number_lines
 from playmart.sources.mapping import PathMapping
@@ -14,6 +21,9 @@ from playmart.star import dimensions, fact
 from playmart.streaming.runner import StreamOptions, start_loads
 from playmart.warehouse import Warehouse
 
+# The files that a stream appends are merged whenever there are those of more than so many batches.
+BATCHES_PER_MERGE = 32
+
 
 def stage_events(warehouse: Warehouse, lines: DataFrame, options: StreamOptions, paths: PathMapping) -> StreamingQuery:
     """Append arriving log lines to staging_events; a bad line is set aside and stops nothing.
@@ -24,62 +34,63 @@ def stage_events(warehouse: Warehouse, lines: DataFrame, options: StreamOptions,
     @discarding_scratch()
     def load(batch: DataFrame, load_id: str) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
-        staging.stage_events(warehouse, numbered, paths, LoadOptions(append=True, load_id=load_id))
+        admitted = embargo.admitted(warehouse, staging.with_log_date(numbered))
+        staging.stage_events(warehouse, admitted, paths, LoadOptions(append=True, load_id=load_id))
+        warehouse.merge_pieces(STAGING_EVENTS, BATCHES_PER_MERGE)
 
     return start_loads(lines, options, load)
 
 
-def songplays(warehouse: Warehouse, events: DataFrame, options: StreamOptions, records: DataFrame) -> StreamingQuery:
-    """Match arriving events to the catalogue and append them to the fact."""
-    return start_loads(
-        events.select(*fact.EVENT_COLUMNS),
-        options,
-        lambda batch, load_id: incremental.append_plays(warehouse, batch, records, load_id),
-    )
+def songplays(
+    warehouse: Warehouse, events: DataFrame, options: StreamOptions, records: DataFrame, summarised: bool = False
+) -> StreamingQuery:
+    """Match arriving events to the catalogue and append them to the fact; if ``summarised``, to its summaries too."""
+    append = incremental.append_summarised_plays if summarised else incremental.append_plays
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        append(warehouse, batch, records, load_id)
+        warehouse.merge_pieces(SONGPLAYS, BATCHES_PER_MERGE)
+
+    return _start(warehouse, events, fact.EVENT_COLUMNS, options, load)
 
 
 def users(warehouse: Warehouse, events: DataFrame, options: StreamOptions) -> StreamingQuery:
     """Merge each batch into the user dimension."""
-    return start_loads(
-        events.select(*dimensions.USER_EVENT_COLUMNS),
-        options,
-        lambda batch, load_id: incremental.upsert_users(warehouse, batch, load_id),
-    )
+    load = partial(incremental.upsert_users, warehouse)
+    return _start(warehouse, events, dimensions.USER_EVENT_COLUMNS, options, load)
 
 
 def hourly_plays(warehouse: Warehouse, events: DataFrame, options: StreamOptions, records: DataFrame) -> StreamingQuery:
     """Keep the plays and different songs per hour and level up to date."""
-    return start_loads(
-        fact.plays(events, records).select("sp_start_time", "sp_level", "sp_song_id"),
-        options,
-        lambda batch, load_id: summaries.refresh_hourly_plays(warehouse, batch, load_id),
-    )
+    load = partial(summaries.refresh_hourly_plays, warehouse)
+    return _start(warehouse, fact.plays(events, records), ["sp_start_time", "sp_level", "sp_song_id"], options, load)
 
 
 def trending_artists(
     warehouse: Warehouse, events: DataFrame, options: StreamOptions, records: DataFrame
 ) -> StreamingQuery:
     """Keep the most-played artists of each sliding 24-hour window up to date."""
-    return start_loads(
-        fact.plays(events, records).select("sp_start_time", "sp_artist_id"),
-        options,
-        lambda batch, load_id: summaries.refresh_trending_artists(warehouse, batch, load_id),
-    )
+    load = partial(summaries.refresh_trending_artists, warehouse)
+    return _start(warehouse, fact.plays(events, records), ["sp_start_time", "sp_artist_id"], options, load)
 
 
 def distinct_events(warehouse: Warehouse, events: DataFrame, options: StreamOptions) -> StreamingQuery:
     """Store each log record once, however far apart its copies arrive."""
-    return start_loads(
-        events.select(*STAGING_EVENTS.columns),
-        options,
-        lambda batch, load_id: append_distinct_events(warehouse, batch, load_id),
-    )
+    return _start(warehouse, events, STAGING_EVENTS.columns, options, partial(append_distinct_events, warehouse))
 
 
 def sessions(warehouse: Warehouse, events: DataFrame, options: StreamOptions) -> StreamingQuery:
     """Keep each user's listening sessions up to date; a late event can extend one or join two."""
-    return start_loads(
-        events.select(*listening_sessions.SESSION_EVENT_COLUMNS),
-        options,
-        lambda batch, load_id: listening_sessions.merge_sessions(warehouse, batch, load_id),
-    )
+    load = partial(listening_sessions.merge_sessions, warehouse)
+    return _start(warehouse, events, listening_sessions.SESSION_EVENT_COLUMNS, options, load)
+
+
+def _start(
+    warehouse: Warehouse,
+    stream: DataFrame,
+    columns: Sequence[str],
+    options: StreamOptions,
+    load: Callable[[DataFrame, str], None],
+) -> StreamingQuery:
+    needed = stream.select(*columns, *fact.delivery_columns(stream))
+    return start_loads(needed, options, lambda batch, load_id: load(embargo.admitted(warehouse, batch), load_id))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.commits import batch_id
 from playmart.scratch import scratch_path
 
 
@@ -25,12 +26,13 @@ def start_loads(stream: DataFrame, options: StreamOptions, load: Callable[[DataF
     """Call ``load`` with each batch and its load id. A batch that is repeated after a failure keeps its id.
 
     Ids begin with the query id that the checkpoint stores. If the folder is made anew, batch numbers start
-    again but the query id differs, so no new batch is mistaken for one that was applied.
+    again but the query id differs, so no new batch is mistaken for one that was applied. A table remembers
+    only the newest batch of each stream.
     """
 
     def load_batch(batch: DataFrame, batch_no: int) -> None:
         metadata = batch.sparkSession.read.schema("id string").json(f"{options.checkpoint_folder}/metadata")
-        load(batch, f"stream-{metadata.first().id}-{batch_no}")
+        load(batch, batch_id(f"stream-{metadata.first().id}", batch_no))
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (
@@ -41,14 +43,21 @@ def start_loads(stream: DataFrame, options: StreamOptions, load: Callable[[DataF
     )
 
 
-def replay(deliveries: Sequence[DataFrame], start: Callable[[DataFrame, StreamOptions], StreamingQuery]) -> None:
-    """Feed stored deliveries to a streaming job, as for a backfill.
+def replay(
+    deliveries: Sequence[DataFrame], start: Callable[[DataFrame, StreamOptions], StreamingQuery]
+) -> Callable[[], None]:
+    """Feed stored deliveries to a streaming job, as for a backfill, and return a function that restarts it.
 
     Each delivery lands as new files. The job is then started from its checkpoint and runs until it
     has caught up, so it stops and restarts between deliveries.
     """
     spark = deliveries[0].sparkSession
     landing, options = scratch_path(spark), StreamOptions(scratch_path(spark))
+
+    def catch_up() -> None:
+        start(spark.readStream.schema(deliveries[0].schema).parquet(landing), options).awaitTermination()
+
     for delivery in deliveries:
         delivery.write.mode("append").parquet(landing)
-        start(spark.readStream.schema(delivery.schema).parquet(landing), options).awaitTermination()
+        catch_up()
+    return catch_up

@@ -5,13 +5,15 @@ readers see the old contents or the new. Refused rows are written in the same pa
 One writer per table at a time is assumed.
 
 Files that a table no longer needs are removed by the process that wrote them. A process never removes what an
-earlier one wrote; :meth:`Warehouse.unused_folders` lists that for whoever runs the warehouse.
+earlier one wrote; :meth:`Warehouse.leftovers` lists that for whoever runs the warehouse.
 """
 
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable
+from datetime import UTC, datetime
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.commits import Commit, Folder, Piece
+from playmart.commits import Commit, Folder, Loads, Piece
 from playmart.schemas import REJECT_COLUMNS, REJECT_REASON, Field, Table, plain_fields
 from playmart.scratch import scratch_path
 
@@ -33,6 +35,15 @@ class MissingTableError(LookupError):
     """A job needs a table that the warehouse does not hold."""
 
 
+class Leftover(NamedTuple):
+    """A folder that its table does not need: when a commit retired it, if one did, and whether its write ended."""
+
+    table_name: str
+    folder: str
+    retired_at: datetime | None
+    unfinished: bool
+
+
 class Warehouse:
     """The tables under ``location``, which defaults to ``<name>.db`` in ``spark.sql.warehouse.dir``."""
 
@@ -49,6 +60,12 @@ class Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         return cls(spark, f"playmart_{uuid4().hex}", scratch_path(spark))
 
+    def reopened(self) -> "Warehouse":
+        """The warehouse as a new process finds it: in a session of its own, and having written none of its files."""
+        other = Warehouse(self.spark.newSession(), self.name, self.location)
+        other._folder = Folder(other.spark, self.location, made=set())
+        return other
+
     def tables(self) -> list[Table]:
         """The declarations of all stored tables."""
         return [commit.table for commit in map(self._folder.latest_commit, self._folder.names("")) if commit]
@@ -77,9 +94,17 @@ class Warehouse:
     def read_loads(self, table: Table, load_ids: Iterable[str]) -> DataFrame:
         """The committed rows of some loads; the files of other loads are not opened."""
         wanted = list(load_ids)
-        rows = self._accepted(table, lambda piece: piece.load_id in (None, *wanted))
+        # The number of a stream's earlier batch is no longer on record, so any piece may hold it.
+        numbers = set(map(self.loads(table).get, wanted))
+        rows = self._accepted(
+            table, lambda piece: any(n is None or piece.first_load <= n <= piece.last_load for n in numbers)
+        )
         return rows.where(F.col("load_id").isin(wanted))
 
+    def read_since(self, table: Table, load_no: int) -> DataFrame:
+        """The committed rows of the loads numbered ``load_no`` and up; the files of earlier ones are not opened."""
+        return self._accepted(table, lambda piece: piece.last_load >= load_no).where(F.col("load_no") >= load_no)
+
     def rejects(self, table: Table) -> DataFrame:
         """The rows that committed loads refused, each with its reason."""
         commit = self._commit(table)
@@ -93,14 +118,15 @@ class Warehouse:
             if table.keeps_rejects:
                 self.rejects(table).createOrReplaceTempView(f"{table.name}_rejects")
 
-    def loads(self, table: Table) -> dict[str, int]:
+    def loads(self, table: Table) -> Loads:
         """The ids of the loads applied to the table, each with its number, counting from 1."""
         return self._commit(table).loads
 
     def folders(self, table: Table, load_id: str | None = None) -> list[str]:
         """The values of the table's first folder column, in the whole table or where one load wrote last."""
-        pieces = [piece for piece in self._commit(table).pieces if piece.folder and load_id in (None, piece.load_id)]
-        return sorted(set(map(_folder_value, pieces)))
+        commit = self._commit(table)
+        written = [piece for piece in commit.pieces if not load_id or piece.last_load == commit.loads.get(load_id)]
+        return sorted({_folder_value(piece) for piece in written if piece.folder})
 
     def create(self, table: Table) -> None:
         """Create an empty table; it is an error if one of that name exists."""
@@ -121,56 +147,69 @@ class Warehouse:
         The files being replaced stay until the next replacement, so running queries can finish.
         """
         self.purge(table)
-        self._add_load(Commit(table, self.loads(table) if merged else {}), rows, load_id or new_load_id())
+        commit = Commit(table, self.loads(table) if merged else Loads())
+        commit.pieces = self._write_load(commit, rows, load_id or new_load_id())
+        self._folder.add_commit(table.name, commit)
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Add ``rows`` as one load. Repeating a load adds nothing."""
         if not table.by_load:
             raise ValueError(f"{table.name} is not kept by load, so it cannot be appended to")
         commit = self._commit(table)
-        if load_id not in commit.loads:
-            self._add_load(commit, rows, load_id)
+        if _checked(load_id) not in commit.loads:
+            commit.pieces += self._write_load(commit, rows, load_id)
+            self._folder.add_commit(table.name, commit)
 
     def replace_folders(
         self, table: Table, rows: DataFrame, emptied: Iterable[str] = (), load_id: str | None = None
     ) -> None:
-        """In one commit, replace the folders for which ``rows`` has data and drop the ``emptied`` ones."""
-        if table.by_load or not table.folders:
-            raise ValueError(f"{table.name} is not kept in folders of its own columns alone")
+        """In one commit, replace the folders for which ``rows`` has data and drop the ``emptied`` ones.
+
+        Without a ``load_id`` this is a correction, which adds nothing to the record of loads.
+        """
+        if not table.folders:
+            raise ValueError(f"{table.name} is not kept in folders")
         self.purge(table)
-        commit, load_id = self._commit(table), _checked(load_id or new_load_id())
-        written = self._write(commit.table, _rebalanced(commit.table, rows), load_id)
+        commit = self._commit(table)
+        written = self._write_load(commit, rows, load_id)
         gone = {*emptied, *map(_folder_value, written)}
         commit.pieces = [piece for piece in commit.pieces if _folder_value(piece) not in gone] + written
-        commit.loads.setdefault(load_id, len(commit.loads) + 1)
         self._folder.add_commit(table.name, commit)
 
-    def remove_rows(self, table: Table, without: Callable[[DataFrame], DataFrame]) -> None:
+    def remove_rows(self, table: Table, without: Callable[[DataFrame], DataFrame], since_load: int = 0) -> None:
         """Leave only the rows, accepted or refused, that ``without`` returns of those it is given.
 
-        Only the pieces that lose a row are rewritten. Rows keep all their values and their load.
+        Pieces older than the load numbered ``since_load`` are not looked at, and only those that lose a row are
+        rewritten. Rows keep all their values and their load.
         """
         commit = self._commit(table)
-        stored = self._scan(commit, commit.pieces)
-        before, after = (Counter(_rows_by_place(rows)) for rows in (stored, without(stored)))
-        losing = set(before - after)
-        changed = [piece for piece in commit.pieces if (piece.part, _folder_value(piece)) in losing]
+        recent = [piece for piece in commit.pieces if piece.last_load >= since_load]
+        stored = self._scan(commit, recent)
+        losing = _rows_by_place(stored) - _rows_by_place(without(stored)) if recent else {}
+        changed = [piece for piece in recent if (piece.part, _folder_value(piece)) in losing]
         written = []
         for column in {_folder_column(piece) for piece in changed}:
-            rows = without(self._scan(commit, [piece for piece in changed if _folder_column(piece) == column]))
-            if column not in (None, *commit.table.folders):
-                written += self._write(commit.table, rows, None, {column: F.col(_FOLDER)})
-            else:
-                written += self._write(commit.table, rows, None)
+            alike = [piece for piece in changed if _folder_column(piece) == column]
+            derived = {} if column in (None, *commit.table.folders) else {column: F.col(_FOLDER)}
+            written += self._write(commit.table, without(self._scan(commit, alike)), _loads_in(alike), derived)
         self._exchange(commit, changed, written)
 
     def merge_pieces(self, table: Table, most: int) -> None:
-        """Merge the files of each folder that more than ``most`` writes have added to."""
+        """Merge the files of each folder that more than ``most`` writes have added to.
+
+        Outside folders, the files of a stream's earlier batches are merged in the same way, each once.
+        """
         commit = self._commit(table)
-        writes = Counter(piece.folder for piece in commit.pieces)
-        if crowded := [piece for piece in commit.pieces if piece.folder and writes[piece.folder] > most]:
+        on_record = set(commit.loads.values())
+        small = [
+            piece
+            for piece in commit.pieces
+            if piece.folder or (piece.first_load == piece.last_load and piece.last_load not in on_record)
+        ]
+        writes = Counter(piece.folder for piece in small)
+        if crowded := [piece for piece in small if writes[piece.folder] > most]:
             rows = _rebalanced(commit.table, self._scan(commit, crowded))
-            self._exchange(commit, crowded, self._write(commit.table, rows, None))
+            self._exchange(commit, crowded, self._write(commit.table, rows, _loads_in(crowded)))
 
     def refile(
         self, table: Table, column: str, folders: Iterable[str], arrange: Callable[[DataFrame], DataFrame], rows: int
@@ -183,9 +222,9 @@ class Warehouse:
         commit, wanted = self._commit(table), {None, *folders}
         old = [piece for piece in commit.pieces if _folder_value(piece) in wanted]
         stored = self._scan(commit, old)
-        accepted = stored.where(F.col(REJECT_REASON).isNull())
-        written = self._write(commit.table, arrange(accepted), None, {column: F.col(column)}, rows)
-        written += self._write(commit.table, stored.where(F.col(REJECT_REASON).isNotNull()).hint("rebalance"), None)
+        accepted, refused = stored.where(F.isnull(REJECT_REASON)), stored.where(F.isnotnull(REJECT_REASON))
+        written = self._write(commit.table, arrange(accepted), _loads_in(old), {column: F.col(column)}, rows)
+        written += self._write(commit.table, refused.hint("rebalance"), _loads_in(old))
         self._exchange(commit, old, written)
 
     def files(self, table: Table) -> DataFrame:
@@ -194,10 +233,17 @@ class Warehouse:
         stored = self._scan(commit, commit.pieces, F.col("_metadata.file_path").alias("file"))
         return _without_rejects(commit.table, stored).withColumnRenamed(_FOLDER, "folder")
 
-    def unused_folders(self, table_name: str | None = None) -> list[str]:
-        """The folders that no table needs any more, and that can be deleted once no query reads them."""
-        names = [table_name] if table_name else self._folder.names("")
-        return ["/".join(filter(None, (self.location, *place))) for name in names for place in self._unused(name)]
+    def leftovers(self, table_name: str | None = None) -> list[Leftover]:
+        """The folders that no table needs any more, dropped tables included, whichever process wrote them."""
+        found = []
+        for name in [table_name] if table_name else self._folder.names(""):
+            retired = self._folder.retired(name)
+            for part, folder in self._unused(name):
+                path = "/".join(filter(None, (self.location, part, folder)))
+                moment = retired.get(part.partition("=")[2])
+                unfinished = moment is None and self._folder.has(f"{part}/_temporary")
+                found.append(Leftover(name, path, moment and datetime.fromtimestamp(moment, UTC), unfinished))
+        return found
 
     def purge(self, table: Table) -> None:
         """Remove the table's unused folders that this process wrote."""
@@ -241,11 +287,10 @@ class Warehouse:
             scans.append(rows.select(*names, _PART, folder.cast("string").alias(_FOLDER), *extras))
         return reduce(DataFrame.union, scans)
 
-    def _add_load(self, commit: Commit, rows: DataFrame, load_id: str) -> None:
-        load_no = commit.loads.setdefault(_checked(load_id), len(commit.loads) + 1)
-        rows = rows.withColumns({"load_no": F.lit(load_no), "load_id": F.lit(load_id)})
-        commit.pieces += self._write(commit.table, _rebalanced(commit.table, rows), load_id)
-        self._folder.add_commit(commit.table.name, commit)
+    def _write_load(self, commit: Commit, rows: DataFrame, load_id: str | None) -> list[Piece]:
+        load_no = commit.loads.add(_checked(load_id)) if load_id else commit.loads.last
+        rows = rows.withColumns({"load_no": F.lit(load_no), "load_id": F.lit(load_id).cast("string")})
+        return self._write(commit.table, _rebalanced(commit.table, rows), (load_no, load_no))
 
     def _exchange(self, commit: Commit, old: list[Piece], new: list[Piece]) -> None:
         if old:
@@ -258,7 +303,7 @@ class Warehouse:
         self,
         table: Table,
         rows: DataFrame,
-        load_id: str | None,
+        loads: tuple[int, int],
         derived: dict[str, Column] | None = None,
         rows_per_file: int = 0,
     ) -> list[Piece]:
@@ -276,7 +321,7 @@ class Warehouse:
         except Exception:
             self._folder.remove_own(below)
             raise
-        return [Piece(part, folder, load_id) for folder in (self._folder.names(below) if folders else [None])]
+        return [Piece(part, folder, *loads) for folder in (self._folder.names(below) if folders else [None])]
 
 
 def new_load_id() -> str:
@@ -285,7 +330,7 @@ def new_load_id() -> str:
 
 
 def _checked(load_id: str) -> str:
-    if not re.fullmatch(r"[\w.:-]+", load_id, re.ASCII):
+    if not re.fullmatch(r"[\w.:-]+(@\d+)?", load_id, re.ASCII):
         raise ValueError(f"A load id has only letters, digits and the signs _ . : -, not {load_id!r}")
     return load_id
 
@@ -299,8 +344,12 @@ def _without_rejects(table: Table, stored: DataFrame) -> DataFrame:
     return stored.where(F.col(REJECT_REASON).isNull()) if table.keeps_rejects else stored
 
 
-def _rows_by_place(rows: DataFrame) -> dict[tuple[str, str | None], int]:
-    return {(part, folder): count for part, folder, count in rows.groupBy(_PART, _FOLDER).count().collect()}
+def _rows_by_place(rows: DataFrame) -> Counter[tuple[str, str | None]]:
+    return Counter({(part, folder): count for part, folder, count in rows.groupBy(_PART, _FOLDER).count().collect()})
+
+
+def _loads_in(pieces: list[Piece]) -> tuple[int, int]:
+    return min((one.first_load for one in pieces), default=0), max((one.last_load for one in pieces), default=0)
 
 
 def _folder_column(piece: Piece) -> str | None:

@@ -1,5 +1,6 @@
 """Deliveries are brought in once, whatever is late, repeated or retried."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from playmart.jobs import exports, incremental, nightly, star_load, summaries
 from playmart.jobs.distinct_events import DISTINCT_EVENTS, append_distinct_events
 from playmart.jobs.listening_sessions import LISTENING_SESSIONS, merge_sessions
-from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS
+from playmart.schemas import SONGPLAYS, SONGS, TIME, USER_FOLDERS, USERS
 from playmart.star import dimensions, fact
 from playmart.warehouse import Warehouse
 from tests.builders import (
@@ -51,6 +52,10 @@ class CrashingWarehouse(Warehouse):
         super().replace(table, rows, load_id, merged)
         self.crash_once(table, load_id)
 
+    def replace_folders(self, table, rows, emptied=(), load_id=None):
+        super().replace_folders(table, rows, emptied, load_id)
+        self.crash_once(table, load_id)
+
     def crash_once(self, table, load_id):
         if (table.name, load_id) not in self.crashed_after:
             self.crashed_after.add((table.name, load_id))
@@ -122,6 +127,27 @@ def test_a_late_event_does_not_replace_a_newer_user_row(spark, warehouse):
     assert warehouse.rejects(USERS).count() == 0
 
 
+def test_a_batch_with_one_user_rewrites_one_folder(spark, warehouse):
+    star_load.load_users(warehouse, events_of(spark, [event(user_id=user, ts=1) for user in range(300)]))
+    before = folders_of(warehouse.read(USERS))
+    incremental.upsert_users(warehouse, events_of(spark, [event(user_id=7, ts=2, level="paid")]), "second")
+    after = folders_of(warehouse.read(USERS))
+    assert len(after) == USER_FOLDERS and sum(after[name] != before[name] for name in before) == 1
+    incremental.upsert_users(warehouse, events_of(spark, [event(user_id=300)]), "third")
+    assert bag(incremental.latest_user_changes(warehouse), "change", "u_level") == {
+        ("inserted", "free"): 1,
+        ("unchanged", "paid"): 1,
+        ("unchanged", "free"): 299,
+    }
+
+
+def test_users_that_were_stored_without_folders_get_them_from_the_next_merge(spark, warehouse):
+    flat = replace(USERS, bookkeeping=USERS.bookkeeping[:-1], folders=())
+    warehouse.replace(flat, dimensions.user_candidates(events_of(spark, [event(), event(user_id=2)])))
+    incremental.upsert_users(warehouse, events_of(spark, [event(user_id=3)]), "second")
+    assert warehouse.folders(USERS) and set(bag(warehouse.read(USERS), "u_id")) == {(1,), (2,), (3,)}
+
+
 def test_a_delivered_song_replaces_the_stored_one_unless_the_merge_fails(spark, warehouse):
     star_load.load_songs(warehouse, records_of(spark, [record(), record(year=1990), record(song_id="S2")]))
     delivery = records_of(spark, [record(year=1980), record(song_id="S2", year=None), record(song_id="S3")])

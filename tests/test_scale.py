@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.jobs import summaries
+from playmart.operators.bloom import may_match
 from playmart.operators.joins import join_summary
 from playmart.plans import audits, loads, reports
 from playmart.sources import extracts
@@ -38,6 +39,7 @@ LAZY_PLANS = [
     audits.check_foreign_keys,
     audits.match_rate_daily,
     audits.unmatched_songs,
+    audits.profile_staging,
 ]
 
 
@@ -117,6 +119,21 @@ def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, plan_of, small_s
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("words, most_strangers", [(1 << 20, 2), (250, 1000), (1, 99_000)])
+def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, words, most_strangers):
+    passed = may_match(spark.range(100_000), spark.range(0, 100_000, 100), ["id"], words)
+    matches, rows = passed.agg(F.count_if(F.col("id") % 100 == 0), F.count("*")).first()
+    assert matches == 1000 and rows - matches <= most_strangers
+
+
+def test_a_small_delivery_meets_only_its_own_records_of_a_large_catalogue(spark, plan_of):
+    catalogue = spark.range(200_000).selectExpr("'Ava' AS artist_name", "'Song ' || id AS title", "200.4 AS duration")
+    events = events_of(spark, [event(song=song) for song in ("Song 7", "Song 7", "Song 123456", "Unknown", None)])
+    near = fact.records_near(events, catalogue)
+    assert "Exchange" not in plan_of(near).partition("Range")[0]
+    assert sorted(row.title for row in near.collect()) == ["Song 123456", "Song 7"]
+
+
 def test_reading_some_folders_prunes_the_others(spark, warehouse):
     plays = fact.plays(events_of(spark, [event(), event(ts=at("2025-01-07"))]), records_of(spark, [record()]))
     summaries.refresh_daily_plays(warehouse, plays, "first")

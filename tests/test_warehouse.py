@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from playmart.commits import batch_id
 from playmart.jobs import reset, staging
 from playmart.schemas import CORE_TABLES, REJECT_REASON, STAGING_EVENTS, Table, plain_fields
 from playmart.warehouse import Warehouse
@@ -73,6 +74,21 @@ def test_a_load_is_applied_once_even_if_it_was_empty(spark, warehouse):
     assert (stored(warehouse), warehouse.loads(SCORES)) == ({"a": 1}, {"day:1": 1, "day:2": 2})
 
 
+def test_a_stream_leaves_one_mark_however_many_batches_it_brings(spark, warehouse):
+    warehouse.append(SCORES, scores(spark, history=-1), "history")
+    history = data_files(warehouse.read(SCORES))
+    for series, number in [*[("a", number) for number in range(11)], ("ab", 0), ("a", 3), ("a", 10)]:
+        warehouse.append(SCORES, scores(spark, **{f"{series}{number}": number}), batch_id(series, number))
+        warehouse.merge_pieces(SCORES, 4)
+    assert warehouse.loads(SCORES) == {"history": 1, "a@10": 12, "ab@0": 13}
+    assert bag(warehouse.read(SCORES), "load_no") == {(number,): 1 for number in range(1, 14)}
+    assert bag(warehouse.read_loads(SCORES, ["a@2"]), "score") == {(2,): 1}
+    assert len({file.parent for file in data_files(warehouse.read_loads(SCORES, ["a@10"]))}) == 1
+    files = data_files(warehouse.read(SCORES))
+    assert set(history) < set(files) and len({file.parent for file in files}) == 5
+    assert max(files[0].parents[1].glob("commits/*.json")).read_text().count("@") == 2
+
+
 def test_rejects_are_committed_with_the_load_but_kept_out_of_the_table(spark, warehouse):
     warehouse.replace(SCORES, frame(spark, f"name score {REJECT_REASON}", [("a", 1, None), ("b", None, "missing")]))
     assert stored(warehouse) == {"a": 1}
