@@ -1,23 +1,28 @@
 """Reset a warehouse, load JSON logs and catalogue files into it, look after it, or print its reports."""
 
 import argparse
+import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.jobs import incremental, nightly, reset, staging, star_load, upkeep
+from playmart.jobs import embargo, incremental, leftovers, nightly, reset, staging, star_load, sync, upkeep
 from playmart.jobs.loading import LoadOptions
+from playmart.quality import reconcile
+from playmart.quality.profile import profile_columns
 from playmart.quality.rejects import reject_counts
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
-from playmart.scratch import discarding_scratch
+from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
+from playmart.scratch import discarding_scratch, materialize
 from playmart.sources import mapping
 from playmart.sources.files import read_documents, read_lines
 from playmart.warehouse import Warehouse
 
 # More rows than any of the printed summaries is likely to have; Spark says so if it leaves some out.
 _SHOWN_ROWS = 500
+# The exit status of a command that ran, but found that erased rows remain or that two warehouses differ.
+NOT_SETTLED = 3
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,7 +36,7 @@ def _reset(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Drop the staging and star tables and create them empty."""
     reset.reset_warehouse(warehouse)
     _show(reset.describe_warehouse(warehouse))
-    _mention(warehouse.unused_folders())
+    _mention_leftovers(warehouse)
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -39,6 +44,7 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     paths = mapping.from_file(warehouse.spark, args.log_paths)
     nightly.run_etl(warehouse.spark, args.logs, args.songs, warehouse.name, paths, _options(args), args.location)
     _report(warehouse, args)
+    _mention_leftovers(warehouse)
 
 
 def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -55,6 +61,31 @@ def _stage(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(staging.stage_folders(warehouse, args.logs, paths, args.songs, _options(args)))
 
 
+def _sync(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Stage the log files that are new or have changed since the last sync."""
+    found = sync.sync_logs(warehouse, args.logs, mapping.from_file(warehouse.spark, args.log_paths))
+    _show(found.groupBy("change").agg(F.count("*").alias("files")).orderBy("change"))
+
+
+def _profile(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the gaps, range, variety and dominant value of every staged column."""
+    warehouse.require(*STAGING_TABLES)
+    for table in STAGING_TABLES:
+        profile = profile_columns(warehouse.read(table).select(*table.columns), table.name)
+        profile.orderBy("column_name").show(_SHOWN_ROWS)
+
+
+def _reconcile(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Compare the star schema with that of a newer warehouse, and fail if they differ."""
+    newer = Warehouse(warehouse.spark, args.newer, args.newer_location)
+    differences = materialize(reconcile.reconcile_warehouses(warehouse, newer))
+    if args.output:
+        differences.write.parquet(args.output)
+    _show(reconcile.change_counts(differences).orderBy("table_name", "change"))
+    if not differences.isEmpty():
+        sys.exit(NOT_SETTLED)
+
+
 def _star(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Only rebuild the star schema from the staging tables."""
     warehouse.require(STAGING_EVENTS, STAGING_SONGS)
@@ -76,30 +107,39 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the fact's files into a few per date."""
     upkeep.compact_songplays(warehouse, args.rows_per_file)
-    _mention(warehouse.unused_folders())
+    _mention_leftovers(warehouse)
 
 
 def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Take the logs delivered on some days back out."""
-    upkeep.withdraw_deliveries(warehouse, args.first_day, args.last_day)
+    """Take the logs delivered on some days back out of the tables and summaries, and keep streams from them."""
+    for name in upkeep.withdraw_deliveries(warehouse, args.first_day, args.last_day):
+        print(f"{name} cannot tell deliveries apart and may still count these; build it again.", file=sys.stderr)
     _show(star_load.key_counts(warehouse))
 
 
+def _readmit(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Let streams and syncs take corrected deliveries of withdrawn days."""
+    embargo.readmit(warehouse, args.first_day, args.last_day)
+
+
 def _erase(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Remove the rows of some users from every table."""
+    """Remove the rows of some users from every table; fail, listing the folders, while any file still holds one."""
     user_ids = warehouse.spark.read.schema("user_id bigint").option("mode", "FAILFAST").csv(args.users)
-    _mention(upkeep.erase_users(warehouse, user_ids))
+    if folders := upkeep.erase_users(warehouse, user_ids):
+        print(*folders, sep="\n")
+        print(f"The erasure is not complete: delete these {len(folders)} folders and run it again.", file=sys.stderr)
+        sys.exit(NOT_SETTLED)
 
 
 def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """List the folders that no table needs any more, one to a line."""
-    for folder in warehouse.unused_folders():
+    for folder in leftovers.removable_folders(warehouse, timedelta(hours=args.grace_hours), args.uncommitted):
         print(folder)
 
 
-def _mention(unused: list[str]) -> None:
-    if unused:
-        print(f"{len(unused)} folders from earlier runs still hold old rows. Delete those that `unused` lists.")
+def _mention_leftovers(warehouse: Warehouse) -> None:
+    if count := len(warehouse.leftovers()):
+        print(f"{count} replaced folders are still on disk. Delete those that `unused` lists.", file=sys.stderr)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,13 +148,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--location", help="its folder; by default <name>.db in spark.sql.warehouse.dir")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_reset, _load, _merge, _stage, _star, _report, _compact, _withdraw, _erase, _unused):
+    loading, reading = (_reset, _load, _merge, _stage, _sync, _star), (_report, _profile, _reconcile)
+    for command in (*loading, *reading, _compact, _withdraw, _readmit, _erase, _unused):
         commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         commands[command].set_defaults(command=command)
-    for loader in (commands[_load], commands[_merge], commands[_stage]):
+    for loader in (commands[_load], commands[_merge], commands[_stage], commands[_sync]):
         loader.add_argument("--logs", required=True, help="folder of JSON-lines activity logs, read at any depth")
-        loader.add_argument("--songs", required=True, help="folder of JSON catalogue files, read at any depth")
         loader.add_argument("--log-paths", required=True, help='file of {"jsonpaths": [...]}, one per staging column')
+    for loader in (commands[_load], commands[_merge], commands[_stage]):
+        loader.add_argument("--songs", required=True, help="folder of JSON catalogue files, read at any depth")
     for loader in (commands[_load], commands[_stage]):
         loader.add_argument("--append", action="store_true", help="add to the tables instead of replacing them")
         loader.add_argument("--load-id", help="a name for the load, under which an append can be retried safely")
@@ -123,7 +165,13 @@ def _parser() -> argparse.ArgumentParser:
     commands[_star].add_argument("--run-id", help="a name for the run; given again, it skips the finished tables")
     commands[_compact].add_argument("--rows-per-file", type=int, default=1_000_000, help="the most plays in a file")
     for day in ("first_day", "last_day"):
-        commands[_withdraw].add_argument(day, type=date.fromisoformat, help="as YYYY-MM-DD, included")
+        for command in (_withdraw, _readmit):
+            commands[command].add_argument(day, type=date.fromisoformat, help="as YYYY-MM-DD, included")
+    commands[_reconcile].add_argument("newer", help="the other warehouse's name")
+    commands[_reconcile].add_argument("--newer-location", help="its folder")
+    commands[_reconcile].add_argument("--output", help="a new folder for every differing key, as Parquet")
+    commands[_unused].add_argument("--grace-hours", type=float, default=0, help="only those retired so long ago")
+    commands[_unused].add_argument("--uncommitted", action="store_true", help="also those of failed or running writes")
     commands[_erase].add_argument("--users", required=True, help="text file or folder with one user id per line")
     return parser
 

@@ -1,9 +1,10 @@
 """A warehouse outlives its process, and can be compacted, corrected and cleared of users."""
 
 import json
+import shutil
 import subprocess
 import sys
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,8 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from playmart.__main__ import main
-from playmart.jobs import incremental, nightly, reset, staging, star_load, upkeep
+from playmart.__main__ import NOT_SETTLED, main
+from playmart.jobs import incremental, leftovers, nightly, reset, staging, star_load, upkeep
 from playmart.plans import audits, reports
 from playmart.plans import upkeep as plans
 from playmart.reports import stored
@@ -64,7 +65,8 @@ def test_what_one_process_loads_the_next_reports_resumes_and_resets(spark, tmp_p
     earlier = data_files(warehouse)
     reset.reset_warehouse(warehouse)
     assert set(bag(reset.describe_warehouse(warehouse), "row_count")) == {(0,)}
-    assert {file.parent for file in earlier} == {Path(urlparse(one).path) for one in warehouse.unused_folders()}
+    retired = [Path(urlparse(folder).path) for folder in leftovers.removable_folders(warehouse)]
+    assert earlier == {file for folder in retired for file in folder.rglob("*.parquet")}
 
 
 @pytest.mark.parametrize("command", ["report", "star", "compact"])
@@ -138,6 +140,42 @@ def test_no_file_holds_an_erased_user(spark, warehouse):
     assert data_files(warehouse) == files
 
 
+def test_an_erasure_fails_until_the_files_of_earlier_runs_are_deleted(spark, warehouse, tmp_path, capsys):
+    gone = event(user_id=2, first_name="Forgotten", location="Forgotten", song="Unknown")
+    earlier_run = warehouse.reopened()
+    load(spark, earlier_run, [event(), gone])
+    incremental.hold_unmatched(earlier_run, events_of(spark, [gone]), records_of(spark, []), "first")
+    warehouse.reopened().drop(incremental.WAITING_EVENTS)
+    write_file(tmp_path / "ids.txt", "2")
+    erase = [warehouse.name, "--location", warehouse.location, "erase", "--users", str(tmp_path / "ids.txt")]
+    with pytest.raises(SystemExit) as stop:
+        main(erase)
+    listed = [Path(urlparse(line).path) for line in capsys.readouterr().out.splitlines()]
+    holding = {file for file in data_files(warehouse) if "Forgotten" in str(pq.ParquetFile(file).read().to_pylist())}
+    assert stop.value.code == NOT_SETTLED and len(listed) == 3 and {file.parent for file in holding} == set(listed)
+
+    for folder in listed:
+        shutil.rmtree(folder)
+    main(erase)
+    assert bag(warehouse.read(USERS), "u_id") == bag(warehouse.read(SONGPLAYS), "sp_user_id") == {(1,): 1}
+
+
+def test_any_process_can_tell_retired_folders_from_those_of_a_running_write(spark, warehouse):
+    star_load.load_songs(warehouse.reopened(), records_of(spark, [record()] * 3))
+    reset.reset_warehouse(warehouse.reopened())
+    running = Path(urlparse(warehouse.location).path, "songs/part=running")
+    write_file(running / "_temporary/0/half.parquet", "made up to be unfinished")
+
+    later = warehouse.reopened()
+    backlog = leftovers.removal_backlog(later).selectExpr("table_name", "isnull(retired_at)", "unfinished", "row_count")
+    assert set(bag(backlog)) == {("songs", False, False, 3), ("songs", True, True, 0)}
+    [retired] = leftovers.removable_folders(later)
+    assert leftovers.removable_folders(later, timedelta(hours=1), uncommitted=True) == [f"file:{running}"]
+    shutil.rmtree(urlparse(retired).path)
+    later.drop(SONGS)
+    assert json.loads(max(running.parent.glob("commits/*.json")).read_text()) == {"retired": {}}
+
+
 def test_a_time_in_the_far_future_is_neither_lost_nor_null(spark, warehouse, tmp_path):
     events = [event(), event(ts=at("2025-01-06") * 1000)]
     write_extracts(tmp_path, events, [record()])
