@@ -4,57 +4,13 @@ With the markup stripped, a page is a list of lines. Summed over a sliding block
 an article begins and dives where it ends, while menus and the gaps between layout boxes stay flat.
 """
 
-import re
-from collections import Counter
 from functools import partial
-from html import unescape
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playmart.llm.frames import with_text_fields
-
-# Comments, declarations and elements whose content is not page text; or else one tag. Unclosed ones run to the end.
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>? | <(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])
-        (?:[^>]*/>|.*?(?:</\1\s*>|\Z))
-      | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(
-    r"""(?:^|\s)(?:hidden\s*(?:=|$)|aria-hidden\s*=\s*["']?true)|display\s*:\s*none""", re.IGNORECASE
-)
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-# Kinds of element: those that end a line, those that also open a layout box, and those without content.
-_LINE_TAGS = frozenset("p br hr li dt dd tr td th pre blockquote h1 h2 h3 h4 h5 h6 ul ol dl caption figcaption "
-                       "figure address summary details legend".split())
-_BOX_TAGS = frozenset("html body div section article main table center nav header footer aside form menu "
-                      "dialog fieldset".split())
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose end tag may be left out before another of their kind.
-_SELF_ENDING_TAGS = frozenset("p li dt dd tr td th option".split())
-# Elements, and words of class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button select svg object".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
-)
-# A name that begins so describes a state or a subject ("has-sidebar", "tag-cookies"), not the element's purpose.
-_QUALIFIERS = frozenset("has with no without is tag category".split())
-
-
-class Line(NamedTuple):
-    text: str
-    linked: int
-    in_article: bool
-
-
-_GAP = Line("", 0, False)
+from playmart.llm.html_lines import Line, Page
 
 
 def extract_main_text(pages: DataFrame, block_lines: int = 3, surge: int = 120) -> DataFrame:
@@ -65,113 +21,38 @@ def extract_main_text(pages: DataFrame, block_lines: int = 3, surge: int = 120)
     one space. Pages are read whole, however long, in time proportional to their size.
 
     Null or empty html, or html without an article, gives the empty string. Broken markup is read as far as it
-    goes. Each row is read on its own, so ids may be null or repeated.
+    goes. Each row is read on its own, so ids may be null or repeated, and an empty table stays empty. Columns
+    named like the new ones are replaced.
     """
     return with_text_fields(pages, partial(_extract, block_lines, surge), "text string, n_chars long", "html")
 
 
 def main_lines(lines: list[Line], block_lines: int, surge: int) -> list[str]:
-    """The lines between each surge of the distribution and the dive that follows.
+    """The text from the first surge of the distribution to the dive after the last, without the flat stretches.
 
-    A line weighs its characters outside links, and nothing if it is mostly links. Where the page marks an article,
-    the lines in it weigh a full surge and all others nothing. A surge is traced back to its foot, so a short
-    headline stays. Boxes far smaller than the largest do not surge, and on a short page the largest always does.
+    A line weighs its characters outside links, and nothing if it is mostly links. A surge is traced back to its
+    foot, so a short headline stays. On a page that never rises as high as ``surge``, the highest blocks count as one.
     """
-    if any(line.in_article for line in lines):
-        weights = [surge * line.in_article for line in lines]
-    else:
-        weights = [len(line.text) - line.linked if 2 * line.linked < len(line.text) else 0 for line in lines]
+    weights = [len(line.text) - line.linked if 2 * line.linked < len(line.text) else 0 for line in lines]
     blocks = [sum(weights[first : first + block_lines]) for first in range(len(weights))] + [0]
-
-    regions, foot = [], None
+    rises, foot = [], None
     for number, block in enumerate(blocks):
         if foot is None and block and weights[number]:
             foot = number
         elif foot is not None and not block:
-            regions.append((foot, number, max(blocks[foot:number]), sum(weights[foot:number])))
+            rises.append(slice(foot, number))
             foot = None
     height = min(surge, max(blocks))
-    largest = max((mass for *_, mass in regions), default=0)
-    return [
-        line.text
-        for foot, dive, peak, mass in regions
-        if peak >= height and (4 * mass >= largest or lines[foot].in_article)
-        for line in lines[foot:dive]
-        if line.text and line.in_article == lines[foot].in_article
-    ]
-
-
-def page_lines(html: str, trust_names: bool = True) -> list[Line]:
-    """The page without markup and furniture: a line per block, and an empty one wherever a box begins or ends."""
-    lines, pieces, linked, position = [], [], 0, 0
-    opened, inside = [], Counter()
-
-    def add_text(text: str) -> None:
-        nonlocal linked
-        if text and not inside["furniture"]:
-            pieces.append(unescape(text))
-            linked += len(text.strip()) if inside["<a"] else 0
-
-    def end_line() -> None:
-        nonlocal linked
-        if text := " ".join("".join(pieces).split()):
-            lines.append(Line(text, linked, inside["article"] > 0))
-        pieces.clear()
-        linked = 0
-
-    def close(name: str) -> None:
-        while inside[f"<{name}"] and opened:
-            marks = opened.pop()
-            inside.subtract(marks)
-            if marks[0] == f"<{name}":
-                break
-
-    for markup in _MARKUP.finditer(html):
-        add_text(html[position : markup.start()])
-        position = markup.end()
-        _, closing, name, attributes = markup.groups()
-        name = (name or "").lower()
-        if name in _LINE_TAGS or name in _BOX_TAGS:
-            end_line()
-        if name in _BOX_TAGS and not inside["furniture"]:
-            lines.append(_GAP)
-        if closing or (name in _SELF_ENDING_TAGS and opened and opened[-1][0] == f"<{name}"):
-            close(name)
-        if name and not closing and name not in _VOID_TAGS and not attributes.endswith(("\"/", " /")):
-            opened.append([f"<{name}", *_roles(name, attributes, inside["article"] > 0, trust_names)])
-            inside.update(opened[-1])
-    add_text(html[position:])
-    end_line()
-    return lines
-
-
-def _roles(name: str, attributes: str, in_article: bool, trust_names: bool) -> list[str]:
-    if name in ("html", "body"):
-        return []
-    words = set()
-    if attributes and name != "a":
-        if _HIDDEN.search(attributes):
-            return ["furniture"]
-        for token in " ".join(map("".join, _NAMES.findall(attributes))).split():
-            parts = [part.lower() for part in _NAME_PARTS.findall(token)]
-            words.update(parts if _QUALIFIERS.isdisjoint(parts[:1]) else ())
-    if name == "article" and not (trust_names and words & {"comment", "comments", "reply", "related"}):
-        return ["article"]
-    page_header = not in_article and (name == "header" or trust_names and "header" in words and len(words) < 3)
-    named = trust_names and name != "main" and not words.isdisjoint(_FURNITURE_NAMES)
-    wrapper = name == "form" and not trust_names
-    return ["furniture"] if named or page_header or (name in _FURNITURE_TAGS and not wrapper) else []
+    surges = [number for number, rise in enumerate(rises) if max(blocks[rise]) >= height]
+    kept = rises[surges[0] : surges[-1] + 1] if surges else []
+    return [line.text for rise in kept for line in lines[rise] if line.text]
 
 
 def _main_text(html: str, block_lines: int, surge: int) -> str:
-    found = main_lines(page_lines(html), block_lines, surge)
-    if not found:
-        # A wrapper with a misleading name can hide a whole article; a marked one, or several long blocks, is real.
-        lines = page_lines(html, trust_names=False)
-        found = main_lines(lines, block_lines, surge)
-        if not any(line.in_article for line in lines) and sum(len(text) >= surge for text in found) < block_lines:
-            return ""
-    return "\n".join(found)
+    """A form or a misleading name around the whole page leaves nothing, and is then taken for a mere wrapper."""
+    page = Page(html)
+    found = main_lines(page.lines(), block_lines, surge)
+    return "\n".join(found or main_lines(page.lines(with_wrappers=True), block_lines, surge))
 
 
 def _extract(block_lines: int, surge: int, htmls: pa.Array) -> list:
