@@ -20,7 +20,7 @@ from playmart.llm.quality import train_quality_model
 from playmart.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from playmart.llm.substring_dedup import remove_repeated_substrings
 from playmart.llm.token_alignment import align_tokenizers
-from playmart.llm.url_filter import filter_urls
+from playmart.llm.url_filter import content_labels, filter_urls
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -109,9 +109,10 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict, by :data:`URL_RULES` or else by its host's path templates."""
+    """Every page's verdict, by :data:`URL_RULES` or else by path templates learned from the pages' own content."""
     rules = spark.range(1).select(F.inline(F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])))
-    judged = filter_urls(read_table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"))
+    pages = read_table(spark, data_dir, "pages")
+    judged = filter_urls(pages, rules.toDF("host", "path", "verdict"), content_labels(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

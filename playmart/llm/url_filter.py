@@ -6,17 +6,22 @@ with a third of all pages is never gathered in one task.
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.frames import attach, stored
+from playmart.operators.joins import join_summary
 from playmart.scratch import discarding_scratch
 
 # Words that mark gambling, pharmacy spam, adult and tracking sites when they stand alone in a URL.
 SUSPECT_TERMS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 _LONG_ID = r"(?<![\w-])(?=[a-fA-F-]*+\d)[0-9a-fA-F-]{16,}+(?!\w)"
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)[^>]*+>?|<[^>]*+>?"
+_NOT_PROSE = r"[^\p{L}\p{M}\p{N}\s.,]++"
 _COUNTS = ("urls", "labelled", "bad")
+_NODE = ["host", "template"]
 
 
 def host_of(url: Column) -> Column:
@@ -30,6 +35,23 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
+def is_suspect(address: Column, terms: Sequence[str] = SUSPECT_TERMS) -> Column:
+    """Whether a host and path hold one of ``terms`` as a whole word."""
+    return F.arrays_overlap(F.split(F.lower(address), "[^a-z]+"), F.lit(list(terms)).cast("array<string>"))
+
+
+def content_labels(pages: DataFrame, min_prose: float = 0.75) -> DataFrame:
+    """Labels (``url``, ``bad``) of both classes for a crawl that nobody has labelled, from what its pages hold.
+
+    A page is bad if its address is suspect, or if under ``min_prose`` of its visible characters are letters, digits,
+    white space, full stops and commas. Any other page with text is good.
+    """
+    visible = pages.select("url", F.regexp_replace("html", _MARKUP, "").alias("text"))
+    prose = F.try_divide(F.length(F.regexp_replace("text", _NOT_PROSE, "")), F.length("text"))
+    address = F.concat(host_of(F.col("url")), path_of(F.col("url")))
+    return visible.select("url", (is_suspect(address) | (prose < min_prose)).alias("bad"))
+
+
 def filter_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -45,24 +67,28 @@ def filter_urls(
     blocked if the ``purity`` of its template, the smoothed share of bad among its labelled URLs, is at least
     ``min_purity``; see :func:`template_tree`, which takes the ``tree_settings``.
 
-    Each different host and path is labelled by the first that applies: ``labels`` (``url``, ``bad``), its rule's
-    verdict, or being bad because it holds one of the ``suspect_terms`` as a whole word.
+    Each different host and path is labelled by ``labels`` (``url``, ``bad``), where bad wins, or else by its
+    rule's verdict. On a host without ``labels`` the others are bad if they hold one of the ``suspect_terms`` and
+    good if not, so a few suspect URLs cannot block a large clean template.
 
     A null URL or one without ``://`` has an empty host and path, and is allowed unless labelled otherwise.
-    Repeated URLs count once. Rules and labels with a null are ignored.
+    URLs are taken whole, and repeated ones count once. Rules and labels with a null are ignored. An empty table
+    stays empty, and columns named like the new ones are replaced.
     """
     keys = [host_of(F.col("url")), path_of(F.col("url"))]
     with discarding_scratch():
         urls = stored(pages.select(*keys).toDF("host", "path").distinct())
-        ruled = urls.join(_longest_rules(urls, rules), ["host", "path"], "left")
-        words = F.split(F.lower(F.concat("host", "path")), "[^a-z]+")
-        suspect = F.arrays_overlap(words, F.lit(list(suspect_terms)).cast("array<string>"))
-        label = F.coalesce(F.col("ruling") == "block", F.when(suspect, True))
-        examples = ruled.withColumn("bad", label)
+        examples = urls.join(_longest_rules(urls, rules), ["host", "path"], "left")
+        ruled, screened = F.col("ruling") == "block", is_suspect(F.concat("host", "path"), suspect_terms)
+        label = F.coalesce(ruled, screened)
         if labels is not None:
-            given = labels.dropna(subset=["url", "bad"]).select(*keys, F.col("bad").cast("boolean"))
+            given = labels.where("url IS NOT NULL").select(*keys, F.col("bad").cast("boolean"))
             given = given.toDF("host", "path", "given").groupBy("host", "path").agg(F.bool_or("given").alias("given"))
-            examples = examples.join(given, ["host", "path"], "full").withColumn("bad", F.coalesce("given", "bad"))
+            given = stored(given).where("given IS NOT NULL")
+            hosts = given.groupBy("host").agg(F.count("*").alias("host_labels"))
+            examples = join_summary(examples.join(given, ["host", "path"], "full"), hosts, ["host"], "left")
+            label = F.coalesce("given", ruled, F.when(F.isnull("host_labels"), screened))
+        examples = examples.select("host", "path", "rule", "ruling", label.alias("bad"))
         judged = template_tree(stored(examples), **tree_settings)
         learned = F.when(F.col("purity") >= min_purity, "block").otherwise("allow")
         judged = judged.withColumn("verdict", F.coalesce("ruling", learned))
@@ -72,36 +98,53 @@ def filter_urls(
 
 
 def template_tree(
-    urls: DataFrame, depth: int = 4, min_support: int = 3, max_z: float = 2.0, prior: float = 0.1, strength: float = 2.0
+    urls: DataFrame, min_support: int = 3, max_z: float = 2.0, prior: float = 0.1, strength: float = 2.0
 ) -> DataFrame:
     """Add the ``template`` and its ``purity`` to rows of ``host``, ``path`` and ``bad`` (null if unlabelled).
 
-    Numbers and long hexadecimal ids in a segment become ``{n}`` and ``{id}``. Then, under each node, segments
+    Numbers and long hexadecimal ids in a segment become ``{n}`` and ``{id}``. Then, wherever paths fork, segments
     with fewer than ``min_support`` URLs become ``*``. Labelled siblings whose share of bad URLs is within ``max_z``
     standard errors of their parent's, and on the same side of one half, merge into ``~``, and with them their
-    subtrees. Whatever lies below ``depth`` segments is ``**``. Purity is pulled towards ``prior`` as if by
-    ``strength`` more labels, so that a few labels cannot block a template.
+    subtrees. The tree grows until fewer than ``min_support`` URLs go on below any node; each segment that these
+    have left is a ``*``. Purity is pulled towards ``prior`` as if by ``strength`` more labels, so that a few labels
+    cannot block a template.
     """
-    generic = F.regexp_replace(F.regexp_replace("path", _LONG_ID, "{id}"), r"\d+", "{n}")
-    segments = F.slice(F.split(generic, "/"), 2, depth + 1)
-    shaped = urls.withColumn("shape", F.transform(segments, lambda part, i: F.when(i < depth, part).otherwise("**")))
+    segments = F.split(F.regexp_replace(F.regexp_replace("path", _LONG_ID, "{id}"), r"\d+", "{n}"), "/")
+    shaped = urls.withColumn("shape", _after(segments, F.lit(1)))
     counts = [F.count("*"), F.count("bad"), F.count_if("bad")]
     shapes = shaped.groupBy("host", "shape").agg(*[count.alias(name) for count, name in zip(counts, _COUNTS)])
-    shapes = stored(shapes.withColumn("template", F.lit("")))
-    for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        shapes = stored(_grown(shapes.withColumn("segment", F.get("shape", level)), min_support, max_z))
+    levels = [stored(shapes.withColumns({"template": F.lit(""), "rest": F.col("shape")}))]
+    while not (going_on := levels[-1].where(F.size("rest") > 0)).isEmpty():
+        levels.append(stored(_branched(stored(_at_next_fork(going_on, min_support)), min_support, max_z)))
+    shapes = reduce(DataFrame.unionByName, levels).where(F.size("rest") == 0)
     purity = (F.sum("bad") + prior * strength) / (F.sum("labelled") + strength)
-    templates = shapes.groupBy("host", "template").agg(purity.alias("purity"))
-    leaves = shapes.select("host", "shape", "template").join(templates, ["host", "template"])
+    templates = shapes.groupBy(*_NODE).agg(purity.alias("purity"))
+    leaves = join_summary(shapes.select(*_NODE, "shape"), templates, _NODE)
     return shaped.join(stored(leaves), ["host", "shape"]).drop("shape")
 
 
-def _grown(shapes: DataFrame, min_support: int, max_z: float) -> DataFrame:
-    """Extend each shape's template by the branch that its ``segment`` joins; a shape that has ended stays."""
-    node = ["host", "template"]
-    children = shapes.where("segment IS NOT NULL").groupBy(*node, "segment")
-    children = children.agg(*[F.sum(name).alias(name) for name in _COUNTS])
-    parents = children.groupBy(*node).agg(
+def _at_next_fork(shapes: DataFrame, min_support: int) -> DataFrame:
+    """Move into each template the segments on which the paths below its node agree, however many those are.
+
+    The least and the greatest path part where any two do, if a path that ends counts as great for the former.
+    """
+    marked = F.array_append(F.transform("rest", lambda segment: F.concat(F.lit("0"), segment)), "1")
+    nodes = shapes.groupBy(*_NODE).agg(
+        (F.sum("urls") >= min_support).alias("supported"), F.min(marked).alias("least"), F.max("rest").alias("greatest")
+    )
+    agreeing = F.zip_with("least", "greatest", lambda low, high: low.eqNullSafe(F.concat(F.lit("0"), high)))
+    nodes = nodes.select(*_NODE, "supported", (F.array_position(agreeing, False) - 1).cast("int").alias("shared"))
+    passed = F.when(F.col("supported"), F.slice("rest", 1, F.col("shared")))
+    passed = passed.otherwise(F.array_repeat(F.lit("*"), F.size("rest")))
+    moved = {"template": F.concat_ws("/", "template", passed), "rest": _after(F.col("rest"), F.size(passed))}
+    return join_summary(shapes, nodes, _NODE).withColumns(moved).select(*shapes.columns)
+
+
+def _branched(shapes: DataFrame, min_support: int, max_z: float) -> DataFrame:
+    """Extend each shape's template by the branch that its next segment joins; a shape that has ended stays."""
+    forking = shapes.where(F.size("rest") > 0).withColumn("segment", F.col("rest")[0])
+    children = forking.groupBy(*_NODE, "segment").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    parents = children.groupBy(*_NODE).agg(
         F.try_divide(F.sum("bad"), F.sum("labelled")).alias("parent_rate"),
         F.count_if(F.col("labelled") >= min_support).alias("rivals"),
     )
@@ -109,9 +152,14 @@ def _grown(shapes: DataFrame, min_support: int, max_z: float) -> DataFrame:
     close = F.pow(rate - parent_rate, 2) * F.col("labelled") <= max_z**2 * parent_rate * (1 - parent_rate)
     similar = (F.col("labelled") >= min_support) & (F.col("rivals") > 1) & close & ((rate > 0.5) == (parent_rate > 0.5))
     branch = F.when(F.col("urls") < min_support, "*").when(similar, "~").otherwise(F.col("segment"))
-    branches = children.join(parents, node).select(*node, "segment", F.concat(F.lit("/"), branch).alias("branch"))
-    grown = shapes.join(branches, [*node, "segment"], "left")
-    return grown.withColumn("template", F.concat_ws("", "template", "branch")).drop("segment", "branch")
+    branches = join_summary(children, parents, _NODE).select(*_NODE, "segment", branch.alias("branch"))
+    moved = {"template": F.concat_ws("/", "template", "branch"), "rest": _after(F.col("rest"), F.lit(1))}
+    grown = forking.join(branches, [*_NODE, "segment"]).withColumns(moved).select(*shapes.columns)
+    return grown.union(shapes.where(F.size("rest") == 0))
+
+
+def _after(segments: Column, count: Column) -> Column:
+    return F.slice(segments, count + 1, F.size(segments))
 
 
 def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

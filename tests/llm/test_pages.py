@@ -1,11 +1,19 @@
 """Main-text extraction and URL filtering. The pages and addresses here are made up for the tests."""
 
 import html
+import random
 import re
+from collections import defaultdict
+from itertools import groupby
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from playmart.llm import plans
-from playmart.llm.html_text import extract_main_text
-from playmart.llm.url_filter import filter_urls
+from playmart.llm.html_lines import Line
+from playmart.llm.html_text import extract_main_text, main_lines
+from playmart.llm.url_filter import SUSPECT_TERMS, filter_urls
 from tests.llm.corpus import by_id, prose, sample_rows, with_clashes
 
 FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 45), prose(3, 12)
@@ -22,6 +30,16 @@ PAGES = {
     f'<title>x</title><script>a="<p>"</script><style>p{{}}</style><!-- <p>no --><form><article>{BODY}': ARTICLE,
     f"<nav>{LINKS}</nav><footer>{FIRST}</footer>": "",
     "<p>1 < 2<br>and 3 > 2</p><script>never closed": "1 < 2\nand 3 > 2",
+    f"<div>{prose(4, 200)}</div><article>Read next</article>": prose(4, 200),
+    f"<div><p>{prose(4, 400)}</p></div><div><p>{SECOND}</p></div>": f"{prose(4, 400)}\n{SECOND}",
+    f"<div>{BODY}<section><h2>Thanks</h2></section></div>": f"{ARTICLE}\nThanks",
+    f'<div>{BODY}<section id="side-effects"><h2 id="social-history">Then</h2><pre>x <span class="comment"># y</span>'
+    '</pre></section><div class="share-this">Tell <a href="/">a friend</a> today</div>': f"{ARTICLE}\nThen\nx # y",
+    f"<div><div><h1>Title</h1></div><div><div>{FIRST}</div><div>Yes.</div></div></div><div>{ASIDE}</div>": (
+        f"Title\n{FIRST}\nYes."
+    ),
+    '<p>a<svg/> b</p><p title="a hidden = b">c</p><p hidden>d</p><p style="Display : none">e</p>': "a b\nc",
+    f'<div class="ad">{FIRST}</div><article><h1></h1></article>': "",
     "<div>" * 20_000 + "deep": "deep",
     "<p>" + "word " * 200_000: " ".join(["word"] * 200_000),
     "": "",
@@ -47,6 +65,67 @@ def test_the_plan_gives_the_article_element_of_every_sample_page(spark, data_roo
         assert found[page["page_id"]].text == "\n".join(filter(None, blocks))
 
 
+def test_sample_pages_of_bare_divs_are_mostly_extracted_as_before(spark, data_root):
+    pages = plans.read_table(spark, str(data_root / "sf0.01"), "pages")
+    bare = "regexp_replace(html, '<(/?)(nav|article|footer|div)[^>]*>', '<$1div>') AS html"
+    both = extract_main_text(extract_main_text(pages).selectExpr(bare, "text AS marked"))
+    assert both.where("text = marked").count() > 0.9 * pages.count()
+
+
+def test_the_surge_decides_and_rows_are_read_whatever_their_ids(spark):
+    page = f"<div>{ASIDE}</div><article>{BODY}</article>"
+    pages = spark.createDataFrame([(None, page), (1, page), (1, page)], "page_id long, html string")
+    for surge, text in ((len(ASIDE), f"{ASIDE}\n{ARTICLE}"), (len(ASIDE) + 1, ARTICLE)):
+        assert [row.text for row in extract_main_text(pages, surge=surge).collect()] == [text] * 3
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 4, 9])), st.integers(1, 4), st.integers(1, 20))
+def test_the_kept_lines_equal_those_of_a_plain_line_block_version(lengths, block_lines, surge):
+    stretches = [[]]
+    for is_text, run in groupby(lengths, bool):
+        run = list(run)
+        stretches[-1] += run
+        stretches += [[]] * (not is_text and len(run) >= block_lines)
+    peaks = [max(sum(one[at : at + block_lines]) for at in range(len(one) + 1)) for one in stretches]
+    height = min(surge, max(peaks))
+    kept = [one for at, one in enumerate(stretches) if min(max(peaks[: at + 1]), max(peaks[at:])) >= height]
+    expected = ["x" * length for one in kept for length in one if length]
+    assert main_lines([Line("x" * length) for length in lengths], block_lines, surge) == expected
+
+
+def plain_tree(labels):
+    """The template and purity of each path of one host, from its label or None, found one segment at a time."""
+    leaves = defaultdict(list)
+
+    def known(paths):
+        return [labels[path] for path in paths if labels[path] is not None]
+
+    waiting = [("", {path: re.sub(r"\d+", "{n}", path).split("/")[1:] for path in labels}, True)]
+    while waiting:
+        template, rests, has_forked = waiting.pop()
+        leaves[template] += [path for path, rest in rests.items() if not rest]
+        children = defaultdict(dict)
+        for path, rest in rests.items():
+            if rest:
+                children[rest[0]][path] = rest[1:]
+        going_on = [path for paths in children.values() for path in paths]
+        if len(going_on) < (3 if has_forked else 1):
+            for path in going_on:
+                leaves[template + "/*" * len(rests[path])].append(path)
+            continue
+        branches, rivals = defaultdict(dict), sum(len(known(paths)) >= 3 for paths in children.values())
+        for segment, paths in children.items():
+            if len(known(paths)) >= 3 and rivals > 1:
+                rate, usual = (sum(known(some)) / len(known(some)) for some in (paths, going_on))
+                close = (rate - usual) ** 2 * len(known(paths)) <= 4 * usual * (1 - usual)
+                segment = "~" if close and (rate > 0.5) == (usual > 0.5) else segment
+            branches["*" if len(paths) < 3 and len(children) > 1 else segment] |= paths
+        waiting += [(f"{template}/{branch}", paths, len(children) > 1) for branch, paths in branches.items()]
+    purities = {template: (sum(known(paths)) + 0.2) / (len(known(paths)) + 2) for template, paths in leaves.items()}
+    return {path: (template, purities[template]) for template, paths in leaves.items() for path in paths}
+
+
 def judged(spark, urls, rules=plans.URL_RULES, labels=None):
     pages = with_clashes(spark.createDataFrame([(url,) for url in urls], "url string"), "host", "shape")
     labels = labels and spark.createDataFrame(list(labels.items()), "url string, bad boolean")
@@ -64,10 +143,12 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://example.net?/en/": ("example.net", "", None, "allow"),
         "http://Ä.example.com/de/#": ("Ä.example.com", "/de/", "example.com/de/", "block"),
         "http://internet/\n": ("internet", "/\n", None, "allow"),
+        "http://a.bc/defg": ("a.bc", "/defg", "bc/def", "block"),
         "example.net/de/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    found = judged(spark, [*expected, *expected], [*plans.URL_RULES, (None, "/", "block")])
+    equally_long = [("a.bc", "/d", "allow"), ("bc", "/def", "block")]
+    found = judged(spark, [*expected, *expected], [*plans.URL_RULES, *equally_long, (None, "/", "block")])
     assert {url: (row.host, row.path, row.rule, row.verdict) for url, row in found.items()} == expected
     assert judged(spark, []) == {}
 
@@ -90,16 +171,43 @@ def test_templates_carry_labels_over_to_unseen_urls_of_their_host_only(spark):
     assert (found[f"{site}/news/777"].verdict, {found[url].verdict for url in suspects}) == ("allow", {"block"})
 
 
-def test_the_url_plan_judges_every_sample_page_without_python(spark, data_root):
-    verdicts = plans.url_verdicts(spark, str(data_root / "sf0.01"))
+def test_the_tree_equals_a_plain_one_at_any_depth(spark):
+    chance = random.Random(1)
+    paths = ["/" + "/".join(chance.choices("abcde", [9, 6, 3, 1, 1], k=chance.randrange(4))) for _ in range(300)]
+    hosts = {
+        "mixed": {path: chance.choice([None, "/b" in path, "/b" in path, True]) for path in paths},
+        "deep": {f"/a/b/c/d/{kind}/{n}": kind == "bad" for kind, ids in (("bad", 40), ("good", 10)) for n in range(ids)}
+        | {"/a/b/c/d/good/777": None, "/a/b/c/d/bad/777": None},
+        "trap": {"/loop" * depth + end: True for depth in (1, 2, 5000) for end in ("", "/loop/loop")},
+    }
+    labels = {f"http://{host}{path}": bad for host, own in hosts.items() for path, bad in own.items()}
+    words = [*SUSPECT_TERMS[:4], *[first + second for first in "abcdefgh" for second in "xyz"]]
+    unlabelled = [f"http://news/tag/{word}" for word in words]
+    found = judged(spark, [*labels, *unlabelled], [], labels)
+    for host, own in hosts.items():
+        rows = [found[f"http://{host}{path}"] for path in own]
+        assert {row.path: (row.template, row.purity) for row in rows} == plain_tree(own)
+    assert [found[f"http://deep/a/b/c/d/{kind}/777"].verdict for kind in ("good", "bad")] == ["allow", "block"]
+    assert {(found[url].template, found[url].verdict) for url in unlabelled} == {("/tag/*", "allow")}
+
+
+def test_the_url_plan_equals_plain_rules_and_trees_without_using_python(spark, data_root):
+    verdicts = plans.url_verdicts(spark, str(data_root / "sf0.1"))
     assert not re.search("Python|Arrow|RDD", verdicts._jdf.queryExecution().executedPlan().toString())
-    found = by_id(verdicts, "page_id")
-    for page in sample_rows(data_root, "pages"):
-        host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
+    found, places, labels = by_id(verdicts, "page_id"), {}, defaultdict(dict)
+    for page in sample_rows(data_root, "pages", "sf0.1"):
+        host, path = places[page["page_id"]] = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
+        text = re.sub("<(script|style)>.*?</\\1>|<[^>]*>", "", page["html"])
+        is_junk = sum(sign.isalnum() or sign in " \t\n\r.," for sign in text) < 0.75 * len(text)
+        is_suspect = not {*re.split("[^a-z]+", host + path)}.isdisjoint(SUSPECT_TERMS)
+        labels[host][path] = labels[host].get(path) or is_junk or is_suspect
+    trees = {host: plain_tree(own) for host, own in labels.items()}
+    for key, (host, path) in places.items():
+        template, purity = trees[host][path]
         fitting = [
             (len(domain + prefix), domain + prefix, verdict)
             for domain, prefix, verdict in plans.URL_RULES
             if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
         ]
-        row = found[page["page_id"]]
-        assert tuple(row)[1:5] == (host, path, *max(fitting, default=(0, None, row.verdict))[1:])
+        _, rule, verdict = max(fitting, default=(0, None, "block" if purity >= 0.7 else "allow"))
+        assert tuple(found[key]) == (key, host, path, rule, verdict, template, pytest.approx(purity))
