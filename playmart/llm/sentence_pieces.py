@@ -23,8 +23,6 @@ from playmart.llm.words import text_bytes
 
 ID_TYPE = np.dtype("<u4")
 _SPACE_SIGN = "▁"
-# How many segments and how many pairs of pieces a task remembers. That bounds its memory and changes no result.
-_MOST_REMEMBERED = 1 << 19
 _STRAY_BYTES = re.compile("[\udc80-\udcff]")
 # Encoded when a model is loaded: it comes out otherwise if the model folds characters or spaces, or does not merge.
 _PROBE = "  Unquestionably\tthe ﬁnest Ａ1 cafés,  internationalisations \U0001fae0\n"
@@ -104,10 +102,13 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class PieceEncoder:
-    """Encodes the texts of one task. Its tables are built on first use, so it is cheap to send."""
+    """Encodes the texts of one task. Its tables are built on first use, so it is cheap to send.
 
-    def __init__(self, model: PieceModel):
-        self._model = model
+    At most so many segments and pairs of pieces are ``remembered``. That bounds its memory and changes no result.
+    """
+
+    def __init__(self, model: PieceModel, remembered: int = 1 << 19):
+        self._model, self._most_remembered = model, remembered
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and where each text's ids begin, with the total last. Null has none.
@@ -164,11 +165,11 @@ class PieceEncoder:
 
     @cached_property
     def _remembered_ids(self):
-        return lru_cache(_MOST_REMEMBERED)(self._ids)
+        return lru_cache(self._most_remembered)(self._ids)
 
     @cached_property
     def _remembered_compatible(self):
-        return lru_cache(_MOST_REMEMBERED)(self._compatible)
+        return lru_cache(self._most_remembered)(self._compatible)
 
     @cached_property
     def _packed_ids(self) -> dict[str, bytes]:

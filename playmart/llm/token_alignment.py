@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ _SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 _ALIGNED = f"row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, {RUNS}"
 # What follows an id: another of its side, the other side, the next group, or the end of the text.
 _SEPARATORS = (",", "|", ";", "")
+_REMEMBERED_SEGMENTS = 1 << 18
 
 
 class _Tokens(NamedTuple):
@@ -73,8 +75,8 @@ def align_tokenizers(
         F.col("doc_id").cast("long"),
         F.monotonically_increasing_id().alias("row"),
     )
-    aligner = partial(_Aligner, json.dumps(definition), piece_model)
-    aligned = texts.mapInArrow(partial(_align, aligner, spill_records, radix_bits, arrow_schema(_ALIGNED)), _ALIGNED)
+    models = docs.sparkSession.sparkContext.broadcast({"a": json.dumps(definition), "b": tuple(piece_model)})
+    aligned = texts.mapInArrow(partial(_align, models, spill_records, radix_bits, arrow_schema(_ALIGNED)), _ALIGNED)
     if keep_groups_as:
         aligned = aligned.withColumn("groups", keep_groups_as(F.col("groups")))
     with discarding_scratch():
@@ -87,11 +89,14 @@ def align_tokenizers(
 
 
 def _align(
-    new_aligner: Callable, spill_records: int, radix_bits: int, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
+    models: Broadcast, spill_records: int, radix_bits: int, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    aligner, spill = None, None
+    # A worker keeps a broadcast from task to task, and so the tokenizers with the words that they remember.
+    if "aligner" not in models.value:
+        models.value["aligner"] = _Aligner(models.value["a"], PieceModel(*models.value["b"]))
+    aligner, spill = models.value["aligner"], None
     for texts, doc_ids, rows in (part for batch in batches for part in slices(batch.columns) if len(batch)):
-        aligner, spill = aligner or new_aligner(), spill or Spill(rows[0].as_py())
+        spill = spill or Spill(rows[0].as_py())
         found, a_ids, b_ids = aligner.align(texts)
         spill.add(np.repeat(rows.to_numpy(), found["n_links"]), a_ids, b_ids)
         blank = dict.fromkeys(layout.names, pa.nulls(len(rows)))
@@ -105,7 +110,7 @@ def _align(
 
 
 class _Aligner:
-    """Both tokenizers of one task."""
+    """Both tokenizers of one worker."""
 
     def __init__(self, definition: str, piece_model: PieceModel):
         self._a, self._b = WordTokenizer(definition), PieceEncoder(piece_model)
