@@ -44,12 +44,11 @@ def learn_toxic_words(
     min_documents: int = 5,
     lift: float = 30.0,
     min_share: float = 0.01,
-    max_words: int = 100_000,
 ) -> ToxicWords:
     """Learn from a sample of at most ``max_labelled`` of the ``verdicts``: one boolean ``label`` per ``doc_id``.
 
     A word is toxic if at least ``min_documents`` different toxic texts hold it, and ``lift`` times as large a share
-    of them as of the clean ones; the model holds the ``max_words`` most used. The threshold is ``min_share``, or
+    of them as of the clean ones; the model holds all such words of the sample. The threshold is ``min_share``, or
     higher if held-out clean texts need that. Without texts of both kinds nothing is ever toxic.
     """
     sample = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
@@ -62,7 +61,7 @@ def learn_toxic_words(
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = uses.groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     telling = counts.where((toxic >= min_documents) & (toxic * (n_clean + 1) >= lift * n_toxic * (clean + 0.5)))
-    words = telling.orderBy(toxic.desc(), "word").limit(max_words).toArrow()["word"]
+    words = telling.select("word").toArrow()["word"]
     learned = ToxicWords(np.sort(words.to_numpy().view(np.uint64)))
 
     shares = with_text_fields(texts.where(held_out), lambda part: [learned.shares(part)], "share double", "text")
