@@ -109,9 +109,10 @@ def upsert_users(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     in_folders = "bucket" in stored.columns
     if in_folders:
         stored = stored.where(F.col("bucket").isin([row[0] for row in delivered.select("bucket").distinct().collect()]))
-    sighting = F.struct(is_complete(delivered, USERS).alias("complete"), *dimensions.USER_RECENCY)
+    complete = is_complete(delivered, USERS)
+    sighting = F.struct(complete.alias("complete"), *dimensions.USER_RECENCY)
     merged = _tagged(stored.select(*columns), delivered.select(*columns)).groupBy("u_id").agg(
-        F.max(sighting).alias("new"), F.max(F.when(F.col("is_stored"), sighting)).alias("old")
+        F.max(sighting).alias("new"), F.max(F.when(F.col("is_stored") & complete, sighting)).alias("old")
     )
     rows = dimensions.as_user_candidates(merged.select("u_id", "new.*", _change(dimensions.USER_ATTRIBUTES)))
     if in_folders:
