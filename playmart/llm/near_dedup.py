@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playmart.llm import minhash
 from playmart.llm.frames import attach, growing, stored, unused_name, with_text_fields
 from playmart.operators.components import connected_components
+from playmart.operators.joins import join_summary
 from playmart.scratch import discard, discarding_scratch
 
 # A node weighs one, and one more for each so many shingles; that keeps a tile's texts within a task's memory.
@@ -106,8 +107,11 @@ class _Linker:
         links = self._links(self._across_components(stored(labelled.select("key", "node", "group", "weight"))))
         if links.isEmpty():
             return groups
-        joined = groups.join(_components(links).toDF("group", "merged"), "group", "full")
-        return stored(joined.select(F.coalesce("node", "group"), F.coalesce("merged", "group")).toDF("node", "group"))
+        # Spark cannot split a large group in a full outer join, but it can in these two.
+        merges = _components(links)
+        moved = groups.join(merges.toDF("group", "merged"), "group", "left")
+        newly_linked = merges.join(groups.select("node"), "node", "left_anti")
+        return stored(newly_linked.union(moved.select("node", F.coalesce("merged", "group"))))
 
     def _around_centres(self, others: DataFrame) -> DataFrame:
         signatures = self.nodes.select("node", "signature")
@@ -161,4 +165,4 @@ def _components(links: DataFrame) -> DataFrame:
     with discarding_scratch():
         labels = stored(connected_components(links))
         least = labels.groupBy("component").agg(F.min("node").alias("group"))
-        return stored(labels.join(least, "component").select("node", "group"), keep=True)
+        return stored(join_summary(labels, least, ["component"]).select("node", "group"), keep=True)
