@@ -5,6 +5,7 @@ directions, are joined with their vectors and gathered in a pool, where each mee
 fixed size, so a node that everything points to makes no large group.
 """
 
+import itertools
 from math import ceil
 
 import numpy as np
@@ -18,15 +19,18 @@ from playmart.scratch import discard, discarding_scratch
 _EDGES = "node long, neighbour long, score float"
 _POOLS_PER_GROUP = 1024
 _POOLS_AT_ONCE = 128
-# A member offers its node at most this many of its pool's mates in a round; later rounds bring the others.
+# A member offers its node at most this many new mates from a pool in a round; later rounds bring the others.
 _OFFERS = 3
+# A node knows the neighbours that it holds by short tags, drawn afresh in each round so that no mate stays mistaken.
+_TAGS = 1024
 
 
-def nn_descent(nodes: DataFrame, degree: int = 24, max_rounds: int = 6, settled: float = 0.05) -> DataFrame:
+def nn_descent(nodes: DataFrame, degree: int = 24, settled: float = 0.05) -> DataFrame:
     """The edges (``node``, ``neighbour``, ``score``) to each node's ``degree`` best by inner product.
 
-    ``nodes`` has unique ids ``node`` and non-zero, finite arrays ``vector`` of one length. Rounds end when fewer
-    than the share ``settled`` of the edges are new. Scores are of half precision and only order the edges.
+    ``nodes`` has unique ids ``node`` and non-zero, finite arrays ``vector`` of one length. Rounds go on until at
+    most the share ``settled`` of the edges are new, which must come because an edge only gives way to a better one.
+    Scores are of half precision and only order the edges.
     """
     count = nodes.count()
     groups = ceil(max(count, 1) / _POOLS_PER_GROUP)
@@ -39,18 +43,21 @@ def nn_descent(nodes: DataFrame, degree: int = 24, max_rounds: int = 6, settled:
         # The first edges come from two random dealings of all nodes into pools.
         pools = ceil(max(count, 1) / (2 * degree + 2))
         dealt = [F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(pools)) + turn * pools for turn in range(2)]
-        members = vectors.withColumns({"floor": F.lit(None).cast("float"), "pool": F.explode(F.array(*dealt))})
+        no_edges = {"floor": F.lit(None).cast("float"), "held": F.array().cast("array<short>"), "tag": _tag("node", 0)}
+        members = vectors.withColumns(no_edges).withColumn("pool", F.explode(F.array(*dealt)))
         offers = _offers(members, ceil(2 * pools / _POOLS_PER_GROUP), degree)
         edges = stored(_best(offers.withColumn("born", F.lit(0)), degree))
 
-        for round_no in range(1, max_rounds + 1 if pools > 1 else 0):
-            floors = edges.where(F.col("rank") == degree).select("node", F.col("score").alias("floor"))
+        for round_no in itertools.count(1) if pools > 1 else ():
+            floor = F.min(F.when(F.col("rank") == degree, F.col("score"))).alias("floor")
+            holdings = edges.groupBy("node").agg(floor, F.collect_list(_tag("neighbour", round_no)).alias("held"))
             members = both_directions(edges, degree, F.xxhash64("node", "neighbour", F.lit(round_no)))
-            members = members.toDF("pool", "node").join(vectors.join(floors, "node", "left"), "node")
+            members = members.toDF("pool", "node").join(vectors.join(holdings, "node", "left"), "node")
+            members = members.withColumn("tag", _tag("node", round_no))
             offers = _offers(members, groups, _OFFERS).withColumn("born", F.lit(round_no))
             earlier, edges = edges, stored(_best(offers.union(edges.drop("rank")), degree))
             discard(earlier)
-            if edges.where(F.col("born") == round_no).count() < settled * degree * count:
+            if edges.where(F.col("born") == round_no).count() <= settled * degree * count:
                 break
         return stored(edges.select("node", "neighbour", "score"), keep=True)
 
@@ -62,6 +69,10 @@ def both_directions(edges: DataFrame, degree: int, preference: Column) -> DataFr
     return edges.select("node", "neighbour").union(reverse.select("neighbour", "node"))
 
 
+def _tag(node: str, round_no: int) -> Column:
+    return F.pmod(F.xxhash64(node, F.lit(round_no)), F.lit(_TAGS)).cast("short")
+
+
 def _magnitude(vector: str) -> Column:
     return F.greatest(F.array_max(vector), -F.array_min(vector))
 
@@ -84,7 +95,7 @@ def _offers(members: DataFrame, groups: int, most: int) -> DataFrame:
 
 
 def _meet_in_pools(members: pa.Table, most: int) -> pa.Table:
-    """For each member of each pool, its ``most`` best mates that beat the worst edge it has."""
+    """For each member of each pool, its ``most`` best mates that it lacks and that beat its worst edge."""
     pools, nodes = members["pool"].to_numpy(), members["node"].to_numpy()
     order = np.lexsort((nodes, pools))
     order = order[np.append(True, (np.diff(pools[order]) != 0) | (np.diff(nodes[order]) != 0))]
@@ -95,12 +106,14 @@ def _meet_in_pools(members: pa.Table, most: int) -> pa.Table:
 
     directions, scales = matrix_of(members["direction"], np.float16), members["scale"].to_numpy()
     floors = members["floor"].fill_null(-np.inf).to_numpy()
+    tags, held = members["tag"].to_numpy(), members["held"].combine_chunks()
     found = []
     for rows in np.split(seating, range(_POOLS_AT_ONCE, len(seating), _POOLS_AT_ONCE)):
         vectors = directions[rows].astype(np.float32) * scales[rows][:, :, None]
         scores = vectors @ vectors.transpose(0, 2, 1)
         scores += np.where(rows < 0, -np.inf, 0).astype(np.float32)[:, None, :]
         scores[:, np.arange(rows.shape[1]), np.arange(rows.shape[1])] = -np.inf
+        scores[_holds(held, tags, rows)] = -np.inf
         for _ in range(min(most, rows.shape[1])):
             mates = scores.argmax(axis=2)[:, :, None]
             best = np.take_along_axis(scores, mates, axis=2)[:, :, 0]
@@ -111,6 +124,14 @@ def _meet_in_pools(members: pa.Table, most: int) -> pa.Table:
     return pa.table(dict(zip(("node", "neighbour", "score"), map(np.concatenate, zip(*found)))))
 
 
+def _holds(held: pa.Array, tags: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each pool of ``rows``, whether each member has an edge to a node with each mate's tag."""
+    lists = held.take(np.maximum(rows, 0).ravel())
+    has_tag = np.zeros((rows.size, _TAGS), bool)
+    has_tag[lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()] = True
+    return np.take_along_axis(has_tag.reshape(*rows.shape, _TAGS), tags[rows][:, None, :], axis=2)
+
+
 def _best(edges: DataFrame, degree: int) -> DataFrame:
     once = edges.groupBy("node", "neighbour").agg(F.max("score").alias("score"), F.min("born").alias("born"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "neighbour"))

@@ -39,19 +39,20 @@ class NeighbourIndex:
     dimensions: int
 
     @classmethod
-    def build(cls, embeddings: DataFrame, degree: int = 24, max_rounds: int = 6) -> "NeighbourIndex":
+    def build(cls, embeddings: DataFrame, degree: int = 24, settled: float = 0.05) -> "NeighbourIndex":
         """Index every row of ``embeddings`` (``vec_id``, ``embedding``).
 
         Rows take no part whose id is null, or whose vector is null, empty, all zero, or holds a null or non-finite
         component. Vectors shorter than the longest continue with zeros. A repeated row counts once, and of rows
-        that share an id but not a vector the least vector counts.
+        that share an id but not a vector the least vector counts. Other columns are ignored, and an index of no
+        rows finds nothing.
         """
         dimensions = _usable(embeddings, None).agg(F.max(F.size("vector"))).first()[0] or 1
         with discarding_scratch():
             vectors = stored(_usable(embeddings, dimensions))
             nodes = stored(vectors.groupBy("vector").agg(F.min("vec_id").alias("node")), keep=True)
             rows = stored(vectors.join(nodes, "vector").select("vec_id", "node"), keep=True)
-            edges = both_directions(nn_descent(nodes, degree, max_rounds), degree, F.desc("score"))
+            edges = both_directions(nn_descent(nodes, degree, settled), degree, F.desc("score"))
             edges = edges.union(nodes.select("node", "node"))
             adjacency = edges.groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
             return cls(rows, nodes, stored(adjacency, keep=True), dimensions)
@@ -67,7 +68,7 @@ class NeighbourIndex:
         A query keeps its ``beam`` best nodes and ends when it has followed the edges of them all. The beam that
         is enough depends on the data, so a sample of ``audited`` queries is also answered by brute force. While
         their recall is below ``min_recall`` the beam doubles and all queries walk on; if that stops helping,
-        a warning gives the recall.
+        the graph cannot lead there, so a warning is given and all queries are compared with every vector.
         """
         beam = max(beam, k + 1)
         with discarding_scratch():
@@ -83,13 +84,14 @@ class NeighbourIndex:
                 held = F.array_contains(F.slice("beam.node", 1, k + 1), F.col("node")).cast("int")
                 earlier, recall = recall, truth.join(walks, "query_id").agg(F.avg(held)).first()[0]
                 if recall is None or recall >= min_recall:
+                    found = walks.select("query_id", F.inline(F.slice("beam", 1, k + 1)))
                     break
                 if recall < earlier + _LEAST_GAIN:
-                    warnings.warn(f"Recall stays at {recall:.3f}; build the index with a higher degree", stacklevel=2)
+                    warnings.warn(f"Recall stays at {recall:.3f}, so the search is done exactly", stacklevel=2)
+                    found = self._exactly(walks, k + 1)
                     break
                 walks, beam = walks.withColumn("open", F.col("beam.node")), 2 * beam
 
-            found = walks.select("query_id", F.inline(F.slice("beam", 1, k + 1)))
             copies = _first(self.rows, "node", ["vec_id"], k + 1).drop("rank")
             others = found.join(copies, "node").where("vec_id != query_id").withColumn("score", 0.0 - F.col("distance"))
             nearest = _first(others, "query_id", [F.desc("score"), "vec_id"], k)
@@ -102,6 +104,16 @@ class NeighbourIndex:
             discard(earlier)
         return walks
 
+    def _exactly(self, walks: DataFrame, count: int) -> DataFrame:
+        """The ``count`` truly nearest nodes of all queries, each lot of them meeting each block of vectors."""
+        blocks = _prime_from(ceil(self.nodes.count() / _NODES_PER_BLOCK))
+        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))).alias("block")
+        anything = F.lit(None).cast("double").alias("floor"), F.lit(None).cast("array<long>").alias("nodes")
+        requests = walks.select("query_id", "vector", every_block, *anything)
+        scored = self._scored(requests, count, blocks, ceil(walks.count() / _QUERIES_PER_LOT))
+        found = scored.select("query_id", F.inline("found"))
+        return _first(found, "query_id", ["distance", "node"], count).drop("rank")
+
     def _brute_force(self, walks: DataFrame, count: int, audited: int) -> DataFrame:
         """The ``count`` truly nearest nodes of at most ``audited`` queries, used only to measure recall."""
         drawn = F.pmod(F.xxhash64("query_id"), F.lit(max(1, walks.count() // max(audited, 1)))) == 0
@@ -119,23 +131,24 @@ class NeighbourIndex:
         floor = (0.0 - F.get("beam", beam - 1)["distance"]).alias("floor")
         wishes = walks.join(reached, "query_id").select("query_id", "vector", floor, "reached", "beam.node")
         requests = wishes.mapInArrow(partial(_route, blocks, arrow_schema(_REQUESTS)), _REQUESTS)
+        scored = self._scored(requests, beam, blocks, ceil(lots / ceil(blocks / beam)))
+        found = scored.groupBy("query_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+        merged = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), 1, beam)
+        moved = walks.join(found, "query_id", "left").withColumn("merged", merged)
+        opened = F.array_except("merged.node", "beam.node")
+        return moved.select("query_id", "vector", opened.alias("open"), F.col("merged").alias("beam"))
 
-        # A block that very many queries want is scored in several lots, each with its own copy of the vectors.
-        lots = ceil(lots / ceil(blocks / beam))
+    def _scored(self, requests: DataFrame, most: int, blocks: int, lots: int) -> DataFrame:
+        """A block that very many queries want is scored in several lots, each with its own copy of the vectors."""
         requests = requests.withColumn("lot", F.pmod(F.xxhash64("query_id"), F.lit(lots)))
         every_lot = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lots - 1)))
         vectors = self.nodes.withColumns({"block": F.pmod("node", F.lit(blocks)), "lot": every_lot})
 
         def score(asked: pa.Table, held: pa.Table) -> pa.Table:
-            return _score(asked, held, beam)
+            return _score(asked if len(held) else asked.slice(0, 0), held, most)
 
         scored = requests.groupBy("block", "lot").cogroup(vectors.groupBy("block", "lot"))
-        scored = scored.applyInArrow(score, f"query_id long, found {_BEAM}")
-        found = scored.groupBy("query_id").agg(F.flatten(F.collect_list("found")).alias("found"))
-        merged = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), 1, beam)
-        moved = walks.join(found, "query_id", "left").withColumn("merged", merged)
-        opened = F.array_except("merged.node", "beam.node")
-        return moved.select("query_id", "vector", opened.alias("open"), F.col("merged").alias("beam"))
+        return scored.applyInArrow(score, f"query_id long, found {_BEAM}")
 
 
 def _usable(embeddings: DataFrame, dimensions: int | None) -> DataFrame:
@@ -186,13 +199,14 @@ def _best_in_batches(
 
 
 def _score(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
-    """For each request, the best of its nodes that are good enough to enter its beam."""
+    """For each request, the best of its nodes that are good enough to enter its beam. Null asks for all."""
     distances, found = [np.zeros(0)], [np.zeros(0, np.int64)]
     if len(requests):
         block = block.sort_by("node")
         ids, vectors = block["node"].to_numpy(), np.stack(_arrays(block["vector"]))
         floors = requests["floor"].fill_null(-np.inf).to_numpy()
         for query, floor, nodes in zip(_arrays(requests["vector"]), floors, _arrays(requests["nodes"])):
+            nodes = ids if nodes is None else nodes
             # Unlike a matrix product, this sums every row in the same order, so equal scores stay equal.
             scores = np.einsum("ij,j->i", vectors[np.searchsorted(ids, nodes)], query)
             good = np.flatnonzero(scores >= floor)

@@ -1,8 +1,12 @@
 """Graph search against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
+import pytest
 
 from playmart.llm import plans
+from playmart.llm.neighbour_graph import nn_descent
 from playmart.llm.neighbour_search import NeighbourIndex
 from tests.llm.corpus import sample_rows, with_clashes
 
@@ -47,7 +51,7 @@ def test_unequal_lengths_and_a_third_of_copies_keep_the_recall(spark):
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     rows = embeddings(spark, list(vectors.items()))
-    found = found_by_query(NeighbourIndex.build(rows, max_rounds=3).search(rows.where("vec_id % 20 = 0"), beam=60))
+    found = found_by_query(NeighbourIndex.build(rows).search(rows.where("vec_id % 20 = 0"), beam=60))
     assert recall(found, brute_force(vectors, range(0, 1500, 20), 20)) >= 0.9
 
 
@@ -67,7 +71,31 @@ def test_no_vectors_give_no_neighbours(spark):
 def test_a_beam_that_is_too_narrow_widens_until_the_recall_is_reached(spark):
     vectors = dict(enumerate(np.random.default_rng(2).normal(size=(600, 32)).tolist()))
     rows = embeddings(spark, list(vectors.items()))
-    index, queries = NeighbourIndex.build(rows, degree=6, max_rounds=2), rows.where("vec_id % 20 = 0")
+    index, queries = NeighbourIndex.build(rows, degree=6, settled=0.35), rows.where("vec_id % 20 = 0")
     expected = brute_force(vectors, range(0, 600, 20), 10)
     assert recall(found_by_query(index.search(queries, k=10, beam=20, min_recall=0)), expected) < 0.85
     assert recall(found_by_query(index.search(queries, k=10, beam=20)), expected) >= 0.9
+
+
+def test_a_graph_that_leads_nowhere_gives_way_to_an_exact_search(spark):
+    vectors = dict(enumerate(np.random.default_rng(3).integers(1, 99, size=(40, 8)).astype(float).tolist()))
+    vectors = {7 * key + key % 3: vector for key, vector in vectors.items()}
+    rows = embeddings(spark, list(vectors.items()))
+    index = NeighbourIndex.build(rows)
+    cut_off = replace(index, adjacency=index.nodes.selectExpr("node", "array(node) AS neighbours"))
+    with pytest.warns(UserWarning, match="exactly"):
+        assert found_by_query(cut_off.search(rows, k=10)) == brute_force(vectors, vectors, 10)
+
+
+def test_the_descent_ends_only_when_no_neighbour_of_a_neighbour_is_better(spark):
+    angles = np.random.default_rng(4).uniform(0, 2 * np.pi, 400)
+    matrix = np.column_stack([np.cos(angles), np.sin(angles), np.cos(9 * angles), np.sin(9 * angles)])
+    nodes = spark.createDataFrame(list(enumerate(matrix.tolist())), "node long, vector array<double>")
+    edges = np.array(sorted(nn_descent(nodes, degree=5, settled=0).select("node", "neighbour").collect()))
+    neighbours, scores = edges[:, 1].reshape(400, 5), matrix @ matrix.T
+    improvable = [
+        any(scores[node, other] > scores[node, own].min() + 0.01 for other in {*neighbours[own].flat} - {node, *own})
+        for node, own in enumerate(neighbours)
+    ]
+    # A node with more edges into it than its degree meets only some of their sources in a round.
+    assert np.mean(improvable) < 0.01
