@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import SLICE_BYTES, arrow_schema, growing, slices, stored
+from playmart.llm.frames import arrow_schema, growing, slices, stored
 from playmart.llm.sentence_pieces import PieceEncoder, PieceModel
 from playmart.llm.spill_counts import ID_BITS, MOST_SPILL_ROWS, RUNS, Spill, row_contributions
 from playmart.llm.tokenizing import WordTokenizer
@@ -29,7 +29,9 @@ _SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 _ALIGNED = f"row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, {RUNS}"
 # What follows an id: another of its side, the other side, the next group, or the end of the text.
 _SEPARATORS = (",", "|", ";", "")
-_REMEMBERED_SEGMENTS = 1 << 18
+# A worker holds two tokenizers and many arrays for each token, so it remembers and takes less at a time than usual.
+_REMEMBERED = 1 << 18
+_SLICE_BYTES = 1 << 18
 
 
 class _Tokens(NamedTuple):
@@ -48,7 +50,7 @@ def align_tokenizers(
     byte_level_path: str,
     piece_model: PieceModel,
     keep_groups_as: Callable[[Column], Column] | None = None,
-    spill_records: int = 2_000_000,
+    spill_records: int = 1_000_000,
     radix_bits: int = 5,
     fan_in: int = 64,
 ) -> DataFrame:
@@ -95,14 +97,15 @@ def _align(
     if "aligner" not in models.value:
         models.value["aligner"] = _Aligner(models.value["a"], PieceModel(*models.value["b"]))
     aligner, spill = models.value["aligner"], None
-    for texts, doc_ids, rows in (part for batch in batches for part in slices(batch.columns) if len(batch)):
+    parts = (part for batch in batches if len(batch) for part in slices(batch.columns, _SLICE_BYTES))
+    for texts, doc_ids, rows in parts:
         spill = spill or Spill(rows[0].as_py())
         found, a_ids, b_ids = aligner.align(texts)
         spill.add(np.repeat(rows.to_numpy(), found["n_links"]), a_ids, b_ids)
         blank = dict.fromkeys(layout.names, pa.nulls(len(rows)))
         yield pa.RecordBatch.from_pydict(blank | found | {"row": rows, "doc_id": doc_ids}).cast(layout)
         # The next slice has at most one row for each of its bytes.
-        if spill.size >= spill_records or rows[-1].as_py() - spill.first_row + SLICE_BYTES >= MOST_SPILL_ROWS:
+        if spill.size >= spill_records or rows[-1].as_py() - spill.first_row + _SLICE_BYTES >= MOST_SPILL_ROWS:
             yield pa.RecordBatch.from_pylist(spill.runs(radix_bits), layout)
             spill = None
     if spill:
@@ -113,7 +116,7 @@ class _Aligner:
     """Both tokenizers of one worker."""
 
     def __init__(self, definition: str, piece_model: PieceModel):
-        self._a, self._b = WordTokenizer(definition), PieceEncoder(piece_model)
+        self._a, self._b = WordTokenizer(definition, _REMEMBERED), PieceEncoder(piece_model, _REMEMBERED)
         surfaces = _byte_level_surfaces(json.loads(definition)["model"]["vocab"]), piece_model.surfaces
         self._surfaces = [pa.array(side, pa.large_binary()) for side in surfaces]
         self._lengths = [pc.binary_length(side).to_numpy() for side in self._surfaces]

@@ -9,8 +9,6 @@ from tokenizers import Tokenizer
 
 from playmart.llm.words import text_bytes
 
-# The remembered words are forgotten when there are more than this, which bounds a task's memory.
-_MOST_REMEMBERED = 1_000_000
 _WORDS_PER_CALL = 10_000
 _SIGNS = b".,;:!?#$%&*"
 _SPACE, _LINE_FEED = 0x20, 0x0A
@@ -21,9 +19,11 @@ class WordTokenizer:
 
     A byte-level tokenizer never merges across the start of white space, nor a letter with a sign after it.
     Texts are cut there and the parts looked up among those already seen. Other kinds get whole texts.
+    All words are forgotten when more than so many are ``remembered``, which bounds a task's memory.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
+        self._most_remembered = remembered
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -47,7 +47,7 @@ class WordTokenizer:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > _MOST_REMEMBERED or not self._by_word:
+        if len(self._words) > self._most_remembered or not self._by_word:
             self._forget()
         places = pc.index_in(self._words, words)
         known = np.full(len(words), -1)
