@@ -1,8 +1,8 @@
 """Operators that turn a web corpus into training data for language models.
 
 Documents have a ``doc_id`` and a ``text``. An operator that adds columns keeps all the others, and replaces
-any that has the name of one of its own. Intermediate tables lie in the shared folder, so a lost executor
-costs only its running tasks.
+any that has the name of one of its own. Texts are taken whole, and an empty table gives an empty result.
+Intermediate tables lie in the shared folder, so a lost executor costs only its running tasks.
 """
 
 import sys

@@ -43,7 +43,8 @@ def find_contamination(
     The first batch is searched without any shuffle, and each further one costs another scan of the documents.
 
     A null or empty text, of a document or an item, has no words. Repeated items count once, a null item id is
-    the empty string, and each document row is judged by its own text, whatever its id.
+    the empty string, and each document row is judged by its own whole text, whatever its id. An empty table
+    stays empty, an empty benchmark contaminates nothing, and columns named like the new ones are replaced.
     """
     items = benchmark.where(F.length("text") > 0)
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()

@@ -41,7 +41,7 @@ def scan_licenses(
     right. Hits and detections are lists of ``label``, ``start`` and ``stop``, in the order of the text.
 
     A null or empty text has no words, empty lists and a score of 0. Each row is scanned on its own, so ids may
-    be null or repeated.
+    be null or repeated. An empty table stays empty, and columns named like the new ones are replaced.
     """
     base = [
         Rule(label, tuple(frozenset([word]) for word in phrase.split()), re.escape(phrase), 0, _BASE_CONFIDENCE)

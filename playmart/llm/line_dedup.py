@@ -28,7 +28,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
 
     ``n_lines`` (before) and ``n_removed_lines`` are added, and ``n_chars`` is updated if present. Lines end at
     a line feed. Null and empty texts have no lines; they, single-line texts, chunks of only white space and
-    rows with a null id stay as they are. A row that is repeated whole, id included, counts once.
+    rows with a null id stay as they are. A row that is repeated whole, id included, counts once. Texts are taken
+    whole, however long. An empty table stays empty, and columns named like the new ones are replaced.
     """
     if window < 1 or reach < 1:
         raise ValueError("window and reach must be at least 1")

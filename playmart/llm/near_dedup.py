@@ -37,6 +37,7 @@ def near_duplicate_groups(
 
     A null or blank text has an empty set and links with nothing. So does a row with a null id, whose
     ``component_id`` is null and which is kept. Rows that share an id are all returned, and count as one document.
+    Texts are taken whole, however long. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be from 1 to 100, and shingle_words at least 1")

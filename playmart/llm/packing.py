@@ -52,7 +52,8 @@ def pack_documents(
     Columns: ``doc_id``, ``start`` (ids of the document before the piece), ``length``, ``doc_tokens``, ``ids``
     (little-endian unsigned 32-bit), ``sequence_id`` (from 0, without gaps) and ``offset`` in the sequence.
 
-    A null or empty text is the end id alone. Every row is packed, whether its id is null or repeated.
+    A null or empty text is the end id alone. Every row is packed, whether its id is null or repeated, and a
+    text of any length keeps all its ids. Other columns are ignored, and an empty table gives no pieces.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast({"json": Path(tokenizer_path).read_text(encoding="utf-8")})

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, as a function of ``(spark, data_dir)``.
+"""The operators applied to whole tables of a corpus folder, each as a function of ``(spark, data_dir)``.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet. Where an
 operator's output is bulky, its plan returns counts and digests that are enough to audit it.

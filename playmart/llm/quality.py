@@ -63,7 +63,8 @@ class QualityModel:
 
         A document is kept if its score reaches ``threshold`` and it is not toxic. A null or blank text scores 0
         and is not toxic. Null metadata is a category of its own. Rows are scored one by one, so ids may be null
-        or repeated.
+        or repeated. Texts are taken whole. An empty table stays empty, and columns named like the new ones are
+        replaced.
         """
 
         def scores(texts: pa.Array, categories: pa.Array) -> list:

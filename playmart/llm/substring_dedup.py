@@ -34,7 +34,8 @@ def remove_repeated_substrings(docs: DataFrame, min_words: int = 50, shortest: i
     Full windows are told apart by two 64-bit hashes, of themselves and of their seed.
 
     A null text stays null and has no words. Repeats within one id stay, so rows that share an id do not affect
-    each other. A row with a null id stays as it is and removes nothing.
+    each other. A row with a null id stays as it is and removes nothing. Texts are taken whole, however long. An
+    empty table stays empty, and columns named like the new ones are replaced.
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from playmart.llm import plans
 from tests.llm.corpus import ODD_TEXTS, edited, prose
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -42,3 +44,13 @@ def test_each_stage_removes_its_own_case_and_clean_documents_are_packed(spark, t
 def test_the_whole_run_takes_empty_tables_and_null_ids(spark, tmp_path, texts, packed):
     write_corpus(spark, tmp_path, texts, [], [])
     assert sorted(piece.doc_id or 0 for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()) == packed
+
+
+def test_a_repeated_row_and_a_very_long_text_are_packed_once_and_whole(spark, tmp_path):
+    long_text = "\n".join(prose(seed, 100) for seed in range(2000))
+    write_corpus(spark, tmp_path, {1: long_text, 2: long_text + " more", 3: "a b"}, [], [(1, prose(-1, 12, 7))])
+    repeat = spark.createDataFrame([(3, "a b", None, "web", 3, "mine")], COLUMNS)
+    repeat.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    lengths = dict(corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length").collect())
+    tokens = len(Tokenizer.from_file(plans.tokenizer_path(plans.TOKENIZER_FILE)).encode(long_text).ids)
+    assert (lengths[1], lengths[3]) == (tokens + 1, 3) and lengths[2] < tokens / 100

@@ -4,9 +4,10 @@ from hashlib import sha256
 from itertools import pairwise
 
 import pytest
+import xxhash
 
 from playmart.llm import plans
-from playmart.llm.line_dedup import chunk_bounds, remove_repeated_chunks
+from playmart.llm.line_dedup import remove_repeated_chunks
 from playmart.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_texts, with_clashes
 
@@ -15,11 +16,19 @@ def lines(seed, count):
     return [prose(seed * 1000 + number, 4) for number in range(count)]
 
 
+def plain_bounds(all_lines):
+    """Cut where the hash of a line and the one before it is below its neighbours', computing each afresh."""
+    hashes = [0, *map(xxhash.xxh3_64_intdigest, all_lines)]
+    rolled = [(before * 1_000_003 + own) % (2**61 - 1) for before, own in pairwise(hashes)]
+    cuts = [at for at in range(2, len(all_lines) - 1) if rolled[at - 1] > rolled[at] < rolled[at + 1]]
+    return [0, *cuts, len(all_lines)]
+
+
 def without_chunks(texts):
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
         all_lines, kept = (text or "").encode().split(b"\n"), []
-        for first, stop in pairwise(chunk_bounds(all_lines, 2, 1)):
+        for first, stop in pairwise(plain_bounds(all_lines)):
             chunk = b"\n".join(all_lines[first:stop])
             if stop - first < 2 or chunk.isspace() or chunk not in seen:
                 kept += all_lines[first:stop]
