@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter by quality, remove repeats and benchmark leaks, then pack.
 
 Every stage takes ``(spark, docs, sf_dir)``, where the folder holds ``labels`` and ``benchmark``, and works on all
-that the stage before it kept. All but the last return the columns that they were given.
+that the stage before it kept. All but the last return the columns that they were given, whatever their names.
+Every stage takes texts whole, however long, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,18 @@ from playmart.scratch import discard, discarding_scratch
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects: junk, toxic, null and blank ones."""
+    """Drop the documents that the co-trained classifier rejects: junk, toxic, null and blank ones.
+
+    A score of exactly one half stays. Each row is judged on its own, so repeated rows stay or go together.
+    """
     return train_quality_model(docs, read_table(spark, sf_dir, "labels")).filter(docs)
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines, and drop a document only if that leaves none of its lines."""
+    """Remove repeated chunks of lines, and drop a document only if that leaves none of its lines.
+
+    The smallest id keeps a chunk. Null and empty texts and null ids stay as they are, and repeated rows stay repeated.
+    """
     cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("document")))
     left = cleaned.where((F.col("n_removed_lines") == 0) | (F.col("n_removed_lines") < F.col("n_lines")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
@@ -30,17 +37,26 @@ def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies: five-word shingles, similarity 0.8 or more."""
+    """Keep the smallest id of each group of near copies: five-word shingles, similarity 0.8 or more.
+
+    Null and blank texts and null ids link with nothing and stay. Of rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words, or a whole shorter item, with the benchmark."""
+    """Drop the documents that share ten consecutive words, or a whole shorter item, with the benchmark.
+
+    Null and empty texts stay. Each row is judged on its own, so repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 1024."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 1024.
+
+    A null or empty text is the end id alone. Every row is packed, also if it is repeated or its id is null.
+    """
     return pack_with_checksums(docs)
 
 
