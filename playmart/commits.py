@@ -56,6 +56,10 @@ class Loads(dict[str, int]):
     def last(self) -> int:
         return max(self.values(), default=0)
 
+    @property
+    def has_series(self) -> bool:
+        return any(map(self._mark, self))
+
     def add(self, load_id: str) -> int:
         """Record the load unless it is the one held, and return its number."""
         if self.get(load_id) is None:

@@ -97,7 +97,9 @@ def withdraw_deliveries(warehouse: Warehouse, first_day: date, last_day: date) -
         seconds = materialize(remaining.select(event_second(F.col("ts")).alias("t_start_time")).distinct())
         warehouse.remove_rows(TIME, without_seconds)
     warehouse.remove_rows(STAGING_EVENTS, without_deliveries)
-    return [table.name for table in _BLENDED if warehouse.exists(table)]
+    # Staging does not hold what a stream merged straight into the users.
+    streamed = [USERS] if warehouse.loads(USERS).has_series else []
+    return [table.name for table in (*streamed, *_BLENDED) if warehouse.exists(table)]
 
 
 @discarding_scratch()

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.commits import batch_id
 from playmart.jobs import embargo, incremental, listening_sessions, summaries, upkeep
 from playmart.reports.approximate import listeners_by_period
-from playmart.schemas import SONGPLAYS
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS
 from playmart.star import fact
 from playmart.streaming import jobs
 from playmart.streaming.runner import StreamOptions
@@ -84,6 +85,8 @@ def test_readmitting_some_days_leaves_the_others_barred(warehouse):
 def test_tables_that_cannot_be_corrected_are_named(spark, warehouse):
     with pytest.raises(MissingTableError):
         upkeep.withdraw_deliveries(warehouse, FAULTY, FAULTY)
-    incremental.upsert_users(warehouse, events_of(spark, WITHDRAWN), "first")
+    incremental.upsert_users(warehouse, events_of(spark, WITHDRAWN), batch_id("stream", 0))
     listening_sessions.merge_sessions(warehouse, events_of(spark, WITHDRAWN), "first")
     assert upkeep.withdraw_deliveries(warehouse, FAULTY, FAULTY) == ["users", "listening_sessions"]
+    warehouse.create(STAGING_EVENTS)
+    assert upkeep.withdraw_deliveries(warehouse, FAULTY, FAULTY) == ["users", "listening_sessions"]
