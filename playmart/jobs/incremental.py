@@ -4,6 +4,8 @@ Each job takes the delivery's ``load_id`` and can be retried under it: what is c
 :func:`merge_delivery` runs them all.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,10 @@ WAITING_EVENTS = Table(
 WAITING_KEYS = Table("waiting_keys", plain_fields(artist="string", song="string", seconds="decimal(18,0)"))
 RESOLVED_KEYS = Table("resolved_keys", WAITING_KEYS.fields)
 
+# The song dimension as merges leave it: one row per id, in folders by a hash of the id. Refused rows, and any that
+# a plain load has appended since, have no bucket.
+SONG_FOLDERS = 32
+_MERGED_SONGS = replace(SONGS, bookkeeping=SONGS.bookkeeping + plain_fields(bucket="int"), folders=("bucket",))
 _SONG_PREFERENCE = ["s_year", "s_duration", "s_title", "s_artist_id"]
 
 
@@ -123,26 +129,48 @@ def upsert_users(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
 
 def latest_user_changes(warehouse: Warehouse) -> DataFrame:
     """The user dimension, in which ``change`` says what the latest merge did: inserted, updated or unchanged."""
-    rewritten = F.col("load_no") == warehouse.loads(USERS).last
-    return warehouse.read(USERS).withColumn("change", F.when(rewritten, F.col("change")).otherwise("unchanged"))
+    return _latest_changes(warehouse, USERS)
 
 
+@discarding_scratch()
 def upsert_songs(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
     """Merge catalogue records into the song dimension, leaving one row per song id.
 
     Each side is reduced to its greatest record by year, duration, title and artist, and a delivered
     record then replaces the stored one whole. Incomplete delivered records become the rejects.
+
+    A plain load may repeat ids, so the first merge after one rewrites the dimension. Later ones read only the
+    folders of the delivered ids and rewrite only those in which a song changes: none for a catalogue sent again.
     """
     if load_id in warehouse.loads(SONGS):
         return
-    versions = _tagged(warehouse.read(SONGS).select(*SONGS.columns), dimensions.songs(records))
+    bucket = F.pmod(F.xxhash64("s_id"), F.lit(SONG_FOLDERS)).cast("int").alias("bucket")
+
+    def folders_of(songs: DataFrame) -> Column:
+        return F.col("bucket").isin([row.bucket for row in songs.select("bucket").distinct().collect()])
+
+    candidates = materialize(dimensions.song_candidates(records))
+    stored, delivered = warehouse.read(SONGS), candidates.where(is_accepted()).select(*SONGS.columns, bucket)
+    in_folders = "bucket" in stored.columns and stored.where("bucket IS NULL").isEmpty()
+    if in_folders:
+        known = may_match(stored.where(folders_of(delivered)), delivered, ["s_id"])
+        changing = folders_of(delivered.join(known, SONGS.columns, "left_anti"))
+        stored, delivered = stored.where(changing), delivered.where(changing)
     version = F.struct(*_SONG_PREFERENCE)
-    old = F.max(F.when(F.col("is_stored"), version))
-    delivered = F.max(F.when(~F.col("is_stored"), version))
-    merged = versions.groupBy("s_id").agg(F.coalesce(delivered, old).alias("new"), old.alias("old"))
-    rows = merged.select("s_id", "new.*", _change(_SONG_PREFERENCE))
-    incomplete = dimensions.song_candidates(records).where(~is_accepted())
-    warehouse.replace(SONGS, rows.unionByName(incomplete, allowMissingColumns=True), load_id, merged=True)
+    old, new = (F.max(F.when(F.col("is_stored") == side, version)) for side in (True, False))
+    versions = _tagged(stored.select(*SONGS.columns), delivered.select(*SONGS.columns))
+    merged = versions.groupBy("s_id").agg(F.coalesce(new, old).alias("new"), old.alias("old"))
+    rows = merged.select("s_id", "new.*", _change(_SONG_PREFERENCE), bucket)
+    rows = rows.unionByName(candidates.where(~is_accepted()), allowMissingColumns=True)
+    if in_folders:
+        warehouse.replace_folders(_MERGED_SONGS, rows, emptied=[None], load_id=load_id)
+    else:
+        warehouse.replace(_MERGED_SONGS, rows, load_id, merged=True)
+
+
+def latest_song_changes(warehouse: Warehouse) -> DataFrame:
+    """The song dimension, in which ``change`` says what the latest merge did: inserted, updated or unchanged."""
+    return _latest_changes(warehouse, SONGS)
 
 
 def merge_artists(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
@@ -202,6 +230,11 @@ def waiting_events(warehouse: Warehouse) -> DataFrame:
     return fact.keyed_events(held).join(resolved, fact.MATCH_KEY, "left_anti").select(*held.columns)
 
 
+def _latest_changes(warehouse: Warehouse, table: Table) -> DataFrame:
+    rewritten = F.col("load_no") == warehouse.loads(table).last
+    return warehouse.read(table).withColumn("change", F.when(rewritten, F.col("change")).otherwise("unchanged"))
+
+
 def _tagged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return stored.withColumn("is_stored", F.lit(True)).unionByName(delivered.withColumn("is_stored", F.lit(False)))
 

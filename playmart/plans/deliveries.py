@@ -53,7 +53,7 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     star_load.load_songs(warehouse, extracts.song_records(spark, data_dir))
     delivered = incremental.stage_song_delivery(warehouse, extracts.song_files(spark, data_dir), SECOND_LOAD)
     incremental.upsert_songs(warehouse, delivered, SECOND_LOAD)
-    return warehouse.read(SONGS).select(*SONGS.columns, "change")
+    return incremental.latest_song_changes(warehouse).select(*SONGS.columns, "change")
 
 
 def merge_time_dimension(spark: SparkSession, data_dir: str, cutover: date = inputs.CUTOVER) -> DataFrame:

@@ -161,7 +161,7 @@ class Warehouse:
             self._folder.add_commit(table.name, commit)
 
     def replace_folders(
-        self, table: Table, rows: DataFrame, emptied: Iterable[str] = (), load_id: str | None = None
+        self, table: Table, rows: DataFrame, emptied: Iterable[str | None] = (), load_id: str | None = None
     ) -> None:
         """In one commit, replace the folders for which ``rows`` has data and drop the ``emptied`` ones.
 
@@ -337,7 +337,8 @@ def _checked(load_id: str) -> str:
 
 def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
     """Few files per folder, yet a folder holding much of the data is still written by many tasks."""
-    return rows.hint("rebalance", *map(F.col, table.folders)) if table.folders else rows
+    folders = [F.col(name) for name in table.folders if name in rows.columns]
+    return rows.hint("rebalance", *folders) if folders else rows
 
 
 def _without_rejects(table: Table, stored: DataFrame) -> DataFrame:

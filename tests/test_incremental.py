@@ -12,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from playmart.jobs import exports, incremental, nightly, star_load, summaries
 from playmart.jobs.distinct_events import DISTINCT_EVENTS, append_distinct_events
 from playmart.jobs.listening_sessions import LISTENING_SESSIONS, merge_sessions
+from playmart.jobs.loading import LoadOptions
 from playmart.schemas import SONGPLAYS, SONGS, TIME, USER_FOLDERS, USERS
 from playmart.star import dimensions, fact
 from playmart.warehouse import Warehouse
@@ -168,6 +169,32 @@ def test_a_delivered_song_replaces_the_stored_one_unless_the_merge_fails(spark,
     assert bag(warehouse.read(SONGS).where("s_id = 'S1'"), "s_year") == {(2020,): 1}
 
 
+def test_a_catalogue_sent_again_rewrites_only_the_folder_of_the_song_that_changed(spark, warehouse):
+    def merge(load_id, *more):
+        incremental.upsert_songs(warehouse, records_of(spark, [*catalogue, *more]), load_id)
+        return folders_of(warehouse.read_folders(SONGS, map(str, range(incremental.SONG_FOLDERS))))
+
+    catalogue = [record(song_id=f"S{number}") for number in range(400)]
+    before = merge("first", record(song_id="old", year=None))
+    assert len(before) == incremental.SONG_FOLDERS and merge("same") == before
+    assert bag(incremental.latest_song_changes(warehouse), "change") == {("unchanged",): 400}
+    after = merge("third", record(song_id="S7", year=2020), record(song_id=None))
+    assert sum(after[name] != before[name] for name in before) == 1
+    assert bag(incremental.latest_song_changes(warehouse), "change", "s_year") == {
+        ("unchanged", 2001): 399,
+        ("updated", 2020): 1,
+    }
+    assert bag(warehouse.rejects(SONGS), "s_id") == {(None,): 1}
+
+
+def test_songs_appended_between_two_merges_are_merged_too(spark, warehouse):
+    incremental.upsert_songs(warehouse, records_of(spark, [record(), record(song_id="S2")]), "first")
+    star_load.load_songs(warehouse, records_of(spark, [record(year=2010)] * 2), LoadOptions(append=True))
+    assert warehouse.read(SONGS).count() == 4
+    incremental.upsert_songs(warehouse, records_of(spark, []), "second")
+    assert bag(warehouse.read(SONGS), "s_id", "s_year") == {("S1", 2010): 1, ("S2", 2001): 1}
+
+
 def test_only_missing_seconds_are_added_to_the_time_dimension(spark, warehouse):
     incremental.merge_time(warehouse, events_of(spark, [event(ts=1000), event(ts=2000)]), "first")
     for load_id in ("second", "second", "same-again"):
