@@ -1,18 +1,22 @@
 """The exact top companions of every item, by shared groups, without pairing up the members of a large group.
 
 Short groups, of a bounded size, are paired up directly. Long groups are counted exactly as well, but
-through two reductions:
+through three reductions:
 
 * Items that belong to exactly the same long groups form a class and are compared once, as a class. As
   ties go to the smaller item, only the first few members of a class can be anyone's top companion.
 * Two classes that share two long groups share one that is the largest of neither. So each class is
   paired only within its other groups. A giant group, which is the largest of all its members, gives no
   pairs at all. Each task keeps only the best few of the pairs that it meets, so none are stored or shuffled.
+* A pair is taken in the smallest group that it shares, so it shares at most the groups that either class has from
+  there on. A first look at a few classes gives each class a floor that its companions must reach, and pairs whose
+  bound lies below that floor never meet.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import divide_whole
 from playmart.operators.joins import join_summary
 from playmart.operators.ranking import top_per_group
 from playmart.scratch import materialize
@@ -80,21 +84,51 @@ def _classes(members: DataFrame) -> DataFrame:
 
 
 def _best_classes(classes: DataFrame, count: int, tile_size: int) -> DataFrame:
-    """For each class, the ``count`` classes that share most long groups with it, at least two.
-
-    A pair is taken in the smallest group that it shares. A group is cut into tiles of about ``tile_size``
-    classes, so that many tasks share its work.
-    """
-    rest = classes.withColumn("group", F.explode(F.slice("groups", 1, F.size("groups") - 1)))
-    tiles = rest.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tiled = join_summary(rest, tiles, ["group"])
-    everywhere = tiled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    once = tiled.select("group", F.pmod(F.xxhash64("class"), "tiles"), "class", "item", "groups").toDF(
-        "group", "tile", "other_class", "first_other", "other_groups"
-    )
+    """For each class, the ``count`` classes that share most long groups with it, at least two."""
+    places = classes.select("*", F.posexplode(F.slice("groups", 1, F.size("groups") - 1)).alias("index", "group"))
+    places = places.withColumn("bound", F.size("groups") - F.col("index"))
     common = F.array_intersect("groups", "other_groups")
-    pairs = everywhere.join(once.hint("merge"), ["group", "tile"]).where(F.get(common, 0) == F.col("group"))
+    pairs = _meetings(places, _floors(places, count, max(count, tile_size)), tile_size)
+    pairs = pairs.where(F.get(common, 0) == F.col("group"))
     pairs = pairs.select("class", "other_class", "first_other", F.size(common).alias("long_shared"))
     close = pairs.where(F.col("long_shared") >= MIN_SHARED)
     best = top_per_group(close, ["class"], [F.desc("long_shared"), "first_other"], count)
     return best.select("class", "other_class", "long_shared")
+
+
+def _floors(places: DataFrame, count: int, looks: int) -> DataFrame:
+    """How many groups each class is sure to share with ``count`` classes, by so many ``looks`` in its smallest group."""
+    widest = top_per_group(places, ["group"], [F.desc("bound"), "item"], looks)
+    seen = join_summary(places.where("index = 0"), widest.select("group", F.col("groups").alias("seen")), ["group"])
+    shared = seen.select("class", F.size(F.array_intersect("groups", "seen")).alias("floor"))
+    ranked = top_per_group(shared, ["class"], [F.desc("floor")], count)
+    return materialize(ranked.where(F.col("position") == count).select("class", "floor"))
+
+
+def _meetings(places: DataFrame, floors: DataFrame, tile_size: int) -> DataFrame:
+    """Within each group, every class beside the classes that could reach its floor, and few others.
+
+    A group's classes are lined up by falling bound and cut into tiles of about ``tile_size``, so that many tasks
+    share its work. A class visits only the first tiles, and none where its own bound is too low.
+    """
+
+    def ahead_of(level: Column) -> Column:
+        higher = F.filter("levels", lambda one: one["level"] > level)
+        return F.aggregate(higher, F.lit(0).cast("long"), lambda total, one: total + one["count"])
+
+    own, floor = _level(F.col("bound")), F.greatest("floor", F.lit(MIN_SHARED))
+    levels = places.groupBy("group", own.alias("level")).count()
+    levels = levels.groupBy("group").agg(F.collect_list(F.struct("level", "count")).alias("levels"))
+    lined_up = join_summary(places, levels, ["group"])
+    place = ahead_of(own) + F.pmod(F.xxhash64("class"), ahead_of(own - 1) - ahead_of(own))
+    hosts = lined_up.select("group", divide_whole(place, tile_size), "class", "item", "groups")
+    hosts = hosts.toDF("group", "tile", "other_class", "first_other", "other_groups")
+    visitors = join_summary(places.join(floors, "class", "left").where(F.col("bound") >= floor), levels, ["group"])
+    tiles = F.sequence(F.lit(0).cast("long"), divide_whole(ahead_of(_level(floor) - 1) - 1, tile_size))
+    visits = visitors.select("group", "class", "groups", F.explode(tiles).alias("tile"))
+    return visits.join(hosts.hint("merge"), ["group", "tile"])
+
+
+def _level(bound: Column) -> Column:
+    """Bounds on a scale that keeps their order and has under 250 steps, so that a group's counts fit in one row."""
+    return F.floor(8 * F.log2(bound))

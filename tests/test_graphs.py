@@ -7,6 +7,7 @@ from itertools import pairwise, permutations
 import pytest
 
 from playmart.mining import artists
+from playmart.operators import cooccurrence
 from playmart.operators.components import connected_components
 from playmart.operators.cooccurrence import top_companions
 from playmart.operators.spectral import cluster_items, stage_lengths
@@ -55,6 +56,19 @@ def test_companions_are_exact_however_many_groups_count_as_long(spark, short_gro
     assert bag(companions) == brute_force_companions(memberships, 3)
 
 
+def test_most_pairs_of_long_groups_are_ruled_out_by_their_bounds(spark, monkeypatch):
+    def counted(*arguments):
+        met.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    met, meetings, chance = [], cooccurrence._meetings, random.Random(1)
+    monkeypatch.setattr(cooccurrence, "_meetings", counted)
+    memberships = [(group, item) for group in range(16) for item in chance.sample(range(600), 300)]
+    companions = top_companions(frame(spark, "group item", memberships), 3, short_group=16)
+    assert bag(companions) == brute_force_companions(memberships, 3)
+    assert sum(met) < 16 * 300**2 / 4
+
+
 def brute_force_flow_rank(events, iterations):
     steps = {(e["user_id"], e["session_id"], e["ts"], e["item_in_session"], e["artist"]) for e in events}
     steps = [step for step in steps if None not in step[:3] and step[4] is not None]
