@@ -6,31 +6,26 @@ then weighed into one probability. Where the labels also mark toxic documents, t
 """
 
 import math
-import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import matrix_of, stored, with_text_fields
+from playmart.llm.frames import stored, with_text_fields
+from playmart.llm.quality_views import TOKEN_BUCKETS, View, category_tokens, content_view, metadata_view
 from playmart.llm.toxic_words import ToxicWords, learn_toxic_words
-from playmart.llm.words import FOLDED_TOKENS, Words, distinct, split_words, text_bytes, window_hashes
+from playmart.llm.words import FOLDED_TOKENS, split_words
 from playmart.scratch import discarding_scratch
 
 VIEWS = ("content", "metadata")
-_WORD_BUCKETS = 64
-_CATEGORY_BUCKETS = 32
 _FOLDS = 3
+# A token's evidence is taken as if so many more documents, of both classes in their usual shares, held it.
+_PRIOR_DOCUMENTS = 4
 _SCORES = "content_score double, metadata_score double, score double, toxic boolean"
-# Bytes are counted by kind: each ASCII sign alone; capitals, small letters, digits and all else together.
-_SIGNS = [byte for byte in range(0x20, 0x7F) if not chr(byte).isalnum()]
-_KINDS = [*([sign] for sign in _SIGNS), range(0x41, 0x5B), range(0x61, 0x7B), range(0x30, 0x3A), range(0x80, 0x100)]
-_KIND_OF_BYTE = np.array([[byte in kind for kind in _KINDS] for byte in range(256)], np.float32)
 
 
 class Linear(NamedTuple):
@@ -43,8 +38,19 @@ class Linear(NamedTuple):
         return features.astype(np.float64) @ self.weights + self.bias
 
 
+class ViewModel(NamedTuple):
+    """A logistic model of a view: a weight for each measure, and one for each token, of which it takes the mean."""
+
+    weights: np.ndarray
+    token_weights: np.ndarray
+    bias: float
+
+    def log_odds(self, view: View) -> np.ndarray:
+        return view.measures.astype(np.float64) @ self.weights + view.means(self.token_weights[view.tokens]) + self.bias
+
+
 class _Examples(NamedTuple):
-    features: np.ndarray
+    packed: pa.Array
     good: np.ndarray
 
 
@@ -52,7 +58,7 @@ class _Examples(NamedTuple):
 class QualityModel:
     """The calibrated model of each view, the model that weighs them, and the pseudo-labels each last learned from."""
 
-    views: tuple[Linear, Linear]
+    views: tuple[ViewModel, ViewModel]
     blend: Linear
     categories: tuple[str, ...]
     pseudo_labels: tuple[int, int]
@@ -69,12 +75,12 @@ class QualityModel:
 
         def scores(texts: pa.Array, categories: pa.Array) -> list:
             words = split_words(texts, FOLDED_TOKENS)
-            features = _content_view(texts, words), _metadata_view(texts, words, categories)
+            features = content_view(texts, words), metadata_view(texts, words, categories)
             odds = np.column_stack([model.log_odds(view) for model, view in zip(self.views, features)])
             good = [_probability(one) * (words.counts() > 0) for one in (*odds.T, self.blend.log_odds(odds))]
             return [*good, self.toxic_words.shares(texts) > self.toxic_words.threshold]
 
-        scored = with_text_fields(docs, scores, _SCORES, "text", _category_buckets(self.categories))
+        scored = with_text_fields(docs, scores, _SCORES, "text", category_tokens(self.categories))
         return scored.withColumn("keep", (F.col("score") >= threshold) & ~F.col("toxic"))
 
     def filter(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -95,12 +101,12 @@ def train_quality_model(
 ) -> QualityModel:
     """Co-train on ``docs`` and their ``labels`` (``doc_id``, ``quality`` 1 or 0, and optionally ``toxic`` 1 or 0).
 
-    The content view holds the shares of character kinds and hashed words, and how much the wording repeats.
-    The metadata view holds the ``categories`` columns and the page's measurements: its size, lines, words and
-    compressed size. Models are fitted on the driver, on a sample of at most ``max_labelled`` labelled documents
-    and, per view and round, at most ``per_round`` documents that the other view labels with at least
-    ``confidence``. Calibration and weighing use out-of-fold scores of true labels only. The toxic words are
-    learned from at most ``max_labelled`` labelled documents too; without that column no document is toxic.
+    The content view holds a text's words, its kinds of character and how much it repeats itself. The metadata view
+    holds the ``categories`` columns and the page's layout, and no wording. Models are fitted on the driver, on a
+    sample of at most ``max_labelled`` labelled documents and, per view and round, at most ``per_round`` documents
+    that the other view labels with at least ``confidence``. Calibration and weighing use out-of-fold scores of true
+    labels only. The toxic words are learned from at most ``max_labelled`` labelled documents too; without that
+    column no document is toxic.
 
     Null labels, labels without a document, contradictory labels of one id and blank texts are left out. With no
     usable label, or labels of one class only, every document with words gets that class, good if there is none.
@@ -108,8 +114,8 @@ def train_quality_model(
     has_toxic = "toxic" in labels.columns
     toxic_words = learn_toxic_words(docs, _agreed(labels, "toxic"), max_labelled) if has_toxic else ToxicWords()
     agreed = _agreed(labels, "quality")
-    inputs = docs.select("doc_id", "text", _category_buckets(categories).alias("buckets"))
-    viewed = with_text_fields(inputs, _packed_views, "content binary, metadata binary", "text", "buckets")
+    inputs = docs.select("doc_id", "text", category_tokens(categories).alias("tokens"))
+    viewed = with_text_fields(inputs, _packed_views, "content binary, metadata binary", "text", "tokens")
     viewed = stored(viewed.select("doc_id", *VIEWS).where("content IS NOT NULL"))
     known = stored(viewed.join(agreed.toDF("doc_id", "good"), "doc_id"))
     sample = _sample(known.withColumn("lot", F.lit(0)), {0: max_labelled}, seed=0)
@@ -117,7 +123,7 @@ def train_quality_model(
     if len(set(good)) < 2:
         return _constant_model(bool(good.all()), tuple(categories), toxic_words)
 
-    truth = [_Examples(matrix_of(sample[view], np.float16), good) for view in VIEWS]
+    truth = [_Examples(sample[view].combine_chunks(), good) for view in VIEWS]
     taught = [[] for _ in VIEWS]
     fitted = [_calibrated(examples, []) for examples in truth]
     unlabelled = viewed.join(agreed, "doc_id", "left_anti")
@@ -130,10 +136,10 @@ def train_quality_model(
         for pupil, view in enumerate(VIEWS):
             lesson = picked.filter(picked["lot"].to_numpy() // 2 != pupil)
             if len(lesson):
-                taught[pupil].append(_Examples(matrix_of(lesson[view], np.float16), lesson["lot"].to_numpy() % 2))
+                taught[pupil].append(_Examples(lesson[view].combine_chunks(), lesson["lot"].to_numpy() % 2))
         fitted = [_calibrated(examples, lessons) for examples, lessons in zip(truth, taught)]
 
-    blend = _fit([_Examples(np.column_stack([held_out for _, held_out in fitted]), good)], penalty=0.01)
+    blend = _fit(np.column_stack([held_out for _, held_out in fitted]), good, penalty=0.01)
     learned = tuple(sum(len(lesson.good) for lesson in lessons) for lessons in taught)
     return QualityModel(tuple(model for model, _ in fitted), blend, tuple(categories), learned, toxic_words)
 
@@ -146,15 +152,14 @@ def _agreed(labels: DataFrame, column: str) -> DataFrame:
 
 
 def _constant_model(good: bool, categories: tuple[str, ...], toxic_words: ToxicWords) -> QualityModel:
-    text, buckets = pa.array([""]), pa.array([[0]])
+    text, odds = pa.array([""]), 10.0 if good else -10.0
     words = split_words(text, FOLDED_TOKENS)
-    odds = 10.0 if good else -10.0
-    widths = _content_view(text, words).shape[1], _metadata_view(text, words, buckets).shape[1]
-    views = [Linear(np.zeros(width), odds) for width in widths]
+    blanks = content_view(text, words), metadata_view(text, words, pa.array([[0]]))
+    views = [ViewModel(np.zeros(blank.measures.size), np.zeros(TOKEN_BUCKETS), odds) for blank in blanks]
     return QualityModel(tuple(views), Linear(np.zeros(2), odds), categories, (0, 0), toxic_words)
 
 
-def _confident(unlabelled: DataFrame, models: list[Linear], confidence: float) -> DataFrame:
+def _confident(unlabelled: DataFrame, models: list[ViewModel], confidence: float) -> DataFrame:
     """A row for each view that is sure of a document; ``lot`` is twice the view's number plus its label.
 
     A label must stay sure when the other view's odds are added. Otherwise the weaker view would teach the
@@ -162,7 +167,7 @@ def _confident(unlabelled: DataFrame, models: list[Linear], confidence: float) -
     """
 
     def log_odds(*views: pa.Array) -> list:
-        return [model.log_odds(matrix_of(view, np.float16)) for model, view in zip(models, views)]
+        return [model.log_odds(View.unpacked(view)) for model, view in zip(models, views)]
 
     scored = with_text_fields(unlabelled, log_odds, "odds0 double, odds1 double", *VIEWS)
     sure, both = math.log(confidence / (1 - confidence)), F.col("odds0") + F.col("odds1")
@@ -183,23 +188,45 @@ def _sample(rows: DataFrame, quotas: dict[int, int], seed: int) -> pa.Table:
     return drawn.limit(sum(quotas.values())).toArrow()
 
 
-def _calibrated(truth: _Examples, lessons: list[_Examples]) -> tuple[Linear, np.ndarray]:
+def _calibrated(truth: _Examples, lessons: list[_Examples]) -> tuple[ViewModel, np.ndarray]:
     """A model with Platt's scaling folded in, and its out-of-fold log odds for the true labels."""
-    folds, held_out = np.empty(len(truth.good), int), np.zeros(len(truth.good))
-    folds[np.argsort(truth.good, kind="stable")] = np.arange(len(folds)) % _FOLDS
-    models = []
+    folds, held_out, models = _folds(truth.good), np.zeros(len(truth.good)), []
     for fold in range(min(_FOLDS, len(folds))):
-        models.append(_fit([_Examples(truth.features[folds != fold], truth.good[folds != fold]), *lessons]))
-        held_out[folds == fold] = models[-1].log_odds(truth.features[folds == fold])
-    (slope,), shift = scaling = _fit([_Examples(held_out[:, None], truth.good)], penalty=0.01)
-    weights, bias = (np.mean(part, axis=0) for part in zip(*models))
-    return Linear(weights * slope, bias * slope + shift), scaling.log_odds(held_out[:, None])
+        models.append(_fit_view([_Examples(truth.packed.filter(folds != fold), truth.good[folds != fold]), *lessons]))
+        held_out[folds == fold] = models[-1].log_odds(View.unpacked(truth.packed.filter(folds == fold)))
+    (slope,), shift = scaling = _fit(held_out[:, None], truth.good, penalty=0.01)
+    weights, token_weights, bias = (slope * np.mean(part, axis=0) for part in zip(*models))
+    return ViewModel(weights, token_weights, bias + shift), scaling.log_odds(held_out[:, None])
+
+
+def _folds(good: np.ndarray) -> np.ndarray:
+    """A fold for each example, such that all folds hold the classes in the same shares."""
+    folds = np.empty(len(good), int)
+    folds[np.argsort(good, kind="stable")] = np.arange(len(good)) % _FOLDS
+    return folds
 
 
-def _fit(lots: list[_Examples], penalty: float = 1.0) -> Linear:
+def _fit_view(lots: list[_Examples]) -> ViewModel:
+    """Weigh the measures and, as one more feature, the mean naive Bayes evidence of a document's tokens.
+
+    An example's own tokens would give its label away, so its evidence is counted in the other folds.
+    """
+    view = View.unpacked(pa.concat_arrays([lot.packed for lot in lots]))
+    good = np.concatenate([lot.good for lot in lots])
+    owners, shares = view.owners(), np.array([[(good == 0).sum() + 1], [good.sum() + 1]]) / (len(good) + 2)
+    folds, counts = _folds(good)[owners], np.zeros((_FOLDS, 2, TOKEN_BUCKETS))
+    np.add.at(counts, (folds, good.astype(int)[owners], view.tokens), 1)
+
+    def evidence(holders: np.ndarray) -> np.ndarray:
+        return np.diff(np.log(holders / shares + _PRIOR_DOCUMENTS), axis=-2)[..., 0, :]
+
+    unseen = view.means(evidence(counts.sum(axis=0) - counts)[folds, view.tokens])
+    weights, bias = _fit(np.column_stack([view.measures, unseen]), good)
+    return ViewModel(weights[:-1], weights[-1] * evidence(counts.sum(axis=0)), bias)
+
+
+def _fit(features: np.ndarray, good: np.ndarray, penalty: float = 1.0) -> Linear:
     """Ridge logistic regression by Newton's method, with Platt's softened targets."""
-    features, good = (np.concatenate(part) for part in zip(*lots))
-    features = features.astype(np.float64)
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
     design = np.column_stack([(features - centre) / spread, np.ones(len(good))])
     target = np.where(good > 0, (good.sum() + 1) / (good.sum() + 2), 1 / (len(good) - good.sum() + 2))
@@ -220,45 +247,7 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _category_buckets(categories: Sequence[str]) -> Column:
-    buckets = [F.pmod(F.xxhash64(F.lit(name), name), F.lit(_CATEGORY_BUCKETS)) for name in categories]
-    return F.array(*buckets).cast("array<int>")
-
-
 def _packed_views(texts: pa.Array, categories: pa.Array) -> list:
     words = split_words(texts, FOLDED_TOKENS)
-    views = _content_view(texts, words), _metadata_view(texts, words, categories)
-    return [[row.tobytes() if count else None for row, count in zip(view, words.counts())] for view in views]
-
-
-def _content_view(texts: pa.Array, words: Words) -> np.ndarray:
-    data, offsets = text_bytes(texts)
-    kinds = np.array([np.bincount(data[a:b], minlength=256) for a, b in zip(offsets, offsets[1:])], np.float32)
-    kinds = kinds @ _KIND_OF_BYTE / np.maximum(np.diff(offsets), 1)[:, None]
-    hashes, counts = words.hashes(), np.maximum(words.counts(), 1)
-    owners = np.repeat(np.arange(len(texts)), words.counts())
-    cells = owners * _WORD_BUCKETS + (hashes % np.uint64(_WORD_BUCKETS)).astype(np.int64)
-    shares = np.bincount(cells, minlength=len(texts) * _WORD_BUCKETS).reshape(len(texts), -1) / counts[:, None]
-    repetition = []
-    for length in (1, 3):
-        starts = words.window_starts(length)
-        runs = window_hashes(hashes, length)[starts]
-        keys = owners[starts].astype(np.uint64) << np.uint64(40) | runs >> np.uint64(24)
-        different = np.bincount((distinct(keys) >> np.uint64(40)).astype(np.int64), minlength=len(texts))
-        repetition.append((np.bincount(owners[starts], minlength=len(texts)) - different) / counts)
-    stutters = np.bincount(owners[1:][(np.diff(hashes) == 0) & (np.diff(owners) == 0)], minlength=len(texts)) / counts
-    # Roots even out the spread of rare and common shares; the factor puts both on the scale of the other features.
-    repetition = np.column_stack([*repetition, stutters])
-    return np.column_stack([4 * np.sqrt(kinds), np.sqrt(shares), repetition, np.sqrt(repetition)]).astype(np.float16)
-
-
-def _metadata_view(texts: pa.Array, words: Words, categories: pa.Array) -> np.ndarray:
-    data, offsets = text_bytes(texts)
-    size, counts = np.diff(offsets) + 1, words.counts() + 1
-    lines = pc.count_substring(texts.fill_null(""), "\n").to_numpy() + 1
-    packed = np.array([len(zlib.compress(data[a:b], 1)) for a, b in zip(offsets, offsets[1:])])
-    measures = np.log(np.column_stack([size, size / counts, counts / lines, packed / size]))
-    first, second = np.triu_indices(measures.shape[1])
-    buckets = np.zeros((len(texts), _CATEGORY_BUCKETS))
-    buckets[np.repeat(np.arange(len(texts)), pc.list_value_length(categories)), categories.flatten().to_numpy()] = 0.1
-    return np.column_stack([measures, measures[:, first] * measures[:, second], buckets]).astype(np.float16)
+    views = content_view(texts, words), metadata_view(texts, words, categories)
+    return [[row if count else None for row, count in zip(view.packed(), words.counts())] for view in views]

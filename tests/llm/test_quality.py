@@ -1,5 +1,9 @@
 """The co-trained classifier, judged on labels that it has not seen."""
 
+import random
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import plans
@@ -27,6 +31,57 @@ def test_few_labels_and_pseudo_labels_give_calibrated_scores_on_held_out_documen
     assert error_rate < 0.005 and both < 0.005 and max(content, metadata) < 0.06
 
 
+def topical_page(doc_id, topic, source):
+    """A made-up page whose wording tells only its topic. Odd topics are the good ones."""
+    words = random.Random(doc_id).choices(prose(topic, 30, 10**9).split(), k=25)
+    return doc_id, " ".join(word[-5:] for word in words), source, "en"
+
+
+def plain_cotraining(pages, known, rounds):
+    """Two naive Bayes models, of the words and of the source, that hand each other all the labels they are sure of."""
+
+    def log_odds(view, labels):
+        holders = [view[[key for key, label in labels.items() if label == side]] for side in (0, 1)]
+        bad, good = (np.log((rows.sum(axis=0) + 1) / (len(rows) + 2)) for rows in holders)
+        return view @ (good - bad)
+
+    views = []
+    for bags in ([set(text.split()) for _, text, *_ in pages], [{source} for _, _, source, _ in pages]):
+        tokens = list(set().union(*bags))
+        views.append(np.array([[token in bag for token in tokens] for bag in bags], float))
+    odds = [log_odds(view, known) for view in views]
+    for _ in range(rounds):
+        lessons = [{key: one[key] > 0 for key in np.flatnonzero(abs(one) > np.log(19))} for one in odds]
+        odds = [log_odds(view, lesson | known) for view, lesson in zip(views, lessons[::-1])]
+    return sum(odds) > 0
+
+
+def test_the_sources_teach_the_wording_of_unlabelled_topics_as_in_plain_cotraining(spark):
+    def decisions(rounds):
+        scored = by_id(train_quality_model(docs, labelled(spark, list(known.items())), rounds=rounds).score(docs))
+        return np.array([scored[key].keep for key in range(len(pages))])
+
+    # Labels cover two topics of twenty, and the last pages come from a source that tells nothing.
+    pages = [topical_page(key, key % (2 if key < 120 else 20), f"site{key % 4}") for key in range(1000)]
+    pages += [topical_page(key, 2 + key % 18, None) for key in range(1000, 1200)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string, lang string")
+    known, good = {key: key % 2 for key in range(120)}, np.arange(len(pages)) % 2 == 1
+    together = decisions(rounds=2)
+    assert (together == good)[1000:].mean() > 0.98 and (decisions(rounds=0) == good)[1000:].mean() < 0.8
+    assert (together == plain_cotraining(pages, known, 2)).mean() > 0.99
+
+
+def test_each_view_is_blind_to_the_other(spark, data_root):
+    docs, labels = (plans.read_table(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
+    model = train_quality_model(docs, labels.drop("toxic"), rounds=0)
+    reworded = docs.withColumn("text", F.regexp_replace("text", "[!-~]", "x"))
+    moved = docs.withColumns({"source": F.lit("elsewhere"), "lang": F.lit("other")})
+    scores = [model.score(rows).select("doc_id", "content_score", "metadata_score") for rows in (docs, reworded, moved)]
+    before, reworded, moved = (np.array(sorted(rows.collect())).T for rows in scores)
+    assert reworded[2] == pytest.approx(before[2]) and reworded[1] != pytest.approx(before[1])
+    assert moved[1] == pytest.approx(before[1]) and moved[2] != pytest.approx(before[2])
+
+
 def test_held_out_toxic_documents_are_rejected_and_clean_ones_kept(spark, data_root):
     docs, labels = (plans.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     model = train_quality_model(docs, labels.where("doc_id % 4 > 0"))
