@@ -3,7 +3,8 @@
 A pattern is matched against whole words of the normalised text: lower case, with one space wherever the original
 has white space or punctuation, so "Apache-2.0" reads "apache 2 0". Each line gives a label, keywords and a
 pattern. The pattern is tried only on a text that has, from every group of keywords joined by "+", one of the
-words joined by ",". Within a section, earlier rules win ties.
+words joined by ",". Within a section, earlier rules win ties. If a pattern ends in a group named "own", what
+comes before that group must be there but is no part of the detection.
 """
 
 from typing import NamedTuple
@@ -18,7 +19,11 @@ class Rule(NamedTuple):
 
 
 # Shorthands, for keywords and for patterns.
-_KEYWORD_SHORTHANDS = {"LIC": "license,licence,licensed,licenced", "CC": "cc,creative"}
+_KEYWORD_SHORTHANDS = {
+    "LIC": "license,licence,licensed,licenced",
+    "CC": "cc,creative",
+    "©YEAR": ",".join(f"©{year}" for year in range(1900, 2100)),
+}
 _PATTERN_SHORTHANDS = {
     "LIC": "licen[cs]e",
     "VER": "(?:version |v ?)?",
@@ -38,6 +43,7 @@ gpl-2.0         spdx                spdx LIC identifier gpl 2 0(?: only| or late
 gpl-3.0         spdx                spdx LIC identifier gpl 3 0(?: only| or later)?
 apache-2.0      spdx                spdx LIC identifier apache 2 0
 mit             spdx                spdx LIC identifier mit
+mit-0           spdx                spdx LIC identifier mit 0
 bsd-2-clause    spdx                spdx LIC identifier bsd 2 clause
 bsd-3-clause    spdx                spdx LIC identifier bsd 3 clause
 mpl-2.0         spdx                spdx LIC identifier mpl 2 0
@@ -276,8 +282,8 @@ no-training     mining+reserved     (?:rights for )?text and data mining(?: [a-z
 
 # A bare notice, which counts only where nothing more specific covers it.
 _NOTICES = """
-copyright       copyright           copyright (?:c |© )?YEAR
-copyright       ©                   © YEAR
+copyright       copyright           copyright (?:c |© ?)?YEAR
+copyright       ©,©YEAR             © ?YEAR
 copyright       crown+copyright     crown copyright
 copyright       urheberrechtlich    urheberrechtlich geschützt
 copyright       auteur+droit        protégée?s? par le droit d auteur
@@ -301,8 +307,17 @@ def _expanded(text: str, shorthands: dict[str, str]) -> str:
     return text
 
 
+def _with_later_operands(rules: list[Rule]) -> list[Rule]:
+    """``rules``, and for each SPDX identifier one that finds it further on in an expression, as in "MIT OR ISC"."""
+    tag = _expanded("spdx LIC identifier ", _PATTERN_SHORTHANDS)
+    names = {rule: rule.pattern.removeprefix(tag) for rule in rules if rule.pattern.startswith(tag)}
+    exception = "(?: with [a-z]+ (?:exception|syscall note)(?: [0-9] [0-9])?)?"
+    earlier = f"{tag}(?:(?:{'|'.join(names.values())}){exception} (?:or|and) )+"
+    return rules + [rule._replace(pattern=f"{earlier}(?P<own>{name})") for rule, name in names.items()]
+
+
 RULES = (
-    *parse_rules(_IDENTIFIERS, priority=60, confidence=0.99),
+    *_with_later_operands(parse_rules(_IDENTIFIERS, priority=60, confidence=0.99)),
     *parse_rules(_VARIANTS, priority=50, confidence=0.95),
     *parse_rules(_CLAUSES, priority=40, confidence=0.9),
     *parse_rules(_NAMES, priority=30, confidence=0.85),

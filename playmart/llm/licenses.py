@@ -103,12 +103,16 @@ class _Gate:
         normalised = b" " + words.phrase(first, stop - first) + b" "
         spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == ord(" "))
         return [
-            Detection(*np.searchsorted(spaces, [match.start(), match.end(1)]).tolist(), self.rules[number])
+            Detection(*np.searchsorted(spaces, _spaces_around(match)).tolist(), self.rules[number])
             for number in numbers
             for match in self.patterns[number].finditer(normalised)
         ]
 
 
+def _spaces_around(match: re.Match) -> list[int]:
+    return [match.start(match.re.groupindex.get("own", 1)) - 1, match.end(1)]
+
+
 def _scan(base: _Gate, rules: _Gate, texts: pa.Array) -> list:
     words = split_words(texts, FOLDED_ALPHANUMERICS)
     hashes = words.hashes()

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from playmart.llm import plans
 from playmart.llm.license_rules import RULES, Rule
 from playmart.llm.licenses import BASE_PHRASES, Detection, resolve_overlaps, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, sample_texts, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, sample_rows, sample_texts, with_clashes
 
 NOTICES = {
     "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
@@ -18,6 +18,11 @@ NOTICES = {
     "the GNU Lesser General Public License, version 2.1": ["lgpl"],
     "under the GNU General Public License, version 3.": ["gpl-3.0"],
     "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["mit", "apache-2.0"],
+    "SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR MIT-0 AND ISC": ["gpl-2.0", "mit-0", "isc"],
+    "SPDX-License-Identifier: MIT-0. Written at home and ISC": ["mit-0"],
+    "Copyright ©2021": ["copyright"],
+    "©1999 Nobody": ["copyright"],
     "Released under the MIT License.": ["mit"],
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
     "Copyright © 2021 Nobody. Tous droits réservés.": ["copyright", "reserved"],
@@ -43,6 +48,27 @@ def test_no_keyword_gate_hides_a_match(part, data):
         assert all(group & words for group in rule.keywords), rule
 
 
+def plain_detections(text):
+    """Try every rule at every word, without keywords, and hold each match against all that were accepted."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+    line, matches, accepted = f" {' '.join(words)} ", [], []
+    for rule in RULES:
+        for match in re.finditer(f" (?=(?P<all>{rule.pattern}) )", line):
+            stop = len(line[: match.end("all")].split())
+            matches.append((rule, stop - len(match.groupdict().get("own", match["all"]).split(" ")), stop))
+    for rule, start, stop in sorted(matches, key=lambda one: (-one[0].priority, one[1] - one[2])):
+        beaten = [a < stop and start < b for other, a, b in accepted if other.priority > rule.priority]
+        if not any(beaten) and not any(a <= start and stop <= b for _, a, b in accepted):
+            accepted.append((rule, start, stop))
+    return sorted((rule.label, start, stop) for rule, start, stop in accepted)
+
+
+def test_the_gated_rules_find_what_all_rules_tried_everywhere_find(spark, data_root):
+    texts = [row["text"] for row in sample_rows(data_root, "documents", "sf0.001")] + [*NOTICES, " ".join(NOTICES)]
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert [sorted(found[key].detections) for key in range(len(texts))] == list(map(plain_detections, texts))
+
+
 def test_priority_and_containment_settle_overlaps():
     def detection(label, start, stop, priority):
         return Detection(start, stop, Rule(label, (), "", priority, 0.5))
