@@ -1,5 +1,7 @@
 """Find benchmark passages in documents by Wu-Manber search (Wu and Manber, TR 94-17, 1994), with words as symbols."""
 
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
@@ -10,27 +12,28 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import attach, lists_of, stored, with_text_fields
+from playmart.llm.frames import attach, lists_of, slices, stored, with_text_fields
 from playmart.llm.words import FOLDED_ALPHANUMERICS, Words, combine, covered, split_words, window_hashes
 
 _FOUND = "n_words long, hit_words array<int>, item_ids array<string>"
 # The text is cut into lanes of this many words, whose cursors all advance in one array operation.
 _LANE_WORDS = 64
+# A shift table has at least so many one-byte slots for each block, and never fewer than this in all.
+_SLOTS_PER_BLOCK, _LEAST_SLOTS = 4, 1 << 18
+# An entry is a window's bucket key in the high half of 64 bits, and its place in the benchmark in the low half.
+_PLACE = np.uint64((1 << 32) - 1)
 
 
 class _Patterns(NamedTuple):
-    """The search tables for the benchmark windows of one length, with the windows in order of ``keys``."""
+    """The shift table and the sorted entries of the benchmark windows of one length."""
 
     length: int
-    block: int
     shifts: np.ndarray
-    keys: np.ndarray
-    firsts: np.ndarray
-    items: np.ndarray
+    entries: np.ndarray
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, batch_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, batch_bytes: int = 48 << 20
 ) -> DataFrame:
     """Add to each document what it shares with the ``benchmark`` items (``item_id``, ``text``).
 
@@ -39,13 +42,16 @@ def find_contamination(
     ``n_words``, ``hit_words`` (positions from 0 of the words inside any occurrence), ``item_ids`` (the items
     that occur, as sorted strings) and ``contaminated``.
 
-    The search tables are broadcast, so the benchmark is dealt into batches of about ``batch_bytes`` of text.
-    The first batch is searched without any shuffle, and each further one costs another scan of the documents.
+    The search tables are broadcast, so the benchmark is dealt into batches of about ``batch_bytes`` of text. Each
+    Python worker holds one batch, which for prose takes three to four times its size. The first batch is searched
+    in one scan without any shuffle, and each further one costs another scan of the documents.
 
     A null or empty text, of a document or an item, has no words. Repeated items count once, a null item id is
     the empty string, and each document row is judged by its own whole text, whatever its id. An empty table
     stays empty, an empty benchmark contaminates nothing, and columns named like the new ones are replaced.
     """
+    if window < 1 or not 0 < batch_bytes <= 1 << 30:
+        raise ValueError("window must be at least 1, and batch_bytes from 1 byte to 1 GiB")
     items = benchmark.where(F.length("text") > 0)
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
     batches = max(1, ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / batch_bytes))
@@ -74,59 +80,79 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def _build_tables(items: pa.Table, window: int) -> tuple:
-    """The item ids, their words and one set of tables per window length, as plain tuples."""
-    words = split_words(items["text"].combine_chunks(), FOLDED_ALPHANUMERICS)
-    hashes, counts = words.hashes(), words.counts()
-    firsts = {int(length): words.bounds[:-1][counts == length] for length in set(counts) if 0 < length < window}
-    firsts[window] = words.window_starts(window)
-    tables = [tuple(_patterns(words, hashes, starts, length)) for length, starts in firsts.items() if len(starts)]
-    return items["item_id"].to_pylist(), tuple(words), tables
-
-
-def _patterns(words: Words, hashes: np.ndarray, firsts: np.ndarray, length: int) -> _Patterns:
-    block = min(3, (length + 1) // 2)
-    blocks, last = window_hashes(hashes, block), length - block
+    """The item ids, their words with one space after each, where each item begins, and the tables of each length.
+
+    Items are taken a slice at a time, so building needs little more memory than its result.
+    """
+    spelled, item_places, parts = bytearray(), [np.zeros(0, np.int64)], defaultdict(list)
+    for (texts,) in slices([items["text"].combine_chunks()]):
+        words = split_words(texts, FOLDED_ALPHANUMERICS)
+        hashes, counts = words.hashes(), words.counts()
+        places = len(spelled) + np.append(0, np.cumsum(words.ends - words.starts + 1))
+        spelled += b" ".join([*words.data.split(), b""])
+        item_places.append(places[words.bounds[:-1]])
+        firsts = {int(length): words.bounds[:-1][counts == length] for length in set(counts) if 0 < length < window}
+        for length, starts in (firsts | {window: words.window_starts(window)}).items():
+            if len(starts):
+                parts[length].append(_windows(words, hashes, places, starts, length))
+    tables = [tuple(_patterns(length, *zip(*found))) for length, found in parts.items()]
+    return items["item_id"].to_pylist(), spelled, np.concatenate(item_places), tables
+
+
+def _block_words(length: int) -> int:
+    return min(3, (length + 1) // 2)
+
+
+def _windows(words: Words, hashes: np.ndarray, places: np.ndarray, firsts: np.ndarray, length: int) -> tuple:
+    """The entries of the windows at ``firsts``, the hashes of their blocks, and how far each is from a window's end."""
+    blocks, last = window_hashes(hashes, _block_words(length)), length - _block_words(length)
     # A window that an item repeats is kept once.
     owners = words.owners(firsts).astype(np.uint64)
     firsts = firsts[np.unique(combine(window_hashes(hashes, length)[firsts], owners), return_index=True)[1]]
-
-    # How far a cursor may jump from a block: to where some window could end, else past the block.
-    shifts = np.full(1 << (16 * len(hashes)).bit_length(), last + 1, np.min_scalar_type(length))
+    distances = np.full(len(blocks), last + 1, np.min_scalar_type(length))
     for offset in range(last + 1):
-        shifts[blocks[firsts + offset] & np.uint64(len(shifts) - 1)] = last - offset
-
+        distances[firsts + offset] = last - offset
     # Windows that end in the same block form a bucket, which their first block divides further.
-    keys = combine(blocks[firsts + last], blocks[firsts])
-    order = np.argsort(keys)
-    return _Patterns(length, block, shifts, keys[order], firsts[order], words.owners(firsts[order]))
+    entries = combine(blocks[firsts + last], blocks[firsts]) & ~_PLACE | places[firsts].astype(np.uint64)
+    return entries, blocks[distances <= last].astype(np.uint32), distances[distances <= last]
+
+
+def _patterns(length: int, entries: tuple, blocks: tuple, distances: tuple) -> _Patterns:
+    """How far a cursor may jump from a block: to where some window could end, else past the block."""
+    slots = max(_LEAST_SLOTS, 1 << (_SLOTS_PER_BLOCK * sum(map(len, blocks))).bit_length())
+    shifts = np.full(slots, length - _block_words(length) + 1, distances[0].dtype)
+    for hashes, jumps in zip(blocks, distances):
+        np.minimum.at(shifts, hashes & np.uint32(slots - 1), jumps)
+    ordered = np.concatenate(entries)
+    ordered.sort()
+    return _Patterns(length, shifts, ordered)
 
 
 def _search(tables: Broadcast, texts: pa.Array) -> list:
-    item_ids, item_words, all_patterns = tables.value
-    item_words, words = Words(*item_words), split_words(texts, FOLDED_ALPHANUMERICS)
+    item_ids, spelled, item_places, all_patterns = tables.value
+    words = split_words(texts, FOLDED_ALPHANUMERICS)
     hashes = words.hashes()
     starts, lengths, items = [], [], [set() for _ in range(len(texts))]
     for patterns in map(_Patterns._make, all_patterns):
         for text, first, bucket in _candidates(words, hashes, patterns):
-            phrase = words.phrase(first, patterns.length)
-            equal = [entry for entry in bucket if item_words.phrase(patterns.firsts[entry], patterns.length) == phrase]
-            if equal:
+            phrase, places = words.phrase(first, patterns.length) + b" ", patterns.entries[bucket] & _PLACE
+            if equal := [place for place in places.tolist() if spelled.startswith(phrase, place)]:
                 starts.append(first)
                 lengths.append(patterns.length)
-                items[text].update(item_ids[item] for item in patterns.items[equal])
+                items[text].update(item_ids[item - 1] for item in item_places.searchsorted(equal, "right"))
     hit = np.flatnonzero(covered(np.array(starts, np.int64), np.array(lengths, np.int64), len(hashes)))
     hit_words = lists_of(hit - words.bounds[words.owners(hit)], np.searchsorted(hit, words.bounds))
     return [words.counts(), hit_words, [sorted(found) for found in items]]
 
 
-def _candidates(words: Words, hashes: np.ndarray, patterns: _Patterns) -> list[tuple[int, int, range]]:
-    """Each position at which a window may begin, with its text and the bucket of windows to compare."""
+def _candidates(words: Words, hashes: np.ndarray, patterns: _Patterns) -> Iterable[tuple[int, int, slice]]:
+    """Each position at which a window may begin, with its text and the bucket of entries to compare."""
+    block = _block_words(patterns.length)
 
     def blocks_at(positions: np.ndarray) -> np.ndarray:
-        runs = hashes[positions + np.arange(patterns.block)[:, None]]
-        return window_hashes(runs, patterns.block)[0]
+        return window_hashes(hashes[positions + np.arange(block)[:, None]], block)[0]
 
-    last = patterns.length - patterns.block
+    last = patterns.length - block
     cursors = np.arange(0, len(hashes) - patterns.length + 1, _LANE_WORDS)
     limits = np.minimum(cursors + _LANE_WORDS, len(hashes) - patterns.length + 1)
     stops = [cursors[:0]]
@@ -138,6 +164,6 @@ def _candidates(words: Words, hashes: np.ndarray, patterns: _Patterns) -> list[t
 
     firsts = np.concatenate(stops)
     keys, texts = combine(blocks_at(firsts + last), blocks_at(firsts)), words.owners(firsts)
-    low, high = np.searchsorted(patterns.keys, keys), np.searchsorted(patterns.keys, keys, "right")
+    low, high = patterns.entries.searchsorted(keys & ~_PLACE), patterns.entries.searchsorted(keys | _PLACE, "right")
     possible = (low < high) & (firsts + patterns.length <= words.bounds[texts + 1])
-    return list(zip(texts[possible], firsts[possible], map(range, low[possible], high[possible])))
+    return zip(texts[possible], firsts[possible], map(slice, low[possible], high[possible]))

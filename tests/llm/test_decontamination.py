@@ -55,6 +55,27 @@ def test_a_window_never_spans_two_documents_and_only_contaminated_ones_go(spark)
     assert (kept.columns, set(by_id(kept))) == (docs.columns, {0, 1, 3})
 
 
+def test_a_benchmark_of_forty_megabytes_costs_one_scan_and_no_shuffle(spark):
+    def words_of(item):
+        return [sha256(f"{item}-{number}".encode()).hexdigest()[:9] for number in range(1000)]
+
+    text = "array_join(transform(sequence(0, 999), n -> left(sha2(concat(id, '-', n), 256), 9)), ' ') AS text"
+    items = spark.range(4000).selectExpr("id AS item_id", text)
+    passages = [words_of(0)[:10], ["clean", *words_of(3999)[-11:]], words_of(7)[-5:] + words_of(8)[:9]]
+    docs = spark.createDataFrame(enumerate(map(" ".join, passages)), "doc_id long, text string")
+    found = find_contamination(docs, items)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert [(row.hit_words, row.item_ids) for row in found.collect()] == [
+        ([*range(10)], ["0"]), ([*range(1, 12)], ["3999"]), ([], [])
+    ]
+
+
+def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
+    docs = documents(spark, [f"{prose(1, 300_000)} {prose(2, 10)}"])
+    assert find_contamination(docs, benchmark(spark, [(1, prose(2, 10))])).first().hit_words[0] == 300_000
+
+
 def test_empty_tables(spark):
     assert not find_contamination(documents(spark, ["a"]), benchmark(spark, [])).first().contaminated
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
