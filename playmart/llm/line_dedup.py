@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.frames import attach, flat_map_texts, growing, stored, with_document_text, with_text_fields
+from playmart.operators.bloom import may_match
 from playmart.scratch import discarding_scratch
 
 _MODULUS = (1 << 61) - 1
@@ -49,7 +50,8 @@ def _copies(docs: DataFrame, window: int, reach: int) -> DataFrame:
     spans = F.collect_set(F.struct("first", "stop")).alias("spans")
     suspects = stored(chunks.join(growing(repeated), "hash").groupBy(*_TEXT_KEY).agg(spans))
 
-    lines = texts.join(growing(suspects), _TEXT_KEY).withColumn("lines", F.split("text", "\n"))
+    suspected = may_match(texts, suspects, ["version"]).join(growing(suspects), _TEXT_KEY)
+    lines = suspected.withColumn("lines", F.split("text", "\n"))
     passage = F.array_join(F.slice("lines", F.col("first") + 1, F.col("stop") - F.col("first")), "\n")
     passages = stored(
         lines.select(*_TEXT_KEY, "lines", F.inline("spans")).select(*_TEXT_KEY, "first", "stop", passage.alias("bytes"))
