@@ -64,6 +64,16 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     ]
 
 
+def shingle_holders(length: int, texts: pa.Array, nodes: pa.Array) -> list:
+    """Each different shingle of the texts, with the least and the greatest of the ``nodes`` that hold it."""
+    sets = shingle_sets(texts, length)
+    shingles = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+    order = np.argsort(shingles)
+    holders = np.repeat(nodes.to_numpy(), [len(one) for one in sets])[order]
+    different, firsts = np.unique(shingles[order], return_index=True)
+    return [different, np.minimum.reduceat(holders, firsts), np.maximum.reduceat(holders, firsts)]
+
+
 def sketch(length: int, rows_per_band: int, texts: pa.Array) -> list:
     """For each text: the size of its set, a 128-bit digest of the set, the packed signature and the band keys."""
     sets = shingle_sets(texts, length)

@@ -6,6 +6,9 @@ Documents with equal shingle sets become one node. Nodes that share a band are c
    size with work in proportion to it.
 2. A bucket that still holds several components is cut into tiles, in which the nodes outside its largest
    component meet all the others. So every candidate pair is either compared or already connected.
+
+Pages of one template fill large buckets without being alike enough to link. Before such a crowd is tiled, the
+shingles that only one of its nodes holds are counted. They prove which nodes cannot link, and those need not meet.
 """
 
 from functools import partial
@@ -15,13 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm import minhash
-from playmart.llm.frames import attach, growing, stored, unused_name, with_text_fields
+from playmart.llm.frames import attach, flat_map_texts, growing, stored, unused_name, with_text_fields
 from playmart.operators.components import connected_components
 from playmart.operators.joins import join_summary
 from playmart.scratch import discard, discarding_scratch
 
 # A node weighs one, and one more for each so many shingles; that keeps a tile's texts within a task's memory.
 _SHINGLES_PER_WEIGHT = 2000
+# Counting a region's shingles costs about as much as sending each of its texts to so many tiles.
+_CROWDED_BLOCKS = 2
 
 
 def near_duplicate_groups(
@@ -94,13 +99,13 @@ class _Linker:
         self.cutoff = minhash.least_estimate(percent / 100)
         weight = (1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).cast("float").alias("weight")
         central = members.groupBy("node").agg(F.sum("size").alias("centrality"))
-        self.nodes = stored(nodes.select("node", "signature", weight).join(central, "node"))
-        signatures = growing(self.nodes.select("node", "signature"))
+        self.nodes = stored(nodes.select("node", "signature", "n_shingles", weight).join(central, "node"))
+        signatures = growing(self.nodes.select("node", "signature", "n_shingles"))
         self.texts = stored(texts.toDF("node", "text").join(signatures, "node"))
 
     def groups(self) -> DataFrame:
         """The smallest node of its component, as ``group``, for each ``node`` that has a link."""
-        members = stored(self.members.join(self.nodes.drop("signature"), "node"))
+        members = stored(self.members.join(self.nodes.drop("signature", "n_shingles"), "node"))
         centres = members.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
         others = stored(members.join(stored(centres), "key").where("node != centre"))
         groups = _components(self._links(self._around_centres(others)))
@@ -137,18 +142,51 @@ class _Linker:
         region = F.when(F.col("leader").isNull(), F.col("key")).otherwise(F.xxhash64("leader")).alias("region")
         inside = F.col("group").eqNullSafe(F.col("leader")).alias("inside")
         members = stored(members.join(mixed, "key").select(region, inside, "node", "group", "weight").distinct())
+        members = self._thinned(members)
 
-        # The leader's nodes fill the last blocks of a region, which need not meet each other.
+        # The nodes inside fill the last blocks of a region, which need not meet each other.
         sizes = [self._blocks(F.sum(F.when(F.col("inside") == side, F.col("weight")))) for side in (False, True)]
         regions = stored(members.groupBy("region").agg(*sizes).toDF("region", "open", "closed").fillna(0))
         spread, inside = F.xxhash64("node", "region"), F.col("inside")
         block = F.when(inside, F.col("open") + F.pmod(spread, "closed")).otherwise(F.pmod(spread, "open"))
         partners = F.when(inside, F.col("open")).otherwise(F.col("open") + F.col("closed"))
-        placed = members.join(regions, "region").withColumn("block", block)
+        placed = members.join(regions.where("open > 0"), "region").withColumn("block", block)
         placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         tile = F.xxhash64("region", F.least("block", "partner"), F.greatest("block", "partner"))
         return placed.select(tile.alias("tile"), "node", "group")
 
+    def _thinned(self, members: DataFrame) -> DataFrame:
+        """``members`` without the crowded nodes that can link with none, and with as many as possible ``inside``.
+
+        At a threshold t, a link takes the share t of the shingles of either node, and 2t / (1 + t) of those of the
+        smaller. So a node that shares less than the first with the whole crowd has no link in it, and two that
+        share less than the second, the distant ones, have none with each other. Where the distant nodes outweigh
+        the leader's, they take their place as the ones that need not meet.
+        """
+        outside = members.where("NOT inside").groupBy("region").agg(F.sum("weight").alias("weight"))
+        crowded = stored(outside.where(F.col("weight") > _CROWDED_BLOCKS * self.tile_weight).select("region"))
+        if crowded.isEmpty():
+            return members
+        crowd = members.join(crowded, "region", "left_semi")
+        shared, size = F.col("n_shingles") - F.col("n_own"), F.col("n_shingles")
+        hopeless, distant = 100 * shared < self.percent * size, (100 + self.percent) * shared < 2 * self.percent * size
+        bounds = self._own_shingles(crowd).select("node", hopeless.alias("hopeless"), distant.alias("distant"))
+        crowd = stored(crowd.join(growing(stored(bounds)), "node", "left").fillna(False).where("NOT hopeless"))
+        lead = F.sum(F.col("weight") * (F.col("distant").cast("int") - F.col("inside").cast("int")))
+        crowd = join_summary(crowd, crowd.groupBy("region").agg((lead > 0).alias("mostly_distant")), ["region"])
+        crowd = crowd.withColumn("inside", F.when(F.col("mostly_distant"), F.col("distant")).otherwise(F.col("inside")))
+        return stored(members.join(crowded, "region", "left_anti").unionByName(crowd.select(*members.columns)))
+
+    def _own_shingles(self, crowd: DataFrame) -> DataFrame:
+        """For nodes of the ``crowd``, how many of their shingles no other holds. Ids of several rows are left out."""
+        texts = self.texts.join(growing(stored(crowd.select("node").distinct())), "node")
+        held = partial(minhash.shingle_holders, self.shingle_words)
+        holders = flat_map_texts(texts.select("text", "node"), held, "shingle long, least long, greatest long")
+        holders = holders.groupBy("shingle").agg(F.min("least").alias("node"), F.max("greatest").alias("greatest"))
+        own = holders.where("node = greatest").groupBy("node").agg(F.count("*").alias("n_own"))
+        sizes = texts.groupBy("node").agg(F.count("*").alias("rows"), F.max("n_shingles").alias("n_shingles"))
+        return own.join(growing(sizes.where("rows = 1")), "node")
+
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.tile_weight)
 
@@ -158,7 +196,8 @@ class _Linker:
         def link(tile: pa.Table) -> pa.Table:
             return minhash.link_tile(*settings, tile)
 
-        return stored(stored(tiles).join(self.texts, "node").groupBy("tile").applyInArrow(link, "a long, b long"))
+        filled = stored(tiles).join(self.texts.drop("n_shingles"), "node")
+        return stored(filled.groupBy("tile").applyInArrow(link, "a long, b long"))
 
 
 def _components(links: DataFrame) -> DataFrame:

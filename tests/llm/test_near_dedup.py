@@ -4,9 +4,10 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm import minhash, plans
+from playmart.llm import minhash, near_dedup, plans
 from playmart.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_texts, with_clashes
 
@@ -53,6 +54,22 @@ def test_chains_and_crowds_near_the_threshold_are_grouped_exactly_over_many_tile
     assert results(near_duplicate_groups(docs, 3, 85, tile_weight=8)) == expected
 
 
+@pytest.mark.parametrize("own_words", [20, 10])
+def test_pages_of_one_template_are_not_tiled_with_each_other_and_keep_their_links(spark, monkeypatch, own_words):
+    def counted(linker, tiles):
+        sent.append(tiles.count())
+        return links(linker, tiles)
+
+    sent, links = [], near_dedup._Linker._links
+    monkeypatch.setattr(near_dedup._Linker, "_links", counted)
+    texts = [f"{prose(1, 100 - own_words)} {prose(seed, own_words, 10**9)}" for seed in range(2, 1002)]
+    texts += [f"{text} again" for text in texts[:3]]
+    found = results(near_duplicate_groups(documents(spark, texts), 3, 85, tile_weight=16))
+    assert found == brute_force(dict(enumerate(texts)), 3, 85) and not found[1000][2]
+    # Tiles of all pairs would take each text over sixty times.
+    assert sum(sent) < 10 * len(texts)
+
+
 def test_the_estimate_is_corrected_for_chance_agreement(spark):
     texts = [prose(1, 2000), *[edited(prose(1, 2000), edits, edits) for edits in (20, 100, 400)], prose(2, 2000)]
     signatures = minhash.sketch(3, 6, pa.array(texts))[2].to_pylist()
