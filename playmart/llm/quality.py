@@ -116,9 +116,10 @@ def train_quality_model(
     agreed = _agreed(labels, "quality")
     inputs = docs.select("doc_id", "text", category_tokens(categories).alias("tokens"))
     viewed = with_text_fields(inputs, _packed_views, "content binary, metadata binary", "text", "tokens")
-    viewed = stored(viewed.select("doc_id", *VIEWS).where("content IS NOT NULL"))
-    known = stored(viewed.join(agreed.toDF("doc_id", "good"), "doc_id"))
-    sample = _sample(known.withColumn("lot", F.lit(0)), {0: max_labelled}, seed=0)
+    viewed = viewed.select("doc_id", F.xxhash64("doc_id", *VIEWS).alias("key"), *VIEWS)
+    viewed = stored(viewed.where("content IS NOT NULL"))
+    known = viewed.drop(*VIEWS).join(agreed.toDF("doc_id", "good"), "doc_id")
+    sample = _sample(viewed, known.withColumn("lot", F.lit(0)), {0: max_labelled}, seed=0)
     good = sample["good"].to_numpy().astype(float)
     if len(set(good)) < 2:
         return _constant_model(bool(good.all()), tuple(categories), toxic_words)
@@ -126,13 +127,12 @@ def train_quality_model(
     truth = [_Examples(sample[view].combine_chunks(), good) for view in VIEWS]
     taught = [[] for _ in VIEWS]
     fitted = [_calibrated(examples, []) for examples in truth]
-    unlabelled = viewed.join(agreed, "doc_id", "left_anti")
-    unlabelled = stored(unlabelled) if rounds else unlabelled
     # Pseudo-labels come in the proportions of the true ones, so that they do not move the base rate.
     shares = {0: 1 - good.mean(), 1: good.mean()}
     quotas = {2 * view + label: round(per_round * share) for view in range(2) for label, share in shares.items()}
     for round_no in range(1, rounds + 1):
-        picked = _sample(_confident(unlabelled, [model for model, _ in fitted], confidence), quotas, seed=round_no)
+        sure = _confident(viewed, [model for model, _ in fitted], confidence)
+        picked = _sample(viewed, sure.join(agreed, "doc_id", "left_anti"), quotas, seed=round_no)
         for pupil, view in enumerate(VIEWS):
             lesson = picked.filter(picked["lot"].to_numpy() // 2 != pupil)
             if len(lesson):
@@ -159,7 +159,7 @@ def _constant_model(good: bool, categories: tuple[str, ...], toxic_words: ToxicW
     return QualityModel(tuple(views), Linear(np.zeros(2), odds), categories, (0, 0), toxic_words)
 
 
-def _confident(unlabelled: DataFrame, models: list[ViewModel], confidence: float) -> DataFrame:
+def _confident(viewed: DataFrame, models: list[ViewModel], confidence: float) -> DataFrame:
     """A row for each view that is sure of a document; ``lot`` is twice the view's number plus its label.
 
     A label must stay sure when the other view's odds are added. Otherwise the weaker view would teach the
@@ -169,23 +169,27 @@ def _confident(unlabelled: DataFrame, models: list[ViewModel], confidence: float
     def log_odds(*views: pa.Array) -> list:
         return [model.log_odds(View.unpacked(view)) for model, view in zip(models, views)]
 
-    scored = with_text_fields(unlabelled, log_odds, "odds0 double, odds1 double", *VIEWS)
+    scored = with_text_fields(viewed, log_odds, "odds0 double, odds1 double", *VIEWS)
     sure, both = math.log(confidence / (1 - confidence)), F.col("odds0") + F.col("odds1")
     lots = [
         F.when(F.least(own, both) >= sure, 2 * view + 1).when(F.greatest(own, both) <= -sure, 2 * view)
         for view, own in enumerate(map(F.col, ("odds0", "odds1")))
     ]
-    return scored.select("doc_id", *VIEWS, F.explode(F.array_compact(F.array(*lots))).alias("lot"))
+    return stored(scored.select("doc_id", "key", F.explode(F.array_compact(F.array(*lots))).alias("lot")))
 
 
-def _sample(rows: DataFrame, quotas: dict[int, int], seed: int) -> pa.Table:
-    """At most its quota of rows from each ``lot``, chosen by a hash of the id and so alike on every run."""
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+def _sample(viewed: DataFrame, rows: DataFrame, quotas: dict[int, int], seed: int) -> pa.Table:
+    """About its quota of ``rows`` from each ``lot``, chosen by a hash of the id and so alike on every run.
+
+    There are never more than all quotas together. Only they are given their views, so no other view is shuffled.
+    """
+    rows = stored(rows).withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40))
     chosen = F.lit(False)
     for lot, size in rows.groupBy("lot").count().collect():
-        chosen |= (F.col("lot") == lot) & (draw < quotas[lot] / size)
-    drawn = rows.where(chosen).orderBy(draw, "lot", *VIEWS)
-    return drawn.limit(sum(quotas.values())).toArrow()
+        chosen |= (F.col("lot") == lot) & (F.col("draw") < quotas[lot] / size)
+    order = ["draw", "lot", "key"]
+    drawn = F.broadcast(rows.where(chosen).drop("doc_id").orderBy(*order).limit(sum(quotas.values())))
+    return viewed.join(drawn, "key").distinct().toArrow().sort_by([(name, "ascending") for name in order])
 
 
 def _calibrated(truth: _Examples, lessons: list[_Examples]) -> tuple[ViewModel, np.ndarray]:
