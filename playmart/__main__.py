@@ -105,8 +105,9 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Merge the fact's files into a few per date."""
-    upkeep.compact_songplays(warehouse, args.rows_per_file)
+    """Merge the fact's files into a few per date, or those of the staged events into a few per delivery day."""
+    compact = upkeep.compact_staged_events if args.staging else upkeep.compact_songplays
+    compact(warehouse, args.rows_per_file)
     _mention_leftovers(warehouse)
 
 
@@ -163,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--strict", action="store_true", help="fail on a bad record instead of setting it aside")
     commands[_merge].add_argument("--load-id", required=True, help="the delivery's name; it is applied only once")
     commands[_star].add_argument("--run-id", help="a name for the run; given again, it skips the finished tables")
-    commands[_compact].add_argument("--rows-per-file", type=int, default=1_000_000, help="the most plays in a file")
+    commands[_compact].add_argument("--rows-per-file", type=int, default=1_000_000, help="the most rows in a file")
+    commands[_compact].add_argument("--staging", action="store_true", help="the staged events in place of the fact")
     for day in ("first_day", "last_day"):
         for command in (_withdraw, _readmit):
             commands[command].add_argument(day, type=date.fromisoformat, help="as YYYY-MM-DD, included")

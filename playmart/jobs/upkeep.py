@@ -1,4 +1,4 @@
-"""Jobs that put a loaded warehouse right: compact the fact, withdraw deliveries, erase users.
+"""Jobs that put a loaded warehouse right: compact its large tables, withdraw deliveries, erase users.
 
 Each commits table by table and can be run again, which finishes a run that stopped and otherwise changes nothing.
 """
@@ -17,7 +17,7 @@ from playmart.jobs.leftovers import removal_backlog, user_of
 from playmart.jobs.listening_sessions import LISTENING_SESSIONS
 from playmart.operators.constraints import is_accepted
 from playmart.operators.ordering import sorted_slices, with_number_in_key
-from playmart.schemas import REJECT_SOURCE, SONGPLAYS, STAGING_EVENTS, TIME, USERS
+from playmart.schemas import REJECT_SOURCE, SONGPLAYS, STAGING_EVENTS, TIME, USERS, Table
 from playmart.scratch import discarding_scratch, materialize
 from playmart.star import dimensions
 from playmart.warehouse import Warehouse
@@ -37,29 +37,44 @@ def play_date() -> Column:
     return F.col("sp_start_time").cast("date").alias(PLAY_DATE)
 
 
-@discarding_scratch()
 def compact_songplays(warehouse: Warehouse, rows_per_file: int = 1_000_000) -> None:
     """Lay the fact out in folders by UTC date, each with the fewest files of at most ``rows_per_file`` plays.
 
     Plays keep their ids and loads. Dates that are in that state already are not rewritten, and reports on time
     windows then open only the folders that they need. A busy date is written by one task per file.
     """
-    warehouse.require(SONGPLAYS)
-    files = warehouse.files(SONGPLAYS).groupBy(play_date(), "folder", "file").count()
+    _compact(warehouse, SONGPLAYS, play_date(), "sp_start_time", rows_per_file)
+
+
+def compact_staged_events(warehouse: Warehouse, rows_per_file: int = 1_000_000) -> None:
+    """Lay the staged events out in folders by the day that delivered them, as :func:`compact_songplays` does by date.
+
+    A load mixes its days, so taking one out means rewriting the load. After this, a withdrawal drops whole folders
+    and a sync rewrites only the days of its changed files. Events without a ``log_date`` share one folder.
+    """
+    day = F.coalesce(F.col("log_date").cast("string"), F.lit("undated")).alias("delivery_day")
+    _compact(warehouse, STAGING_EVENTS, day, "ts", rows_per_file)
+
+
+@discarding_scratch()
+def _compact(warehouse: Warehouse, table: Table, folder: Column, order: str, rows_per_file: int) -> None:
+    """``folder`` derives each row's folder, and its name is that of the folders' column."""
+    warehouse.require(table)
+    files = warehouse.files(table).groupBy(folder, "folder", "file").count()
+    name = files.columns[0]
     fewest = F.ceil(F.sum("count") / rows_per_file)
     tidy = (F.count("folder") == F.count("*")) & (F.count("*") == fewest) & (F.max("count") <= rows_per_file)
-    dates = files.groupBy(PLAY_DATE).agg(tidy.alias("tidy")).where(~F.col("tidy"))
-    untidy = [row[0] for row in dates.select(F.col(PLAY_DATE).cast("string")).collect()]
+    folders = files.groupBy(name).agg(tidy.alias("tidy")).where(~F.col("tidy"))
+    untidy = [row[0] for row in folders.select(F.col(name).cast("string")).collect()]
 
-    def one_task_per_file(plays: DataFrame) -> DataFrame:
-        ordered = sorted_slices(plays.select("*", play_date()), [PLAY_DATE, "sp_start_time"])
-        numbered = with_number_in_key(ordered, [PLAY_DATE], "number")
-        dealt = numbered.repartition(PLAY_DATE, divide_whole(F.col("number") - 1, rows_per_file))
-        return dealt.sortWithinPartitions(PLAY_DATE, "number")
+    def one_task_per_file(rows: DataFrame) -> DataFrame:
+        numbered = with_number_in_key(sorted_slices(rows.select("*", folder), [name, order]), [name], "number")
+        dealt = numbered.repartition(name, divide_whole(F.col("number") - 1, rows_per_file))
+        return dealt.sortWithinPartitions(name, "number")
 
     if untidy:
-        warehouse.refile(SONGPLAYS, PLAY_DATE, untidy, one_task_per_file, rows_per_file)
-    warehouse.purge(SONGPLAYS)
+        warehouse.refile(table, name, untidy, one_task_per_file, rows_per_file)
+    warehouse.purge(table)
 
 
 @discarding_scratch()

@@ -78,3 +78,18 @@ def test_a_sync_takes_over_from_a_full_load_and_starts_afresh_after_a_reset(spar
 
 def test_an_empty_folder_gives_an_empty_table(warehouse, tmp_path):
     assert synced(warehouse, tmp_path) == {} and warehouse.exists(STAGING_EVENTS)
+
+
+def test_a_sync_of_compacted_staging_rewrites_only_the_day_of_a_changed_file(warehouse, tmp_path):
+    for name, users in {"2025-01-06-a.json": [1], "2025-01-07-a.json": [2, None], "2025-01-07-b.json": [3]}.items():
+        deliver(tmp_path / name, *users)
+    synced(warehouse, tmp_path)
+    upkeep.compact_staged_events(warehouse)
+    earlier_day = bag(warehouse.files(STAGING_EVENTS).where("user_id = 1"), "folder", "file")
+
+    deliver(tmp_path / "2025-01-07-a.json", 4)
+    synced(warehouse, tmp_path)
+    upkeep.compact_staged_events(warehouse)
+    assert [user for _, _, user in staged(warehouse)] == [1, 4, 3] and warehouse.rejects(STAGING_EVENTS).isEmpty()
+    files = bag(warehouse.files(STAGING_EVENTS), "folder", "file")
+    assert earlier_day <= files and sorted(folder for folder, _ in files) == ["2025-01-06", "2025-01-07"]

@@ -126,6 +126,23 @@ def test_a_withdrawal_keeps_other_deliveries_and_their_ids(spark, warehouse):
         assert warehouse.rejects(TIME).count() == warehouse.rejects(SONGPLAYS).count() == 0
 
 
+def test_a_withdrawal_from_compacted_staging_drops_folders_and_rewrites_no_event(spark, warehouse):
+    sound, faulty = date(2025, 1, 6), date(2025, 1, 7)
+    load(spark, warehouse, [event(log_date=day) for day in (sound, sound, sound, faulty, None)])
+    before = bag(warehouse.read(STAGING_EVENTS))
+    compact = [warehouse.name, "--location", warehouse.location, "compact", "--staging", "--rows-per-file", "2"]
+    main(compact)
+    sizes = warehouse.files(STAGING_EVENTS).groupBy("folder", "file").count()
+    expected = {("2025-01-06", 2): 1, ("2025-01-06", 1): 1, ("2025-01-07", 1): 1, ("undated", 1): 1}
+    assert bag(warehouse.read(STAGING_EVENTS)) == before and bag(sizes, "folder", "count") == expected
+
+    others = {file for file in data_files(warehouse, STAGING_EVENTS.name) if str(faulty) not in file.parent.name}
+    main(compact)
+    upkeep.withdraw_deliveries(warehouse, faulty, faulty)
+    assert data_files(warehouse, STAGING_EVENTS.name) == others
+    assert bag(warehouse.read(STAGING_EVENTS), "log_date") == {(sound,): 3, (None,): 1}
+
+
 def test_no_file_holds_an_erased_user(spark, warehouse):
     gone = {"user_id": 2, "first_name": "Forgotten", "location": "Forgotten"}
     for _ in range(2):
