@@ -3,9 +3,14 @@
 A neighbour of a neighbour is likely to be a neighbour. In each round the neighbours of every node, in both
 directions, are joined with their vectors and gathered in a pool, where each meets all the others. Pools have a
 fixed size, so a node that everything points to makes no large group.
+
+Pools are worked on in groups. A vector travels to a group once, however many of its pools want it, and a node's
+edges, or all that a group has to offer it, travel as one row.
 """
 
 import itertools
+from collections.abc import Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -13,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import matrix_of, stored
+from playmart.llm.frames import arrow_schema, batch_of, lists_of, matrix_of, stored
 from playmart.scratch import discard, discarding_scratch
 
-_EDGES = "node long, neighbour long, score float"
-_POOLS_PER_GROUP = 1024
+# A node's edges, best first, and which of them are new.
+_LISTS = "node long, neighbours array<long>, scores array<float>, fresh array<boolean>"
+# A group has at most so many pools, and fewer if their members' vectors would hold more than so many numbers.
+_POOLS_PER_GROUP = 4096
+_NUMBERS_PER_GROUP = 1 << 25
 _POOLS_AT_ONCE = 128
 # A member offers its node at most this many new mates from a pool in a round; later rounds bring the others.
 _OFFERS = 3
@@ -32,34 +40,33 @@ def nn_descent(nodes: DataFrame, degree: int = 24, settled: float = 0.05) -> Dat
     most the share ``settled`` of the edges are new, which must come because an edge only gives way to a better one.
     Scores are of half precision and only order the edges.
     """
-    count = nodes.count()
-    groups = ceil(max(count, 1) / _POOLS_PER_GROUP)
+    count, greatest, dimensions = nodes.agg(F.count("*"), F.max(_magnitude("vector")), F.max(F.size("vector"))).first()
+    seats_per_pool = 2 * degree + 2
+    pools_per_group = min(_POOLS_PER_GROUP, ceil(_NUMBERS_PER_GROUP / (seats_per_pool * (dimensions or 1))))
     with discarding_scratch():
-        packed = F.arrow_udf(_half_precision, "struct<direction binary, scale float>")
-        greatest = nodes.agg(F.max(_magnitude("vector"))).first()[0] or 1.0
-        vectors = nodes.select("node", packed("vector", F.lit(greatest)).alias("packed")).select("node", "packed.*")
-        vectors = stored(vectors)
+        packed = F.arrow_udf(_half_precision, "struct<direction binary, scale float>")("vector", F.lit(greatest or 1.0))
+        vectors = stored(nodes.select("node", packed.alias("packed")).select("node", "packed.*"))
 
-        # The first edges come from two random dealings of all nodes into pools.
-        pools = ceil(max(count, 1) / (2 * degree + 2))
+        # The first edges come from two random dealings of all nodes into pools, where each member takes all it needs.
+        pools = ceil(max(count, 1) / seats_per_pool)
         dealt = [F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(pools)) + turn * pools for turn in range(2)]
         no_edges = {"floor": F.lit(None).cast("float"), "held": F.array().cast("array<short>"), "tag": _tag("node", 0)}
-        members = vectors.withColumns(no_edges).withColumn("pool", F.explode(F.array(*dealt)))
-        offers = _offers(members, ceil(2 * pools / _POOLS_PER_GROUP), degree)
-        edges = stored(_best(offers.withColumn("born", F.lit(0)), degree))
+        seats = vectors.select(F.explode(F.array(*dealt)), "node")
+        groups = ceil(2 * pools * degree / (_OFFERS * pools_per_group))
+        lists = stored(_merged(_offers(seats, vectors.withColumns(no_edges), groups, degree, degree), degree))
 
         for round_no in itertools.count(1) if pools > 1 else ():
-            floor = F.min(F.when(F.col("rank") == degree, F.col("score"))).alias("floor")
-            holdings = edges.groupBy("node").agg(floor, F.collect_list(_tag("neighbour", round_no)).alias("held"))
-            members = both_directions(edges, degree, F.xxhash64("node", "neighbour", F.lit(round_no)))
-            members = members.toDF("pool", "node").join(vectors.join(holdings, "node", "left"), "node")
-            members = members.withColumn("tag", _tag("node", round_no))
-            offers = _offers(members, groups, _OFFERS).withColumn("born", F.lit(round_no))
-            earlier, edges = edges, stored(_best(offers.union(edges.drop("rank")), degree))
+            held = F.transform("neighbours", lambda neighbour: _tag(neighbour, round_no)).alias("held")
+            floor, tag = F.get("scores", degree - 1).alias("floor"), _tag("node", round_no).alias("tag")
+            members = vectors.join(lists, "node", "left").select(*vectors.columns, floor, held, tag)
+            seats = both_directions(_edges(lists), degree, F.xxhash64("node", "neighbour", F.lit(round_no)))
+            offers = _offers(seats, members, ceil(count / pools_per_group), _OFFERS, degree)
+            known = lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("neighbours")))
+            earlier, lists = lists, stored(_merged(offers.union(known), degree))
             discard(earlier)
-            if edges.where(F.col("born") == round_no).count() <= settled * degree * count:
+            if lists.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] <= settled * degree * count:
                 break
-        return stored(edges.select("node", "neighbour", "score"), keep=True)
+        return stored(_edges(lists), keep=True)
 
 
 def both_directions(edges: DataFrame, degree: int, preference: Column) -> DataFrame:
@@ -69,7 +76,11 @@ def both_directions(edges: DataFrame, degree: int, preference: Column) -> DataFr
     return edges.select("node", "neighbour").union(reverse.select("neighbour", "node"))
 
 
-def _tag(node: str, round_no: int) -> Column:
+def _edges(lists: DataFrame) -> DataFrame:
+    return lists.select("node", F.inline(F.arrays_zip("neighbours", "scores"))).toDF("node", "neighbour", "score")
+
+
+def _tag(node: str | Column, round_no: int) -> Column:
     return F.pmod(F.xxhash64(node, F.lit(round_no)), F.lit(_TAGS)).cast("short")
 
 
@@ -86,30 +97,40 @@ def _half_precision(vectors: pa.Array, greatest: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([directions, scales], ["direction", "scale"])
 
 
-def _offers(members: DataFrame, groups: int, most: int) -> DataFrame:
-    def meet(pools: pa.Table) -> pa.Table:
-        return _meet_in_pools(pools, most)
+def _offers(seats: DataFrame, members: DataFrame, groups: int, most: int, degree: int) -> DataFrame:
+    """For each node and group of pools, the ``degree`` best mates that it met. ``seats`` pair pools with nodes."""
+    layout = arrow_schema(_LISTS)
 
-    grouped = members.withColumn("group", F.pmod(F.xxhash64("pool"), F.lit(groups)))
-    return grouped.groupBy("group").applyInArrow(meet, _EDGES)
+    def meet(seated: pa.Table, present: pa.Table) -> pa.Table:
+        nodes, mates, scores = _meet_in_pools(seated, present.sort_by("node"), most)
+        return pa.Table.from_batches([_best_lists(nodes, mates, scores, np.ones(len(nodes), bool), degree, layout)])
 
+    seats = seats.toDF("pool", "node").withColumn("group", F.pmod(F.xxhash64("pool"), F.lit(groups)))
+    wanted = seats.select("group", "node").distinct().join(members, "node")
+    # Spark takes the columns that both sides inherit for ambiguous, unless they are named afresh.
+    left, right = (side.toDF(*side.columns).groupBy("group") for side in (seats, wanted))
+    return left.cogroup(right).applyInArrow(meet, _LISTS)
 
-def _meet_in_pools(members: pa.Table, most: int) -> pa.Table:
-    """For each member of each pool, its ``most`` best mates that it lacks and that beat its worst edge."""
-    pools, nodes = members["pool"].to_numpy(), members["node"].to_numpy()
-    order = np.lexsort((nodes, pools))
-    order = order[np.append(True, (np.diff(pools[order]) != 0) | (np.diff(nodes[order]) != 0))]
-    _, firsts, pool_of = np.unique(pools[order], return_index=True, return_inverse=True)
-    seats = np.arange(len(order)) - firsts[pool_of]
-    seating = np.full((len(firsts), seats.max() + 1), -1)
-    seating[pool_of, seats] = order
 
-    directions, scales = matrix_of(members["direction"], np.float16), members["scale"].to_numpy()
+def _meet_in_pools(seats: pa.Table, members: pa.Table, most: int) -> list[np.ndarray]:
+    """For each member of each pool, its ``most`` best mates that it lacks and that beat its worst edge.
+
+    ``members`` are sorted by node. The result is the nodes, their mates and the scores.
+    """
+    nodes = members["node"].to_numpy()
+    pool_of = np.unique(seats["pool"].to_numpy(), return_inverse=True)[1]
+    taken = np.sort(pool_of * len(nodes) + np.searchsorted(nodes, seats["node"].to_numpy()))
+    pool_of, member_of = np.divmod(taken[_starts_run(taken)], len(nodes))
+    places = _places_in_runs(pool_of)
+    seating = np.full((pool_of[-1] + 1, places.max() + 1), -1)
+    seating[pool_of, places] = member_of
+
+    matrix = matrix_of(members["direction"], np.float16) * members["scale"].to_numpy()[:, None]
     floors = members["floor"].fill_null(-np.inf).to_numpy()
     tags, held = members["tag"].to_numpy(), members["held"].combine_chunks()
     found = []
     for rows in np.split(seating, range(_POOLS_AT_ONCE, len(seating), _POOLS_AT_ONCE)):
-        vectors = directions[rows].astype(np.float32) * scales[rows][:, :, None]
+        vectors = matrix[rows]
         scores = vectors @ vectors.transpose(0, 2, 1)
         scores += np.where(rows < 0, -np.inf, 0).astype(np.float32)[:, None, :]
         scores[:, np.arange(rows.shape[1]), np.arange(rows.shape[1])] = -np.inf
@@ -121,7 +142,7 @@ def _meet_in_pools(members: pa.Table, most: int) -> pa.Table:
             better = (rows >= 0) & (best > floors[rows])
             mate_rows = np.take_along_axis(rows, mates[:, :, 0], axis=1)
             found.append((nodes[rows[better]], nodes[mate_rows[better]], best[better]))
-    return pa.table(dict(zip(("node", "neighbour", "score"), map(np.concatenate, zip(*found)))))
+    return [np.concatenate(parts) for parts in zip(*found)]
 
 
 def _holds(held: pa.Array, tags: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -132,7 +153,46 @@ def _holds(held: pa.Array, tags: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.take_along_axis(has_tag.reshape(*rows.shape, _TAGS), tags[rows][:, None, :], axis=2)
 
 
-def _best(edges: DataFrame, degree: int) -> DataFrame:
-    once = edges.groupBy("node", "neighbour").agg(F.max("score").alias("score"), F.min("born").alias("born"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "neighbour"))
-    return once.withColumn("rank", rank).where(F.col("rank") <= degree)
+def _merged(lists: DataFrame, degree: int) -> DataFrame:
+    """One list for each node, of the ``degree`` best edges in all its lists."""
+    by_node = lists.repartition("node").sortWithinPartitions("node")
+    return by_node.mapInArrow(partial(_merge_sorted, degree, arrow_schema(_LISTS)), _LISTS)
+
+
+def _merge_sorted(degree: int, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the merged list of a batch's last node is carried on, so a node with very many lists takes no room."""
+    carried = []
+    for batch in filter(len, batches):
+        lists = pa.concat_batches([*carried, batch.cast(layout)])
+        nodes = lists["node"].take(lists["neighbours"].value_parent_indices()).to_numpy()
+        mates, scores, fresh = (column.flatten().to_numpy(zero_copy_only=False) for column in lists.columns[1:])
+        merged = _best_lists(nodes, mates, scores, fresh, degree, layout)
+        yield merged.slice(0, len(merged) - 1)
+        carried = [merged.slice(len(merged) - 1)]
+    yield from carried
+
+
+def _best_lists(
+    nodes: np.ndarray, mates: np.ndarray, scores: np.ndarray, fresh: np.ndarray, degree: int, layout: pa.Schema
+) -> pa.RecordBatch:
+    """Each node's ``degree`` best different mates, ties to the smaller id. An edge held already is not fresh."""
+    owners, mate_numbers = (np.unique(ids, return_inverse=True)[1] for ids in (nodes, mates))
+    pairs = owners * len(mates) + mate_numbers
+    order = np.argsort(2 * pairs + fresh)
+    firsts = np.flatnonzero(_starts_run(pairs[order]))
+    once, scores = order[firsts], np.maximum.reduceat(scores[order], firsts)
+    ranked = np.lexsort((-scores, owners[once]))
+    ranked = ranked[_places_in_runs(owners[once]) < degree]
+    best = once[ranked]
+    starts = np.flatnonzero(_starts_run(nodes[best]))
+    lists = [lists_of(values, np.append(starts, len(best))) for values in (mates[best], scores[ranked], fresh[best])]
+    return batch_of([nodes[best[starts]], *lists], layout)
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def _places_in_runs(values: np.ndarray) -> np.ndarray:
+    positions = np.arange(len(values))
+    return positions - np.maximum.accumulate(positions * _starts_run(values))

@@ -8,7 +8,7 @@ are ever broadcast or gathered.
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.frames import arrow_schema, batch_of, lists_of, stored
 from playmart.llm.neighbour_graph import both_directions, nn_descent
+from playmart.operators.bloom import may_match
 from playmart.scratch import discard, discarding_scratch
 
 _NODES_PER_BLOCK = 8192
@@ -97,12 +98,21 @@ class NeighbourIndex:
             nearest = _first(others, "query_id", [F.desc("score"), "vec_id"], k)
             return stored(nearest.select("query_id", "rank", "vec_id", "score"), keep=True)
 
+    @discarding_scratch()
     def _walk(self, walks: DataFrame, beam: int) -> DataFrame:
-        blocks = _prime_from(ceil(self.nodes.count() / _NODES_PER_BLOCK))
-        while walking := walks.where(F.size("open") > 0).count():
-            earlier, walks = walks, stored(self._hop(walks, beam, blocks, ceil(walking / _QUERIES_PER_LOT)))
+        """Hop until all walks have ended. Whenever half of them have, those are set aside and cost no more."""
+        count, fan_out = self.adjacency.agg(F.count("*"), F.avg(F.size("neighbours"))).first()
+        blocks, goes_on, ended = _prime_from(ceil(count / _NODES_PER_BLOCK)), F.size("open") > 0, []
+        while True:
+            carried, walking, opened = walks.agg(F.count("*"), F.count_if(goes_on), F.sum(F.size("open"))).first()
+            if not walking:
+                return stored(reduce(DataFrame.unionByName, ended, walks), keep=True)
+            earlier = walks
+            if 2 * walking <= carried:
+                ended.append(stored(walks.where(~goes_on)))
+                walks = walks.where(goes_on)
+            walks = stored(self._hop(walks, beam, blocks, ceil(walking / _QUERIES_PER_LOT), opened * fan_out < count))
             discard(earlier)
-        return walks
 
     def _exactly(self, walks: DataFrame, count: int) -> DataFrame:
         """The ``count`` truly nearest nodes of all queries, each lot of them meeting each block of vectors."""
@@ -110,7 +120,7 @@ class NeighbourIndex:
         every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))).alias("block")
         anything = F.lit(None).cast("double").alias("floor"), F.lit(None).cast("array<long>").alias("nodes")
         requests = walks.select("query_id", "vector", every_block, *anything)
-        scored = self._scored(requests, count, blocks, ceil(walks.count() / _QUERIES_PER_LOT))
+        scored = _scored(requests, self.nodes, count, blocks, ceil(walks.count() / _QUERIES_PER_LOT))
         found = scored.select("query_id", F.inline("found"))
         return _first(found, "query_id", ["distance", "node"], count).drop("rank")
 
@@ -125,30 +135,34 @@ class NeighbourIndex:
         scored = self.nodes.mapInArrow(scorer, schema)
         return stored(_first(scored, "query_id", [F.desc("score"), "node"], count).select("query_id", "node"))
 
-    def _hop(self, walks: DataFrame, beam: int, blocks: int, lots: int) -> DataFrame:
+    def _hop(self, walks: DataFrame, beam: int, blocks: int, lots: int, narrow: bool) -> DataFrame:
+        """A ``narrow`` hop follows fewer edges than there are nodes, so only the vectors at their ends are shuffled."""
         steps = walks.select("query_id", F.explode("open").alias("node")).join(self.adjacency, "node")
+        ends = steps.select(F.explode("neighbours").alias("node"))
+        wanted = may_match(self.nodes, ends, ["node"]) if narrow else self.nodes
         reached = steps.groupBy("query_id").agg(F.flatten(F.collect_list("neighbours")).alias("reached"))
         floor = (0.0 - F.get("beam", beam - 1)["distance"]).alias("floor")
         wishes = walks.join(reached, "query_id").select("query_id", "vector", floor, "reached", "beam.node")
         requests = wishes.mapInArrow(partial(_route, blocks, arrow_schema(_REQUESTS)), _REQUESTS)
-        scored = self._scored(requests, beam, blocks, ceil(lots / ceil(blocks / beam)))
+        scored = _scored(requests, wanted, beam, blocks, ceil(lots / ceil(blocks / beam)))
         found = scored.groupBy("query_id").agg(F.flatten(F.collect_list("found")).alias("found"))
         merged = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), 1, beam)
         moved = walks.join(found, "query_id", "left").withColumn("merged", merged)
         opened = F.array_except("merged.node", "beam.node")
         return moved.select("query_id", "vector", opened.alias("open"), F.col("merged").alias("beam"))
 
-    def _scored(self, requests: DataFrame, most: int, blocks: int, lots: int) -> DataFrame:
-        """A block that very many queries want is scored in several lots, each with its own copy of the vectors."""
-        requests = requests.withColumn("lot", F.pmod(F.xxhash64("query_id"), F.lit(lots)))
-        every_lot = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lots - 1)))
-        vectors = self.nodes.withColumns({"block": F.pmod("node", F.lit(blocks)), "lot": every_lot})
 
-        def score(asked: pa.Table, held: pa.Table) -> pa.Table:
-            return _score(asked if len(held) else asked.slice(0, 0), held, most)
+def _scored(requests: DataFrame, nodes: DataFrame, most: int, blocks: int, lots: int) -> DataFrame:
+    """A block that very many queries want is scored in several lots, each with its own copy of the vectors."""
+    requests = requests.withColumn("lot", F.pmod(F.xxhash64("query_id"), F.lit(lots)))
+    every_lot = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lots - 1)))
+    vectors = nodes.withColumns({"block": F.pmod("node", F.lit(blocks)), "lot": every_lot})
+
+    def score(asked: pa.Table, held: pa.Table) -> pa.Table:
+        return _score(asked if len(held) else asked.slice(0, 0), held, most)
 
-        scored = requests.groupBy("block", "lot").cogroup(vectors.groupBy("block", "lot"))
-        return scored.applyInArrow(score, f"query_id long, found {_BEAM}")
+    scored = requests.groupBy("block", "lot").cogroup(vectors.groupBy("block", "lot"))
+    return scored.applyInArrow(score, f"query_id long, found {_BEAM}")
 
 
 def _usable(embeddings: DataFrame, dimensions: int | None) -> DataFrame:

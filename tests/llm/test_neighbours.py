@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from playmart.llm import plans
+from playmart.llm import neighbour_graph, neighbour_search, plans
 from playmart.llm.neighbour_graph import nn_descent
 from playmart.llm.neighbour_search import NeighbourIndex
 from tests.llm.corpus import sample_rows, with_clashes
@@ -99,3 +99,32 @@ def test_the_descent_ends_only_when_no_neighbour_of_a_neighbour_is_better(spark)
     ]
     # A node with more edges into it than its degree meets only some of their sources in a round.
     assert np.mean(improvable) < 0.01
+
+
+def test_the_graph_is_the_same_however_pools_are_grouped_and_lists_are_batched(spark, configure, monkeypatch):
+    # Components of one size give exact scores, and many ties.
+    matrix = np.random.default_rng(5).choice([-1.0, 1.0], size=(150, 24))
+    nodes = spark.createDataFrame(list(enumerate(matrix.tolist(), -70)), "node long, vector array<double>")
+    together = sorted(nn_descent(nodes, degree=4, settled=0.3).collect())
+    monkeypatch.setattr(neighbour_graph, "_POOLS_PER_GROUP", 7)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    assert sorted(nn_descent(nodes, degree=4, settled=0.3).collect()) == together
+    assert len({(node, neighbour) for node, neighbour, _ in together if node != neighbour}) == 4 * 150
+    assert all(score == matrix[node + 70] @ matrix[neighbour + 70] for node, neighbour, score in together)
+
+
+def test_a_search_reaches_the_recall_with_under_a_fifth_of_the_vectors(spark, monkeypatch):
+    matrix = np.random.default_rng(6).normal(size=(6000, 6))
+    vectors = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    asked, fetched, score = [], [], neighbour_search._scored
+
+    def counting(requests, nodes, *sizes):
+        asked.append(requests.selectExpr("sum(coalesce(array_size(nodes), 6000))").first()[0] or 0)
+        fetched.append(nodes.count())
+        return score(requests, nodes, *sizes)
+
+    monkeypatch.setattr(neighbour_search, "_scored", counting)
+    rows, queries = embeddings(spark, list(vectors.items())), range(0, 6000, 1500)
+    found = found_by_query(NeighbourIndex.build(rows, degree=16).search(rows.where("vec_id % 1500 = 0"), beam=24))
+    assert recall(found, brute_force(vectors, queries, 20)) >= 0.9
+    assert 0 < sum(asked) / len(queries) < len(vectors) / 5 and max(fetched) < len(vectors) / 5
