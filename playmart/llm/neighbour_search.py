@@ -21,8 +21,9 @@ from playmart.llm.neighbour_graph import both_directions, nn_descent
 from playmart.operators.bloom import may_match
 from playmart.scratch import discard, discarding_scratch
 
-_NODES_PER_BLOCK = 8192
-_QUERIES_PER_LOT = 1024
+# A block holds about so many numbers of vectors, and a lot of its requests so many ids and numbers of queries.
+_NUMBERS_PER_BLOCK = 1 << 21
+_NUMBERS_PER_LOT = 1 << 22
 _ENTRY_NODES = 4
 _LEAST_GAIN = 0.002
 _REQUESTS = "query_id long, vector array<double>, floor double, block long, nodes array<long>"
@@ -102,7 +103,7 @@ class NeighbourIndex:
     def _walk(self, walks: DataFrame, beam: int) -> DataFrame:
         """Hop until all walks have ended. Whenever half of them have, those are set aside and cost no more."""
         count, fan_out = self.adjacency.agg(F.count("*"), F.avg(F.size("neighbours"))).first()
-        blocks, goes_on, ended = _prime_from(ceil(count / _NODES_PER_BLOCK)), F.size("open") > 0, []
+        blocks, goes_on, ended = self._blocks(count), F.size("open") > 0, []
         while True:
             carried, walking, opened = walks.agg(F.count("*"), F.count_if(goes_on), F.sum(F.size("open"))).first()
             if not walking:
@@ -111,16 +112,23 @@ class NeighbourIndex:
             if 2 * walking <= carried:
                 ended.append(stored(walks.where(~goes_on)))
                 walks = walks.where(goes_on)
-            walks = stored(self._hop(walks, beam, blocks, ceil(walking / _QUERIES_PER_LOT), opened * fan_out < count))
+            # Each lot costs a copy of the vectors, so there are only as many as a block's requests fill.
+            followed, asking = opened * fan_out, walking / ceil(blocks / beam)
+            lots = ceil((followed / blocks + asking * self.dimensions) / _NUMBERS_PER_LOT)
+            walks = stored(self._hop(walks, beam, blocks, lots, followed < count))
             discard(earlier)
 
+    def _blocks(self, nodes: int) -> int:
+        return _prime_from(ceil(nodes * self.dimensions / _NUMBERS_PER_BLOCK))
+
     def _exactly(self, walks: DataFrame, count: int) -> DataFrame:
         """The ``count`` truly nearest nodes of all queries, each lot of them meeting each block of vectors."""
-        blocks = _prime_from(ceil(self.nodes.count() / _NODES_PER_BLOCK))
+        blocks = self._blocks(self.nodes.count())
         every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))).alias("block")
         anything = F.lit(None).cast("double").alias("floor"), F.lit(None).cast("array<long>").alias("nodes")
         requests = walks.select("query_id", "vector", every_block, *anything)
-        scored = _scored(requests, self.nodes, count, blocks, ceil(walks.count() / _QUERIES_PER_LOT))
+        lots = ceil(walks.count() * (self.dimensions + 2 * count) / _NUMBERS_PER_LOT)
+        scored = _scored(requests, self.nodes, count, blocks, lots)
         found = scored.select("query_id", F.inline("found"))
         return _first(found, "query_id", ["distance", "node"], count).drop("rank")
 
@@ -144,7 +152,7 @@ class NeighbourIndex:
         floor = (0.0 - F.get("beam", beam - 1)["distance"]).alias("floor")
         wishes = walks.join(reached, "query_id").select("query_id", "vector", floor, "reached", "beam.node")
         requests = wishes.mapInArrow(partial(_route, blocks, arrow_schema(_REQUESTS)), _REQUESTS)
-        scored = _scored(requests, wanted, beam, blocks, ceil(lots / ceil(blocks / beam)))
+        scored = _scored(requests, wanted, beam, blocks, lots)
         found = scored.groupBy("query_id").agg(F.flatten(F.collect_list("found")).alias("found"))
         merged = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), 1, beam)
         moved = walks.join(found, "query_id", "left").withColumn("merged", merged)
@@ -220,9 +228,9 @@ def _score(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
         ids, vectors = block["node"].to_numpy(), np.stack(_arrays(block["vector"]))
         floors = requests["floor"].fill_null(-np.inf).to_numpy()
         for query, floor, nodes in zip(_arrays(requests["vector"]), floors, _arrays(requests["nodes"])):
-            nodes = ids if nodes is None else nodes
+            nodes, asked = (ids, vectors) if nodes is None else (nodes, vectors.take(ids.searchsorted(nodes), axis=0))
             # Unlike a matrix product, this sums every row in the same order, so equal scores stay equal.
-            scores = np.einsum("ij,j->i", vectors[np.searchsorted(ids, nodes)], query)
+            scores = np.einsum("ij,j->i", asked, query)
             good = np.flatnonzero(scores >= floor)
             good = good[np.argsort(-scores[good], kind="stable")[:beam]]
             distances.append(-scores[good])

@@ -128,3 +128,17 @@ def test_a_search_reaches_the_recall_with_under_a_fifth_of_the_vectors(spark, mo
     found = found_by_query(NeighbourIndex.build(rows, degree=16).search(rows.where("vec_id % 1500 = 0"), beam=24))
     assert recall(found, brute_force(vectors, queries, 20)) >= 0.9
     assert 0 < sum(asked) / len(queries) < len(vectors) / 5 and max(fetched) < len(vectors) / 5
+
+
+def test_a_hop_that_follows_few_edges_shuffles_the_vectors_once_however_many_queries_walk(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(7).normal(size=(1100, 3)).tolist()))
+    copies, score = [], neighbour_search._scored
+
+    def counting(requests, nodes, most, blocks, lots):
+        copies.append(lots)
+        return score(requests, nodes, most, blocks, lots)
+
+    monkeypatch.setattr(neighbour_search, "_scored", counting)
+    rows = embeddings(spark, list(vectors.items()))
+    found = found_by_query(NeighbourIndex.build(rows).search(rows, k=5, beam=40))
+    assert set(copies) == {1} and recall(found, brute_force(vectors, vectors, 5)) >= 0.9
