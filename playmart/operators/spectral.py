@@ -2,9 +2,9 @@
 
 Random item vectors are averaged over groups and back over items, pass after pass, which leaves them in
 the leading eigenvectors of the regularised item-group graph (Qin and Rohe, NIPS 2013). Clusters are then
-read off by pivoting (Damle, Minden and Ying, 2019), which needs no random restarts. A pass costs two
-joins with the memberships, since members of a group are never paired. What is collected grows only with
-the number of clusters.
+read off by pivoting (Damle, Minden and Ying, 2019), which needs no random restarts. A pass shuffles a few
+copies of the items' vectors (see :mod:`playmart.operators.blocked_groups`), and members of a group are never
+paired. What is collected grows only with the number of clusters.
 """
 
 import json
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import join_summary
+from playmart.operators.blocked_groups import BlockedGroups
 from playmart.scratch import materialize
 
 # Directions beyond the clusters' own, which speed up convergence.
@@ -38,7 +38,7 @@ def cluster_items(memberships: DataFrame, clusters: int | None = None) -> DataFr
 
     Unless ``clusters`` is given, the last wide gap between the eigenvalues decides how many there are, and
     the basis is doubled until it holds a clear gap or reaches down to the eigenvalues of mere noise.
-    ``memberships`` is read in every pass, so it should be stored.
+    ``memberships`` is read several times, so it should be stored.
     """
     graph = _Graph(memberships)
     if graph.items == 0:
@@ -62,15 +62,14 @@ def _converged(graph: "_Graph", room: int, clusters: int | None) -> tuple[DataFr
     size = room + _SPARE_DIRECTIONS
     vectors, planned = graph.random_vectors(size), stage_lengths(graph.items, size)
     for stage, passes in enumerate(chain(planned, repeat(_MIN_PASSES)), start=1):
-        moved = graph.last_move(vectors, passes)
+        moved = graph.last_move(vectors, size, passes)
         eigenvalues, mixes, residuals = _eigenpairs(moved, size)
         basis, size = mixes / eigenvalues, len(eigenvalues)
         wanted = clusters or _last_wide_gap(eigenvalues[: room + 1])
         if stage >= len(planned) and residuals[:wanted].max() <= _RESIDUAL:
             return moved, eigenvalues, basis[:, :wanted]
         # Start the next stage from the eigenvectors found so far, each scaled back to length 1.
-        mixed = moved.select("item", _times("after", basis).alias("vector"))
-        vectors = mixed.selectExpr("item", *[f"vector[{axis}] AS x{axis}" for axis in range(size)])
+        vectors = moved.select("key", _times("after", basis).cast("array<float>").alias("vector"))
 
 
 def stage_lengths(items: int, directions: int) -> list[int]:
@@ -89,9 +88,9 @@ class _Graph:
 
     def __init__(self, memberships: DataFrame):
         rows, groups, items = memberships.agg(F.count("*"), F.count_distinct("group"), F.count_distinct("item")).first()
-        self.memberships = memberships
         self.items, self.groups = items, groups
         self.mean_degree = {"group": rows / max(groups, 1), "item": rows / max(items, 1)}
+        self.blocked = BlockedGroups(memberships, rows, self.mean_degree) if rows else None
 
     def noise_level(self) -> float:
         """With a margin, the greatest eigenvalue that groups drawn at random would give (Marchenko and Pastur)."""
@@ -99,29 +98,25 @@ class _Graph:
         return 1.5 * trace * (self.items**-0.5 + self.groups**-0.5) ** 2
 
     def random_vectors(self, size: int) -> DataFrame:
-        """A repeatable random vector for each ``item``, one column per axis; shorter for frequent items."""
-        degrees = self.memberships.groupBy("item").agg((F.count("*") + self.mean_degree["item"]).alias("degree"))
-        signs = [f"IF(xxhash64(item, {axis}) < 0, -1, 1) / sqrt(degree) AS x{axis}" for axis in range(size)]
-        return degrees.selectExpr("item", *signs)
-
-    def last_move(self, vectors: DataFrame, passes: int) -> DataFrame:
-        """Each item's ``groups``, ``degree`` and its vector ``before`` and ``after`` the last of the passes."""
-        axes = vectors.columns[1:]
+        """A repeatable random ``vector`` for each item's ``key``; shorter for frequent items."""
+        signs = F.expr(f"transform(sequence(0, {size - 1}), axis -> IF(xxhash64(item, axis) < 0, -1, 1))")
+        vector = F.transform(signs, lambda sign: (sign / F.sqrt(self._degree())).cast("float"))
+        return self.blocked.items.select("key", vector.alias("vector"))
+
+    def last_move(self, vectors: DataFrame, size: int, passes: int) -> DataFrame:
+        """Each item's ``key``, ``groups``, ``degree`` and its vector ``before`` and ``after`` the last of the passes.
+
+        The earlier passes only steer the vectors, so single precision does. Eigenvalues are read off the last.
+        """
         for _ in range(passes - 1):
-            vectors = self._pass(vectors, axes)
-        vectors = materialize(vectors)
-        before = vectors.select("item", F.array(*axes).alias("before"))
-        after = self._pass(vectors, axes).select("item", "members", F.array(*axes)).toDF("item", "groups", "after")
-        return materialize(before.join(after, "item").withColumn("degree", F.col("groups") + self.mean_degree["item"]))
-
-    def _pass(self, vectors: DataFrame, axes: list[str]) -> DataFrame:
-        return self._pooled(self._pooled(vectors, axes, "item", "group"), axes, "group", "item")
-
-    def _pooled(self, vectors: DataFrame, axes: list[str], source: str, target: str) -> DataFrame:
-        """The mean vector of each target's sources, pulled toward zero where it has few."""
-        means = [F.expr(f"sum({axis}) / (count(*) + {self.mean_degree[target]!r}D) AS {axis}") for axis in axes]
-        sources = join_summary(self.memberships, vectors, [source])
-        return sources.groupBy(target).agg(F.count("*").alias("members"), *means)
+            vectors = self.blocked.passed(vectors, size, "float")
+        before = materialize(vectors)
+        after = self.blocked.passed(before, size, "double").toDF("key", "after")
+        moved = self.blocked.items.join(before, "key").join(after, "key").withColumn("degree", self._degree())
+        return materialize(moved.withColumnRenamed("vector", "before"))
+
+    def _degree(self) -> Column:
+        return F.col("groups") + self.mean_degree["item"]
 
 
 def _times(vector: str, matrix: np.ndarray) -> Column:
