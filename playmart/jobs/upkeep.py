@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import divide_whole, event_second
+from playmart.functions.calendar import divide_whole, epoch_seconds, event_second
 from playmart.jobs import embargo, exports, summaries
 from playmart.jobs.distinct_events import DISTINCT_EVENTS
 from playmart.jobs.incremental import WAITING_EVENTS
 from playmart.jobs.leftovers import removal_backlog, user_of
 from playmart.jobs.listening_sessions import LISTENING_SESSIONS
 from playmart.operators.constraints import is_accepted
-from playmart.operators.ordering import sorted_slices, with_number_in_key
+from playmart.operators.filing import one_task_per_file
 from playmart.schemas import REJECT_SOURCE, SONGPLAYS, STAGING_EVENTS, TIME, USERS, Table
 from playmart.scratch import discarding_scratch, materialize
 from playmart.star import dimensions
@@ -43,7 +43,8 @@ def compact_songplays(warehouse: Warehouse, rows_per_file: int = 1_000_000) -> N
     Plays keep their ids and loads. Dates that are in that state already are not rewritten, and reports on time
     windows then open only the folders that they need. A busy date is written by one task per file.
     """
-    _compact(warehouse, SONGPLAYS, play_date(), "sp_start_time", rows_per_file)
+    minute = divide_whole(epoch_seconds(F.col("sp_start_time")), 60)
+    _compact(warehouse, SONGPLAYS, play_date(), "sp_start_time", minute, rows_per_file)
 
 
 def compact_staged_events(warehouse: Warehouse, rows_per_file: int = 1_000_000) -> None:
@@ -53,12 +54,12 @@ def compact_staged_events(warehouse: Warehouse, rows_per_file: int = 1_000_000)
     and a sync rewrites only the days of its changed files. Events without a ``log_date`` share one folder.
     """
     day = F.coalesce(F.col("log_date").cast("string"), F.lit("undated")).alias("delivery_day")
-    _compact(warehouse, STAGING_EVENTS, day, "ts", rows_per_file)
+    _compact(warehouse, STAGING_EVENTS, day, "ts", divide_whole(F.col("ts"), 60_000), rows_per_file)
 
 
 @discarding_scratch()
-def _compact(warehouse: Warehouse, table: Table, folder: Column, order: str, rows_per_file: int) -> None:
-    """``folder`` derives each row's folder, and its name is that of the folders' column."""
+def _compact(warehouse: Warehouse, table: Table, folder: Column, order: str, minute: Column, rows_per_file: int) -> None:
+    """``folder`` derives each row's folder and names the folders' column; ``minute`` is that of the time ``order``."""
     warehouse.require(table)
     files = warehouse.files(table).groupBy(folder, "folder", "file").count()
     name = files.columns[0]
@@ -67,13 +68,11 @@ def _compact(warehouse: Warehouse, table: Table, folder: Column, order: str, row
     folders = files.groupBy(name).agg(tidy.alias("tidy")).where(~F.col("tidy"))
     untidy = [row[0] for row in folders.select(F.col(name).cast("string")).collect()]
 
-    def one_task_per_file(rows: DataFrame) -> DataFrame:
-        numbered = with_number_in_key(sorted_slices(rows.select("*", folder), [name, order]), [name], "number")
-        dealt = numbered.repartition(name, divide_whole(F.col("number") - 1, rows_per_file))
-        return dealt.sortWithinPartitions(name, "number")
+    def arranged(rows: DataFrame) -> DataFrame:
+        return one_task_per_file(rows.select("*", folder), name, order, minute, rows_per_file)
 
     if untidy:
-        warehouse.refile(table, name, untidy, one_task_per_file, rows_per_file)
+        warehouse.refile(table, name, untidy, arranged, rows_per_file)
     warehouse.purge(table)
 
 
