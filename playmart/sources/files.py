@@ -8,6 +8,7 @@ one by one. The reader refuses hidden file names even then, so it gets them unde
 import re
 from collections.abc import Iterator
 from functools import reduce
+from math import ceil
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,6 +23,9 @@ from playmart.sources.listing import MARKER, NO_HOST, Listing, list_folder
 _HIDDEN_STEP = r"/[_.]|\._COPYING_(?:/|\z)"
 _HIDDEN_NAME = r"/[_.][^/]*\z|\._COPYING_\z"
 _ALIASES_PER_SCAN = 5000
+# A task takes about so many documents, or so many bytes of them.
+_DOCUMENTS_PER_TASK = 4096
+_BYTES_PER_TASK = 32 << 20
 
 
 def read_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
@@ -46,9 +50,15 @@ def lines_of(files: Listing, numbered: bool = True) -> DataFrame:
 
 
 def documents_of(files: Listing) -> DataFrame:
-    """Every listed file as (file_path, body), the empty ones included."""
+    """Every listed file as (file_path, body), the empty ones included.
+
+    Spark would start a task, and so write a file, for every 32 documents however small. Its splits are therefore
+    joined, without a shuffle, into tasks that are worth starting.
+    """
     bodies = _texts(files, wholetext=True).select("file_path", F.col("line").alias("body"))
-    return bodies.union(files.empty_files().withColumn("body", F.lit("")))
+    shares = len(files.entries) / _DOCUMENTS_PER_TASK + (pc.sum(files.entries["size"]).as_py() or 0) / _BYTES_PER_TASK
+    tasks = max(files.spark.sparkContext.defaultParallelism, ceil(shares))
+    return bodies.coalesce(tasks).union(files.empty_files().withColumn("body", F.lit("")))
 
 
 def stream_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:

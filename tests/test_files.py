@@ -127,3 +127,12 @@ def test_a_source_can_be_a_pattern_or_one_file_but_must_exist(spark, tmp_path):
     assert (names("2024/12/a.json"), names("2025/02/_b.json")) == (["a.json"], ["_b.json"])
     with pytest.raises(FileNotFoundError):
         list_folder(spark, f"{tmp_path}/2026")
+
+
+def test_many_small_documents_share_few_tasks(spark, tmp_path):
+    count = 64 * spark.sparkContext.defaultParallelism + 64
+    for number in range(count):
+        write_file(tmp_path / f"{number % 5}/{number}.json", str(number))
+    documents = read_documents(spark, str(tmp_path))
+    assert bag(documents, "body") == {(str(number),): 1 for number in range(count)}
+    assert len(bag(documents, F.spark_partition_id())) <= spark.sparkContext.defaultParallelism
