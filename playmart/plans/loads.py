@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.jobs import exports, nightly, staging, star_load
@@ -147,16 +147,26 @@ def number_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts_after_runs(warehouse: Warehouse, table: Table, runs: int) -> DataFrame:
-    counts = []
-    for run_no in range(1, runs + 1):
-        stored = F.col("load_no") <= run_no
-        ids = F.count_distinct(F.when(stored, F.col("sp_id"))) if table is SONGPLAYS else F.lit(None).cast("bigint")
-        counts.append(
-            F.struct(
-                F.lit(run_no).alias("run_no"),
-                F.lit(table.name).alias("table_name"),
-                F.count_if(stored).alias("row_count"),
-                ids.alias("distinct_ids"),
-            )
+    """Play ids are counted as bits, 64 neighbouring ids to a word, so that no task holds an entry for each play."""
+    stored = {run_no: F.col("load_no") <= run_no for run_no in range(1, runs + 1)}
+    measures = [F.count_if(is_stored).alias(f"rows_{run_no}") for run_no, is_stored in stored.items()]
+    words = []
+    if table is SONGPLAYS:
+        bit = F.expr("shiftleft(1L, CAST(sp_id & 63 AS INT))")
+        measures += [F.bit_or(F.when(is_stored, bit)).alias(f"ids_{run_no}") for run_no, is_stored in stored.items()]
+        words = [F.shiftright("sp_id", 6)]
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    counts = [
+        F.struct(
+            F.lit(run_no).alias("run_no"),
+            F.lit(table.name).alias("table_name"),
+            total(F.col(f"rows_{run_no}")).alias("row_count"),
+            (total(F.bit_count(f"ids_{run_no}")) if words else F.lit(None).cast("bigint")).alias("distinct_ids"),
         )
-    return warehouse.read(table).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+        for run_no in stored
+    ]
+    tallies = warehouse.read(table).groupBy(*words).agg(*measures)
+    return tallies.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
