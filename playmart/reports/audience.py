@@ -1,6 +1,8 @@
 """Who listens, and who comes back."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import divide_whole, event_date, is_dated, week_start
@@ -12,33 +14,30 @@ ACTIVE_SPANS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
 def user_listening_profile(plays: DataFrame) -> DataFrame:
     """Each listener's volume, variety, active days and favourite artist. Needs ``seconds`` on the plays.
 
-    One pass counts a user's plays per artist, song, session and day, which spreads a busy account
-    over many tasks; the profile is then summed up from those counts.
+    The few columns needed are stored once. Artists, songs, sessions and days are then each counted in a grouping of
+    their own, so a task holds narrow keys of one kind, and a busy account is spread over many tasks.
     """
-    facets = {"songs": "sp_song_id", "artists": "sp_artist_id", "sessions": "sp_session_id", "active_days": "day"}
-    dated = plays.withColumn("day", F.col("sp_start_time").cast("date"))
-    per_facet = [["sp_user_id", facet] for facet in facets.values()]
-    counts = dated.groupingSets(per_facet, "sp_user_id", *facets.values()).agg(
+    columns = "sp_song_id", "sp_artist_id", "sp_session_id", "sp_start_time", "sp_level", "seconds"
+    heard = materialize(plays.select(F.col("sp_user_id").alias("user_id"), *columns))
+    by_artist = heard.groupBy("user_id", "sp_artist_id").agg(
         F.count("*").alias("plays"),
         F.count_if(F.col("sp_level") == "paid").alias("paid_plays"),
         F.sum(F.col("seconds").cast("bigint")).alias("song_seconds"),
         F.min("sp_start_time").alias("first_play"),
         F.max("sp_start_time").alias("last_play"),
     )
-
-    def of_artists(value: Column) -> Column:
-        return F.when(F.col("sp_artist_id").isNotNull(), value)
-
-    favourite = F.min(of_artists(F.struct(-F.col("plays"), "sp_artist_id")))["sp_artist_id"]
-    return counts.groupBy(F.col("sp_user_id").alias("user_id")).agg(
-        F.sum(of_artists(F.col("plays"))).alias("plays"),
-        F.sum(of_artists(F.col("paid_plays"))).alias("paid_plays"),
-        *[F.count(facet).alias(name) for name, facet in facets.items()],
-        F.sum(of_artists(F.col("song_seconds"))).alias("song_seconds"),
+    totals = by_artist.groupBy("user_id").agg(
+        *[F.sum(name).alias(name) for name in ("plays", "paid_plays", "song_seconds")],
+        F.count("sp_artist_id").alias("artists"),
         F.min("first_play").alias("first_play"),
         F.max("last_play").alias("last_play"),
-        favourite.alias("top_artist_id"),
+        F.min(F.struct(-F.col("plays"), "sp_artist_id"))["sp_artist_id"].alias("top_artist_id"),
     )
+    facets = {"songs": "sp_song_id", "sessions": "sp_session_id", "active_days": F.col("sp_start_time").cast("date")}
+    varieties = [heard.groupBy("user_id").agg(F.count_distinct(facet).alias(name)) for name, facet in facets.items()]
+    counts = "plays", "paid_plays", "songs", "artists", "sessions", "active_days", "song_seconds"
+    profiles = reduce(lambda left, right: left.join(right, "user_id"), varieties, totals)
+    return profiles.select("user_id", *counts, "first_play", "last_play", "top_artist_id")
 
 
 def active_users_rolling(events: DataFrame) -> DataFrame:
