@@ -4,6 +4,9 @@ A neighbour of a neighbour is likely to be a neighbour. In each round the neighb
 directions, are joined with their vectors and gathered in a pool, where each meets all the others. Pools have a
 fixed size, so a node that everything points to makes no large group.
 
+The first edges come from cells of similar vectors (see :mod:`playmart.llm.neighbour_cells`). From random edges a
+larger graph would need ever more rounds, in which nearly every pool has something to offer each member.
+
 Pools are worked on in groups. A vector travels to a group once, however many of its pools want it, and a node's
 edges, or all that a group has to offer it, travel as one row.
 """
@@ -19,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.frames import arrow_schema, batch_of, lists_of, matrix_of, stored
+from playmart.llm.neighbour_cells import best_mates, in_pools
 from playmart.scratch import discard, discarding_scratch
 
 # A node's edges, best first, and which of them are new.
@@ -29,6 +33,8 @@ _NUMBERS_PER_GROUP = 1 << 25
 _POOLS_AT_ONCE = 128
 # A member offers its node at most this many new mates from a pool in a round; later rounds bring the others.
 _OFFERS = 3
+# A cell gives each member this many first edges; its other cells give the rest.
+_FIRST_OFFERS = 8
 # A node knows the neighbours that it holds by short tags, drawn afresh in each round so that no mate stays mistaken.
 _TAGS = 1024
 
@@ -47,15 +53,10 @@ def nn_descent(nodes: DataFrame, degree: int = 24, settled: float = 0.05) -> Dat
         packed = F.arrow_udf(_half_precision, "struct<direction binary, scale float>")("vector", F.lit(greatest or 1.0))
         vectors = stored(nodes.select("node", packed.alias("packed")).select("node", "packed.*"))
 
-        # The first edges come from two random dealings of all nodes into pools, where each member takes all it needs.
-        pools = ceil(max(count, 1) / seats_per_pool)
-        dealt = [F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(pools)) + turn * pools for turn in range(2)]
-        no_edges = {"floor": F.lit(None).cast("float"), "held": F.array().cast("array<short>"), "tag": _tag("node", 0)}
-        seats = vectors.select(F.explode(F.array(*dealt)), "node")
-        groups = ceil(2 * pools * degree / (_OFFERS * pools_per_group))
-        lists = stored(_merged(_offers(seats, vectors.withColumns(no_edges), groups, degree, degree), degree))
+        pools = in_pools(vectors, count, dimensions or 1, degree)
+        lists = stored(_merged(_first_offers(pools, degree), degree))
 
-        for round_no in itertools.count(1) if pools > 1 else ():
+        for round_no in itertools.count(1) if count > seats_per_pool else ():
             held = F.transform("neighbours", lambda neighbour: _tag(neighbour, round_no)).alias("held")
             floor, tag = F.get("scores", degree - 1).alias("floor"), _tag("node", round_no).alias("tag")
             members = vectors.join(lists, "node", "left").select(*vectors.columns, floor, held, tag)
@@ -97,6 +98,27 @@ def _half_precision(vectors: pa.Array, greatest: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([directions, scales], ["direction", "scale"])
 
 
+def _first_offers(pools: DataFrame, degree: int) -> DataFrame:
+    """For each member of each pool, its best mates there. In a pool dealt at random it takes all that it needs."""
+    layout = arrow_schema(_LISTS)
+
+    def introduce(pool: pa.Table) -> pa.Table:
+        most = degree if pool["cell"][0].as_py() < 0 else min(degree, _FIRST_OFFERS)
+        nodes = pool["node"].to_numpy()
+        lists = [
+            _best_lists(nodes[rows], nodes[mates], scores, np.ones(len(rows), bool), most, layout)
+            for rows, mates, scores in best_mates(_restored(pool), most)
+            if len(rows)
+        ]
+        return pa.Table.from_batches(lists, layout)
+
+    return pools.groupBy("cell", "part").applyInArrow(introduce, _LISTS)
+
+
+def _restored(members: pa.Table) -> np.ndarray:
+    return matrix_of(members["direction"], np.float16) * members["scale"].to_numpy()[:, None]
+
+
 def _offers(seats: DataFrame, members: DataFrame, groups: int, most: int, degree: int) -> DataFrame:
     """For each node and group of pools, the ``degree`` best mates that it met. ``seats`` pair pools with nodes."""
     layout = arrow_schema(_LISTS)
@@ -125,7 +147,7 @@ def _meet_in_pools(seats: pa.Table, members: pa.Table, most: int) -> list[np.nda
     seating = np.full((pool_of[-1] + 1, places.max() + 1), -1)
     seating[pool_of, places] = member_of
 
-    matrix = matrix_of(members["direction"], np.float16) * members["scale"].to_numpy()[:, None]
+    matrix = _restored(members)
     floors = members["floor"].fill_null(-np.inf).to_numpy()
     tags, held = members["tag"].to_numpy(), members["held"].combine_chunks()
     found = []
