@@ -1,9 +1,8 @@
 """Artists that a listener has not played yet but is likely to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import join_summary
 from playmart.operators.ordering import sorted_slices, with_number_in_key
 from playmart.operators.ranking import top_per_group
 from playmart.operators.spectral import cluster_items
@@ -12,7 +11,8 @@ from playmart.scratch import materialize
 # The scene that holds every artist and that everyone likes a little.
 _EVERYTHING = -1
 _EVERYTHING_WEIGHT = 0.05
-_RANKS_PER_BLOCK = 1024
+# Played ranks are listed by stretches of a chart, which bounds the lists of an account that has played everything.
+_RANKS_PER_STRETCH = 1 << 16
 
 
 def recommend_artists(plays: DataFrame, k: int = 10, scenes: int | None = None) -> DataFrame:
@@ -20,9 +20,9 @@ def recommend_artists(plays: DataFrame, k: int = 10, scenes: int | None = None)
 
     Artists are clustered into scenes by who listens to them. An artist's score is the scene's share of
     the user's artists times the artist's share of the scene's listeners. Within a scene everyone's
-    order is therefore the same, and a user who has played n of its artists finds their best ``k``
-    among its first n + k. No user is ever compared with the whole catalogue. The number of ``scenes`` is
-    found from the data unless it is given.
+    order is therefore the same, and a user's best ``k`` there are the first ``k`` ranks that they have not
+    played. No user is ever compared with the whole catalogue. The number of ``scenes`` is found from the
+    data unless it is given.
     """
     heard = materialize(plays.select("sp_user_id", "sp_artist_id").toDF("user_id", "artist_id").distinct())
     clustered = cluster_items(heard.toDF("group", "item"), scenes).toDF("artist_id", "listeners", "scene")
@@ -36,25 +36,53 @@ def recommend_artists(plays: DataFrame, k: int = 10, scenes: int | None = None)
         )
     )
 
-    tastes = heard.join(artists, "artist_id").groupBy("user_id", "scene").agg(F.count("*").alias("played"))
-    is_everything = F.col("scene") == _EVERYTHING
-    known = tastes.where(is_everything).select("user_id", F.col("played").alias("known"))
-    depth = F.col("played") + k
-    blocks = join_summary(tastes, known, ["user_id"]).select(
-        "user_id",
-        "scene",
-        F.when(is_everything, _EVERYTHING_WEIGHT).otherwise(F.col("played") / F.col("known")).alias("taste"),
-        depth.alias("depth"),
-        F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))).alias("first"),
-    )
-    # The account that has played everything wants as many ranks, so blocks of them are dealt out before they unfold.
-    ranks = F.sequence("first", F.least("depth", F.col("first") + _RANKS_PER_BLOCK - 1))
-    wanted = blocks.repartition("user_id", "scene", "first").withColumn("rank", F.explode(ranks))
+    by_user = Window.partitionBy("user_id")
+    share = F.col("played") / F.max("played").over(by_user)
+    taste = F.when(F.col("scene") == _EVERYTHING, _EVERYTHING_WEIGHT).otherwise(share)
+    unplayed = _first_unplayed(heard.join(charts, "artist_id"), k)
+    tastes = materialize(unplayed.select("user_id", "scene", taste.alias("taste"), "ranks"))
+    # Nearly everyone is offered the heads of the charts. Stored apart, these are few enough for Spark to broadcast.
+    offered = tastes.select("scene", F.explode("ranks").alias("rank")).distinct()
+    offers = materialize(charts.join(offered, ["scene", "rank"]))
+
+    # One scene alone offers k artists that score as much as its last, so nothing below that bar needs ranking.
+    score = F.col("taste") * F.col("popularity")
+    lasts = tastes.withColumn("rank", F.get("ranks", k - 1)).join(offers, ["scene", "rank"], "left")
+    barred = lasts.select(*tastes.columns, F.coalesce(F.max(score).over(by_user), F.lit(0.0)).alias("bar"))
     scored = (
-        wanted.join(charts, ["scene", "rank"])
-        .join(heard, ["user_id", "artist_id"], "left_anti")
+        barred.withColumn("rank", F.explode("ranks"))
+        .join(offers, ["scene", "rank"])
+        .where(score >= F.col("bar"))
         .groupBy("user_id", "artist_id")
-        .agg(F.max(F.col("taste") * F.col("popularity")).alias("score"))
+        .agg(F.max(score).alias("score"))
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "artist_id"], k)
     return best.select("user_id", "position", "artist_id", "score")
+
+
+def _first_unplayed(played: DataFrame, k: int) -> DataFrame:
+    """For each user and scene, how many ranks they have ``played`` and the first ``k`` other ``ranks``.
+
+    Those may run past the end of the scene's chart.
+    """
+
+    def opening(stretch: Column, length: Column) -> Column:
+        start = stretch * _RANKS_PER_STRETCH
+        return F.sequence(start + 1, start + F.least(length, F.lit(_RANKS_PER_STRETCH)))
+
+    def free_in(stretch: Column) -> Column:
+        return F.coalesce(F.try_element_at("touched", stretch), opening(stretch, F.lit(k)))
+
+    keys = ["user_id", "scene", "stretch"]
+    placed = played.selectExpr("user_id", "scene", "rank", f"(rank - 1) DIV {_RANKS_PER_STRETCH} AS stretch")
+    # Shuffled first, the ranks travel as plain numbers and not as lists of one.
+    lists = placed.repartition(*keys).groupBy(*keys).agg(F.collect_list("rank").alias("taken"))
+    free = F.slice(F.array_except(opening(F.col("stretch"), F.size("taken") + k), "taken"), 1, k)
+    stretches = lists.select(*keys, F.size("taken").alias("played"), free.alias("free")).repartition("user_id")
+    charts = stretches.groupBy("user_id", "scene").agg(
+        F.sum("played").alias("played"),
+        F.map_from_entries(F.collect_list(F.struct("stretch", "free"))).alias("touched"),
+    )
+    enough = F.sequence(F.lit(0).cast("long"), F.size("touched") + k // _RANKS_PER_STRETCH)
+    ranks = F.slice(F.flatten(F.transform(enough, free_in)), 1, k)
+    return charts.select("user_id", "scene", "played", ranks.alias("ranks"))

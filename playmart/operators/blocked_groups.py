@@ -1,25 +1,41 @@
 """Vectors passed from items to their groups and back, without shuffling a vector for each membership.
 
-Whole groups are packed into blocks once. In a pass an item's vector travels once to each block that holds it, the
-block works out its groups' means where they lie, and one sum for each item travels back. A group goes to the block of
-its rarest item, which keeps rare items in few blocks. Groups too long for a block are pooled by joins instead.
+Whole groups are packed into blocks once, and items are dealt onto as many shelves. In a pass an item's vector travels
+once to each block that holds it, the block works out its groups' means, and one sum for each item travels back. A group
+goes to the block of its rarest item, which keeps rare items in few blocks.
+
+A wide group would still draw many rare items to its block. Those of them that share a shelf form a piece, which is
+summed there, travels like one item, and hands the group's mean on to its members when it comes back.
 """
 
+from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from playmart.operators.joins import join_summary
 from playmart.scratch import materialize
 
 _MEMBERS_PER_BLOCK = 1 << 22
 _LEAST_BLOCKS = 7
+# A group is wide from more members than this for each shelf. Items in fewer groups than it has members form its pieces.
+_WIDE_PER_SHELF = 3
+# In a group longer than this, all items do.
 _LONG_GROUP = 1 << 17
 # Groups follow their rarest item only while it could not draw more than so many memberships into one block.
 _MOST_DRAWN = 1 << 16
+_VECTORS_PER_PARCEL = 1 << 12
+
+# Vectors on their way to the block or shelf ``place``, axis by axis. Blocks return ``kept`` parcels unopened.
+_PARCEL = "place int, kept boolean, dtype string, keys binary, vectors binary"
+_DTYPES = {"float": np.float32, "double": np.float64}
+# Of the packed columns only these need 64 bits. The others count or point within one block or shelf.
+_LONG_COLUMNS = ("keys", "degrees")
 
 
 class BlockedGroups:
@@ -30,77 +46,200 @@ class BlockedGroups:
 
     def __init__(self, memberships: DataFrame, rows: int, damping: dict[str, float]):
         self._damping = damping
+        self._count = max(_LEAST_BLOCKS, ceil(rows / _MEMBERS_PER_BLOCK))
         counted = memberships.groupBy("item").agg(F.count("*").alias("groups"))
         self.items = materialize(counted.withColumn("key", F.monotonically_increasing_id()))
-        members = join_summary(memberships, self.items, ["item"]).drop("item")
-
-        sizes = memberships.groupBy("group").count()
-        long_groups = materialize(sizes.where(F.col("count") > _LONG_GROUP).select("group"))
-        self._long = None
-        if not long_groups.isEmpty():
-            self._long = materialize(join_summary(members, long_groups, ["group"], "left_semi").select("group", "key"))
-            members = join_summary(members, long_groups, ["group"], "left_anti")
-
-        lists = members.groupBy("group").agg(F.collect_list("key").alias("keys"), F.min(F.struct("groups", "key")))
-        lists = lists.toDF("group", "keys", "rarest")
-        follows = F.col("rarest.groups") * F.size("keys") <= _MOST_DRAWN
-        place = F.when(follows, F.xxhash64("rarest.key")).otherwise(F.xxhash64("group"))
-        self._count = max(_LEAST_BLOCKS, ceil(rows / _MEMBERS_PER_BLOCK))
-        dealt = lists.select(F.pmod(place, F.lit(self._count)).cast("int").alias("block"), "keys")
-        layout = "block int, keys array<long>, sizes binary, places binary"
-        packed = materialize(self._by_block(dealt).applyInArrow(_packed, layout))
+        parts, is_piece = self._parts(memberships), F.col("key").isNotNull()
+
+        lists = parts.groupBy("group").agg(
+            F.flatten(F.collect_list(F.when(is_piece, F.array("key")).otherwise(F.col("members")))).alias("members"),
+            F.sum(F.size("members")).alias("degree"),
+            F.min(F.when(~is_piece, F.col("rarest"))).alias("rarest"),
+        )
+        follows = F.col("rarest.groups") * F.size("members") <= _MOST_DRAWN
+        block = self._place(F.when(follows, F.xxhash64("rarest.key")).otherwise(F.xxhash64("group")))
+        layout = "place int, keys array<long>, degrees binary, sizes binary, members binary"
+        packed = materialize(self._by_place(lists.select(block, "members", "degree")).applyInArrow(_block, layout))
         self._blocks = packed.drop("keys")
-        routes = packed.select("block", F.explode("keys").alias("key")).groupBy("key").agg(F.collect_list("block"))
-        routed = self.items.join(routes.toDF("key", "blocks"), "key", "left")
-        self._routes = materialize(routed.select("key", "groups", "blocks"))
-
-    def passed(self, vectors: DataFrame, size: int, precision: str) -> DataFrame:
-        """Each ``key``'s ``vector`` of ``size`` floats, averaged over groups and back. Sums travel in ``precision``."""
-        damping = self._damping["group"]
-
-        def pool(block: pa.Table, held: pa.Table) -> pa.Table:
-            return _pooled(block, held.sort_by("key"), damping, pa.type_for_alias(precision))
-
-        if self._long is not None:
-            vectors = materialize(vectors)
-        sent = vectors.join(self._routes, "key").select(F.explode("blocks").alias("block"), "key", "vector")
-        together = self._by_block(self._blocks).cogroup(self._by_block(sent))
-        sums = together.applyInArrow(pool, f"key long, vector array<{precision}>")
-        if self._long is not None:
-            terms = self._long.join(vectors, "key").groupBy("group")
-            means = terms.agg(_summed(size, f"count(*) + {damping!r}D", precision))
-            shares = join_summary(self._long, means, ["group"]).groupBy("key").agg(_summed(size, "1", precision))
-            sums = sums.union(shares)
-        # Shuffled first, the sums travel as packed arrays and not as a column of doubles for each axis.
-        terms = sums.repartition("key").join(self._routes.select("key", "groups").hint("shuffle_hash"), "key")
-        return terms.groupBy("key").agg(_summed(size, f"max(groups) + {self._damping['item']!r}D", precision))
-
-    def _by_block(self, rows: DataFrame) -> GroupedData:
-        # Spark takes the columns that both sides of a cogroup inherit for ambiguous, unless they are named afresh.
-        return rows.toDF(*rows.columns).repartitionById(self._count, "block").groupBy("block")
-
 
-def _summed(size: int, divisor: str, precision: str) -> Column:
-    sums = ", ".join(f"sum(vector[{axis}])" for axis in range(size))
-    return F.expr(f"transform(array({sums}), total -> CAST(total / ({divisor}) AS {precision})) AS vector")
-
-
-def _packed(lists: pa.Table) -> pa.Table:
-    """A block as one row: its items' sorted keys, its groups' sizes, and each member's place among the keys."""
-    members = lists["keys"].combine_chunks()
-    keys, places = np.unique(members.flatten().to_numpy(), return_inverse=True)
-    sizes = members.value_lengths().to_numpy()
-    packed = {name: [values.astype(np.int32).tobytes()] for name, values in (("sizes", sizes), ("places", places))}
-    return pa.table({"block": lists["block"][:1], "keys": [keys], **packed})
-
-
-def _pooled(block: pa.Table, held: pa.Table, damping: float, precision: pa.DataType) -> pa.Table:
-    """For each item of a block, the sum of the means of its groups there. ``held`` is sorted by key."""
-    sizes, places = (np.frombuffer(block[name][0].as_py(), np.int32).astype(np.intp) for name in ("sizes", "places"))
-    vectors = held["vector"].combine_chunks().flatten().to_numpy().reshape(len(held), -1)
-    starts, sums = np.cumsum(sizes) - sizes, np.empty(vectors.shape, precision.to_pandas_dtype())
-    for axis in range(vectors.shape[1]):
-        means = np.add.reduceat(vectors[:, axis].astype(np.float64)[places], starts) / (sizes + damping)
-        sums[:, axis] = np.bincount(places, np.repeat(means, sizes), len(held))
-    bounds = pa.array(np.arange(len(held) + 1) * vectors.shape[1], pa.int32())
-    return pa.table({"key": held["key"], "vector": pa.ListArray.from_arrays(bounds, pa.array(sums.ravel()))})
+        stock = self.items.unionByName(parts.where(is_piece).select("key", "members"), allowMissingColumns=True)
+        routes = packed.select(F.col("place").alias("block"), F.explode("keys").alias("key"))
+        layout = StructType.fromDDL(
+            "place int, keys binary, degrees binary, sizes binary, members binary, senders binary, blocks binary"
+        ).add("items", ArrayType(self.items.schema["item"].dataType))
+        self._shelves = materialize(self._met(self._shelved(stock), self._shelved(routes), _shelf, layout))
+
+    def passed(self, vectors: DataFrame, size: int, precision: str, passes: int = 1) -> DataFrame:
+        """Each ``key``'s ``vector`` of ``size`` floats, averaged over groups and back ``passes`` times.
+
+        The last pass is made in ``precision``, the others in single precision. The result also holds the
+        ``previous`` vector, from which the last pass began, and the key's ``entry``: its item and groups.
+        """
+        shelves, damping = self._shelves.drop("items"), self._damping
+        parcels, send = self._shelved(vectors), partial(_begun, size=size)
+        for is_last in [False] * (passes - 1) + [True]:
+            dtype = _DTYPES[precision if is_last else "float"]
+            parcels = self._met(shelves, parcels, partial(send, dtype=dtype, keep=is_last), _PARCEL)
+            pool = partial(_pooled, dtype=dtype, damping=damping["group"], shelves=self._count)
+            parcels = self._met(self._blocks, parcels, pool, _PARCEL)
+            send = partial(_relayed, damping=damping["item"])
+        layout = StructType.fromDDL(f"key long, groups long, previous array<float>, vector array<{precision}>")
+        end = partial(_ended, dtype=_DTYPES[precision], damping=damping["item"])
+        ended = self._met(self._shelves, parcels, end, layout.add(self.items.schema["item"]))
+        return ended.select("key", F.struct("item", "groups").alias("entry"), "previous", "vector")
+
+    def _parts(self, memberships: DataFrame) -> DataFrame:
+        """The keys of each group's ``members``: a row for each piece, with a negative ``key``, and one for the rest."""
+        sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+        wide = materialize(sizes.where(F.col("size") > min(_WIDE_PER_SHELF * self._count, _LONG_GROUP)))
+        members = join_summary(join_summary(memberships, self.items, ["item"]).drop("item"), wide, ["group"], "left")
+        in_piece = F.col("size") > F.least("groups", F.lit(_LONG_GROUP))
+        parts = members.groupBy("group", F.when(in_piece, self._place("key")).alias("shelf")).agg(
+            F.collect_list("key").alias("members"), F.min(F.struct("groups", "key")).alias("rarest")
+        )
+        key = F.col("shelf") - (F.monotonically_increasing_id() + 1) * self._count
+        return materialize(parts.select("group", key.alias("key"), "members", "rarest"))
+
+    def _place(self, number: str | Column) -> Column:
+        return F.pmod(number, F.lit(self._count)).cast("int").alias("place")
+
+    def _shelved(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._place("key"), "*")
+
+    def _met(self, left: DataFrame, right: DataFrame, work: Callable, layout: str | StructType) -> DataFrame:
+        """What ``work`` makes of the rows that the two sides have at each ``place``."""
+        together = self._by_place(left).cogroup(self._by_place(right))
+        return together.applyInArrow(lambda ours, theirs: work(ours, theirs), layout)
+
+    def _by_place(self, rows: DataFrame) -> GroupedData:
+        # Spark takes the columns that both sides of a cogroup inherit for ambiguous, unless they are named afresh.
+        return rows.toDF(*rows.columns).repartitionById(self._count, "place").groupBy("place")
+
+
+def _block(lists: pa.Table) -> pa.Table:
+    """A block as one row: its members' sorted keys, its groups' degrees and sizes, and each member's index."""
+    members = lists["members"].combine_chunks()
+    keys, indexes = np.unique(members.flatten().to_numpy(), return_inverse=True)
+    packed = _packed(degrees=lists["degree"], sizes=members.value_lengths(), members=indexes)
+    return pa.table({"place": lists["place"][:1], "keys": [keys], **packed})
+
+
+def _shelf(stock: pa.Table, routes: pa.Table) -> pa.Table:
+    """A shelf as one row: its pieces' and items' sorted keys, what the pieces hold, and what goes to which block."""
+    stock = stock.sort_by("key")
+    keys = stock["key"].to_numpy()
+    pieces = np.searchsorted(keys, 0)
+    members, items = stock["members"].combine_chunks()[:pieces], stock["item"].combine_chunks()[pieces:]
+    packed = _packed(
+        keys=keys,
+        degrees=stock["groups"][pieces:],
+        sizes=members.value_lengths(),
+        members=np.searchsorted(keys[pieces:], members.flatten().to_numpy()),
+        senders=np.searchsorted(keys, routes["key"].to_numpy()),
+        blocks=routes["block"],
+    )
+    return pa.table({"place": stock["place"][:1], **packed, "items": pa.ListArray.from_arrays([0, len(items)], items)})
+
+
+def _begun(shelf: pa.Table, rows: pa.Table, size: int, dtype: type, keep: bool) -> pa.Table:
+    vectors = rows.sort_by("key")["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+    return _sent(shelf, np.ascontiguousarray(vectors.T, np.float32), dtype, keep)
+
+
+def _relayed(shelf: pa.Table, parcels: pa.Table, damping: float, dtype: type, keep: bool) -> pa.Table:
+    return _sent(shelf, _received(shelf, parcels, damping, np.float32), dtype, keep)
+
+
+def _ended(shelf: pa.Table, parcels: pa.Table, damping: float, dtype: type) -> pa.Table:
+    keys, previous = _opened(parcels, kept=True)
+    (degrees,) = _unpacked(shelf, "degrees")
+    bounds = pa.array(np.arange(len(keys) + 1) * len(previous), pa.int32())
+    vectors = {"previous": previous, "vector": _received(shelf, parcels, damping, dtype)}
+    lists = {name: pa.ListArray.from_arrays(bounds, pa.array(axes.T.ravel())) for name, axes in vectors.items()}
+    return pa.table({"key": keys, "groups": degrees, **lists, "item": shelf["items"].combine_chunks().flatten()})
+
+
+def _sent(shelf: pa.Table, vectors: np.ndarray, dtype: type, keep: bool) -> pa.Table:
+    """What a shelf sends to the blocks, given its items' vectors. With ``keep`` it will also get these back."""
+    keys, sizes, members, senders, blocks = _unpacked(shelf, "keys", "sizes", "members", "senders", "blocks")
+    sums = np.array([_list_sums(axis, members, sizes) for axis in vectors], dtype)
+    pieces, is_piece = len(sizes), senders < len(sizes)
+    parcels = [
+        _parcels(keys[:pieces], sums, senders[is_piece], blocks[is_piece]),
+        _parcels(keys[pieces:], vectors, senders[~is_piece] - pieces, blocks[~is_piece]),
+    ]
+    if keep:
+        every = np.arange(len(keys) - pieces)
+        parcels.append(_parcels(keys[pieces:], vectors, every, np.full_like(every, shelf["place"][0].as_py()), True))
+    return pa.concat_tables(parcels)
+
+
+def _pooled(block: pa.Table, parcels: pa.Table, damping: float, dtype: type, shelves: int) -> pa.Table:
+    """What a block sends back: for each of its items and pieces, the sum of the means of its groups there."""
+    kept = parcels.filter(parcels["kept"])
+    if not len(block):
+        return kept
+    degrees, sizes, members = _unpacked(block, "degrees", "sizes", "members")
+    keys, vectors = _opened(parcels)
+    sums = np.empty(vectors.shape, dtype)
+    for total, axis in zip(sums, vectors):
+        means = _list_sums(axis, members, sizes) / (degrees + damping)
+        total[:] = np.bincount(members, np.repeat(means, sizes), len(keys))
+    return pa.concat_tables([kept, _parcels(keys, sums, np.arange(len(keys)), keys % shelves)])
+
+
+def _received(shelf: pa.Table, parcels: pa.Table, damping: float, dtype: type) -> np.ndarray:
+    """The new vectors of a shelf's items, from the sums that came back for them and for their pieces."""
+    keys, degrees, sizes, members = _unpacked(shelf, "keys", "degrees", "sizes", "members")
+    owners, sums = _opened(parcels)
+    owners, vectors = np.searchsorted(keys, owners), np.empty((len(sums), len(degrees)), dtype)
+    for mean, axis in zip(vectors, sums):
+        of_pieces, of_items = np.split(np.bincount(owners, axis, len(keys)), [len(sizes)])
+        mean[:] = (of_items + np.bincount(members, np.repeat(of_pieces, sizes), len(degrees))) / (degrees + damping)
+    return vectors
+
+
+def _list_sums(values: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values.astype(np.float64)[members], np.cumsum(sizes) - sizes)
+
+
+def _parcels(keys: np.ndarray, vectors: np.ndarray, which: np.ndarray, to: np.ndarray, kept: bool = False) -> pa.Table:
+    """Parcels that take the key and vector at each index of ``which`` to its place in ``to``."""
+    order = np.lexsort((which, to))
+    runs = np.split(order, np.flatnonzero(np.diff(to[order])) + 1)
+    lots = [run[at : at + _VECTORS_PER_PARCEL] for run in runs for at in range(0, len(run), _VECTORS_PER_PARCEL)]
+    return pa.table(
+        {
+            "place": pa.array([to[lot[0]] for lot in lots], pa.int32()),
+            "kept": pa.repeat(kept, len(lots)),
+            "dtype": pa.repeat(vectors.dtype.str, len(lots)),
+            "keys": pa.array((keys[which[lot]].tobytes() for lot in lots), pa.binary()),
+            "vectors": pa.array((vectors.take(which[lot], axis=1).tobytes() for lot in lots), pa.binary()),
+        }
+    )
+
+
+def _opened(parcels: pa.Table, kept: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys in the kept parcels or in the others, and their vectors with a row for each axis."""
+    keys, vectors = [], []
+    for index in np.flatnonzero(parcels["kept"].to_numpy() == kept):
+        keys.append(np.frombuffer(parcels["keys"][index].as_buffer(), np.int64))
+        values = np.frombuffer(parcels["vectors"][index].as_buffer(), parcels["dtype"][index].as_py())
+        vectors.append(values.reshape(-1, len(keys[-1])))
+    keys, vectors = np.concatenate(keys), np.hstack(vectors)
+    order = np.argsort(keys, kind="stable")
+    for axis in vectors:
+        axis[:] = axis[order]
+    return keys[order], vectors
+
+
+def _packed(**columns) -> dict[str, list[bytes]]:
+    return {name: [np.asarray(values).astype(_width(name)).tobytes()] for name, values in columns.items()}
+
+
+def _unpacked(row: pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.frombuffer(row[name][0].as_buffer(), _width(name)).astype(np.int64) for name in names]
+
+
+def _width(column: str) -> type:
+    return np.int64 if column in _LONG_COLUMNS else np.int32

@@ -108,12 +108,9 @@ class _Graph:
 
         The earlier passes only steer the vectors, so single precision does. Eigenvalues are read off the last.
         """
-        for _ in range(passes - 1):
-            vectors = self.blocked.passed(vectors, size, "float")
-        before = materialize(vectors)
-        after = self.blocked.passed(before, size, "double").toDF("key", "after")
-        moved = self.blocked.items.join(before, "key").join(after, "key").withColumn("degree", self._degree())
-        return materialize(moved.withColumnRenamed("vector", "before"))
+        passed = self.blocked.passed(vectors, size, "double", passes)
+        moved = passed.select("key", "entry.*", F.col("previous").alias("before"), F.col("vector").alias("after"))
+        return materialize(moved.withColumn("degree", self._degree()))
 
     def _degree(self) -> Column:
         return F.col("groups") + self.mean_degree["item"]

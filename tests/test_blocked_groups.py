@@ -32,3 +32,32 @@ def test_clustering_shuffles_no_vector_for_each_membership(spark, configure):
         found = bag(cluster_items(memberships, 3).selectExpr("cluster", "item % 3"))
     assert sorted(found.values()) == [50, 50, 50]
     assert sum(stage.shuffled_bytes for stage in stages) < 100 * 60_000
+
+
+@pytest.mark.parametrize("long_group", [0, 60, 1000], ids=["all_long", "one_long", "none_long"])
+def test_passes_over_narrow_and_wide_groups_equal_matrix_powers(spark, monkeypatch, long_group):
+    monkeypatch.setattr(blocked_groups, "_LONG_GROUP", long_group)
+    member = np.random.default_rng(2).random((60, 80)) < np.outer(np.linspace(0.1, 1, 60), np.linspace(0.05, 1, 80))
+    member[0] = True
+    memberships = frame(spark, "group item", np.argwhere(member).tolist())
+    blocked = BlockedGroups(memberships, int(member.sum()), {"group": 2.0, "item": 3.0})
+    vectors = blocked.items.selectExpr("key", "CAST(array(item, 1) AS array<float>) AS vector")
+    found = blocked.passed(vectors, 2, "double", passes=3).select("entry.*", "previous", "vector").collect()
+    items, groups, previous, last = map(np.array, zip(*sorted(found)))
+    step = (member / (member.sum(axis=0) + 3)).T @ (member / (member.sum(axis=1) + 2)[:, None])
+    assert (items.tolist(), groups.tolist()) == (list(range(80)), member.sum(axis=0).tolist())
+    assert np.allclose(previous, step @ step @ np.column_stack([np.arange(80), np.ones(80)]), rtol=1e-6, atol=0)
+    assert np.allclose(last, step @ previous, rtol=1e-12, atol=0)
+
+
+def test_long_groups_move_no_vector_for_each_member(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(blocked_groups, "_LONG_GROUP", 1000)
+    memberships = materialize(spark.range(15_000).selectExpr("id % 3 AS group", "id DIV 3 AS item"))
+    blocked = BlockedGroups(memberships, 15_000, {"group": 1.0, "item": 1.0})
+    vectors = blocked.items.selectExpr("key", "transform(sequence(1, 32), axis -> float(hash(item, axis))) AS vector")
+    with metered(spark) as stages:
+        assert len(blocked.passed(vectors, 32, "double").collect()) == 5000
+    # A vector goes to its shelf, and to a block and back to be returned as the previous one.
+    assert sum(stage.shuffled_bytes for stage in stages) < 3.5 * 5000 * 32 * 4
+    assert sum(stage.shuffled_rows for stage in stages) < 1.1 * 5000

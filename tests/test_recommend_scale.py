@@ -1,7 +1,13 @@
 """Recommendations at the cost of a few rows for each listener and artist."""
 
+import random
+from collections import Counter
+
+import pytest
+
+from playmart.mining import recommend
 from playmart.mining.recommend import recommend_artists
-from tests.builders import bag
+from tests.builders import bag, frame
 from tests.metering import metered
 
 
@@ -13,3 +19,49 @@ def test_who_heard_whom_is_not_shuffled_again_in_every_pass(spark, configure):
         found = bag(recommend_artists(plays, k=2, scenes=3).selectExpr("user_id % 3 = artist_id % 3"))
     assert found == {(True,): 2000}
     assert sum(stage.shuffled_bytes for stage in stages) < 150 * 30_000
+
+
+@pytest.fixture
+def scenes_by_last_digit(monkeypatch):
+    """Scenes that are known beforehand, so that the scoring can be looked at alone."""
+
+    def cluster(memberships, clusters):
+        return memberships.groupBy("item").count().selectExpr("*", "int(item % 10)")
+
+    monkeypatch.setattr(recommend, "cluster_items", cluster)
+
+
+def test_candidates_are_not_shuffled(spark, configure, scenes_by_last_digit):
+    # As in a large warehouse, the heads of the charts can be broadcast but the charts and the plays cannot.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    plays = spark.range(20_000).selectExpr(
+        "xxhash64(id DIV 10) AS sp_user_id", "pmod(xxhash64(id), 500) * 10 + id % 10 AS sp_artist_id"
+    )
+    with metered(spark) as stages:
+        assert len(recommend_artists(plays).collect()) == 2000 * 10
+    candidates = 2000 * 10 * 10
+    assert sum(stage.shuffled_rows for stage in stages) < candidates
+
+
+@pytest.mark.parametrize("stretch", [2, 5, 1000])
+def test_recommendations_equal_scoring_every_artist(spark, monkeypatch, scenes_by_last_digit, stretch):
+    monkeypatch.setattr(recommend, "_RANKS_PER_STRETCH", stretch)
+    chance, artists = random.Random(3), range(95)
+    sizes = [95, 94, 92, 80, 60, 40] + [1, 2, 3, 8, 20] * 8
+    heard = {user: set(chance.sample(artists, size)) for user, size in enumerate(sizes)}
+    listeners = Counter(artist for played in heard.values() for artist in played)
+    audiences = Counter(artist % 10 for artist in listeners.elements())
+    expected = []
+    for user, played in heard.items():
+        tastes = Counter(artist % 10 for artist in played)
+        scores = {
+            artist: max(
+                tastes[artist % 10] / len(played) * (listeners[artist] / audiences[artist % 10]),
+                0.05 * (listeners[artist] / listeners.total()),
+            )
+            for artist in set(artists) - played
+        }
+        best = sorted(scores, key=lambda artist: (-scores[artist], artist))[:4]
+        expected += [(user, position, artist, scores[artist]) for position, artist in enumerate(best, start=1)]
+    plays = frame(spark, "sp_user_id sp_artist_id", [(user, artist) for user in heard for artist in heard[user]])
+    assert sorted(recommend_artists(plays, k=4).collect()) == expected
